@@ -8,6 +8,7 @@ edges of a hub over many tasks, and their number grows with the graph, so a task
 """
 
 import math
+from collections.abc import Sequence
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,12 @@ MAX_TASK_EDGES = 4_000_000
 MIN_TASK_EDGES = 20_000
 
 
+def edges_by_shared_key(rows: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
+    """Edges that connect the nodes sharing a key: one from each to the lowest of them, instead of all pairs."""
+    hubs = rows.groupBy(*keys).agg(F.min(node).alias("hub"), F.max(node).alias("last")).where("hub < last")
+    return join_summary(rows, hubs, keys, "inner").selectExpr(f"{node} AS source", "hub AS target")
+
+
 def connected_components(edges: DataFrame, min_task_edges: int = MIN_TASK_EDGES) -> DataFrame:
     """Label each `node` of an undirected graph with its `component`, which is one of the connected nodes.
 

@@ -36,7 +36,8 @@ def explode_elements(documents: DataFrame, object_is_element: bool = False) -> D
     return (
         spread(documents.where("data_json RLIKE '[^ ]'"))
         .selectExpr("*", f"""try_parse_json(concat('[', data_json, ',"{_END_MARKER}"]')) AS _parsed""")
-        .selectExpr(*carried, f"posexplode_outer({elements}) AS (element_index, element)")
+        .selectExpr(*carried, f"posexplode(coalesce({elements}, array(NULL))) AS (_index, element)")
+        .selectExpr(*carried, "IF(element IS NULL, NULL, _index) AS element_index", "element")
     )
 
 

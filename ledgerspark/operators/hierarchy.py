@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import paths
-from ledgerspark.operators.joins import lacking_match
+from ledgerspark.operators.joins import join_summary, lacking_match
 
 
 def without_children(rows: DataFrame, trees: Sequence[str], path: str) -> DataFrame:
@@ -21,13 +21,19 @@ def without_descendants(rows: DataFrame, trees: Sequence[str], path: str) -> Dat
     return lacking_match(rows, ancestors, [*trees, path])
 
 
-def subtree_sums(rows: DataFrame, trees: Sequence[str], path: str, **amounts: Column) -> DataFrame:
-    """For every path, the sums of the amounts of the rows at or below it."""
-    at_path = rows.groupBy(*trees, path).agg(*[F.sum(amount).alias(name) for name, amount in amounts.items()])
-    lifted = at_path.select(*trees, F.explode(paths.lineage(path)).alias(path), *amounts)
-    return lifted.groupBy(*trees, path).agg(*[F.sum(name).alias(name) for name in amounts])
+def subtree_members(heads: DataFrame, rows: DataFrame, trees: Sequence[str], identifier: str, path: str) -> DataFrame:
+    """Pair each of the heads, as `head_id`, with the rows whose path equals its own or lies below it."""
+    members = rows.select(*trees, identifier, F.explode(paths.lineage(path)).alias(path))
+    starts = heads.select(*trees, F.col(identifier).alias("head_id"), path)
+    return join_summary(members, starts, [*trees, path], "inner").select("head_id", identifier)
 
 
 def descendant_sums(rows: DataFrame, trees: Sequence[str], path: str, **amounts: Column) -> DataFrame:
-    """Like `subtree_sums`, but only over the rows strictly below each path."""
-    return subtree_sums(rows.withColumn(path, paths.parent(path)), trees, path, **amounts)
+    """For every path that has rows strictly below it, the sums of their amounts.
+
+    Siblings are summed before their total is handed to each ancestor, which saves most of the copies.
+    """
+    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+    siblings = rows.groupBy(*trees, paths.parent(path).alias(path)).agg(*sums)
+    handed_up = siblings.select(*trees, F.explode(paths.lineage(path)).alias(path), *amounts)
+    return handed_up.groupBy(*trees, path).agg(*[F.sum(name).alias(name) for name in amounts])

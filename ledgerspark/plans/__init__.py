@@ -1,6 +1,6 @@
 """The bookkeeping itself, one package per subject.
 
-In each package the topic modules build DataFrames from `Books`, `jobs` writes them to tables, `queries` offers
-every result as a function of a session and an input folder, and `sql` states the same results independently
-in DuckDB SQL for the tests.
+In each package the topic modules build DataFrames from `Books` and `jobs` writes them to tables. `queries`
+offers every result as a function of a session and an input folder, and `steps` does the same for the single
+rules behind a report. `sql` states all of them independently in DuckDB SQL, for the tests.
 """

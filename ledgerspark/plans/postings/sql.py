@@ -14,7 +14,7 @@ def _allocate(amount: str) -> str:
 
 
 _LOOKUPS = ", ".join(
-    f"(SELECT {value} FROM lookups WHERE kind = '{kind}' AND lookup_id = {kind}_id) AS {kind}_value"
+    f"(SELECT {value} FROM lookups WHERE kind = '{kind}' AND lookup_id = {kind}_id) AS {kind}"
     for kind, value in LOOKUP_VALUES.items()
 )
 
@@ -27,42 +27,41 @@ shares AS (
     SELECT *, {divide(f"{cents('position_amount')} * {_WHOLE}", cents("document_amount"))} AS share_units
     FROM totalled),
 joined AS (
-    SELECT l.bank_statement_detail_id AS line_id, l.payment_date, l.description AS bank_text, l.account_number,
+    SELECT l.bank_statement_detail_id AS line_id, l.payment_date, l.description AS bank_description, l.account_number,
            l.amount AS bank_amount, l.original_currency_amount, l.original_currency AS bank_currency,
            s.* EXCLUDE (line_id), k.* EXCLUDE (external_id),
            a.* EXCLUDE (bank_statement_detail_id)
-               RENAME (original_currency AS noted_currency, document_number AS invoice, vat_date AS noted_vat_date)
+               RENAME (original_currency AS noted_currency, document_number AS noted_document, vat_date AS noted_vat_date)
     FROM bank_statement_details l
     LEFT JOIN shares s ON s.line_id = l.bank_statement_detail_id
     LEFT JOIN dimensions_accountant a ON a.bank_statement_detail_id = l.bank_statement_detail_id
     LEFT JOIN dimensions_key_account k ON k.external_id = l.external_id),
 resolved AS (SELECT *, {_LOOKUPS} FROM joined),
 combinations AS (
-    SELECT *, coalesce({fold("expenditure_type_value")}, '') AS purpose,
-           if({has_text("invoice")}, invoice, number_of_document) AS document_number,
+    SELECT *, coalesce({fold("expenditure_type")}, '') AS purpose,
+           if({has_text("noted_document")}, noted_document, number_of_document) AS document_number,
            concat(left(document_number, 26), ' ', line_id) AS supplementary_number,
            coalesce(invoice_issue_date, payment_date) AS document_date,
-           if(purpose = 'sluzbowy' AND creditor_value IS NOT NULL, 'Kontrahent', 'Pracownik') AS party_class,
-           if(party_class = 'Kontrahent', creditor_value::VARCHAR, account_number) AS party_code,
+           if(purpose = 'sluzbowy' AND creditor IS NOT NULL, 'Kontrahent', 'Pracownik') AS party_class,
+           if(party_class = 'Kontrahent', creditor::VARCHAR, account_number) AS party_code,
            if(purpose = 'sluzbowy', account_number, NULL) AS employee_tag,
-           if(length(rtrim(bank_text, ' ')) > 60, left(bank_text, 60), bank_text) AS payment_description,
+           if(length(rtrim(bank_description, ' ')) > 60, left(bank_description, 60), bank_description) AS payment_description,
            CASE WHEN {has_text("posting_description")} THEN posting_description
                 WHEN {has_text("comment_text")} THEN comment_text
                 ELSE coalesce(payment_description, comment_text) END AS full_description,
            left(full_description, 80) AS description,
            (document_date::DATE - DATE '1900-01-01' + (hour(document_date) >= 12)::INT)::INT AS day_serial,
            concat(document_number, supplementary_number, party_code, day_serial) AS document_key,
-           cost_center_value AS cost_center, project_name AS project, country_value AS country,
-           customer_value AS customer, comment_text AS comment, if(is_reinvoiced, 'true', 'false') AS reinvoiced,
-           if({fold("vehicle_type_value")} = 'brak wyboru', NULL, vehicle_type_value) AS vehicle_type,
-           coalesce(vehicle_plate_number, vehicle_value) AS vehicle_plate, number_of_people AS people
-    FROM resolved),
+           project_name AS project, comment_text AS comment, if(is_reinvoiced, 'true', 'false') AS reinvoiced,
+           if({fold("listed_type")} = 'brak wyboru', NULL, listed_type) AS vehicle_type,
+           coalesce(vehicle_plate_number, vehicle) AS vehicle_plate, number_of_people AS people
+    FROM (SELECT * RENAME (vehicle_type AS listed_type) FROM resolved)),
 bases AS (
     SELECT *, coalesce(amount_in_original_currency, original_currency_amount) AS paid_base,
            if({fold("coalesce(noted_currency, bank_currency)")} <> 'pln',
               coalesce(amount_in_pln, bank_amount, paid_base), paid_base) AS book_base,
            coalesce(amount_in_pln, document_amount, bank_amount) AS vat_base,
-           CASE {fold("vat_rate_value")} WHEN '23%' THEN 23 WHEN '8%' THEN 8 WHEN '5%' THEN 5 END AS vat_percent
+           CASE {fold("vat_rate")} WHEN '23%' THEN 23 WHEN '8%' THEN 8 WHEN '5%' THEN 5 END AS vat_percent
     FROM combinations WHERE document_amount IS DISTINCT FROM 0),
 allocated AS (
     SELECT *, {from_units(_allocate("paid_base"))} AS payment_amount,
@@ -73,30 +72,30 @@ taxed AS (
     SELECT *, coalesce(exchange_rate, {rate("book_amount", "payment_amount")}) AS fx_rate,
            {from_units(f"if(vat_percent IS NULL, 0, {divide('gross_cents * vat_percent', '100 + vat_percent')})")} AS vat,
            (book_amount - vat)::DECIMAL(18,2) AS net,
-           purpose <> 'prywatny' AND vat_rate_value IS NOT NULL AS registered
+           purpose <> 'prywatny' AND vat_rate IS NOT NULL AS registered
     FROM allocated),
 priced AS (
     SELECT *, if(registered, coalesce(noted_vat_date, payment_date), NULL) AS vat_date,
            if(registered AND net IS NOT NULL, 'ElemEwidencjiVATZakup', NULL) AS vat_class,
-           if(registered, vat_rate_value, NULL) AS vat_rate_code,
+           if(registered, vat_rate, NULL) AS vat_rate_code,
            if(registered, net, NULL) AS vat_net, if(registered, vat, NULL) AS vat_amount,
            if(vat_class IS NULL, NULL, 'Usługi') AS vat_kind, if(vat_class IS NULL, NULL, 'Tak') AS vat_deductible,
-           if(bank_text IS NULL, NULL, if(book_amount > 0, 'Zobowiazanie', 'Naleznosc')) AS payment_class,
-           if(bank_text IS NULL, NULL, 'Przelew') AS payment_method,
-           if(bank_text IS NULL, NULL, document_date) AS payment_due_date,
+           if(bank_description IS NULL, NULL, if(book_amount > 0, 'Zobowiazanie', 'Naleznosc')) AS payment_class,
+           if(bank_description IS NULL, NULL, 'Przelew') AS payment_method,
+           if(bank_description IS NULL, NULL, document_date) AS payment_due_date,
            if({fold("payment_currency")} = 'pln', abs(payment_amount)::VARCHAR,
               coalesce(replace(abs(payment_amount)::VARCHAR, '.', ','), '') || payment_currency) AS payment_amount_text,
            replace(abs(book_amount)::VARCHAR, '.', ',') AS book_amount_text
     FROM taxed),
 postings AS (
     SELECT *, CASE WHEN purpose <> 'sluzbowy' THEN '100-01'
-                   WHEN branch = 'cost' THEN cost_account_value ELSE deferred_account_value END AS account,
+                   WHEN branch = 'cost' THEN cost_account ELSE deferred_account END AS account,
            if(net > 0, 'wn', 'ma') AS side, abs(net) AS amount, abs(net) AS additional_amount,
            'ZakupEwidencja' AS record_class, 'ElementOpisuEwidencji' AS analytic_class,
            payment_date AS record_date, payment_date AS receipt_date, document_date AS operation_date,
            description AS analytic_description, {month("payment_date")} AS record_month
     FROM priced, (VALUES ('deferred'), ('cost')) branches(branch)
-    WHERE if(branch = 'cost', deferred_account_value IS NULL OR purpose = 'prywatne', deferred_account_value IS NOT NULL)),
+    WHERE if(branch = 'cost', deferred_account IS NULL OR purpose = 'prywatne', deferred_account IS NOT NULL)),
 deferred AS (
     SELECT *, if(expense_date IS NULL, NULL, greatest(expense_date, payment_date)) AS release_date
     FROM postings WHERE branch = 'deferred' AND purpose = 'sluzbowy' AND net IS NOT NULL AND payment_date IS NOT NULL)
@@ -124,8 +123,7 @@ FROM combinations"""
 POSTING_PAYMENT_FIELDS = f"{_STEPS} SELECT line_id, payment_description, {_PAYMENT_BLOCK} FROM priced"
 
 POSTING_DIMENSIONS = f"""{_STEPS}
-SELECT line_id, cost_account_value AS cost_account, deferred_account_value AS deferred_account,
-       expenditure_type_value AS expenditure_type, creditor_value AS creditor_number,
+SELECT line_id, cost_account, deferred_account, expenditure_type, creditor AS creditor_number,
        cost_center, project, country, customer, comment, reinvoiced, vehicle_type, vehicle_plate, people
 FROM combinations"""
 
@@ -134,7 +132,7 @@ _EMPTY_ON_RELEASE = f"employee_tag, fx_rate, payment_description, {_PAYMENT_BLOC
 DEFERRED_SECOND_POSTINGS = f"""{_STEPS}
 SELECT {", ".join(EXPORT_COLUMNS)} FROM (
     SELECT * REPLACE (
-        if(to_cost, cost_account_value, deferred_account_value) AS account,
+        if(to_cost, cost_account, deferred_account) AS account,
         if(to_cost = (net > 0), 'wn', 'ma') AS side,
         release_date AS document_date, release_date AS record_date,
         release_date AS receipt_date, release_date AS operation_date,
@@ -259,3 +257,111 @@ SELECT account, schedule_month, {total("net", "record_month = schedule_month")}
        {total("net", "release_month = schedule_month")} AS released,
        {total("net", "record_month <= schedule_month AND coalesce(release_month > schedule_month, true)")} AS closing_balance
 FROM calendar JOIN costs USING (account) GROUP BY 1, 2"""
+
+# The single rules of the export. Those that do not depend on splits see every line as having none.
+
+_UNSPLIT = _STEPS.replace("FROM dimensions_controlling", "FROM dimensions_controlling WHERE false")
+
+SCAN_COLUMNS = """
+SELECT bank_statement_detail_id AS line_id, payment_date, amount, original_currency_amount FROM bank_statement_details"""
+
+JOIN_ANNOTATIONS = f"""{_STEPS}
+SELECT line_id, cost_account_id, position_amount, dimension_accountant_id, expenditure_type_id FROM joined"""
+
+JOIN_STAR_LOOKUPS = f"{_STEPS} SELECT line_id, {', '.join(LOOKUP_VALUES)} FROM resolved"
+
+AGG_DOCUMENT_TOTAL = f"{_STEPS} SELECT DISTINCT line_id, document_amount FROM totalled WHERE line_id IS NOT NULL"
+
+SHARE_OF_TOTAL = f"""{_STEPS}
+SELECT line_id, position_amount, {from_units(f"coalesce(share_units, {_WHOLE})", 38, 20)} AS share FROM bases"""
+
+COMPARE_COLLATED = f"""{_UNSPLIT}
+SELECT line_id, noted_currency, bank_currency,
+       rtrim(noted_currency, ' ') COLLATE NOCASE = rtrim(bank_currency, ' ') AS same_currency
+FROM joined"""
+
+ALLOCATE_PAYMENT = f"""{_STEPS}
+SELECT line_id, amount_in_original_currency, original_currency_amount, payment_amount, payment_currency FROM priced"""
+
+BOOK_AMOUNT = f"{_STEPS} SELECT line_id, noted_currency, bank_currency, amount_in_pln, bank_amount, book_amount FROM priced"
+
+IMPLIED_FX_RATE = f"{_STEPS} SELECT line_id, exchange_rate, book_amount, payment_amount, fx_rate FROM priced"
+
+MONEY_ROUND = f"""
+SELECT dimension_accountant_id,
+       round(amount_in_original_currency::DECIMAL(30,2) * exchange_rate, 2)::DECIMAL(18,2) AS pln_at_stated_rate,
+       {rate("amount_in_pln", "amount_in_original_currency")} AS rate_of_stated_amounts
+FROM dimensions_accountant"""
+
+MATH_ARITHMETIC = f"""
+SELECT line_id, document_amount - amount AS gap, amount - document_amount AS correction, greatest(gap, correction) AS size,
+       (size - floor(size))::DECIMAL(3,2) AS odd_cents
+FROM ({AGG_DOCUMENT_TOTAL}) JOIN bank_statement_details ON line_id = bank_statement_detail_id"""
+
+VAT_FROM_GROSS = f"{_STEPS} SELECT line_id, vat_rate, amount_in_pln, document_amount, bank_amount, vat FROM priced"
+
+NET_AMOUNT = f"{_STEPS} SELECT line_id, book_amount, vat, net FROM priced"
+
+ROUTE_POSTINGS = f"""{_STEPS}
+SELECT line_id, expenditure_type, deferred_account, 'deferred' AS branch FROM combinations WHERE deferred_account IS NOT NULL
+UNION ALL SELECT line_id, expenditure_type, deferred_account, 'cost' FROM combinations
+WHERE deferred_account IS NULL OR purpose = 'prywatne'"""
+
+UNION_POSTINGS = f"""{_STEPS}
+SELECT line_id, branch, count(*) AS posting_count, sum(book_amount) AS book_total FROM postings GROUP BY ALL"""
+
+POSTING_ACCOUNT = f"{_STEPS} SELECT line_id, branch, expenditure_type, deferred_account, cost_account, account FROM postings"
+
+DEBIT_CREDIT_SIDE = f"{_STEPS} SELECT line_id, net, side, amount FROM postings"
+
+VAT_REGISTER_BLOCK = f"{_STEPS} SELECT line_id, expenditure_type, vat_rate, {_VAT_BLOCK} FROM postings"
+
+PAYMENT_BLOCK = f"{_STEPS} SELECT line_id, payment_amount, book_amount, payment_description, {_PAYMENT_BLOCK} FROM postings"
+
+RESOLVE_PARTY = f"""{_UNSPLIT}
+SELECT line_id, expenditure_type, creditor, account_number, party_class, party_code, employee_tag FROM combinations"""
+
+TEXT_FIRST_NONBLANK = f"{_UNSPLIT} SELECT line_id, noted_document, number_of_document, document_number FROM combinations"
+
+TEXT_CONCAT = f"{_UNSPLIT} SELECT line_id, document_number, supplementary_number FROM combinations"
+
+POSTING_KEY = f"""{_UNSPLIT}
+SELECT line_id, document_number, supplementary_number, party_code, document_date, document_key FROM combinations"""
+
+DATE_FALLBACK = f"""{_UNSPLIT}
+SELECT line_id, payment_date, document_date, coalesce(noted_vat_date, payment_date) AS vat_date FROM combinations"""
+
+DATE_DAY_SERIAL = """
+SELECT bank_statement_detail_id AS line_id, payment_date,
+       floor(date_diff('second', TIMESTAMP '1900-01-01', payment_date) / 86400 + 0.5)::INT AS day_serial
+FROM bank_statement_details"""
+
+TEXT_TRUNCATE = f"""{_UNSPLIT}
+SELECT line_id, bank_description, payment_description, posting_description,
+       posting_description[:80] AS fitted_posting_description
+FROM combinations"""
+
+TEXT_DECIMAL_COMMA = """
+SELECT bank_statement_detail_id AS line_id, amount, ltrim(amount::VARCHAR, '-') AS with_point,
+       translate(with_point, '.', ',') AS with_comma
+FROM bank_statement_details"""
+
+NULL_FALLBACK = """
+SELECT k.external_id, vehicle_plate_number, lookup_text AS vehicle, ifnull(vehicle_plate_number, vehicle) AS vehicle_plate
+FROM dimensions_key_account k LEFT JOIN lookups ON kind = 'vehicle' AND lookup_id = vehicle_id"""
+
+NULL_SENTINEL = f"""
+SELECT k.external_id, vehicle_type_id, lookup_text AS vehicle_type
+FROM dimensions_key_account k
+LEFT JOIN lookups ON kind = 'vehicle_type' AND lookup_id = vehicle_type_id AND {fold("lookup_text")} <> 'brak wyboru'"""
+
+FLAG_TO_TEXT = "SELECT external_id, is_reinvoiced, (is_reinvoiced IS TRUE)::VARCHAR AS reinvoiced FROM dimensions_key_account"
+
+PROJECT_CONSTANTS = f"""{_STEPS}
+SELECT line_id, record_class, analytic_class, record_date, receipt_date, operation_date, additional_amount,
+       analytic_description
+FROM postings"""
+
+SORT_POSTINGS = f"""{_STEPS}
+SELECT line_id, document_date, account, amount, rank() OVER (ORDER BY line_id, document_date NULLS FIRST) AS place
+FROM postings"""

@@ -122,7 +122,7 @@ class DocumentFormat:
         return {column_name(key): kind for key, kind in self.fields.items()}
 
 
-SETTLEMENT_ITEMS = DocumentFormat(
+ITEM_DOCUMENTS = DocumentFormat(
     "report_data",
     "report_data_id",
     # The keys of a settlement item, in the order in which the settlement report writes them.
@@ -157,9 +157,9 @@ SETTLEMENT_ITEMS = DocumentFormat(
     },
 )
 
-MAPPING_LINKS = DocumentFormat("map_entries", "map_entry_id", {"ReportId": INT, "Name": TEXT, "Value": INT})
+MAPPING_DOCUMENTS = DocumentFormat("map_entries", "map_entry_id", {"ReportId": INT, "Name": TEXT, "Value": INT})
 
-BALANCE_FIGURES = DocumentFormat(
+BALANCE_DOCUMENTS = DocumentFormat(
     "amount_payloads",
     "amount_payload_id",
     # Debit and credit turnover, then debit and credit balance.

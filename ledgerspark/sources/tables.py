@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerspark.operators.joins import lacking_match
 from ledgerspark.sources.scratch import stage
 
 PART = "part"
@@ -32,6 +33,10 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
+# For rows that hold whole reports. Parquet otherwise takes a hundred rows before it looks at a row group's size.
+PARQUET_LONG_ROWS = FileFormat(
+    "parquet", {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "4"}
+)
 
 
 @dataclass(frozen=True)
@@ -42,7 +47,7 @@ class _Commit:
     progress: dict = field(default_factory=dict)
 
 
-def id_range(name: str, width: int = 1 << 20, parts: int = 4096) -> Column:
+def id_range(name: str, width: int = 1 << 15, parts: int = 4096) -> Column:
     """A division that keeps neighbouring ids together, so that a batch of new ids touches few parts."""
     return F.coalesce(F.expr(f"pmod({name} div {width}, {parts})"), F.lit(0))
 
@@ -123,13 +128,24 @@ class Table:
         touched = self.parts_of(changes)
         return self.replace(self.clustered(combine(self.read(touched), changes)), touched, progress)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], progress: Mapping | None = None) -> "Table":
-        """Add the changes in place of the stored rows that have the same non-null keys."""
+    def refresh(self, rows: DataFrame, scope: DataFrame | None = None, progress: Mapping | None = None) -> "Table":
+        """In a divided table, put the rows in place of those stored under the keys in `scope`, or of all.
 
-        def newest(stored: DataFrame, new: DataFrame) -> DataFrame:
-            return new.unionByName(stored.join(new.select(*keys), list(keys), "left_anti"))
-
-        return self.merge(changes, newest, progress)
+        The columns of `scope` are the key, which must determine the part. A key that is in scope but has no
+        rows ends up without any.
+        """
+        if scope is None or not self.exists():
+            return self.replace(self.clustered(rows), progress=progress)
+        touched = self.parts_of(scope)
+        untouched = lacking_match(self.read(touched), scope, scope.columns)
+        return self.replace(self.clustered(rows.unionByName(untouched)), touched, progress)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], progress: Mapping | None = None) -> "Table":
+        """In a divided table, add the rows in place of the stored ones that have the same non-null keys."""
+        if not self.exists():
+            return self.refresh(rows, progress=progress)
+        rows = stage(rows)
+        return self.refresh(rows, rows.select(*keys), progress)
 
     def parts_of(self, rows: DataFrame) -> list[str]:
         """The parts that the rows fall in."""
