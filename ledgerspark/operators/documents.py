@@ -23,8 +23,8 @@ _END_MARKER = "end of the stored document"
 def explode_elements(documents: DataFrame, object_is_element: bool = False) -> DataFrame:
     """One row per element of `data_json`, as the variant `element` at `element_index`.
 
-    Other columns are carried along. A blank document gives no row. A broken one, which is any other text
-    that is no JSON array or object, gives a single row with a null element and index.
+    Other columns, of which the first should be an id, are carried along. A blank document gives no row. A broken
+    one, which is any other text that is no JSON array or object, gives one row with a null element and index.
     """
     carried = [name for name in documents.columns if name != "data_json"]
     members = "try_variant_get(_parsed, '$[0]', 'map<string,variant>')"
@@ -34,7 +34,7 @@ def explode_elements(documents: DataFrame, object_is_element: bool = False) -> D
         IF(try_variant_get(_parsed, '$[1]', 'string') = '{_END_MARKER}',
            coalesce(try_variant_get(_parsed, '$[0]', 'array<variant>'), {from_object}), NULL)"""
     return (
-        spread(documents.where("data_json RLIKE '[^ ]'"))
+        spread(documents.where("rtrim(data_json) <> ''"), carried[0])
         .selectExpr("*", f"""try_parse_json(concat('[', data_json, ',"{_END_MARKER}"]')) AS _parsed""")
         .selectExpr(*carried, f"posexplode(coalesce({elements}, array(NULL))) AS (_index, element)")
         .selectExpr(*carried, "IF(element IS NULL, NULL, _index) AS element_index", "element")
@@ -45,27 +45,25 @@ def read_elements(documents: DataFrame, layout: DocumentFormat) -> DataFrame:
     """One row per element with the layout's fields as typed columns, and one row per broken document.
 
     `reason` is null for a good element and otherwise says what is wrong. Missing keys, nulls and nested
-    values read as null. Text fields that the rest of the query does not use are never extracted.
+    values read as null.
     """
     elements = explode_elements(documents, layout.object_is_element)
     carried = [name for name in elements.columns if name != "element"]
-    fields = layout.fields
-    faults = " ".join(
-        f"WHEN _scalar_{key} IS NOT NULL AND {column_name(key)} IS NULL THEN '{UNREADABLE_NUMBER}: {key}'"
-        for key, kind in fields.items()
-        if kind != TEXT
-    )
-    reason = f"""
-        CASE WHEN element_index IS NULL THEN '{BROKEN_DOCUMENT}'
-             WHEN try_cast(element AS struct<>) IS NULL THEN '{NOT_AN_OBJECT}' {faults} END"""
-    return (
-        elements.selectExpr("*", *[f"try_variant_get(element, '$.{key}', 'string') AS _text_{key}" for key in fields])
-        .selectExpr(*carried, "element", *[f"{_scalar(key)} AS _scalar_{key}" for key in fields])
-        .selectExpr("*", *[f"{_typed(key, kind)} AS {column_name(key)}" for key, kind in fields.items()])
-        # A filter is not pushed through a generator. Pushed further down, a filter on the reason would
-        # extract and convert every number a second time.
-        .selectExpr(*carried, f"explode(array({reason})) AS reason", *layout.columns)
-    )
+    numbers = [key for key, kind in layout.fields.items() if kind != TEXT]
+    faults = " ".join(f"WHEN {_is_unreadable(key)} THEN '{UNREADABLE_NUMBER}: {key}'" for key in numbers)
+    reason = f"CASE WHEN element IS NULL THEN '{BROKEN_DOCUMENT}' WHEN _texts IS NULL THEN '{NOT_AN_OBJECT}' {faults} END"
+    steps = [
+        [f"{_number(key, layout.fields[key])} AS {column_name(key)}" for key in numbers],
+        [f"{_text(key)} AS {column_name(key)}" for key in layout.fields if key not in numbers],
+        [f"{reason} AS reason"],
+    ]
+    as_texts = ", ".join(f"{key}: string" for key in layout.fields)
+    typed = elements.selectExpr("*", f"try_cast(element AS struct<{as_texts}>) AS _texts")
+    # Each step is a one-row generator. Filters are not pushed through those, which would convert every number a
+    # second time, and each starts a new generated method, where a single one is too long for the JVM to compile.
+    for columns in filter(None, steps):
+        typed = typed.selectExpr("*", f"inline(array(struct({', '.join(columns)})))")
+    return typed.selectExpr(*carried, "reason", *layout.columns)
 
 
 def good(elements: DataFrame) -> DataFrame:
@@ -82,19 +80,21 @@ def _stored_type(key: str) -> str:
     return f"schema_of_variant(try_variant_get(element, '$.{key}'))"
 
 
-def _scalar(key: str) -> str:
+def _text(key: str) -> str:
     """Nested values come out as JSON text, so only text that starts like one needs its type looked up."""
-    looks_nested = f"(startswith(_text_{key}, '{{') OR startswith(_text_{key}, '['))"
-    return f"IF({looks_nested} AND {_stored_type(key)} <> 'STRING', NULL, _text_{key})"
+    looks_nested = f"(startswith(_texts.{key}, '{{') OR startswith(_texts.{key}, '['))"
+    return f"IF({looks_nested} AND {_stored_type(key)} <> 'STRING', NULL, _texts.{key})"
 
 
-def _typed(key: str, kind: str) -> str:
-    text = f"_scalar_{key}"
-    if kind == TEXT:
-        return text
+def _number(key: str, kind: str) -> str:
     if kind == INT:
         # The number 1.0 comes out as the text 1, and only its stored type shows the point.
-        readable = rf"{text} RLIKE r'^-?\d+\z' AND {_stored_type(key)} IN ('BIGINT', 'STRING')"
+        readable = rf"_texts.{key} RLIKE r'^-?\d+\z' AND {_stored_type(key)} IN ('BIGINT', 'STRING')"
     else:
-        readable = rf"{text} RLIKE r'^-?\d+(\.\d+)?\z'"
-    return f"IF({readable}, try_cast({text} AS {kind}), NULL)"
+        readable = rf"_texts.{key} RLIKE r'^-?\d+(\.\d+)?\z'"
+    return f"IF({readable}, try_cast(_texts.{key} AS {kind}), NULL)"
+
+
+def _is_unreadable(key: str) -> str:
+    is_nested = f"endswith({_stored_type(key)}, '>')"
+    return f"{column_name(key)} IS NULL AND _texts.{key} IS NOT NULL AND NOT {is_nested}"

@@ -1,6 +1,7 @@
 """Control over how rows are laid out in partitions."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -8,8 +9,8 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of a small input before costly per-row work.
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of a small input, by a hash of the keys, before costly per-row work.
 
     A few compressed megabytes are scanned by a single task, however much JSON they hold. Inputs large enough
     to give each core a file split of its own are returned as they are, so this never shuffles much.
@@ -19,7 +20,7 @@ def spread(rows: DataFrame) -> DataFrame:
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
     if rows.isStreaming or _input_bytes(rows) > cores * split_bytes:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, F.xxhash64(*keys))
 
 
 def _input_bytes(rows: DataFrame) -> int:

@@ -42,7 +42,7 @@ def suggest_labels(examples: DataFrame, key: str, actual: str, suggested: str, o
 
     The metrics give the test accuracy beside that of always suggesting the commonest training label.
     """
-    examples = stage(spread(examples).select(key, "learning_set", actual, "tokens"))
+    examples = stage(spread(examples, key).select(key, "learning_set", actual, "tokens"))
     train = examples.where("learning_set = 'train'")
     by_frequency = train.groupBy(actual).count().orderBy(F.desc("count"), actual)
     labels = [row[actual] for row in by_frequency.limit(MAX_LABELS).collect()]
@@ -76,7 +76,7 @@ def score_flag(examples: DataFrame, key: str, flag: str, output: str) -> DataFra
 
     The metrics give the area under the ROC curve of the test rows.
     """
-    examples = stage(spread(examples).select(key, "learning_set", flag, "tokens"))
+    examples = stage(spread(examples, key).select(key, "learning_set", flag, "tokens"))
     train = examples.where("learning_set = 'train'").withColumn("label", F.col(flag).cast("double"))
     if train.isEmpty():
         scored = examples.withColumn("score", F.lit(None).cast("double"))

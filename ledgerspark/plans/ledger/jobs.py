@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import period_of
 from ledgerspark.operators.documents import rejected
-from ledgerspark.operators.joins import having_match, stack
+from ledgerspark.operators.joins import having_match
 from ledgerspark.plans.ledger import balances, mappings, review, thin_cap
 from ledgerspark.plans.ledger.chart import books_of_tenant
 from ledgerspark.plans.ledger.rules import INPUT_TABLES, STANDARD_RULES, ThinCapRules
+from ledgerspark.session import side_by_side
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.schemas import BALANCE_DOCUMENTS, MAPPING_DOCUMENTS, DocumentFormat
 from ledgerspark.sources.scratch import stage
@@ -31,18 +32,23 @@ def run_thin_cap_report(
     spark, moments = books.spark, [as_of]
     if tenant_id is not None:
         books = books_of_tenant(books, tenant_id)
-    in_force = stage(mappings.leaf_versions(books, moments, rules))
-    mapped = stage(mappings.mapping_elements(books.mapping_documents))
-    figures = stage(balances.balance_elements(balances.stamped(books.balances, moments), books.balance_documents))
-
-    unreadable = [
-        _quarantined(having_match(mapped, in_force, ["map_entry_id"]), MAPPING_DOCUMENTS),
-        _quarantined(having_match(figures, in_force, ["account_id"]), BALANCE_DOCUMENTS).distinct(),
-    ]
-    Table(spark, f"{output}/quarantine").replace(stack(unreadable))
-
-    links = in_force.join(mappings.links(mapped, rules.template_reports), "map_entry_id")
-    positions = _stage_positions(thin_cap.sum_positions(links, balances.side_totals(figures), books.tree_nodes), output)
+    in_force, mapped, figures = side_by_side(
+        spark,
+        lambda: stage(mappings.leaf_versions(books, moments, rules)),
+        lambda: stage(mappings.mapping_elements(books.mapping_documents)),
+        lambda: stage(balances.balance_elements(balances.stamped(books.balances, moments), books.balance_documents)),
+    )
+
+    def quarantine() -> None:
+        mapping_faults = _quarantined(having_match(mapped, in_force, ["map_entry_id"]), MAPPING_DOCUMENTS)
+        balance_faults = _quarantined(having_match(figures, in_force, ["account_id"]), BALANCE_DOCUMENTS)
+        Table(spark, f"{output}/quarantine").replace(mapping_faults.union(balance_faults).distinct())
+
+    def sum_up() -> DataFrame:
+        links = in_force.join(mappings.links(mapped, rules.template_reports), "map_entry_id")
+        return _stage_positions(thin_cap.sum_positions(links, balances.side_totals(figures), books.tree_nodes), output)
+
+    positions, _ = side_by_side(spark, sum_up, quarantine)
     built = thin_cap.json_reports(thin_cap.report_lines(positions, books, moments, rules), rules)
     reports = Table(spark, f"{output}/reports/{as_of:%Y-%m-%dT%H%M%S.%f}", id_range("tenant_id", width=64), PARQUET_LONG_ROWS)
     if tenant_id is None:

@@ -15,6 +15,8 @@ from ledgerspark.plans.postings.rules import STANDARD_RULES, PostingRules
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.scratch import stage
 
+EXPORT_ORDER = ["line_id", "document_date"]
+
 
 def split_totals(splits: DataFrame) -> DataFrame:
     """The `document_amount` of each line: the sum of its splits."""
@@ -38,16 +40,23 @@ def zero_total_lines(books: Books) -> DataFrame:
     return join_summary(books.lines, cancelled, ["line_id"], "left_semi").withColumn("reason", F.lit("splits_total_zero"))
 
 
-def allocated(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFrame:
+def allocated(books: Books, rules: PostingRules = STANDARD_RULES, in_ranges: bool = False) -> DataFrame:
     """The combinations of all postable lines, each with its share of the payment.
 
     `payment_amount` is in `payment_currency` and `book_amount` in the home currency. The accountant's figures
     take precedence over the bank's. Each split is rounded by itself, so a line's splits may miss a cent.
+
+    `in_ranges` partitions the rows by ranges of the `EXPORT_ORDER` before they are priced. Sorting the finished
+    postings then takes no further shuffle, and they are not computed a second time to sample the ranges.
     """
     lines = join_summary(annotated_lines(books), split_totals(books.splits), ["line_id"])
     postable = F.expr("document_amount IS DISTINCT FROM 0")
     if rules.fail_on_zero:
         postable = F.when(postable, True).otherwise(_failure("its splits total zero"))
+    combinations = with_splits(lines.where(postable), books)
+    if in_ranges:
+        # The split's own columns let a line with very many splits span several ranges.
+        combinations = combinations.repartitionByRange(*EXPORT_ORDER, "cost_account_id", "position_amount")
 
     share = F.col("share")
     original = F.coalesce("amount_in_original_currency", "original_currency_amount")
@@ -62,14 +71,13 @@ def allocated(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFrame:
     if rules.fail_on_zero:
         rates.append(F.when(F.col("payment_amount") == 0, _failure("a zero payment has no stated rate")))
     return (
-        with_splits(lines.where(postable), books)
-        .withColumn("share", F.coalesce(share_of("position_amount", "document_amount"), F.lit(1)))
+        combinations.withColumn("share", F.coalesce(share_of("position_amount", "document_amount"), F.lit(1)))
         .withColumns(amounts)
         .withColumn("fx_rate", F.coalesce(*rates))
     )
 
 
-def taxed(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFrame:
+def taxed(books: Books, rules: PostingRules = STANDARD_RULES, in_ranges: bool = False) -> DataFrame:
     """`allocated` with the `vat` contained in each amount and the `net` that remains.
 
     VAT has its own base: without a PLN amount from the accountant it is taken from the split total, in
@@ -80,7 +88,7 @@ def taxed(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFrame:
     gross = allocate(F.coalesce("amount_in_pln", "document_amount", "bank_amount"), F.col("share"))
     vat = F.nvl2("vat_percent", included_tax(gross, F.col("vat_percent")), F.lit(0))
     return (
-        with_lookups(allocated(books, rules), books, "vat_rate")
+        with_lookups(allocated(books, rules, in_ranges), books, "vat_rate")
         .withColumn("vat_percent", percent)
         .withColumn("vat", vat)
         .withColumn("net", (F.col("book_amount") - F.col("vat")).cast(MONEY))
@@ -97,7 +105,7 @@ def balanced_allocation(books: Books) -> DataFrame:
     paid = books.lines.where("amount IS NOT NULL").select("line_id", "amount")
     lines = paid.join(split_totals(splits).where("document_amount <> 0"), "line_id")
     quotas = stage(
-        spread(join_summary(splits, lines, ["line_id"], "inner"))
+        spread(join_summary(splits, lines, ["line_id"], "inner"), "line_id", "position_amount")
         .selectExpr(
             "*",
             "CAST(abs(document_amount) * 100 AS decimal(28,0)) AS divisor",

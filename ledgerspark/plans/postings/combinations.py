@@ -5,6 +5,7 @@ notes. A kind that the line lacks gives nulls, and repeats multiply.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgerspark.operators.joins import attach_optional, having_match
 from ledgerspark.sources.books import Books
@@ -29,10 +30,14 @@ _NOTE_NAMES = {"document_number": "noted_document", "vat_date": "noted_vat_date"
 
 
 def annotated_lines(books: Books) -> DataFrame:
-    """Every line with its notes. The join on the external id comes first, so later joins share one shuffle."""
+    """Every line with its notes and its `document_date`, which is the invoice's or else the payment's.
+
+    The join on the external id comes first, so that all later joins share one shuffle by line id.
+    """
     lines = books.lines.withColumnsRenamed(_LINE_NAMES)
     described = attach_optional(lines, books.key_account_notes, "external_id", nullable=True)
-    return attach_optional(described, books.accountant_notes.withColumnsRenamed(_NOTE_NAMES), "line_id", lines)
+    noted = attach_optional(described, books.accountant_notes.withColumnsRenamed(_NOTE_NAMES), "line_id", lines)
+    return noted.withColumn("document_date", F.coalesce("invoice_issue_date", "payment_date"))
 
 
 def with_splits(lines: DataFrame, books: Books) -> DataFrame:

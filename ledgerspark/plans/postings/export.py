@@ -14,7 +14,7 @@ from ledgerspark.functions.text import (
     strung_together,
     unless_label,
 )
-from ledgerspark.plans.postings.allocation import taxed
+from ledgerspark.plans.postings.allocation import EXPORT_ORDER, taxed
 from ledgerspark.plans.postings.combinations import LOOKUP_VALUES, with_lookups
 from ledgerspark.plans.postings.rules import STANDARD_RULES, PostingRules
 from ledgerspark.sources.books import Books
@@ -52,10 +52,10 @@ def with_branch(combinations: DataFrame, books: Books, rules: PostingRules = STA
     return typed.withColumn("branch", F.explode(branches))
 
 
-def routed(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFrame:
+def routed(books: Books, rules: PostingRules = STANDARD_RULES, in_ranges: bool = False) -> DataFrame:
     """All postings with their `account`, `side` and unsigned `amount`. Only business costs reach a cost account."""
     branch_account = F.expr("IF(branch = 'deferred', deferred_account, cost_account)")
-    return with_branch(with_lookups(taxed(books, rules), books, "cost_account"), books, rules).withColumns(
+    return with_branch(with_lookups(taxed(books, rules, in_ranges), books, "cost_account"), books, rules).withColumns(
         {
             "account": F.when(is_business(rules), branch_account).otherwise(rules.private_account),
             "side": F.when(F.col("net") > 0, DEBIT).otherwise(CREDIT),
@@ -64,10 +64,11 @@ def routed(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFrame:
     )
 
 
-def postings(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFrame:
+def postings(books: Books, rules: PostingRules = STANDARD_RULES, ordered: bool = False) -> DataFrame:
     """The `EXPORT_COLUMNS` of every posting, followed by `zero_payment`: the rate is missing for that reason."""
-    zero_payment = F.expr("fx_rate IS NULL AND payment_amount <=> 0").alias("zero_payment")
-    return _as_records(_described(routed(books, rules), books, rules)).select(*EXPORT_COLUMNS, zero_payment)
+    records = _as_records(_described(routed(books, rules, in_ranges=ordered), books, rules))
+    records = records.selectExpr(*EXPORT_COLUMNS, "fx_rate IS NULL AND payment_amount <=> 0 AS zero_payment")
+    return records.orderBy(*EXPORT_ORDER) if ordered else records
 
 
 def deferred_costs(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFrame:
@@ -124,7 +125,7 @@ def header_fields(rules: PostingRules = STANDARD_RULES) -> dict[str, Column]:
     return {
         "document_number": number,
         "supplementary_number": strung_together(cut(number, NUMBER_WIDTH), F.lit(" "), "line_id"),
-        "document_date": document_date(),
+        "document_date": F.col("document_date"),
         "party_class": F.when(to_vendor, VENDOR).otherwise(EMPLOYEE),
         "party_code": F.when(to_vendor, F.col("creditor").cast("string")).otherwise(F.col("account_number")),
         "employee_tag": F.when(business, F.col("account_number")),
@@ -132,11 +133,6 @@ def header_fields(rules: PostingRules = STANDARD_RULES) -> dict[str, Column]:
     }
 
 
-def document_date() -> Column:
-    """The invoice's date, or the payment's if the accountant gave none."""
-    return F.coalesce("invoice_issue_date", "payment_date")
-
-
 def vat_date() -> Column:
     """The date under which VAT is claimed, or the payment's if the accountant gave none."""
     return F.coalesce("noted_vat_date", "payment_date")
@@ -161,7 +157,7 @@ def payment_fields(rules: PostingRules = STANDARD_RULES) -> dict[str, Column]:
         "payment_description": payment_description(),
         "payment_class": F.when(described, F.when(F.col("book_amount") > 0, PAYABLE).otherwise(RECEIVABLE)),
         "payment_method": F.when(described, BANK_TRANSFER),
-        "payment_due_date": F.when(described, document_date()),
+        "payment_due_date": F.when(described, F.col("document_date")),
         "payment_amount_text": (
             F.when(at_home, point_text("payment_amount")).when(F.isnotnull("payment_currency"), foreign_text)
         ),

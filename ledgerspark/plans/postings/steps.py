@@ -162,7 +162,7 @@ def posting_key(spark: SparkSession, folder: str) -> DataFrame:
 def date_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """The document and VAT dates of each annotated line, which default to its payment date."""
     return annotated_lines(Books(spark, folder)).select(
-        "line_id", "payment_date", export.document_date().alias("document_date"), export.vat_date().alias("vat_date")
+        "line_id", "payment_date", "document_date", export.vat_date().alias("vat_date")
     )
 
 
@@ -214,7 +214,7 @@ def project_constants(spark: SparkSession, folder: str) -> DataFrame:
 
 def sort_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Where each posting stands in the export, which is ordered by line and document date; ties share a place."""
-    postings = export.routed(Books(spark, folder)).select("line_id", export.document_date().alias("document_date"), "account", "amount")
+    postings = export.routed(Books(spark, folder)).select("line_id", "document_date", "account", "amount")
     return with_rank(stage(postings), [], [F.col("line_id"), F.col("document_date")], "place")
 
 

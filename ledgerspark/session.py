@@ -1,7 +1,9 @@
-"""Spark settings that the jobs rely on."""
+"""The Spark settings that the jobs rely on, and running independent steps side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Without this, Spark leaves a hot join key in one task whenever splitting it would cost another shuffle.
@@ -27,3 +29,13 @@ def prefer_skew_joins(spark: SparkSession) -> None:
     """Let Spark split hot join keys in a session built elsewhere, unless its owner has decided otherwise."""
     if spark.conf.get(FORCE_SKEW_JOINS, None) is None:
         spark.conf.set(FORCE_SKEW_JOINS, "true")
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time, so that one's last tasks leave no executors idle.
+
+    Returns their results in order. If one fails, the others are waited for before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]

@@ -1,10 +1,11 @@
 """Access to the input tables."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerspark.session import prefer_skew_joins
+from ledgerspark.session import prefer_skew_joins, side_by_side
 from ledgerspark.sources import schemas
 
 
@@ -45,14 +46,18 @@ class Books:
         self.spark = spark
         self._folder = folder
         self._given = tables
+        self._opened: dict[str, DataFrame] = {}
+        self._checked: set[str] = set()
 
     def table(self, name: str) -> DataFrame:
-        """The declared columns of an input table."""
-        if name in self._given:
-            rows = self._as_stored(name).selectExpr(*schemas.TABLES[name])
-        else:
-            rows = self.spark.read.schema(schemas.ddl(name)).parquet(self._path(name))
-        return rows.withColumnRenamed("bank_statement_detail_id", "line_id")
+        """The declared columns of an input table. Its files are listed once, so all steps of a job see the same."""
+        if name not in self._opened:
+            if name in self._given:
+                rows = self._as_stored(name).selectExpr(*schemas.TABLES[name])
+            else:
+                rows = self.spark.read.schema(schemas.ddl(name)).parquet(self._path(name))
+            self._opened.setdefault(name, rows.withColumnRenamed("bank_statement_detail_id", "line_id"))
+        return self._opened[name]
 
     def with_tables(self, **tables: DataFrame) -> "Books":
         """The same books with some tables exchanged."""
@@ -63,16 +68,21 @@ class Books:
 
         Jobs call this first, because Parquet reads a declared column that is not there as null.
         """
-        faults = []
-        for name in names:
-            found = {column.lower(): kind for column, kind in self._as_stored(name).dtypes}
-            for column, kind in schemas.TABLES[name].items():
-                if column not in found:
-                    faults.append(f"{name}.{column} is missing")
-                elif found[column] != kind:
-                    faults.append(f"{name}.{column} is {found[column]}, not {kind}")
-        if faults:
-            raise SchemaError("; ".join(faults))
+        unchecked = [name for name in names if name not in self._checked]
+        if not unchecked:
+            return
+        per_table = side_by_side(self.spark, *[partial(self._faults, name) for name in unchecked])
+        if any(per_table):
+            raise SchemaError("; ".join(fault for faults in per_table for fault in faults))
+        self._checked.update(unchecked)
+
+    def _faults(self, name: str) -> list[str]:
+        found = {column.lower(): kind for column, kind in self._as_stored(name).dtypes}
+        return [
+            f"{name}.{column} is {found[column]}, not {kind}" if column in found else f"{name}.{column} is missing"
+            for column, kind in schemas.TABLES[name].items()
+            if found.get(column) != kind
+        ]
 
     def _as_stored(self, name: str) -> DataFrame:
         if name in self._given:
