@@ -20,10 +20,14 @@ UNREADABLE_NUMBER = "unreadable_number"
 _END_MARKER = "end of the stored document"
 
 
+class UnreadableInput(ValueError):
+    """A job that was told to be strict met a broken document or a bad element."""
+
+
 def explode_elements(documents: DataFrame, object_is_element: bool = False) -> DataFrame:
     """One row per element of `data_json`, as the variant `element` at `element_index`.
 
-    Other columns, of which the first should be an id, are carried along. A blank document gives no row. A broken
+    The other columns, which identify the document, are carried along. A blank document gives no row. A broken
     one, which is any other text that is no JSON array or object, gives one row with a null element and index.
     """
     carried = [name for name in documents.columns if name != "data_json"]
@@ -34,7 +38,7 @@ def explode_elements(documents: DataFrame, object_is_element: bool = False) -> D
         IF(try_variant_get(_parsed, '$[1]', 'string') = '{_END_MARKER}',
            coalesce(try_variant_get(_parsed, '$[0]', 'array<variant>'), {from_object}), NULL)"""
     return (
-        spread(documents.where("rtrim(data_json) <> ''"), carried[0])
+        spread(documents.where("rtrim(data_json) <> ''"), *carried)
         .selectExpr("*", f"""try_parse_json(concat('[', data_json, ',"{_END_MARKER}"]')) AS _parsed""")
         .selectExpr(*carried, f"posexplode(coalesce({elements}, array(NULL))) AS (_index, element)")
         .selectExpr(*carried, "IF(element IS NULL, NULL, _index) AS element_index", "element")
@@ -76,6 +80,12 @@ def rejected(elements: DataFrame, identifiers: Sequence[str]) -> DataFrame:
     return elements.where("reason IS NOT NULL").select(*identifiers, "element_index", "reason")
 
 
+def refuse_any(rejects: DataFrame) -> None:
+    """Raise `UnreadableInput`, naming one of the rejects, unless there are none."""
+    for reject in rejects.take(1):
+        raise UnreadableInput(f"unreadable JSON, for example {reject.asDict()}")
+
+
 def _stored_type(key: str) -> str:
     return f"schema_of_variant(try_variant_get(element, '$.{key}'))"
 

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import moment
@@ -15,18 +15,26 @@ def latest_at(
 ) -> DataFrame:
     """For each key and each of a few moments (`as_of`), the highest-ranked row stamped at or before it.
 
-    `ranked_by` must be unique within a key. All moments are answered by one aggregation, which combines on
-    the map side, so a key with a very long history costs no more than any other.
+    `ranked_by` must be unique within a key. The history is first reduced, on the map side, to its best row
+    between each two moments, so a key with a very long history costs no more than any other.
     """
-    aggregates, answers = [], []
-    for index, when in enumerate(sorted(set(moments))):
-        rank = F.when(F.col(stamp) <= moment(when), F.col(ranked_by))
-        found = {ranked_by: F.max(rank), **{name: F.max_by(name, rank) for name in values}}
-        aggregates += [column.alias(f"{name}_{index}") for name, column in found.items()]
-        answers.append(F.struct(moment(when).alias("as_of"), *[F.col(f"{name}_{index}").alias(name) for name in found]))
-    per_key = history.where(F.col(key).isNotNull() & (F.col(stamp) <= moment(max(moments)))).groupBy(key)
-    unfolded = per_key.agg(*aggregates).select(key, F.inline(F.array(*answers)))
-    return unfolded.where(F.col(ranked_by).isNotNull())
+    ends = [moment(when) for when in sorted(set(moments))]
+    first_moment = F.coalesce(*[F.when(F.col(stamp) <= end, index) for index, end in enumerate(ends)])
+    best = (
+        history.where(F.isnotnull(key) & (F.col(stamp) <= ends[-1]))
+        .groupBy(key, first_moment.alias("_from") if len(ends) > 1 else F.lit(0).alias("_from"))
+        .agg(F.max(ranked_by).alias(ranked_by), *[F.max_by(name, ranked_by).alias(name) for name in values])
+    )
+    if len(ends) == 1:
+        return best.select(key, ends[0].alias("as_of"), ranked_by, *values)
+    in_turn = Window.partitionBy(key).orderBy("_from")
+    return (
+        best.withColumn("_leads", F.col(ranked_by) == F.max(ranked_by).over(in_turn))
+        .where("_leads")
+        .withColumn("_span", F.lead("_from", default=len(ends)).over(in_turn) - F.col("_from"))
+        .withColumn("as_of", F.explode(F.slice(F.array(*ends), F.col("_from") + 1, "_span")))
+        .select(key, "as_of", ranked_by, *values)
+    )
 
 
 def join_as_of(rows: DataFrame, changes: DataFrame, key: str, stamp: str) -> DataFrame:

@@ -86,3 +86,16 @@ reached(line_id, origin) AS (
     UNION SELECT b, origin FROM reached JOIN links ON a = line_id WHERE b > origin)
 SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
 FROM (SELECT line_id, min(origin) AS group_id FROM reached GROUP BY 1)"""
+
+# The true figures that the sketches estimate.
+
+EXACT_DISTINCT_DOCUMENTS = f"""
+SELECT creditor_id, period, count(*) AS pair_count, count(DISTINCT nullif({fold("document_number")}, '')) AS document_count,
+       count(DISTINCT nullif({fold("account_number")}, '')) AS employee_count
+FROM (SELECT *, unnest([strftime(payment_date, '%Y-%m'), 'all']) AS period FROM bank_statement_details)
+JOIN dimensions_accountant USING (bank_statement_detail_id)
+WHERE payment_date IS NOT NULL AND creditor_id IS NOT NULL GROUP BY 1, 2"""
+
+SORTED_EXPENSES = """
+SELECT cost_account_id, list(position_amount ORDER BY position_amount) AS amounts
+FROM dimensions_controlling WHERE cost_account_id IS NOT NULL AND position_amount > 0 GROUP BY 1"""

@@ -8,12 +8,16 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import period_of
 from ledgerspark.functions.money import TOTAL, total
+from ledgerspark.operators.joins import stack
 from ledgerspark.plans.ledger import thin_cap
 from ledgerspark.plans.ledger.jobs import run_thin_cap_report
 from ledgerspark.plans.ledger.rules import INPUT_TABLES as LEDGER_TABLES
+from ledgerspark.plans.ledger.rules import ThinCapRules
 from ledgerspark.plans.postings.jobs import run_export
+from ledgerspark.plans.postings.rules import PostingRules
 from ledgerspark.plans.settlements.jobs import run_settlement_report
 from ledgerspark.plans.settlements.report import tenant_reports
+from ledgerspark.session import side_by_side
 from ledgerspark.sources import schemas
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.scratch import stage
@@ -29,8 +33,17 @@ class MonthEndClose:
     `control_totals`. A restart skips those jobs. The commit of the last one marks the close complete.
     """
 
-    def __init__(self, books: Books, output: str, closing_date: datetime):
+    def __init__(
+        self,
+        books: Books,
+        output: str,
+        closing_date: datetime,
+        posting_rules: PostingRules = PostingRules(),
+        thin_cap_rules: ThinCapRules = ThinCapRules(),
+    ):
         self.books = books
+        self.posting_rules = posting_rules
+        self.thin_cap_rules = thin_cap_rules
         self.closing_date = closing_date
         self.folder = f"{output}/{closing_date:%Y-%m-%d}"
         self.control_totals = Table(books.spark, f"{self.folder}/control_totals")
@@ -59,14 +72,15 @@ class MonthEndClose:
         return self.control_totals.read()
 
     def _export_postings(self, output: str) -> DataFrame:
-        return _control_figures(run_export(self.books, output), F.count_distinct("line_id"), F.col("amount"))
+        postings = run_export(self.books, output, self.posting_rules)
+        return _control_figures(postings, F.count_distinct("line_id"), F.col("amount"))
 
     def _report_settlements(self, output: str) -> DataFrame:
         reports = with_json_totals(run_settlement_report(self.books, output))
         return _control_figures(reports, F.sum("item_count"), F.col("total"))
 
     def _report_thin_cap(self, output: str) -> DataFrame:
-        reports = run_thin_cap_report(self.books, output, self.closing_date)
+        reports = run_thin_cap_report(self.books, output, self.closing_date, rules=self.thin_cap_rules)
         return _control_figures(reports, F.sum("line_count"), F.col("value_total"))
 
 
@@ -75,16 +89,19 @@ def report_store(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, period_of("create_date"), PARQUET_LONG_ROWS)
 
 
-def publish_reports(books: Books, path: str, as_of: datetime) -> Table:
+def publish_reports(books: Books, path: str, as_of: datetime, rules: ThinCapRules = ThinCapRules()) -> Table:
     """Upsert each tenant's settlement report of every snapshot, and its thin-capitalisation report of `as_of`.
 
     All of them appear in one commit. Stored reports with other keys stay, and publishing again changes nothing.
     """
     books.check(["report_data", *LEDGER_TABLES])
-    lines = thin_cap.report_lines(stage(thin_cap.positions(books, [as_of])), books, [as_of])
-    thin_cap_reports = thin_cap.json_reports(lines).withColumnRenamed("as_of", "create_date")
-    columns = [*STORE_KEY, "part_number", "data"]
-    reports = tenant_reports(books.reports).select(*columns).union(thin_cap_reports.select(*columns))
+
+    def thin_cap_reports() -> DataFrame:
+        lines = thin_cap.report_lines(stage(thin_cap.positions(books, [as_of], rules)), books, [as_of], rules)
+        return thin_cap.json_reports(lines, rules).withColumnRenamed("as_of", "create_date")
+
+    built = side_by_side(books.spark, lambda: tenant_reports(books.reports), thin_cap_reports)
+    reports = stack([kind.select(*STORE_KEY, "part_number", "data") for kind in built])
     return report_store(books.spark, path).upsert(reports, STORE_KEY)
 
 

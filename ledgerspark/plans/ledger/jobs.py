@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 from datetime import date, datetime, time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import period_of
-from ledgerspark.operators.documents import rejected
+from ledgerspark.operators.documents import refuse_any, rejected
 from ledgerspark.operators.joins import having_match
 from ledgerspark.plans.ledger import balances, mappings, review, thin_cap
 from ledgerspark.plans.ledger.chart import books_of_tenant
@@ -20,13 +20,18 @@ from ledgerspark.sources.tables import PARQUET_LONG_ROWS, Table, id_range
 
 
 def run_thin_cap_report(
-    books: Books, output: str, as_of: datetime, tenant_id: int | None = None, rules: ThinCapRules = STANDARD_RULES
+    books: Books,
+    output: str,
+    as_of: datetime,
+    tenant_id: int | None = None,
+    rules: ThinCapRules = STANDARD_RULES,
+    strict: bool = False,
 ) -> DataFrame:
     """Build the report of one tenant, or of all, as of a moment, and return it as stored.
 
-    Under `output`, the table `reports` keeps one report per moment and tenant, and a run replaces only its own.
+    Under `output`, the table `reports/<moment>` keeps one report per tenant, and a run replaces only its own.
     `positions` and `quarantine` describe the latest run: its sums by account and node, and the documents and
-    elements that it needed but could not read.
+    elements that it needed but could not read. With `strict`, any of those stops the job instead.
     """
     books.check(INPUT_TABLES)
     spark, moments = books.spark, [as_of]
@@ -38,25 +43,32 @@ def run_thin_cap_report(
         lambda: stage(mappings.mapping_elements(books.mapping_documents)),
         lambda: stage(balances.balance_elements(balances.stamped(books.balances, moments), books.balance_documents)),
     )
-
-    def quarantine() -> None:
-        mapping_faults = _quarantined(having_match(mapped, in_force, ["map_entry_id"]), MAPPING_DOCUMENTS)
-        balance_faults = _quarantined(having_match(figures, in_force, ["account_id"]), BALANCE_DOCUMENTS)
-        Table(spark, f"{output}/quarantine").replace(mapping_faults.union(balance_faults).distinct())
-
-    def sum_up() -> DataFrame:
-        links = in_force.join(mappings.links(mapped, rules.template_reports), "map_entry_id")
-        return _stage_positions(thin_cap.sum_positions(links, balances.side_totals(figures), books.tree_nodes), output)
-
-    positions, _ = side_by_side(spark, sum_up, quarantine)
+    mapping_rejects = _quarantined(having_match(mapped, in_force, ["map_entry_id"]), MAPPING_DOCUMENTS)
+    balance_rejects = _quarantined(having_match(figures, in_force, ["account_id"]), BALANCE_DOCUMENTS)
+    rejects = mapping_rejects.union(balance_rejects).distinct()
+    if strict:
+        refuse_any(rejects)
+
+    links = in_force.join(mappings.links(mapped, rules.template_reports), "map_entry_id")
+    positions, _ = side_by_side(
+        spark,
+        lambda: _stage_positions(thin_cap.sum_positions(links, balances.side_totals(figures), books.tree_nodes), output),
+        lambda: Table(spark, f"{output}/quarantine").replace(rejects),
+    )
     built = thin_cap.json_reports(thin_cap.report_lines(positions, books, moments, rules), rules)
-    reports = Table(spark, f"{output}/reports/{as_of:%Y-%m-%dT%H%M%S.%f}", id_range("tenant_id", width=64), PARQUET_LONG_ROWS)
+    reports = stored_reports(spark, output, as_of)
     if tenant_id is None:
         return reports.refresh(built).read()
     scope = spark.range(1).select(F.lit(tenant_id).cast("bigint").alias("tenant_id"))
     return reports.refresh(built, scope).read(reports.parts_of(scope)).where(F.col("tenant_id") == tenant_id)
 
 
+def stored_reports(spark: SparkSession, output: str, as_of: datetime) -> Table:
+    """The table in which `run_thin_cap_report` keeps the reports of one moment."""
+    path = f"{output}/reports/{as_of.isoformat().replace(':', '')}"
+    return Table(spark, path, id_range("tenant_id", width=64), PARQUET_LONG_ROWS)
+
+
 def stage_positions(books: Books, output: str, as_of: datetime, rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
     """Replace the table `positions` under `output` with the sums by account and node, and return them."""
     books.check(INPUT_TABLES)

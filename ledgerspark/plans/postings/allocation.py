@@ -16,6 +16,8 @@ from ledgerspark.sources.books import Books
 from ledgerspark.sources.scratch import stage
 
 EXPORT_ORDER = ["line_id", "document_date"]
+# The split's own columns let a line with very many splits span several ranges.
+RANGE_KEYS = [*EXPORT_ORDER, "position_amount", "cost_account_id"]
 
 
 def split_totals(splits: DataFrame) -> DataFrame:
@@ -55,8 +57,7 @@ def allocated(books: Books, rules: PostingRules = STANDARD_RULES, in_ranges: boo
         postable = F.when(postable, True).otherwise(_failure("its splits total zero"))
     combinations = with_splits(lines.where(postable), books)
     if in_ranges:
-        # The split's own columns let a line with very many splits span several ranges.
-        combinations = combinations.repartitionByRange(*EXPORT_ORDER, "cost_account_id", "position_amount")
+        combinations = combinations.repartitionByRange(*RANGE_KEYS)
 
     share = F.col("share")
     original = F.coalesce("amount_in_original_currency", "original_currency_amount")

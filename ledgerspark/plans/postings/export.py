@@ -14,7 +14,7 @@ from ledgerspark.functions.text import (
     strung_together,
     unless_label,
 )
-from ledgerspark.plans.postings.allocation import EXPORT_ORDER, taxed
+from ledgerspark.plans.postings.allocation import RANGE_KEYS, taxed
 from ledgerspark.plans.postings.combinations import LOOKUP_VALUES, with_lookups
 from ledgerspark.plans.postings.rules import STANDARD_RULES, PostingRules
 from ledgerspark.sources.books import Books
@@ -67,8 +67,9 @@ def routed(books: Books, rules: PostingRules = STANDARD_RULES, in_ranges: bool =
 def postings(books: Books, rules: PostingRules = STANDARD_RULES, ordered: bool = False) -> DataFrame:
     """The `EXPORT_COLUMNS` of every posting, followed by `zero_payment`: the rate is missing for that reason."""
     records = _as_records(_described(routed(books, rules, in_ranges=ordered), books, rules))
-    records = records.selectExpr(*EXPORT_COLUMNS, "fx_rate IS NULL AND payment_amount <=> 0 AS zero_payment")
-    return records.orderBy(*EXPORT_ORDER) if ordered else records
+    if ordered:
+        records = records.orderBy(*RANGE_KEYS)
+    return records.selectExpr(*EXPORT_COLUMNS, "fx_rate IS NULL AND payment_amount <=> 0 AS zero_payment")
 
 
 def deferred_costs(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFrame:

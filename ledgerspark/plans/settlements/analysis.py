@@ -36,20 +36,22 @@ BALANCE_GAPS = {
 def conflicts(reports: DataFrame) -> DataFrame:
     """Ids that a snapshot holds in several versions, with the reports involved and the fields that differ."""
     seen_in = [F.expr(f"bool_or(report_id = {code}) AS in_{code}") for code in SOURCE_REPORTS]
-    versions = folded_items(reports).where("id IS NOT NULL").groupBy(*SNAPSHOT, *FIELDS).agg(*seen_in)
+    versions = stage(folded_items(reports).where("id IS NOT NULL").groupBy(*SNAPSHOT, *FIELDS).agg(*seen_in))
+    # Comparing all fields is costly, so it is done only for the few ids that have more than one version.
+    contested = versions.groupBy(*SNAPSHOT, "id").count().where("count > 1")
     involved = ", ".join(f"IF(bool_or(in_{code}), {code}, NULL)" for code in sorted(SOURCE_REPORTS))
     differing = ", ".join(
         f"IF(min({name}) < max({name}) OR count({name}) BETWEEN 1 AND count(*) - 1, '{key}', NULL)"
         for key, name in ((key, column_name(key)) for key in ITEM_DOCUMENTS.fields)
     )
     return (
-        versions.groupBy(*SNAPSHOT, F.col("id").alias("item_id"))
+        join_summary(versions, contested, [*SNAPSHOT, "id"], "left_semi")
+        .groupBy(*SNAPSHOT, F.col("id").alias("item_id"))
         .agg(
             F.count("*").alias("version_count"),
             F.expr(f"array_compact(array({involved})) AS report_ids"),
             F.expr(f"array_compact(array({differing})) AS differing_fields"),
         )
-        .where("version_count > 1")
     )
 
 

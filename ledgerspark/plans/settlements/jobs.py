@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import moment, period_of
-from ledgerspark.operators.documents import good, rejected
+from ledgerspark.operators.documents import good, refuse_any, rejected
 from ledgerspark.plans.settlements.items import item_elements, snapshot_reports, source_reports
 from ledgerspark.plans.settlements.report import json_reports
+from ledgerspark.session import side_by_side
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.scratch import stage
 from ledgerspark.sources.tables import PARQUET_LONG_ROWS, Table, id_range
@@ -34,13 +35,15 @@ def run_settlement_report(
     create_date: datetime | None = None,
     tenant_id: int | None = None,
     language: int | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Merge the reports stored under one stamp, or under each stamp, and return the merged reports as stored.
 
     A run is identified by its stamp alone. `tenant_id` and `language` are accepted, as callers of all reports
     pass them, but have no effect: tenants that share a stamp are merged (`tenant_reports` keeps them apart).
     A stamp with nothing stored gives a report with null data. Reports go to the table `reports` and unreadable
-    input to `quarantine`; running for one stamp replaces that stamp's rows only.
+    input to `quarantine`; running for one stamp replaces that stamp's rows only. With `strict`, unreadable
+    input stops the job before anything is written.
     """
     books.check(INPUT_TABLES)
     spark = books.spark
@@ -48,12 +51,18 @@ def run_settlement_report(
     stored = source_reports(books.reports).where(wanted)
     runs = stored if create_date is None else spark.range(1).select(moment(create_date).alias("create_date"))
     elements = stage(item_elements(stored))
+    rejects = rejected(elements, ["create_date", "report_data_id"])
+    if strict:
+        refuse_any(rejects)
 
     scope = None if create_date is None else runs
-    quarantine = Table(spark, f"{output}/quarantine", period_of("create_date"))
-    quarantine.refresh(rejected(elements, ["create_date", "report_data_id"]), scope)
     reports = Table(spark, f"{output}/reports", period_of("create_date"), PARQUET_LONG_ROWS)
-    return reports.refresh(json_reports(runs, good(elements), ["create_date"]), scope).read().where(wanted)
+    side_by_side(
+        spark,
+        lambda: reports.refresh(json_reports(runs, good(elements), ["create_date"]), scope),
+        lambda: Table(spark, f"{output}/quarantine", period_of("create_date")).refresh(rejects, scope),
+    )
+    return reports.read().where(wanted)
 
 
 def item_states(books: Books, output: str) -> Table:

@@ -1,11 +1,12 @@
 """Propose which open payables are settled by bank lines that nobody has given an invoice number.
 
-Four rules are tried, the most trustworthy first:
+Five rules are tried, the most trustworthy first:
 
-    quoted_number   the bank description contains the invoice number, and only one open payable has that number
-    same_amount     one payment equals one payable
-    instalments     an employee's payments to one payee within two calendar months add up to one payable
-    batch_payment   one payment equals all that a tenant owes a counterparty, or all that falls due in one month
+    quoted_number    the bank description contains the invoice number, and only one open payable has that number
+    same_amount      one payment equals what is outstanding on one payable
+    invoiced_amount  one payment equals the full amount of an invoice that the books show as partly settled
+    instalments      an employee's payments to one payee within two calendar months add up to one payable
+    batch_payment    one payment equals all that a tenant owes a counterparty, or all that falls due in one month
 
 Amounts must agree to the cent, in the same currency, between the invoice date and a grace period after the due
 date. Nothing is guessed: a match is proposed only if neither side has another candidate, and each line and
@@ -24,7 +25,7 @@ from ledgerspark.plans.settlements.bank_links import latest_payables
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.scratch import stage
 
-RULES = ["quoted_number", "same_amount", "instalments", "batch_payment"]
+RULES = ["quoted_number", "same_amount", "invoiced_amount", "instalments", "batch_payment"]
 
 # Banks open a description with the kind of transaction; the payee is the word after that.
 _PAYEE = r"^\s*(?:(?:płatność kartą|polecenie zapłaty|przelew do|rachunek|transakcja|zakup)\s+)?(\S+)"
@@ -76,6 +77,7 @@ def _open_payables(books: Books, grace_days: int, longest_terms: int) -> DataFra
         .groupBy("tenant_id", "item_id", "document", "counterparty", or_empty("do_rozliczenia_waluta").alias("currency"))
         .agg(
             F.max("do_rozliczenia").alias("outstanding"),
+            F.max("kwota_faktury").alias("invoiced"),
             F.min(leading_date("data_faktury")).alias("issue_date"),
             F.max(leading_date("termin_platnosci")).alias("due_date"),
         )
@@ -105,54 +107,64 @@ def _by_quoted_number(payments: DataFrame, payables: DataFrame) -> DataFrame:
 
 def _by_amount(payments: DataFrame, payables: DataFrame) -> DataFrame:
     """Match bundles, a single row being a bundle too, and then list the members of the matched ones."""
-    month_number = "year(paid_on) * 12 + month(paid_on)"
-    to_payee = payments.withColumn("payee", F.regexp_extract("description", _PAYEE, 1))
     # Two overlapping divisions of the calendar, so that any two neighbouring months form a bundle.
-    payment_members = _bundled(
-        to_payee, "line_id", "payee <> ''", [f"employee, payee, ({month_number} + {shift}) div 2" for shift in (0, 1)]
-    )
-    payable_members = _bundled(
-        payables, "payable", "counterparty <> ''", ["tenant_id, counterparty", "tenant_id, counterparty, trunc(due_date, 'month')"]
-    )
-    paid = _bundle_totals(payment_members, "line_id", "paid", F.max("paid_on").alias("day"))
-    owed = _bundle_totals(
-        payable_members, "payable", "outstanding", F.max("first_day").alias("first_day"), F.max("last_day").alias("last_day")
+    two_months = [f"(year(paid_on) * 12 + month(paid_on) + {shift}) div 2" for shift in (0, 1)]
+    to_payee = payments.withColumn("payee", F.regexp_extract("description", _PAYEE, 1))
+    payment_members = _bundled(to_payee, "line_id", "payee", [f"employee, {months}" for months in two_months])
+    payable_members = _bundled(payables, "payable", "counterparty", ["tenant_id", "tenant_id, last_day(due_date)"])
+
+    paid = _bundle_totals(payment_members, "line_id", "paid", "paid_on")
+    paid = _under_rules(stage(paid), ["same_amount", "invoiced_amount", "batch_payment"], "instalments")
+    owed = _bundle_totals(payable_members, "payable", "outstanding", "first_day", "last_day")
+    owed = _under_rules(owed, ["same_amount", "instalments"], "batch_payment")
+    in_full = payables.where("invoiced > outstanding").selectExpr(
+        "'invoiced_amount' AS rule", "string(payable) AS bundle", "invoiced AS amount", "*"
     )
-    matches = _sole_candidates(stage(paid), owed)
     return (
-        matches.join(payment_members.selectExpr("bundle AS paid_bundle", "line_id"), "paid_bundle")
+        _sole_candidates(paid, owed.union(in_full.select(*owed.columns)))
+        .join(payment_members.selectExpr("bundle AS paid_bundle", "line_id"), "paid_bundle")
         .join(payable_members.selectExpr("bundle AS owed_bundle", "payable"), "owed_bundle")
-        .selectExpr("rule", "concat(paid_bundle, owed_bundle) AS proposal", "line_id", "payable")
+        .selectExpr("rule", "concat_ws(' for ', paid_bundle, owed_bundle) AS proposal", "line_id", "payable")
     )
 
 
-def _bundled(rows: DataFrame, member: str, may_bundle: str, groupings: list[str]) -> DataFrame:
-    """Each row once as its own `bundle`, and once for each grouping under which it may be settled with others."""
-    shared = [f"IF({may_bundle}, to_json(struct({index}, currency, {keys})), NULL)" for index, keys in enumerate(groupings)]
-    return rows.selectExpr("*", f"explode(array(string({member}), {', '.join(shared)})) AS bundle").where("bundle IS NOT NULL")
+def _bundled(rows: DataFrame, member: str, party: str, groupings: list[str]) -> DataFrame:
+    """Each row once as its own `bundle`, and once for each way of grouping it with the same party's other rows."""
+    shared = ", ".join(
+        f"IF({party} <> '', to_json(struct({index}, currency, {party}, {keys})), NULL)"
+        for index, keys in enumerate(groupings)
+    )
+    return rows.selectExpr("*", f"explode(array(string({member}), {shared})) AS bundle").where("bundle IS NOT NULL")
 
 
-def _bundle_totals(members: DataFrame, member: str, amount: str, *dates) -> DataFrame:
-    """Bundles with their totals. Groupings that come to the same members are kept once."""
+def _bundle_totals(members: DataFrame, member: str, amount: str, *dates: str) -> DataFrame:
+    """Bundles with their totals and latest dates. Groupings that come to the same members are kept once."""
     totals = members.groupBy("bundle", "currency").agg(
-        F.sum(amount).alias("amount"), F.count("*").alias("members"), F.min(member).alias("first_member"), *dates
+        F.sum(amount).alias("amount"),
+        F.count("*").alias("members"),
+        F.min(member).alias("first_member"),
+        *[F.max(name).alias(name) for name in dates],
     )
     return totals.groupBy(*totals.columns[1:]).agg(F.min("bundle").alias("bundle")).drop("first_member")
 
 
+def _under_rules(bundles: DataFrame, if_single: list[str], if_several: str) -> DataFrame:
+    """Each bundle once for every `rule` under which it can be matched."""
+    rules = F.when(F.col("members") == 1, F.lit(if_single)).otherwise(F.lit([if_several]))
+    return bundles.withColumn("rule", F.explode(rules)).drop("members")
+
+
 def _sole_candidates(paid: DataFrame, owed: DataFrame) -> DataFrame:
     """The pairs of bundles that, under one rule, are each other's only candidate by amount and date."""
-    paid = paid.selectExpr("*", "explode(IF(members = 1, array('same_amount', 'batch_payment'), array('instalments'))) AS rule")
-    owed = owed.selectExpr("*", "explode(IF(members = 1, array('same_amount', 'instalments'), array('batch_payment'))) AS rule")
-    slot = ["rule", "currency", "amount", "day"]
+    same_amount = ["rule", "currency", "amount"]
     awaited = (
-        having_match(owed.where("first_day <= last_day"), paid, slot[:-1])
-        .withColumn("day", F.explode(F.sequence("first_day", "last_day")))
-        .groupBy(*slot)
+        having_match(owed.where("first_day <= last_day"), paid, same_amount)
+        .withColumn("paid_on", F.explode(F.sequence("first_day", "last_day")))
+        .groupBy(*same_amount, "paid_on")
         .agg(F.count("*").alias("candidates"), F.min("bundle").alias("owed_bundle"))
     )
     return (
-        join_summary(paid, awaited.where("candidates = 1"), slot, "inner")
+        join_summary(paid, awaited.where("candidates = 1"), [*same_amount, "paid_on"], "inner")
         .groupBy("rule", "owed_bundle")
         .agg(F.count("*").alias("claims"), F.min("bundle").alias("paid_bundle"))
         .where("claims = 1")

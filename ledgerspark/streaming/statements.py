@@ -9,6 +9,7 @@ from ledgerspark.plans.postings.allocation import zero_total_lines
 from ledgerspark.plans.postings.combinations import books_of_lines
 from ledgerspark.plans.postings.export import postings
 from ledgerspark.plans.postings.rules import INPUT_TABLES, STANDARD_RULES, PostingRules
+from ledgerspark.session import side_by_side
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.tables import Table, id_range
 from ledgerspark.streaming.runtime import UNTIL_CAUGHT_UP, Pace, merge_once, start, start_batches
@@ -31,8 +32,11 @@ def start_posting_export(
 
     def post(batch: DataFrame, batch_id: int) -> None:
         arrived = books_of_lines(books, batch)
-        quarantine.put(f"batch-{batch_id}", zero_total_lines(arrived))
-        posted.put(f"batch-{batch_id}", postings(arrived, rules))
+        side_by_side(
+            books.spark,
+            lambda: posted.put(f"batch-{batch_id}", postings(arrived, rules)),
+            lambda: quarantine.put(f"batch-{batch_id}", zero_total_lines(arrived)),
+        )
 
     return start_batches(lines, post, output, pace)
 

@@ -62,12 +62,13 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
-    """Same column names, same types and the same rows as often, in any order."""
+def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> int:
+    """Same column names, same types and the same rows as often, in any order. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(statement, folder)
     assert [(f.name, _shape(f.type)) for f in actual.schema] == [(f.name, _shape(f.type)) for f in expected.schema]
     found, wanted = (Counter(_hashable(row) for row in table.to_pylist()) for table in (actual, expected))
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
+    return len(actual)
 
 
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
