@@ -1,16 +1,17 @@
 """Joins shaped so that adaptive execution can split a hot key over many tasks.
 
 Spark splits a skewed join partition only if both inputs come straight from a shuffle, and in an outer join
-only on the preserved side. The operators here arrange for both. None of them forces a broadcast: Spark
-broadcasts a side after checking its size, and shuffles it otherwise.
+only on the preserved side. The operators here arrange for both. A side is broadcast only after its size has
+been checked, as a rule by Spark itself, and is shuffled otherwise.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_IDS = 2_000_000
 MAX_TEMPLATE_ROWS = 100_000
 
 
@@ -41,6 +42,24 @@ def lacking_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return join_summary(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
+def selector(batch: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
+    """Measure a batch, and return a function that picks the rows with the batch's ids out of a much larger table.
+
+    The range of the ids is pushed into the table's scan. If the ids are few they are broadcast, so that the table
+    is not shuffled for their sake.
+    """
+    ids = batch.select(id_column)
+    count, lowest, highest = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).collect()[0]
+
+    def select(table: DataFrame) -> DataFrame:
+        in_range = table.where(F.col(id_column).between(lowest, highest))
+        if count > MAX_BROADCAST_IDS:
+            return having_match(in_range, ids, [id_column])
+        return in_range.join(F.broadcast(ids), id_column, "left_semi")
+
+    return select
+
+
 def attach_optional(
     rows: DataFrame, details: DataFrame, key: str, owners: DataFrame | None = None, nullable: bool = False
 ) -> DataFrame:

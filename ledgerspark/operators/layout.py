@@ -12,14 +12,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small input, by a hash of the keys, before costly per-row work.
 
-    A few compressed megabytes are scanned by a single task, however much JSON they hold. Inputs large enough
-    to give each core a file split of its own are returned as they are, so this never shuffles much. A
-    stream counts as small, because a micro-batch usually is.
+    A few compressed megabytes are scanned by a single task, however much JSON they hold. An input whose file
+    splits keep at least a quarter of the cores busy is not worth a shuffle and is returned as it is. A stream
+    counts as small, because a micro-batch usually is.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if not rows.isStreaming and _input_bytes(rows) > cores * split_bytes:
+    if not rows.isStreaming and _input_bytes(rows) > cores * split_bytes / 4:
         return rows
     return rows.repartition(cores, F.xxhash64(*keys))
 

@@ -25,6 +25,8 @@ TEST_EVERY = 5
 HASHED_FEATURES = 1 << 14
 MAX_LABELS = 1000
 SCORE_BINS = 10_000
+# Further digits depend on the order in which tasks finish.
+SCORE_PLACES = 6
 
 
 def learning_set(label: str, key: str) -> Column:
@@ -57,7 +59,8 @@ def suggest_labels(examples: DataFrame, key: str, actual: str, suggested: str, o
         known = F.expr(f"array({', '.join(f'{label}L' for label in labels)})")
         indexed = train.withColumn("label", F.array_position(known, F.col(actual)) - 1).where("label >= 0")
         scored = _fit_and_save(pipeline, indexed, output).transform(examples)
-        answer = {suggested: F.col("suggestion").cast("bigint"), "confidence": F.array_max(vector_to_array("probability"))}
+        confidence = F.round(F.array_max(vector_to_array("probability")), SCORE_PLACES)
+        answer = {suggested: F.col("suggestion").cast("bigint"), "confidence": confidence}
     else:
         scored, answer = examples, {suggested: F.lit(None).cast("bigint"), "confidence": F.lit(None).cast("double")}
     return _store(
@@ -83,7 +86,7 @@ def score_flag(examples: DataFrame, key: str, flag: str, output: str) -> DataFra
     else:
         regression = LogisticRegression(family="binomial", maxIter=20, regParam=0.001, standardization=False)
         model = _fit_and_save(Pipeline(stages=[_hasher(), regression]), train, output)
-        scored = model.transform(examples).withColumn("score", vector_to_array("probability")[1])
+        scored = model.transform(examples).withColumn("score", F.round(vector_to_array("probability")[1], SCORE_PLACES))
     return _store(scored.select(key, "learning_set", flag, "score"), output, lambda test: _area_under_roc(test, flag))
 
 

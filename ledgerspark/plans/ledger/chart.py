@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import paths
 from ledgerspark.functions.text import is_label
 from ledgerspark.operators.hierarchy import descendant_sums, without_children
-from ledgerspark.operators.joins import having_match, join_summary
+from ledgerspark.operators.joins import join_summary, selector
 from ledgerspark.operators.ordered import with_row_number
 from ledgerspark.plans.ledger.rules import STANDARD_RULES, ThinCapRules
 from ledgerspark.sources.books import Books
@@ -46,10 +46,12 @@ def outline(accounts: DataFrame) -> DataFrame:
 def books_of_tenant(books: Books, tenant_id: int) -> Books:
     """The books reduced to one tenant, so that no other tenant's documents are parsed."""
     accounts = books.accounts.where(F.col("tenant_id") == tenant_id)
-    versions = having_match(books.mapping_versions, accounts, ["account_id"])
+    of_accounts = selector(accounts, "account_id")
+    versions, balances = of_accounts(books.mapping_versions), of_accounts(books.balances)
     return books.with_tables(
         accounts=accounts,
         trial_balance_map_entries=versions,
-        map_entries=having_match(books.mapping_documents, versions, ["map_entry_id"]),
-        trial_balance_amounts=having_match(books.balances, accounts, ["account_id"]),
+        map_entries=selector(versions, "map_entry_id")(books.mapping_documents),
+        trial_balance_amounts=balances,
+        amount_payloads=selector(balances, "amount_payload_id")(books.balance_documents),
     )

@@ -57,8 +57,8 @@ def restatement(books: Books, as_of: datetime, rules: ThinCapRules = STANDARD_RU
 
 def input_findings(books: Books) -> DataFrame:
     """Faults in charts, mapping versions and balance rows, counted by table, problem and account."""
-    versions = _reference_faults(books.mapping_versions, books.mapping_documents, "map_entry_id", books.accounts)
-    balances = _reference_faults(books.balances, books.balance_documents, "amount_payload_id", books.accounts)
+    versions = _row_faults(books.mapping_versions, books.mapping_documents, "map_entry_id", books.accounts)
+    balances = _row_faults(books.balances, books.balance_documents, "amount_payload_id", books.accounts)
     counts = {
         "accounts": _chart_faults(books.accounts),
         "trial_balance_map_entries": versions.drop("repeated"),
@@ -88,7 +88,7 @@ def _chart_faults(accounts: DataFrame) -> DataFrame:
     )
 
 
-def _reference_faults(rows: DataFrame, documents: DataFrame, document_id: str, accounts: DataFrame) -> DataFrame:
+def _row_faults(rows: DataFrame, documents: DataFrame, document_id: str, accounts: DataFrame) -> DataFrame:
     per_stamp = (
         rows.join(documents.selectExpr(document_id, "true AS has_document"), document_id, "left")
         .groupBy("account_id", "create_date")

@@ -175,7 +175,7 @@ FROM (SELECT *, false AS newest FROM ({_STEPS} FROM positions)
       UNION ALL SELECT *, true FROM ({report_steps(mapped_by="create_date")} FROM positions))
 GROUP BY 1, 2 HAVING difference <> 0"""
 
-_REFERENCE_FAULTS = " UNION ALL ".join(
+_ROW_FAULTS = " UNION ALL ".join(
     f"""SELECT '{table}', 'unknown_account', account_id FROM {table} ANTI JOIN accounts USING (account_id)
         UNION ALL SELECT '{table}', 'unknown_document', account_id FROM {table} ANTI JOIN {to.table} USING ({to.id_column})
         UNION ALL SELECT '{table}', 'no_date', account_id FROM {table} WHERE create_date IS NULL"""
@@ -190,7 +190,7 @@ SELECT *, count(*) AS row_count FROM (
         SEMI JOIN chart b ON a.tenant_id = b.tenant_id AND a.path = b.path AND a.account_id <> b.account_id
     UNION ALL SELECT 'accounts', 'missing_parent', account_id FROM chart a
         ANTI JOIN chart b ON a.tenant_id = b.tenant_id AND a.parent = b.path WHERE depth >= 2 AND tenant_id IS NOT NULL
-    UNION ALL {_REFERENCE_FAULTS}
+    UNION ALL {_ROW_FAULTS}
     UNION ALL SELECT 'trial_balance_amounts', 'repeated', account_id FROM trial_balance_amounts
         WHERE account_id IS NOT NULL QUALIFY count(create_date) OVER (PARTITION BY account_id, create_date) > 1)
 GROUP BY ALL"""

@@ -7,7 +7,7 @@ notes. A kind that the line lacks gives nulls, and repeats multiply.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.joins import attach_optional, having_match
+from ledgerspark.operators.joins import attach_optional, selector
 from ledgerspark.sources.books import Books
 
 # The column of `lookups` that holds each kind's value. Cost types and projects have only ids.
@@ -62,9 +62,10 @@ def with_lookups(rows: DataFrame, books: Books, *kinds: str) -> DataFrame:
 
 def books_of_lines(books: Books, lines: DataFrame) -> Books:
     """The books reduced to the given lines and to the splits and notes that belong to them."""
+    of_lines, of_transactions = selector(lines, "line_id"), selector(lines, "external_id")
     return books.with_tables(
         bank_statement_details=lines,
-        dimensions_controlling=having_match(books.splits, lines, ["line_id"]),
-        dimensions_accountant=having_match(books.accountant_notes, lines, ["line_id"]),
-        dimensions_key_account=having_match(books.key_account_notes, lines, ["external_id"]),
+        dimensions_controlling=of_lines(books.splits),
+        dimensions_accountant=of_lines(books.accountant_notes),
+        dimensions_key_account=of_transactions(books.key_account_notes),
     )

@@ -32,7 +32,7 @@ def start_current_mappings(
     current = Table(books.spark, f"{output}/current_mappings", id_range("account_id"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        documents = having_match(books.mapping_documents, batch, ["map_entry_id"])
+        documents = selector(batch, "map_entry_id")(books.mapping_documents)
         node_lists = links(mapping_elements(documents), rules.template_reports).groupBy("map_entry_id").agg(
             *[
                 F.expr(f"sort_array(collect_set(tree_node_id) FILTER (WHERE side = '{side}')) AS {name}")
@@ -65,7 +65,8 @@ def start_thin_cap_totals(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         dated = batch.where("account_id IS NOT NULL AND create_date IS NOT NULL")
-        sides = stage(side_totals(balance_elements(dated, books.balance_documents)))
+        documents = selector(dated, "amount_payload_id")(books.balance_documents)
+        sides = stage(side_totals(balance_elements(dated, documents)))
         mapped = join_as_of(sides, having_match(changes, sides, ["account_id"]), "account_id", "as_of")
         amounts = mapped.join(node_links, ["map_entry_id", "side"]).selectExpr(
             "tenant_id", "as_of AS create_date", "tree_node_id", "-balance AS balance"

@@ -14,10 +14,13 @@ from ledgerspark.sources.tables import Table
 LAST_BATCH = "last_batch_id"
 
 # Without watermarks state only grows, so it is kept off the heap and saved as changes rather than as copies.
+# These settings apply only to sessions that have not chosen a state store themselves.
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
@@ -47,7 +50,7 @@ def read_arrivals(spark: SparkSession, table: str, inbox: str, files_per_batch:
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, pace: Pace) -> StreamingQuery:
     """Start a query that saves its progress under `output`."""
     trigger = {"availableNow": True} if pace.interval is None else {"processingTime": pace.interval}
-    settings = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    settings = {} if spark.conf.get(STATE_STORE, None) else dict(STATE_SETTINGS)
     if pace.state_partitions is not None:
         settings["spark.sql.shuffle.partitions"] = str(pace.state_partitions)
     prefer_skew_joins(spark)

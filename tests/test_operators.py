@@ -75,6 +75,15 @@ def test_hot_details_of_an_optional_join_are_split(spark, skewed, configure):
     assert rows(result) == rows(plain)
 
 
+@pytest.mark.parametrize("most_ids, broadcast", [(10, True), (2, False)])
+def test_a_batch_of_ids_is_broadcast_only_if_it_is_small(spark, skewed, configure, monkeypatch, most_ids, broadcast):
+    configure(CLUSTER_IN_MINIATURE)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", most_ids)
+    picked = joins.selector(spark.sql("SELECT explode(array(0L, 0L, 7L, NULL)) AS key"), "key")(skewed)
+    assert ("BroadcastHashJoin" in final_plan(picked)) == broadcast
+    assert rows(picked, "id") == rows(skewed.where("key IN (0, 7)"), "id")
+
+
 def test_a_table_too_long_for_a_template_is_refused(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_TEMPLATE_ROWS", 3)
     owners = spark.range(2).toDF("owner")

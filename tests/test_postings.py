@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark import Books, Table
-from ledgerspark.plans.postings import allocation, export, jobs, reports
+from ledgerspark.plans.postings import allocation, checks, export, jobs, reports
 from ledgerspark.plans.postings.rules import PostingRules
 from tests.support import final_plan, rows, write_books
 
@@ -29,7 +29,7 @@ def line(number: int, amount, **other) -> dict:
     return {"line_id": number, "external_id": number, "amount": amount, "original_currency_amount": amount, **usual, **other}
 
 
-def split(number: int, amount, **other) -> dict:
+def split(number: int | None, amount, **other) -> dict:
     return {"line_id": number, "cost_account_id": 1, "position_amount": amount, **other}
 
 
@@ -127,6 +127,11 @@ def test_strict_rules_stop_on_a_zero_divisor(books, number, problem):
         allocation.allocated(chosen, PostingRules(fail_on_zero=True)).collect()
 
 
+def test_splits_without_a_line_id_are_orphans_even_if_they_cancel_out(make_books):
+    books = make_books(lookups=LOOKUPS, dimensions_controlling=[split(None, 5), split(None, -5)])
+    assert rows(checks.input_findings(books)) == [("dimensions_controlling", "orphan", None, 2)]
+
+
 def test_labels_and_rates_are_settings(books):
     rules = PostingRules(posted_twice_types=(), private_account="234", vat_percents={"23%": 50})
     assert rows(export.routed(books, rules).where("line_id = 4"), "account", "vat") == [("234", "41.00")]

@@ -60,7 +60,7 @@ def test_when_groups_are_cut_into_slices(spark, odd_folder, configure, name):
     check(spark, name, odd_folder)
 
 
-@pytest.mark.parametrize("name", REPORTS)
+@pytest.mark.parametrize("name", [*REPORTS, "daily_fx_rates", "deferred_cost_schedule"])
 def test_without_broadcasts_in_a_zone_with_summer_time(spark, odd_folder, configure, name):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.session.timeZone": "Europe/Warsaw"})
     check(spark, name, odd_folder)
