@@ -55,7 +55,8 @@ def read_elements(documents: DataFrame, layout: DocumentFormat) -> DataFrame:
     carried = [name for name in elements.columns if name != "element"]
     numbers = [key for key, kind in layout.fields.items() if kind != TEXT]
     faults = " ".join(f"WHEN {_is_unreadable(key)} THEN '{UNREADABLE_NUMBER}: {key}'" for key in numbers)
-    reason = f"CASE WHEN element IS NULL THEN '{BROKEN_DOCUMENT}' WHEN _texts IS NULL THEN '{NOT_AN_OBJECT}' {faults} END"
+    reason = f"""CASE WHEN element IS NULL THEN '{BROKEN_DOCUMENT}'
+                      WHEN _texts IS NULL THEN '{NOT_AN_OBJECT}' {faults} END"""
     steps = [
         [f"{_number(key, layout.fields[key])} AS {column_name(key)}" for key in numbers],
         [f"{_text(key)} AS {column_name(key)}" for key in layout.fields if key not in numbers],

@@ -127,7 +127,9 @@ def _add_preceding_in_slices(
     totals = slices.groupBy(*slice_keys).agg(
         *[each.aggregate(each.value).alias(f"_carry_{name}") for name, each in columns.items()]
     )
-    carried = {f"_carry_{name}": Running(f"_carry_{name}", each.aggregate, each.merge) for name, each in columns.items()}
+    carried = {
+        f"_carry_{name}": Running(f"_carry_{name}", each.aggregate, each.merge) for name, each in columns.items()
+    }
     carries = F.broadcast(_add_preceding(totals, keys, ["_slice"], carried))
 
     merged = {name: each.merge(F.col(f"_carry_{name}"), F.col(name)) for name, each in columns.items()}

@@ -48,7 +48,8 @@ def _rarest_first(texts: DataFrame, group: str) -> DataFrame:
     trigrams = texts.selectExpr(group, "text", f"explode({_trigrams('text')}) AS trigram")
     counts = trigrams.groupBy(group, "trigram").agg(F.count("*").alias("texts"))
     in_order = F.sort_array(F.collect_list(F.struct("texts", "trigram")))["trigram"]
-    return join_summary(trigrams, counts, [group, "trigram"], "inner").groupBy(group, "text").agg(in_order.alias("grams"))
+    counted = join_summary(trigrams, counts, [group, "trigram"], "inner")
+    return counted.groupBy(group, "text").agg(in_order.alias("grams"))
 
 
 def _signatures(texts: DataFrame, group: str, threshold: Decimal) -> DataFrame:

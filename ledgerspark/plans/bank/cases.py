@@ -17,7 +17,7 @@ def linked_payment_groups(books: Books) -> DataFrame:
     all that chains of links connect. Imports of one transaction are merged by an aggregation first, so the
     graph that is searched holds only the transactions that share an invoice with another.
     """
-    first_lines = books.lines.where("external_id IS NOT NULL").groupBy("external_id").agg(F.min("line_id").alias("node"))
+    first_lines = books.lines.groupBy("external_id").agg(F.min("line_id").alias("node"))
     imports = join_summary(books.lines.select("line_id", "external_id"), first_lines, ["external_id"])
     lines = stage(imports.withColumn("node", F.coalesce("node", "line_id")))
 

@@ -25,16 +25,25 @@ def line_rates(lines: DataFrame, rules: PostingRules = STANDARD_RULES) -> DataFr
 
 def daily_rates(lines: DataFrame, rules: PostingRules = STANDARD_RULES) -> DataFrame:
     """Each currency's median rate for every day from its first to its last payment; quiet days repeat the last."""
-    days = lower_median(line_rates(lines, rules).withColumn("observed_on", F.to_date("payment_date")), ["currency", "observed_on"], "rate")
+    rates = line_rates(lines, rules).withColumn("observed_on", F.to_date("payment_date"))
+    days = lower_median(rates, ["currency", "observed_on"], "rate")
     next_observed = F.lead("observed_on").over(Window.partitionBy("currency").orderBy("observed_on"))
     return (
         days.withColumn("valid_until", F.coalesce(F.date_sub(next_observed, 1), "observed_on"))
         .withColumn("rate_date", F.explode(F.sequence("observed_on", "valid_until")))
-        .selectExpr("currency", "rate_date", "IF(rate_date = observed_on, row_count, 0) AS line_count", "observed_on", "median AS rate")
+        .selectExpr(
+            "currency",
+            "rate_date",
+            "IF(rate_date = observed_on, row_count, 0) AS line_count",
+            "observed_on",
+            "median AS rate",
+        )
     )
 
 
-def rate_outliers(lines: DataFrame, tolerance: Decimal = Decimal("0.1"), rules: PostingRules = STANDARD_RULES) -> DataFrame:
+def rate_outliers(
+    lines: DataFrame, tolerance: Decimal = Decimal("0.1"), rules: PostingRules = STANDARD_RULES
+) -> DataFrame:
     """Payments whose rate is further than the tolerance from the median of their currency and month."""
     rates = line_rates(lines, rules).withColumn("month", month_of("payment_date"))
     usual = lower_median(rates, ["currency", "month"], "rate").selectExpr("currency", "month", "median AS usual_rate")

@@ -1,6 +1,6 @@
 """Estimates from fixed-size summaries, which combine on the map side however many rows a key has."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import period_of
@@ -48,14 +48,14 @@ def distinct_estimates(sketches: DataFrame) -> DataFrame:
 
 def expense_quantiles(splits: DataFrame) -> DataFrame:
     """Typical and high split amounts per cost account. Whole cents are sketched, so each is a real amount."""
-
-    def amount_at(quantile: float) -> Column:
-        return F.expr(f"kll_sketch_get_quantile_bigint(sketch, double({quantile})) * 0.01").cast(MONEY)
-
     cents = (F.col("position_amount") * 100).cast("bigint")
+    estimates = [
+        f"CAST(kll_sketch_get_quantile_bigint(sketch, double({quantile})) * 0.01 AS {MONEY}) AS {name}"
+        for name, quantile in QUANTILES.items()
+    ]
     return (
         splits.where("cost_account_id IS NOT NULL AND position_amount > 0")
         .groupBy("cost_account_id")
         .agg(F.count("*").alias("split_count"), F.kll_sketch_agg_bigint(cents, KLL_SIZE).alias("sketch"))
-        .select("cost_account_id", "split_count", *[amount_at(quantile).alias(name) for name, quantile in QUANTILES.items()])
+        .selectExpr("cost_account_id", "split_count", *estimates)
     )

@@ -23,7 +23,8 @@ FROM calendar c ASOF JOIN days d ON c.currency = d.currency AND rate_date >= obs
 FX_RATE_OUTLIERS = f"""
 WITH rates AS (SELECT *, {month("payment_date")} AS paid_in FROM {_LINE_RATES})
 SELECT line_id, payment_date, currency, rate, usual_rate
-FROM rates JOIN (SELECT currency, paid_in, {_LOWER_MEDIAN} AS usual_rate FROM rates GROUP BY 1, 2) USING (currency, paid_in)
+FROM rates JOIN (SELECT currency, paid_in, {_LOWER_MEDIAN} AS usual_rate FROM rates GROUP BY 1, 2)
+    USING (currency, paid_in)
 WHERE abs(rate::DECIMAL(30,4) - usual_rate) * 10 > usual_rate"""
 
 EMPLOYEE_PRIVATE_BALANCES = f"""
@@ -38,7 +39,8 @@ FROM (SELECT {fold("account_number")} AS employee, {month("payment_date")} AS pa
 
 DUPLICATE_INVOICE_PAYMENTS = f"""
 SELECT *, (paid_amount::DECIMAL(38,2) * (payment_count - 1))::DECIMAL(38,2) AS overpaid
-FROM (SELECT creditor_id, {fold("document_number")} AS document, coalesce({fold("l.original_currency")}, '') AS currency,
+FROM (SELECT creditor_id, {fold("document_number")} AS document,
+    coalesce({fold("l.original_currency")}, '') AS currency,
              original_currency_amount AS paid_amount, count(DISTINCT external_id) AS payment_count,
              min(payment_date) AS first_paid, max(payment_date) AS last_paid
       FROM bank_statement_details l JOIN dimensions_accountant USING (bank_statement_detail_id)
@@ -53,7 +55,8 @@ SELECT coalesce({fold("account_number")}, '') AS employee, count(*) AS line_coun
        min(payment_date) FILTER (incomplete) AS oldest_incomplete
 FROM (SELECT *, NOT (described AND split AND noted) AS incomplete FROM (
     SELECT *, EXISTS (FROM dimensions_key_account k WHERE k.external_id = l.external_id) AS described,
-           EXISTS (FROM dimensions_controlling s WHERE s.bank_statement_detail_id = l.bank_statement_detail_id) AS split,
+           EXISTS (FROM dimensions_controlling s
+           WHERE s.bank_statement_detail_id = l.bank_statement_detail_id) AS split,
            EXISTS (FROM dimensions_accountant a WHERE a.bank_statement_detail_id = l.bank_statement_detail_id) AS noted
     FROM bank_statement_details l))
 GROUP BY 1"""
@@ -90,7 +93,8 @@ FROM (SELECT line_id, min(origin) AS group_id FROM reached GROUP BY 1)"""
 # The true figures that the sketches estimate.
 
 EXACT_DISTINCT_DOCUMENTS = f"""
-SELECT creditor_id, period, count(*) AS pair_count, count(DISTINCT nullif({fold("document_number")}, '')) AS document_count,
+SELECT creditor_id, period, count(*) AS pair_count,
+       count(DISTINCT nullif({fold("document_number")}, '')) AS document_count,
        count(DISTINCT nullif({fold("account_number")}, '')) AS employee_count
 FROM (SELECT *, unnest([strftime(payment_date, '%Y-%m'), 'all']) AS period FROM bank_statement_details)
 JOIN dimensions_accountant USING (bank_statement_detail_id)

@@ -50,7 +50,9 @@ def private_balances(books: Books, rules: PostingRules = STANDARD_RULES) -> Data
         having_match(lines, private_notes, ["external_id"])
         .groupBy(fold("account_number").alias("employee"), month_of("payment_date").alias("payment_month"))
         .agg(F.count("*").alias("line_count"), total("amount").alias("private_amount"))
-        .withColumn("running_amount", F.sum("private_amount").over(Window.partitionBy("employee").orderBy("payment_month")))
+        .withColumn(
+            "running_amount", F.sum("private_amount").over(Window.partitionBy("employee").orderBy("payment_month"))
+        )
     )
 
 
@@ -80,7 +82,9 @@ def duplicate_invoice_payments(books: Books) -> DataFrame:
     invoices = notes.select("line_id", "creditor_id", fold("document_number").alias("document"))
     return (
         books.lines.where("external_id IS NOT NULL AND original_currency_amount > 0")
-        .withColumns({"currency": or_empty(fold("original_currency")), "paid_amount": F.col("original_currency_amount")})
+        .withColumns(
+            {"currency": or_empty(fold("original_currency")), "paid_amount": F.col("original_currency_amount")}
+        )
         .join(invoices, "line_id")
         .groupBy("creditor_id", "document", "currency", "paid_amount")
         .agg(
@@ -102,7 +106,12 @@ def audit_sample(lines: DataFrame, interval: Decimal = Decimal("50000.00")) -> D
     return (
         with_preceding(counted, [], ["line_id"], before=running_sum(F.abs("amount")))
         .withColumns({"before": or_zero("before"), "running_total": or_zero("before") + F.abs("amount")})
-        .selectExpr("line_id", "amount", "running_total", f"running_total div {interval:f} - before div {interval:f} AS hit_count")
+        .selectExpr(
+            "line_id",
+            "amount",
+            "running_total",
+            f"running_total div {interval:f} - before div {interval:f} AS hit_count",
+        )
         .where("hit_count > 0")
     )
 

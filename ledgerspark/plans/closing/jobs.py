@@ -122,5 +122,7 @@ def with_json_totals(reports: DataFrame) -> DataFrame:
 
 def _control_figures(written: DataFrame, units: Column, amount: Column) -> DataFrame:
     return written.agg(
-        F.count("*").alias("row_count"), F.coalesce(units, F.lit(0)).alias("unit_count"), total(amount).alias("control_total")
+        F.count("*").alias("row_count"),
+        F.coalesce(units, F.lit(0)).alias("unit_count"),
+        total(amount).alias("control_total"),
     )

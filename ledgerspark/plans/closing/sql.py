@@ -9,7 +9,8 @@ MONTH_END_CLOSE = f"""
 SELECT 'bank_posting_export' AS job_name, count(*) AS row_count, count(DISTINCT line_id) AS unit_count,
        {total("amount")} AS control_total
 FROM ({BANK_POSTING_EXPORT})
-UNION ALL SELECT 'settlement_report', (SELECT count(*) FROM ({SETTLEMENT_REPORT})), count(*), {total("do_rozliczenia_pln")}
+UNION ALL SELECT 'settlement_report', (SELECT count(*) FROM ({SETTLEMENT_REPORT})), count(*),
+    {total("do_rozliczenia_pln")}
 FROM ({DISTINCT_ROWS})
 UNION ALL SELECT 'thin_cap_report', count(*), coalesce(sum(line_count), 0)::BIGINT, {total("value_total")}
 FROM ({THIN_CAP_REPORT})"""

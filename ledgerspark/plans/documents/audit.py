@@ -60,7 +60,9 @@ def _keys(documents: DataFrame, layout: DocumentFormat) -> DataFrame:
         "row_id", "explode(try_cast(element AS map<string,variant>)) AS (json_key, member)"
     )
     return (
-        members.groupBy(F.lit(layout.table).alias("source_table"), "json_key", F.expr(f"{json_type('member')} AS json_type"))
+        members.groupBy(
+            F.lit(layout.table).alias("source_table"), "json_key", F.expr(f"{json_type('member')} AS json_type")
+        )
         .agg(F.count("*").alias("element_count"), F.count_distinct("row_id").alias("document_count"))
         .withColumn("is_known", F.col("json_key").isin(*layout.fields))
     )

@@ -48,4 +48,5 @@ SELECT report_data_id, {", ".join(TEXT_FIELDS)} FROM {elements(ITEM_DOCUMENTS)}
 CAST_STRICT = f"SELECT map_entry_id, report_id, value, is_good AS is_readable FROM {elements(MAPPING_DOCUMENTS)}"
 
 FILTER_JSON_FIELD = f"""
-SELECT map_entry_id, report_id, name, value FROM {elements(MAPPING_DOCUMENTS)} WHERE is_good AND report_id IN (22, 27)"""
+SELECT map_entry_id, report_id, name, value FROM {elements(MAPPING_DOCUMENTS)}
+WHERE is_good AND report_id IN (22, 27)"""

@@ -24,7 +24,8 @@ def json_explode(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_scalar(spark: SparkSession, folder: str) -> DataFrame:
     """The text fields of every settlement element, bad ones included, which helps to tell what was rejected."""
-    return item_elements(Books(spark, folder).reports).where("element_index IS NOT NULL").select("report_data_id", *TEXT_FIELDS)
+    elements = item_elements(Books(spark, folder).reports).where("element_index IS NOT NULL")
+    return elements.select("report_data_id", *TEXT_FIELDS)
 
 
 def cast_strict(spark: SparkSession, folder: str) -> DataFrame:

@@ -36,7 +36,10 @@ def score_private_expenses(books: Books, output: str, rules: PostingRules = STAN
     notes = with_lookups(books.key_account_notes, books, "expenditure_type")
     labels = notes.groupBy("external_id").agg(F.max(verdict).alias("is_private"))
     examples = join_summary(books.lines, labels, ["external_id"]).withColumns(
-        {"learning_set": learning_set("is_private", "external_id"), "tokens": F.concat(words("description"), _circumstances())}
+        {
+            "learning_set": learning_set("is_private", "external_id"),
+            "tokens": F.concat(words("description"), _circumstances()),
+        }
     )
     return score_flag(examples, "line_id", "is_private", output)
 

@@ -107,7 +107,8 @@ def forecast_by_medians(
         for number, level in enumerate([[], *levels])
     ]
     grouped = train.selectExpr(actual, f"inline(array({', '.join(memberships)}))")
-    model = Table(examples.sparkSession, f"{output}/model").replace(lower_median(grouped, ["level", *keys], actual)).read()
+    learnt = lower_median(grouped, ["level", *keys], actual)
+    model = Table(examples.sparkSession, f"{output}/model").replace(learnt).read()
 
     overall = model.where("level = 0").selectExpr("double(max(median))").scalar()
     scored = examples.withColumn(predicted, overall)

@@ -83,7 +83,9 @@ def rolled_up(trial: DataFrame, accounts: DataFrame) -> DataFrame:
     nets = stage(trial.selectExpr("account_id", "create_date", "debit_balance - credit_balance AS stored_net"))
     placed = charted(accounts).where("path IS NOT NULL").select("account_id", "tenant_id", "node")
     at_ends = nets.join(without_descendants(placed, ["tenant_id"], "node"), "account_id")
-    sums = descendant_sums(at_ends, ["tenant_id", "create_date"], "node", leaf_count=F.lit(1), rolled_net=F.col("stored_net"))
+    sums = descendant_sums(
+        at_ends, ["tenant_id", "create_date"], "node", leaf_count=F.lit(1), rolled_net=F.col("stored_net")
+    )
     return (
         join_summary(placed, sums, ["tenant_id", "node"], "inner")
         .join(nets, ["account_id", "create_date"], "left")
@@ -105,7 +107,9 @@ def movements(trial: DataFrame) -> DataFrame:
     previous = running_max(F.struct("create_date", "net_balance"))
     return (
         with_preceding(nets, ["account_id"], ["create_date"], previous=previous)
-        .selectExpr(*nets.columns, "previous.create_date AS previous_date", "net_balance - previous.net_balance AS movement")
+        .selectExpr(
+            *nets.columns, "previous.create_date AS previous_date", "net_balance - previous.net_balance AS movement"
+        )
         .withColumn("unexplained", F.col("movement") - F.col("net_turnover"))
     )
 

@@ -50,9 +50,10 @@ def run_thin_cap_report(
         refuse_any(rejects)
 
     links = in_force.join(mappings.links(mapped, rules.template_reports), "map_entry_id")
+    summed = thin_cap.sum_positions(links, balances.side_totals(figures), books.tree_nodes)
     positions, _ = side_by_side(
         spark,
-        lambda: _stage_positions(thin_cap.sum_positions(links, balances.side_totals(figures), books.tree_nodes), output),
+        lambda: _stage_positions(summed, output),
         lambda: Table(spark, f"{output}/quarantine").replace(rejects),
     )
     built = thin_cap.json_reports(thin_cap.report_lines(positions, books, moments, rules), rules)

@@ -68,7 +68,8 @@ def side_of(name: str) -> Column:
 def links(elements: DataFrame, report_ids: Sequence[int] | None = None) -> DataFrame:
     """The good elements, of some reports or all, as links from a `side` to a `tree_node_id`. Repeats stay."""
     chosen = good(elements) if report_ids is None else good(elements).where(F.col("report_id").isin(*report_ids))
-    return chosen.withColumns({"tree_node_id": F.col("value").cast("bigint"), "side": side_of("name")}).drop("name", "value")
+    decoded = chosen.withColumns({"tree_node_id": F.col("value").cast("bigint"), "side": side_of("name")})
+    return decoded.drop("name", "value")
 
 
 def leaf_versions(books: Books, moments: Sequence[datetime], rules: ThinCapRules = STANDARD_RULES) -> DataFrame:

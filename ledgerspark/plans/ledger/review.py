@@ -31,7 +31,8 @@ def unmapped_balances(books: Books, as_of: datetime, rules: ThinCapRules = STAND
         .join(versions_in_force(books.mapping_versions, [as_of]).drop("as_of"), "account_id", "left")
         .join(side_totals_at(books, [as_of]), "account_id")
     )
-    reason = "CASE WHEN map_version_id IS NULL THEN 'no_version' WHEN report_links IS NULL THEN 'no_mapping' ELSE 'off_report' END"
+    reason = """CASE WHEN map_version_id IS NULL THEN 'no_version'
+                     WHEN report_links IS NULL THEN 'no_mapping' ELSE 'off_report' END"""
     return (
         join_summary(sides, coverage, ["map_entry_id", "side"])
         .where("coalesce(report_links, 0) = 0")
@@ -98,7 +99,9 @@ def _row_faults(rows: DataFrame, documents: DataFrame, document_id: str, account
         F.expr("sum(stamped) AS all_rows"),
         F.expr("sum(stamped - documented) AS unknown_document"),
         F.expr("sum(stamped) FILTER (WHERE create_date IS NULL) AS no_date"),
-        F.expr("sum(stamped) FILTER (WHERE stamped > 1 AND create_date IS NOT NULL AND account_id IS NOT NULL) AS repeated"),
+        F.expr(
+            "sum(stamped) FILTER (WHERE stamped > 1 AND create_date IS NOT NULL AND account_id IS NOT NULL) AS repeated"
+        ),
     )
     return (
         per_account.join(accounts.selectExpr("account_id", "true AS is_known"), "account_id", "left")

@@ -36,7 +36,9 @@ POSITIONS = (
     Position(1, 1, "Limit", "LIMIT | Thin cap"),
     Position(3, 4, "Interest paid", "Odsetki  zapłacone"),
     Position(5, 6, "Interest capitalised", "Odsetki uznane za zapłacone (w tym skapitalizowane)"),
-    Position(7, 8, "Interest depreciated", "Odsetki ujęte w wartości ŚT lub WNiP - odsetkowa część odpisu amortyzacyjnego"),
+    Position(
+        7, 8, "Interest depreciated", "Odsetki ujęte w wartości ŚT lub WNiP - odsetkowa część odpisu amortyzacyjnego"
+    ),
     Position(9, 10, "Fees", "Opłaty"),
     Position(11, 12, "Commissions", "Prowizje"),
     Position(13, 14, "Premiums", "Premie"),

@@ -27,7 +27,8 @@ def report_steps(moments: str = f"SELECT {_YEAR_END} AS as_of", mapped_by: str =
     captions = ", ".join(f"('{each.english.lower()}', {each.heading}, {each.detail})" for each in POSITIONS)
     return f"""
 WITH moments AS ({moments}),
-chart AS (SELECT *, {_path("node")} AS path, {_parent("path")} AS parent, len({_steps("path")})::INT AS depth FROM accounts),
+chart AS (SELECT *, {_path("node")} AS path, {_parent("path")} AS parent, len({_steps("path")})::INT AS depth
+FROM accounts),
 tenants AS (SELECT DISTINCT tenant_id FROM accounts WHERE tenant_id IS NOT NULL),
 reported AS (FROM chart WHERE tenant_id IS NOT NULL AND {fold("account_type")} = 'wynikowe'),
 leaves AS (FROM reported a WHERE NOT EXISTS (FROM reported c WHERE c.tenant_id = a.tenant_id AND c.parent = a.path)),
@@ -53,10 +54,12 @@ nodes AS (SELECT *, {_steps(_path("node"))} AS display, {_path("report_node")} A
 positions AS (
     SELECT as_of, account_id, tree_node_id, tenant_id, symbol, account_name, -sum(balance) AS balance
     FROM links JOIN sides USING (as_of, account_id, side) SEMI JOIN nodes USING (tree_node_id) GROUP BY ALL),
-slots AS (SELECT as_of, tenant_id, tree_node_id FROM moments, tenants, nodes WHERE report_id IN (22, 27) AND tree_node_id <> 202),
+slots AS (SELECT as_of, tenant_id, tree_node_id FROM moments, tenants, nodes
+WHERE report_id IN (22, 27) AND tree_node_id <> 202),
 valued AS (
     SELECT *, 'detail' AS row_kind FROM positions
-    UNION ALL SELECT as_of, 0, tree_node_id, tenant_id, '', '', sum(balance), 'subtotal' FROM positions GROUP BY 1, 3, 4),
+    UNION ALL SELECT as_of, 0, tree_node_id, tenant_id, '', '', sum(balance), 'subtotal' FROM positions
+    GROUP BY 1, 3, 4),
 filled AS (
     SELECT as_of, tenant_id, tree_node_id, coalesce(row_kind, 'empty') AS row_kind, account_id, symbol, account_name,
            coalesce(balance, 0)::DECIMAL(38,2) AS balance
@@ -79,8 +82,10 @@ lines AS (
                         ORDER BY display NULLS FIRST, coalesce({fold("r.account_name")}, '')) AS sort_rank,
            CASE WHEN heading = 44 AND tree_node_id = 336 THEN 2
                 WHEN {has_text("r.symbol")} THEN detail ELSE heading END AS "position",
-           if("position" IN (43, 45) OR "position" BETWEEN 4 AND 36 AND "position" = detail, '', description) AS description,
-           if(is_negative, -value, value) AS value, coalesce(symbol, '') AS symbol, coalesce(account_name, '') AS account_name
+           if("position" IN (43, 45) OR "position" BETWEEN 4 AND 36 AND "position" = detail, '',
+               description) AS description,
+           if(is_negative, -value, value) AS value, coalesce(symbol, '') AS symbol,
+           coalesce(account_name, '') AS account_name
     FROM rolled r JOIN nodes USING (tree_node_id)
     LEFT JOIN (VALUES {captions}) captions(caption, heading, detail) ON caption = {fold("description")}),
 trial AS (
@@ -103,7 +108,8 @@ tree_totals AS (
 financing AS (
     SELECT tenant_id, {total("shown", f"report_id IN (22, 27) AND {fold('description')} = 'excess'")} AS excess,
            {total("shown", f"report_id IN (22, 27) AND {fold('description')} = 'ebitda'")} AS ebitda
-    FROM tenants LEFT JOIN (FROM tree_totals JOIN tree_nodes USING (tree_node_id, report_id)) USING (tenant_id) GROUP BY 1)
+    FROM tenants LEFT JOIN (FROM tree_totals JOIN tree_nodes USING (tree_node_id, report_id)) USING (tenant_id)
+    GROUP BY 1)
 """
 
 
@@ -127,7 +133,8 @@ FROM (SELECT *, {_LINE_JSON} AS line FROM lines) GROUP BY 1"""
 LEAF_ACCOUNTS = f"{_STEPS} SELECT account_id, tenant_id, node, symbol, account_name FROM leaves"
 
 ACCOUNT_PATHS = f"""{_STEPS}
-SELECT account_id, tenant_id, node, depth, parent AS parent_node, nullif(regexp_extract(path, '^/[^/]+/'), '') AS top_node,
+SELECT account_id, tenant_id, node, depth, parent AS parent_node,
+       nullif(regexp_extract(path, '^/[^/]+/'), '') AS top_node,
        row_number() OVER (PARTITION BY tenant_id ORDER BY {_steps("path")}, account_id) AS tree_rank,
        (SELECT count(*) FROM chart b
         WHERE b.tenant_id = a.tenant_id AND b.path <> a.path AND starts_with(b.path, a.path)) AS descendant_count
@@ -165,7 +172,8 @@ UNMAPPED_BALANCES = f"""{_STEPS}
 SELECT *, CASE WHEN account_id NOT IN (SELECT account_id FROM in_force) THEN 'no_version'
                WHEN EXISTS (FROM links l WHERE l.account_id = s.account_id AND l.side = s.side) THEN 'off_report'
                ELSE 'no_mapping' END AS reason
-FROM (SELECT account_id, side, tenant_id, sum(balance) AS balance FROM leaves JOIN sides USING (account_id) GROUP BY ALL) s
+FROM (SELECT account_id, side, tenant_id, sum(balance) AS balance FROM leaves JOIN sides USING (account_id)
+GROUP BY ALL) s
 ANTI JOIN (FROM links SEMI JOIN slots USING (tree_node_id)) USING (account_id, side)"""
 
 MAPPING_RESTATEMENT = f"""
@@ -177,7 +185,8 @@ GROUP BY 1, 2 HAVING difference <> 0"""
 
 _ROW_FAULTS = " UNION ALL ".join(
     f"""SELECT '{table}', 'unknown_account', account_id FROM {table} ANTI JOIN accounts USING (account_id)
-        UNION ALL SELECT '{table}', 'unknown_document', account_id FROM {table} ANTI JOIN {to.table} USING ({to.id_column})
+        UNION ALL SELECT '{table}', 'unknown_document', account_id FROM {table}
+        ANTI JOIN {to.table} USING ({to.id_column})
         UNION ALL SELECT '{table}', 'no_date', account_id FROM {table} WHERE create_date IS NULL"""
     for table, to in [("trial_balance_map_entries", MAPPING_DOCUMENTS), ("trial_balance_amounts", BALANCE_DOCUMENTS)]
 )
@@ -202,8 +211,10 @@ below AS (
     SELECT a.account_id, a.tenant_id, b.account_id AS lower_id
     FROM chart a JOIN chart b ON a.tenant_id = b.tenant_id AND a.path <> b.path AND starts_with(b.path, a.path)),
 sums AS (
-    SELECT b.account_id, create_date, b.tenant_id, count(*) AS leaf_count, sum(debit_balance - credit_balance) AS rolled_net
-    FROM below b JOIN trial t ON t.account_id = lower_id WHERE lower_id NOT IN (SELECT account_id FROM below) GROUP BY ALL)
+    SELECT b.account_id, create_date, b.tenant_id, count(*) AS leaf_count,
+           sum(debit_balance - credit_balance) AS rolled_net
+    FROM below b JOIN trial t ON t.account_id = lower_id WHERE lower_id NOT IN (SELECT account_id FROM below)
+    GROUP BY ALL)
 SELECT sums.*, debit_balance - credit_balance AS stored_net, stored_net - rolled_net AS difference
 FROM sums LEFT JOIN trial USING (account_id, create_date)"""
 
@@ -215,13 +226,15 @@ FROM trial WINDOW by_date AS (PARTITION BY account_id ORDER BY create_date)"""
 
 BALANCES_CARRIED_FORWARD = f"""{report_steps(_MONTH_ENDS)}
 SELECT account_id, as_of, create_date AS source_date, debit_balance, credit_balance, create_date = as_of AS is_exact
-FROM trial JOIN moments ON create_date <= as_of QUALIFY create_date = max(create_date) OVER (PARTITION BY account_id, as_of)"""
+FROM trial JOIN moments ON create_date <= as_of
+QUALIFY create_date = max(create_date) OVER (PARTITION BY account_id, as_of)"""
 
 REPORT_TREE_TOTALS = f"{_STEPS} FROM tree_totals"
 
 FINANCING_COST_RANKING = f"""{_STEPS}
 SELECT *, if(ratio IS NULL, NULL, rank() OVER (ORDER BY ratio DESC NULLS LAST)) AS place
-FROM (SELECT *, if(ebitda > 0, {from_units(divide(f"{cents('excess')} * 10000", cents("ebitda")), 38, 4)}, NULL) AS ratio
+FROM (SELECT *, if(ebitda > 0, {from_units(divide(f"{cents('excess')} * 10000", cents("ebitda")), 38, 4)},
+    NULL) AS ratio
       FROM financing)"""
 
 # The single stages of the report.
@@ -243,7 +256,8 @@ TREE_LEAVES = f"{_STEPS} SELECT account_id, tenant_id, account_type, node FROM c
 
 JOIN_DESCENDANTS = f"""{_STEPS}
 SELECT min(top.account_id) AS head_id, below.account_id FROM chart top
-JOIN chart below ON below.tenant_id = top.tenant_id AND starts_with(below.path, top.path) WHERE top.depth = 1 GROUP BY 2"""
+JOIN chart below ON below.tenant_id = top.tenant_id AND starts_with(below.path, top.path) WHERE top.depth = 1
+GROUP BY 2"""
 
 SORT_DEPTH_FIRST = f"""{_STEPS}
 SELECT tenant_id, account_id, node, account_name, rank() OVER (
@@ -253,7 +267,8 @@ FROM chart WHERE tenant_id IS NOT NULL"""
 _ACCOUNT_JSON = json_object({"Node": ("node", True), "Account": ("symbol", True), "Name": ("account_name", True)})
 
 JSON_ORDERED_ARRAY = f"""{_STEPS}
-SELECT tenant_id, 1 AS part_number, '[' || string_agg(entry, ',' ORDER BY {_steps("path")} NULLS FIRST, entry) || ']' AS data,
+SELECT tenant_id, 1 AS part_number,
+       '[' || string_agg(entry, ',' ORDER BY {_steps("path")} NULLS FIRST, entry) || ']' AS data,
        count(*) AS element_count
 FROM (SELECT *, {_ACCOUNT_JSON} AS entry FROM chart WHERE tenant_id IS NOT NULL) GROUP BY tenant_id"""
 

@@ -3,6 +3,7 @@
 The views use the report's own operators over all tenants.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,8 @@ def filter_tenant_accounts(spark: SparkSession, folder: str) -> DataFrame:
 
 def path_parent(spark: SparkSession, folder: str) -> DataFrame:
     """The path directly above each account's."""
-    return Books(spark, folder).accounts.select("account_id", "node", paths.parent(paths.valid("node")).alias("parent_node"))
+    parent = paths.parent(paths.valid("node")).alias("parent_node")
+    return Books(spark, folder).accounts.select("account_id", "node", parent)
 
 
 def path_is_top_level(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,7 +56,8 @@ def tree_leaves(spark: SparkSession, folder: str) -> DataFrame:
 def join_descendants(spark: SparkSession, folder: str) -> DataFrame:
     """Each top-level account with the accounts of its subtree. Of several on one path, the lowest id heads it."""
     accounts = chart.charted(Books(spark, folder).accounts)
-    heads = accounts.where(paths.is_top_level("path")).groupBy("tenant_id", "path").agg(F.min("account_id").alias("account_id"))
+    top_level = accounts.where(paths.is_top_level("path"))
+    heads = top_level.groupBy("tenant_id", "path").agg(F.min("account_id").alias("account_id"))
     return subtree_members(heads, accounts, ["tenant_id"], "account_id", "path")
 
 
@@ -103,7 +106,8 @@ def decode_account_mappings(spark: SparkSession, folder: str) -> DataFrame:
 def filter_include_exclude(spark: SparkSession, folder: str, as_of: datetime = YEAR_END) -> DataFrame:
     """The links in force that reach the template: nodes of its reports that are not excluded."""
     books = Books(spark, folder)
-    reaching = mappings.account_links(books, [as_of]).join(thin_cap.template(books.tree_nodes), "tree_node_id", "left_semi")
+    links = mappings.account_links(books, [as_of])
+    reaching = links.join(thin_cap.template(books.tree_nodes), "tree_node_id", "left_semi")
     return reaching.select("account_id", "tree_node_id", "side")
 
 
@@ -148,7 +152,8 @@ def join_account_side(spark: SparkSession, folder: str, as_of: datetime = YEAR_E
 
 def agg_negated_balance(spark: SparkSession, folder: str, year: int = YEAR) -> DataFrame:
     """Each account's position on each of its nodes at every month-end."""
-    return thin_cap.positions(Books(spark, folder), month_ends(year)).select("as_of", "account_id", "tree_node_id", "balance")
+    positions = thin_cap.positions(Books(spark, folder), month_ends(year))
+    return positions.select("as_of", "account_id", "tree_node_id", "balance")
 
 
 def stage_table(spark: SparkSession, folder: str, as_of: datetime = YEAR_END) -> DataFrame:
@@ -182,7 +187,8 @@ def tree_rollup(spark: SparkSession, folder: str, as_of: datetime = YEAR_END) ->
 
 def classify_positions(spark: SparkSession, folder: str, as_of: datetime = YEAR_END) -> DataFrame:
     """The position on the form that each line gets from its node and from having an account symbol."""
-    return _stage_of_report(thin_cap.report_lines, spark, folder, as_of).select("tenant_id", "tree_node_id", "symbol", "position")
+    lines = _stage_of_report(thin_cap.report_lines, spark, folder, as_of)
+    return lines.select("tenant_id", "tree_node_id", "symbol", "position")
 
 
 def blank_detail_labels(spark: SparkSession, folder: str, as_of: datetime = YEAR_END) -> DataFrame:
@@ -197,6 +203,8 @@ def present_signed_value(spark: SparkSession, folder: str, as_of: datetime = YEA
     return lines.select("tenant_id", "tree_node_id", "symbol", "account_name", "value")
 
 
-def _stage_of_report(build, spark: SparkSession, folder: str, as_of: datetime, rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
+def _stage_of_report(
+    build: Callable, spark: SparkSession, folder: str, as_of: datetime, rules: ThinCapRules = STANDARD_RULES
+) -> DataFrame:
     books = Books(spark, folder)
     return build(stage(thin_cap.positions(books, [as_of], rules)), books, [as_of], rules).drop("as_of")

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.functions import paths
@@ -39,7 +39,8 @@ def tree_totals(books: Books, moments: Sequence[datetime]) -> DataFrame:
     up at every level.
     """
     nodes = books.tree_nodes.withColumn("path", paths.valid("report_node"))
-    node_links = links(mapping_elements(books.mapping_documents)).join(nodes, ["tree_node_id", "report_id"], "left_semi")
+    decoded = links(mapping_elements(books.mapping_documents))
+    node_links = decoded.join(nodes, ["tree_node_id", "report_id"], "left_semi")
     linked = (
         without_children(charted(books.accounts), ["tenant_id"], "path")
         .join(versions_in_force(books.mapping_versions, moments), "account_id")
@@ -50,15 +51,17 @@ def tree_totals(books: Books, moments: Sequence[datetime]) -> DataFrame:
         .groupBy(*REPORT_LINE)
         .agg(F.expr(f"sum(IF(side = '{CREDIT}', balance, -balance)) AS amount"))
     )
-    outside_trees = nodes.where("path IS NULL OR report_id IS NULL").selectExpr("tree_node_id AS head_id", "tree_node_id")
-    members = subtree_members(nodes, nodes, ["report_id"], "tree_node_id", "path").union(outside_trees)
+    outside_trees = nodes.where("path IS NULL OR report_id IS NULL")
+    members = subtree_members(nodes, nodes, ["report_id"], "tree_node_id", "path")
+    members = members.union(outside_trees.selectExpr("tree_node_id AS head_id", "tree_node_id"))
     sums = (
         own.join(members, "tree_node_id")
         .groupBy(*REPORT, "head_id")
         .agg(F.expr("sum(amount) FILTER (WHERE tree_node_id = head_id) AS own"), F.sum("amount").alias("subtree"))
         .withColumnRenamed("head_id", "tree_node_id")
     )
-    lines = repeat_template(reports_due(books, moments), nodes.select("tree_node_id", "report_id", "is_negative", "description"))
+    layout = nodes.select("tree_node_id", "report_id", "is_negative", "description")
+    lines = repeat_template(reports_due(books, moments), layout)
     return lines.join(sums, REPORT_LINE, "left").select(
         *REPORT_LINE,
         "report_id",
@@ -98,23 +101,29 @@ def deduction_limits(yearly: DataFrame, limit: DeductionLimit = DeductionLimit()
     zero = f"CAST(0 AS {TOTAL})"
     years = Window.partitionBy("tenant_id").orderBy("tax_year")
 
-    def disallowed_until(years_back: int):
+    def disallowed_until(years_back: int) -> Column:
         return or_zero(F.sum("disallowed").over(years.rangeBetween(Window.unboundedPreceding, -years_back)))
 
-    earlier_years = F.collect_list(F.struct("headroom", "earlier", "expiring")).over(years.rowsBetween(Window.unboundedPreceding, -1))
+    ebitda_share = (F.col("ebitda") * F.lit(limit.ebitda_share)).cast(TOTAL)
+    before = years.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_years = F.collect_list(F.struct("headroom", "earlier", "expiring")).over(before)
     gone = f"aggregate(earlier_years, {zero}, (gone, y) -> greatest(least(gone + y.headroom, y.earlier), y.expiring))"
     return (
-        yearly.withColumn("deduction_limit", F.greatest((F.col("ebitda") * F.lit(limit.ebitda_share)).cast(TOTAL), F.lit(limit.safe_harbour).cast(TOTAL)))
-        .selectExpr("*", "greatest(excess - deduction_limit, 0) AS disallowed", "greatest(deduction_limit - greatest(excess, 0), 0) AS headroom")
+        yearly.withColumn("deduction_limit", F.greatest(ebitda_share, F.lit(limit.safe_harbour).cast(TOTAL)))
+        .selectExpr(
+            "*",
+            "greatest(excess - deduction_limit, 0) AS disallowed",
+            "greatest(deduction_limit - greatest(excess, 0), 0) AS headroom",
+        )
         .withColumns({"earlier": disallowed_until(1), "expiring": disallowed_until(limit.carry_years)})
         .withColumn("earlier_years", earlier_years)
         .withColumn("gone", F.expr(gone))
         .selectExpr("*", "earlier - gone AS brought_forward", "least(earlier - gone, headroom) AS carry_used")
         .selectExpr("*", "greatest(expiring - gone - carry_used, 0) AS expired")
         .selectExpr(
-            *["tenant_id", "tax_year", "excess", "ebitda", "deduction_limit"],
+            "tenant_id", "tax_year", "excess", "ebitda", "deduction_limit",
             "greatest(excess, 0) - disallowed + carry_used AS deductible",
-            *["disallowed", "brought_forward", "carry_used", "expired"],
+            "disallowed", "brought_forward", "carry_used", "expired",
             "brought_forward + disallowed - carry_used - expired AS carried_forward",
         )
     )

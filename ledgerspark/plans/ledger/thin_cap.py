@@ -52,16 +52,20 @@ def positions(books: Books, moments: Sequence[datetime], rules: ThinCapRules = S
 
 def template(tree_nodes: DataFrame, rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
     """The nodes that make up the report."""
-    return tree_nodes.where(F.col("report_id").isin(*rules.template_reports) & ~F.col("tree_node_id").isin(*rules.excluded_nodes))
+    in_reports = tree_nodes.where(F.col("report_id").isin(*rules.template_reports))
+    return in_reports.where(~F.col("tree_node_id").isin(*rules.excluded_nodes))
 
 
 def reports_due(books: Books, moments: Sequence[datetime]) -> DataFrame:
     """One row per moment and tenant. A tenant gets a report whether or not it has balances."""
     tenants = books.accounts.where("tenant_id IS NOT NULL").select("tenant_id").distinct()
-    return tenants.select(F.explode(F.array(*[moment(when) for when in sorted(set(moments))])).alias("as_of"), "tenant_id")
+    every_moment = F.array(*[moment(when) for when in sorted(set(moments))])
+    return tenants.select(F.explode(every_moment).alias("as_of"), "tenant_id")
 
 
-def template_rows(staged: DataFrame, books: Books, moments: Sequence[datetime], rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
+def template_rows(
+    staged: DataFrame, books: Books, moments: Sequence[datetime], rules: ThinCapRules = STANDARD_RULES
+) -> DataFrame:
     """The template filled in: 'detail' rows and a 'subtotal' on nodes with positions, an 'empty' row on others."""
     nodes = template(books.tree_nodes, rules).select("tree_node_id")
     details = staged.join(nodes, "tree_node_id", "left_semi").withColumn("row_kind", F.lit("detail"))
@@ -79,7 +83,9 @@ def template_rows(staged: DataFrame, books: Books, moments: Sequence[datetime],
     ).unionByName(details)
 
 
-def rollup(staged: DataFrame, books: Books, moments: Sequence[datetime], rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
+def rollup(
+    staged: DataFrame, books: Books, moments: Sequence[datetime], rules: ThinCapRules = STANDARD_RULES
+) -> DataFrame:
     """The `value` of each line, rows with the same node, symbol and name being one line.
 
     A node has a display path, which decides whether it is at the top level, and a calculation path, which
@@ -125,7 +131,9 @@ def presented(values: DataFrame, tree_nodes: DataFrame, rules: ThinCapRules = ST
     )
 
 
-def report_lines(staged: DataFrame, books: Books, moments: Sequence[datetime], rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
+def report_lines(
+    staged: DataFrame, books: Books, moments: Sequence[datetime], rules: ThinCapRules = STANDARD_RULES
+) -> DataFrame:
     """The `presented` lines of every report."""
     return presented(rollup(staged, books, moments, rules), books.tree_nodes, rules)
 
@@ -139,7 +147,9 @@ def ranked(lines: DataFrame) -> DataFrame:
 
 def json_reports(lines: DataFrame, rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
     """Report lines as one JSON array per report, with their number and sum as control figures."""
-    element = F.expr("struct(position AS Id, description AS Description, value AS Value, symbol AS Account, account_name AS Name)")
+    element = F.expr(
+        "struct(position AS Id, description AS Description, value AS Value, symbol AS Account, account_name AS Name)"
+    )
     return json_arrays(lines, REPORT, _line_order(), element, value_total=F.col("value")).selectExpr(
         *REPORT, f"{rules.report_id} AS report_id", "data", "element_count AS line_count", "value_total", "part_number"
     )

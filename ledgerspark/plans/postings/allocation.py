@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import MONEY, TOTAL, allocate, implied_rate, included_tax, share_of
-from ledgerspark.functions.text import fold, fold_label, is_label
+from ledgerspark.functions.text import fold, fold_label
 from ledgerspark.operators.joins import join_summary
 from ledgerspark.operators.layout import spread
 from ledgerspark.operators.ordered import with_row_number
@@ -32,14 +32,18 @@ def split_shares(splits: DataFrame) -> DataFrame:
     The total is joined back rather than taken from a window, which would hold a line's splits in one task.
     """
     return join_summary(splits, split_totals(splits), ["line_id"]).withColumns(
-        {"document_amount": F.col("document_amount").cast(TOTAL), "share": share_of("position_amount", "document_amount")}
+        {
+            "document_amount": F.col("document_amount").cast(TOTAL),
+            "share": share_of("position_amount", "document_amount"),
+        }
     )
 
 
 def zero_total_lines(books: Books) -> DataFrame:
     """The lines that cannot be posted because their splits cancel out, with the reason."""
     cancelled = split_totals(books.splits).where("document_amount = 0")
-    return join_summary(books.lines, cancelled, ["line_id"], "left_semi").withColumn("reason", F.lit("splits_total_zero"))
+    lines = join_summary(books.lines, cancelled, ["line_id"], "left_semi")
+    return lines.withColumn("reason", F.lit("splits_total_zero"))
 
 
 def allocated(books: Books, rules: PostingRules = STANDARD_RULES, in_ranges: bool = False) -> DataFrame:

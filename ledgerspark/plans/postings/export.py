@@ -79,7 +79,9 @@ def deferred_costs(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFr
     """
     held = F.expr("branch = 'deferred' AND net IS NOT NULL AND payment_date IS NOT NULL") & is_business(rules)
     release_date = F.when(F.isnotnull("expense_date"), F.greatest("expense_date", "payment_date"))
-    return routed(books, rules).where("deferred_account_id IS NOT NULL").where(held).withColumn("release_date", release_date)
+    # The branch implies this, but only a condition on the split itself is pushed into the scan of the splits.
+    deferring = routed(books, rules).where("deferred_account_id IS NOT NULL")
+    return deferring.where(held).withColumn("release_date", release_date)
 
 
 def release_postings(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFrame:

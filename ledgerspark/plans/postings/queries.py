@@ -45,7 +45,9 @@ def vat_register_entries(spark: SparkSession, folder: str) -> DataFrame:
 
 def routed_postings(spark: SparkSession, folder: str) -> DataFrame:
     """The branch, account and side to which each split is posted."""
-    return export.routed(Books(spark, folder)).select("line_id", "branch", "account", "side", "book_amount", "net", "amount")
+    return export.routed(Books(spark, folder)).select(
+        "line_id", "branch", "account", "side", "book_amount", "net", "amount"
+    )
 
 
 def posting_headers(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,9 +69,9 @@ def posting_dimensions(spark: SparkSession, folder: str) -> DataFrame:
     books = Books(spark, folder)
     resolved = with_lookups(combinations(books), books, *[kind for kind in LOOKUP_VALUES if kind != "vat_rate"])
     return resolved.withColumns(export.dimension_fields()).selectExpr(
-        *["line_id", "cost_account", "deferred_account", "expenditure_type", "creditor AS creditor_number"],
-        *["cost_center", "project", "country", "customer", "comment", "reinvoiced"],
-        *["vehicle_type", "vehicle_plate", "people"],
+        "line_id", "cost_account", "deferred_account", "expenditure_type", "creditor AS creditor_number",
+        "cost_center", "project", "country", "customer", "comment", "reinvoiced",
+        "vehicle_type", "vehicle_plate", "people",
     )
 
 

@@ -82,7 +82,8 @@ def cost_dimension_totals(books: Books, rules: PostingRules = STANDARD_RULES) ->
 
 def reinvoice_totals(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFrame:
     """Costs to be invoiced on to a customer, by customer, project and month."""
-    marked = with_lookups(_dated_postings(books, rules), books, "customer").where("is_reinvoiced AND customer IS NOT NULL")
+    postings = with_lookups(_dated_postings(books, rules), books, "customer")
+    marked = postings.where("is_reinvoiced AND customer IS NOT NULL")
     return marked.groupBy("customer", or_empty(fold("project_name")).alias("project"), _record_month()).agg(
         _line_count(), total("net").alias("net_total"), _vat_total(rules)
     )
@@ -111,7 +112,9 @@ def deferred_cost_schedule(books: Books, rules: PostingRules = STANDARD_RULES) -
         .select(fold("account").alias("account"), "net", movements)
         .where("active_month IS NOT NULL")
         .groupBy("account", "active_month")
-        .agg(total_if(~F.col("is_release"), "net").alias("added"), total_if(F.col("is_release"), "net").alias("released"))
+        .agg(
+            total_if(~F.col("is_release"), "net").alias("added"), total_if(F.col("is_release"), "net").alias("released")
+        )
     )
     months = Window.partitionBy("account").orderBy("active_month")
     balances = active.withColumns(
@@ -121,7 +124,8 @@ def deferred_cost_schedule(books: Books, rules: PostingRules = STANDARD_RULES) -
         }
     )
     is_active = F.col("schedule_month") == F.col("active_month")
-    return balances.selectExpr("*", "explode(sequence(active_month, quiet_until, interval 1 month)) AS schedule_month").select(
+    calendar = F.expr("sequence(active_month, quiet_until, interval 1 month)")
+    return balances.withColumn("schedule_month", F.explode(calendar)).select(
         "account",
         "schedule_month",
         *[or_zero(F.when(is_active, F.col(name))).alias(name) for name in ("added", "released")],

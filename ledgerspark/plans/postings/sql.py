@@ -31,7 +31,8 @@ joined AS (
            l.amount AS bank_amount, l.original_currency_amount, l.original_currency AS bank_currency,
            s.* EXCLUDE (line_id), k.* EXCLUDE (external_id),
            a.* EXCLUDE (bank_statement_detail_id)
-               RENAME (original_currency AS noted_currency, document_number AS noted_document, vat_date AS noted_vat_date)
+               RENAME (original_currency AS noted_currency, document_number AS noted_document,
+                   vat_date AS noted_vat_date)
     FROM bank_statement_details l
     LEFT JOIN shares s ON s.line_id = l.bank_statement_detail_id
     LEFT JOIN dimensions_accountant a ON a.bank_statement_detail_id = l.bank_statement_detail_id
@@ -45,7 +46,8 @@ combinations AS (
            if(purpose = 'sluzbowy' AND creditor IS NOT NULL, 'Kontrahent', 'Pracownik') AS party_class,
            if(party_class = 'Kontrahent', creditor::VARCHAR, account_number) AS party_code,
            if(purpose = 'sluzbowy', account_number, NULL) AS employee_tag,
-           if(length(rtrim(bank_description, ' ')) > 60, left(bank_description, 60), bank_description) AS payment_description,
+           if(length(rtrim(bank_description, ' ')) > 60, left(bank_description, 60),
+               bank_description) AS payment_description,
            CASE WHEN {has_text("posting_description")} THEN posting_description
                 WHEN {has_text("comment_text")} THEN comment_text
                 ELSE coalesce(payment_description, comment_text) END AS full_description,
@@ -70,7 +72,8 @@ allocated AS (
     FROM bases),
 taxed AS (
     SELECT *, coalesce(exchange_rate, {rate("book_amount", "payment_amount")}) AS fx_rate,
-           {from_units(f"if(vat_percent IS NULL, 0, {divide('gross_cents * vat_percent', '100 + vat_percent')})")} AS vat,
+           {from_units(f"if(vat_percent IS NULL, 0, {divide('gross_cents * vat_percent', '100 + vat_percent')})")}
+               AS vat,
            (book_amount - vat)::DECIMAL(18,2) AS net,
            purpose <> 'prywatny' AND vat_rate IS NOT NULL AS registered
     FROM allocated),
@@ -157,7 +160,8 @@ _UNKNOWN_LOOKUPS = " UNION ALL ".join(
     for kind in kinds
 )
 _ORPHANS = " UNION ALL ".join(
-    f"SELECT '{table}', 'orphan', {key}, count(*) FROM {table} ANTI JOIN bank_statement_details USING ({key}) GROUP BY {key}"
+    f"""SELECT '{table}', 'orphan', {key}, count(*) FROM {table}
+        ANTI JOIN bank_statement_details USING ({key}) GROUP BY {key}"""
     for table, key in [
         ("dimensions_controlling", "bank_statement_detail_id"),
         ("dimensions_accountant", "bank_statement_detail_id"),
@@ -193,7 +197,8 @@ FROM per_line p"""
 
 BALANCED_ALLOCATION = f"""{_STEPS},
 quotas AS (
-    SELECT line_id, cost_account_id, position_amount, {cents("amount")} AS whole, abs({cents("document_amount")}) AS bottom,
+    SELECT line_id, cost_account_id, position_amount, {cents("amount")} AS whole,
+           abs({cents("document_amount")}) AS bottom,
            whole * {cents("position_amount")} * sign(document_amount) AS top, (top % bottom + bottom) % bottom AS rest,
            (top - rest) // bottom AS floored
     FROM shares JOIN bank_statement_details ON line_id = bank_statement_detail_id
@@ -255,7 +260,8 @@ calendar AS (
           FROM costs GROUP BY 1))
 SELECT account, schedule_month, {total("net", "record_month = schedule_month")} AS added,
        {total("net", "release_month = schedule_month")} AS released,
-       {total("net", "record_month <= schedule_month AND coalesce(release_month > schedule_month, true)")} AS closing_balance
+       {total("net", "record_month <= schedule_month AND coalesce(release_month > schedule_month, true)")}
+           AS closing_balance
 FROM calendar JOIN costs USING (account) GROUP BY 1, 2"""
 
 # The single rules of the export. Those that do not depend on splits see every line as having none.
@@ -263,7 +269,8 @@ FROM calendar JOIN costs USING (account) GROUP BY 1, 2"""
 _UNSPLIT = _STEPS.replace("FROM dimensions_controlling", "FROM dimensions_controlling WHERE false")
 
 SCAN_COLUMNS = """
-SELECT bank_statement_detail_id AS line_id, payment_date, amount, original_currency_amount FROM bank_statement_details"""
+SELECT bank_statement_detail_id AS line_id, payment_date, amount, original_currency_amount
+FROM bank_statement_details"""
 
 JOIN_ANNOTATIONS = f"""{_STEPS}
 SELECT line_id, cost_account_id, position_amount, dimension_accountant_id, expenditure_type_id FROM joined"""
@@ -283,7 +290,8 @@ FROM joined"""
 ALLOCATE_PAYMENT = f"""{_STEPS}
 SELECT line_id, amount_in_original_currency, original_currency_amount, payment_amount, payment_currency FROM priced"""
 
-BOOK_AMOUNT = f"{_STEPS} SELECT line_id, noted_currency, bank_currency, amount_in_pln, bank_amount, book_amount FROM priced"
+BOOK_AMOUNT = f"""{_STEPS}
+SELECT line_id, noted_currency, bank_currency, amount_in_pln, bank_amount, book_amount FROM priced"""
 
 IMPLIED_FX_RATE = f"{_STEPS} SELECT line_id, exchange_rate, book_amount, payment_amount, fx_rate FROM priced"
 
@@ -294,7 +302,8 @@ SELECT dimension_accountant_id,
 FROM dimensions_accountant"""
 
 MATH_ARITHMETIC = f"""
-SELECT line_id, document_amount - amount AS gap, amount - document_amount AS correction, greatest(gap, correction) AS size,
+SELECT line_id, document_amount - amount AS gap, amount - document_amount AS correction,
+       greatest(gap, correction) AS size,
        (size - floor(size))::DECIMAL(3,2) AS odd_cents
 FROM ({AGG_DOCUMENT_TOTAL}) JOIN bank_statement_details ON line_id = bank_statement_detail_id"""
 
@@ -303,25 +312,29 @@ VAT_FROM_GROSS = f"{_STEPS} SELECT line_id, vat_rate, amount_in_pln, document_am
 NET_AMOUNT = f"{_STEPS} SELECT line_id, book_amount, vat, net FROM priced"
 
 ROUTE_POSTINGS = f"""{_STEPS}
-SELECT line_id, expenditure_type, deferred_account, 'deferred' AS branch FROM combinations WHERE deferred_account IS NOT NULL
+SELECT line_id, expenditure_type, deferred_account, 'deferred' AS branch FROM combinations
+WHERE deferred_account IS NOT NULL
 UNION ALL SELECT line_id, expenditure_type, deferred_account, 'cost' FROM combinations
 WHERE deferred_account IS NULL OR purpose = 'prywatne'"""
 
 UNION_POSTINGS = f"""{_STEPS}
 SELECT line_id, branch, count(*) AS posting_count, sum(book_amount) AS book_total FROM postings GROUP BY ALL"""
 
-POSTING_ACCOUNT = f"{_STEPS} SELECT line_id, branch, expenditure_type, deferred_account, cost_account, account FROM postings"
+POSTING_ACCOUNT = f"""{_STEPS}
+SELECT line_id, branch, expenditure_type, deferred_account, cost_account, account FROM postings"""
 
 DEBIT_CREDIT_SIDE = f"{_STEPS} SELECT line_id, net, side, amount FROM postings"
 
 VAT_REGISTER_BLOCK = f"{_STEPS} SELECT line_id, expenditure_type, vat_rate, {_VAT_BLOCK} FROM postings"
 
-PAYMENT_BLOCK = f"{_STEPS} SELECT line_id, payment_amount, book_amount, payment_description, {_PAYMENT_BLOCK} FROM postings"
+PAYMENT_BLOCK = f"""{_STEPS}
+SELECT line_id, payment_amount, book_amount, payment_description, {_PAYMENT_BLOCK} FROM postings"""
 
 RESOLVE_PARTY = f"""{_UNSPLIT}
 SELECT line_id, expenditure_type, creditor, account_number, party_class, party_code, employee_tag FROM combinations"""
 
-TEXT_FIRST_NONBLANK = f"{_UNSPLIT} SELECT line_id, noted_document, number_of_document, document_number FROM combinations"
+TEXT_FIRST_NONBLANK = f"""{_UNSPLIT}
+SELECT line_id, noted_document, number_of_document, document_number FROM combinations"""
 
 TEXT_CONCAT = f"{_UNSPLIT} SELECT line_id, document_number, supplementary_number FROM combinations"
 
@@ -347,7 +360,8 @@ SELECT bank_statement_detail_id AS line_id, amount, ltrim(amount::VARCHAR, '-')
 FROM bank_statement_details"""
 
 NULL_FALLBACK = """
-SELECT k.external_id, vehicle_plate_number, lookup_text AS vehicle, ifnull(vehicle_plate_number, vehicle) AS vehicle_plate
+SELECT k.external_id, vehicle_plate_number, lookup_text AS vehicle,
+       ifnull(vehicle_plate_number, vehicle) AS vehicle_plate
 FROM dimensions_key_account k LEFT JOIN lookups ON kind = 'vehicle' AND lookup_id = vehicle_id"""
 
 NULL_SENTINEL = f"""
@@ -355,7 +369,8 @@ SELECT k.external_id, vehicle_type_id, lookup_text AS vehicle_type
 FROM dimensions_key_account k
 LEFT JOIN lookups ON kind = 'vehicle_type' AND lookup_id = vehicle_type_id AND {fold("lookup_text")} <> 'brak wyboru'"""
 
-FLAG_TO_TEXT = "SELECT external_id, is_reinvoiced, (is_reinvoiced IS TRUE)::VARCHAR AS reinvoiced FROM dimensions_key_account"
+FLAG_TO_TEXT = """
+SELECT external_id, is_reinvoiced, (is_reinvoiced IS TRUE)::VARCHAR AS reinvoiced FROM dimensions_key_account"""
 
 PROJECT_CONSTANTS = f"""{_STEPS}
 SELECT line_id, record_class, analytic_class, record_date, receipt_date, operation_date, additional_amount,

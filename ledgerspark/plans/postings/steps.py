@@ -67,7 +67,9 @@ def book_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 def implied_fx_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The stated rate, the two amounts that stand in for it, and the rate that is posted."""
-    return allocation.allocated(Books(spark, folder)).select("line_id", "exchange_rate", "book_amount", "payment_amount", "fx_rate")
+    return allocation.allocated(Books(spark, folder)).select(
+        "line_id", "exchange_rate", "book_amount", "payment_amount", "fx_rate"
+    )
 
 
 def money_round(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,7 +93,12 @@ def math_arithmetic(spark: SparkSession, folder: str) -> DataFrame:
 def vat_from_gross(spark: SparkSession, folder: str) -> DataFrame:
     """The rate code and the three possible bases of each split's VAT, and that VAT."""
     return allocation.taxed(Books(spark, folder)).selectExpr(
-        "line_id", "vat_rate", "amount_in_pln", "CAST(document_amount AS decimal(38,2)) AS document_amount", "bank_amount", "vat"
+        "line_id",
+        "vat_rate",
+        "amount_in_pln",
+        "CAST(document_amount AS decimal(38,2)) AS document_amount",
+        "bank_amount",
+        "vat",
     )
 
 
@@ -103,13 +110,17 @@ def net_amount(spark: SparkSession, folder: str) -> DataFrame:
 def route_postings(spark: SparkSession, folder: str) -> DataFrame:
     """The branches to which each combination is sent, with the two facts that decide."""
     books = Books(spark, folder)
-    return export.with_branch(combinations(books), books).select("line_id", "expenditure_type", "deferred_account", "branch")
+    return export.with_branch(combinations(books), books).select(
+        "line_id", "expenditure_type", "deferred_account", "branch"
+    )
 
 
 def union_postings(spark: SparkSession, folder: str) -> DataFrame:
     """What the deferred and the cost branch each contribute to a line's postings."""
     per_branch = export.routed(Books(spark, folder)).groupBy("line_id", "branch")
-    return per_branch.agg(F.count("*").alias("posting_count"), F.sum("book_amount").cast("decimal(38,2)").alias("book_total"))
+    return per_branch.agg(
+        F.count("*").alias("posting_count"), F.sum("book_amount").cast("decimal(38,2)").alias("book_total")
+    )
 
 
 def posting_account(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,13 +138,15 @@ def debit_credit_side(spark: SparkSession, folder: str) -> DataFrame:
 def vat_register_block(spark: SparkSession, folder: str) -> DataFrame:
     """The VAT block of each posting, with the expenditure type and rate code that may hide it."""
     block = export.vat_register_fields()
-    return export.routed(Books(spark, folder)).withColumns(block).select("line_id", "expenditure_type", "vat_rate", *block)
+    postings = export.routed(Books(spark, folder)).withColumns(block)
+    return postings.select("line_id", "expenditure_type", "vat_rate", *block)
 
 
 def payment_block(spark: SparkSession, folder: str) -> DataFrame:
     """The payment block of each posting, with the amounts that it spells out."""
     block = export.payment_fields()
-    return export.routed(Books(spark, folder)).withColumns(block).select("line_id", "payment_amount", "book_amount", *block)
+    postings = export.routed(Books(spark, folder)).withColumns(block)
+    return postings.select("line_id", "payment_amount", "book_amount", *block)
 
 
 def resolve_party(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +181,9 @@ def date_fallback(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_day_serial(spark: SparkSession, folder: str) -> DataFrame:
     """Each payment date as the ledger system's day number."""
-    return Books(spark, folder).lines.select("line_id", "payment_date", day_serial(F.col("payment_date")).alias("day_serial"))
+    return Books(spark, folder).lines.select(
+        "line_id", "payment_date", day_serial(F.col("payment_date")).alias("day_serial")
+    )
 
 
 def text_truncate(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,8 +222,8 @@ def flag_to_text(spark: SparkSession, folder: str) -> DataFrame:
 def project_constants(spark: SparkSession, folder: str) -> DataFrame:
     """The export's fixed tags, and the columns that only repeat another."""
     return export.postings(Books(spark, folder)).select(
-        *["line_id", "record_class", "analytic_class", "record_date", "receipt_date"],
-        *["operation_date", "additional_amount", "analytic_description"],
+        "line_id", "record_class", "analytic_class", "record_date", "receipt_date",
+        "operation_date", "additional_amount", "analytic_description",
     )
 
 
@@ -220,9 +235,11 @@ def sort_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def _headers(spark: SparkSession, folder: str) -> DataFrame:
     books = Books(spark, folder)
-    return with_lookups(annotated_lines(books), books, "expenditure_type", "creditor").withColumns(export.header_fields())
+    lines = with_lookups(annotated_lines(books), books, "expenditure_type", "creditor")
+    return lines.withColumns(export.header_fields())
 
 
 def _dimensions(spark: SparkSession, folder: str) -> DataFrame:
     books = Books(spark, folder)
-    return with_lookups(books.key_account_notes, books, "vehicle", "vehicle_type").withColumns(export.dimension_fields())
+    notes = with_lookups(books.key_account_notes, books, "vehicle", "vehicle_type")
+    return notes.withColumns(export.dimension_fields())

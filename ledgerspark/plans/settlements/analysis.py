@@ -84,7 +84,9 @@ def net_positions(reports: DataFrame) -> DataFrame:
         distinct_folded_items(latest_reports(reports))
         .where(kind.isin(RECEIVABLE, PAYABLE))
         .where("do_rozliczenia <> 0 AND kontrahent <> ''")
-        .groupBy("tenant_id", F.expr("kontrahent AS counterparty"), F.expr("coalesce(do_rozliczenia_waluta, '') AS currency"))
+        .groupBy(
+            "tenant_id", F.expr("kontrahent AS counterparty"), F.expr("coalesce(do_rozliczenia_waluta, '') AS currency")
+        )
         .agg(
             total_if(kind == RECEIVABLE, "do_rozliczenia").alias("receivable"),
             total_if(kind == PAYABLE, "do_rozliczenia").alias("payable"),
@@ -110,7 +112,7 @@ def top_overdue_debtors(reports: DataFrame, places: int = 3) -> DataFrame:
     leaders = debts.withColumn("place", place).where(F.col("place") <= places)
     all_overdue = debts.groupBy("tenant_id").agg(F.sum("overdue_pln").alias("all_overdue"))
     return leaders.join(all_overdue, "tenant_id").selectExpr(
-        *["tenant_id", "place", "counterparty", "overdue_pln", "item_count", "max_days_late"],
+        "tenant_id", "place", "counterparty", "overdue_pln", "item_count", "max_days_late",
         "double(overdue_pln) / double(all_overdue) AS overdue_share",
     )
 
@@ -127,7 +129,9 @@ def snapshot_changes(reports: DataFrame) -> DataFrame:
         "*", "stack(2, create_date, true, previous_date, false) AS (stored_on, is_new)"
     )
     items = distinct_folded_items(reports).where("id IS NOT NULL")
-    amounts = items.selectExpr("tenant_id", "create_date AS stored_on", "id AS item_id", "coalesce(do_rozliczenia_pln, 0) AS pln")
+    amounts = items.selectExpr(
+        "tenant_id", "create_date AS stored_on", "id AS item_id", "coalesce(do_rozliczenia_pln, 0) AS pln"
+    )
     return (
         join_summary(amounts, roles, ["tenant_id", "stored_on"], "inner")
         .groupBy(*SNAPSHOT, "item_id", "previous_date")
@@ -137,8 +141,8 @@ def snapshot_changes(reports: DataFrame) -> DataFrame:
         )
         .where("old_pln IS DISTINCT FROM new_pln")
         .selectExpr(
-            *[*SNAPSHOT, "item_id", "previous_date"],
-            "CASE WHEN old_pln IS NULL THEN 'added' WHEN new_pln IS NULL THEN 'removed' ELSE 'changed' END AS change_type",
-            *["old_pln", "new_pln"],
+            *SNAPSHOT, "item_id", "previous_date",
+            "IF(old_pln IS NULL, 'added', IF(new_pln IS NULL, 'removed', 'changed')) AS change_type",
+            "old_pln", "new_pln",
         )
     )

@@ -58,7 +58,8 @@ def revaluation(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFrame
     )
     rates = stage(daily_rates(books.lines, rules).select("currency", "rate_date", "rate"))
     last_days = rates.groupBy("currency").agg(F.max("rate_date").alias("last_day"))
-    dated = join_summary(positions, last_days, ["currency"]).withColumn("rate_date", F.least(F.to_date("create_date"), "last_day"))
+    rate_date = F.least(F.to_date("create_date"), "last_day")
+    dated = join_summary(positions, last_days, ["currency"]).withColumn("rate_date", rate_date)
     return (
         join_summary(dated, rates, ["currency", "rate_date"])
         .drop("last_day", "rate_date")

@@ -79,7 +79,8 @@ def distinct_items(items: DataFrame, within: Sequence[str]) -> DataFrame:
     # Choosing a spelling makes Spark sort by these keys, which is fastest with the id in front.
     groups = items.groupBy(*reversed(numbers), *within, *folded_texts)
     merged = groups.agg(F.min(F.struct(*TEXT_FIELDS)).alias("spelling"), F.count("*").alias("copies"))
-    return merged.selectExpr(*within, "copies", *[f"spelling.{name}" if name in TEXT_FIELDS else name for name in FIELDS])
+    fields = [f"spelling.{name}" if name in TEXT_FIELDS else name for name in FIELDS]
+    return merged.selectExpr(*within, "copies", *fields)
 
 
 def item_type() -> Column:

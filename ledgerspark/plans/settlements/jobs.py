@@ -99,8 +99,8 @@ def _states(reports: DataFrame) -> DataFrame:
     items = good(item_elements(snapshot_reports(reports))).where("id IS NOT NULL")
     return _latest(
         items.selectExpr(
-            *["tenant_id", "id AS item_id", "create_date AS first_seen", "create_date AS last_seen", "report_data_id"],
-            *["do_rozliczenia_pln AS outstanding_pln", "zwloka AS days_late", "numer AS invoice_number"],
+            "tenant_id", "id AS item_id", "create_date AS first_seen", "create_date AS last_seen", "report_data_id",
+            "do_rozliczenia_pln AS outstanding_pln", "zwloka AS days_late", "numer AS invoice_number",
         )
     )
 

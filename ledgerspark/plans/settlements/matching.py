@@ -1,17 +1,20 @@
 """Propose which open payables are settled by bank lines that nobody has given an invoice number.
 
-Five rules are tried, the most trustworthy first:
+Six rules are tried, the most trustworthy first:
 
     quoted_number    the bank description contains the invoice number, and only one open payable has that number
     same_amount      one payment equals what is outstanding on one payable
     invoiced_amount  one payment equals the full amount of an invoice that the books show as partly settled
-    instalments      an employee's payments to one payee within two calendar months add up to one payable
+    instalments      an employee's equal payments to one payee within two calendar months add up to one payable
     batch_payment    one payment equals all that a tenant owes a counterparty, or all that falls due in one month
+    first_half       one payment is half of an unpaid invoice, the first of two instalments
 
 Amounts must agree to the cent, in the same currency, between the invoice date and a grace period after the due
-date. Nothing is guessed: a match is proposed only if neither side has another candidate, and each line and
-payable takes part under one rule at most. Candidates are counted rather than paired, so a very common amount
-costs no more than a rare one.
+date. A match is proposed only if neither side has another candidate, and each line and payable takes part under
+one rule at most. Candidates are counted rather than paired, so a very common amount costs no more than a rare one.
+
+Equal amounts can be a coincidence, so all but quoted numbers are for a person to confirm. `name_agrees` tells
+them whether the bank's payee also occurs in the counterparty's name.
 """
 
 from pyspark.sql import DataFrame
@@ -25,7 +28,7 @@ from ledgerspark.plans.settlements.bank_links import latest_payables
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.scratch import stage
 
-RULES = ["quoted_number", "same_amount", "invoiced_amount", "instalments", "batch_payment"]
+RULES = ["quoted_number", "same_amount", "invoiced_amount", "instalments", "batch_payment", "first_half"]
 
 # Banks open a description with the kind of transaction; the payee is the word after that.
 _PAYEE = r"^\s*(?:(?:płatność kartą|polecenie zapłaty|przelew do|rachunek|transakcja|zakup)\s+)?(\S+)"
@@ -43,9 +46,10 @@ def propose_matches(books: Books, grace_days: int = 30, longest_terms: int = 120
         .join(payments.drop("currency"), "line_id")
         .join(payables, "payable")
         .selectExpr(
-            *["line_id", "tenant_id", "item_id", "document", "counterparty", "rule", "currency", "paid", "outstanding"],
+            "line_id", "tenant_id", "item_id", "document", "counterparty", "rule", "currency", "paid", "outstanding",
             "least(paid, outstanding) AS matched_amount",
             "datediff(paid_on, due_date) AS days_after_due",
+            "coalesce(payee <> '' AND contains(counterparty, payee), false) AS name_agrees",
         )
     )
 
@@ -64,6 +68,7 @@ def _unreferenced_payments(books: Books) -> DataFrame:
         or_empty(fold("original_currency")).alias("currency"),
         fold("account_number").alias("employee"),
         fold("description").alias("description"),
+        F.regexp_extract(fold("description"), _PAYEE, 1).alias("payee"),
     )
     return first_imports(payments.withColumn("copies", F.lit(1))).drop("external_id", "copies")
 
@@ -74,7 +79,9 @@ def _open_payables(books: Books, grace_days: int, longest_terms: int) -> DataFra
         latest_payables(books)
         .where("do_rozliczenia > 0")
         .withColumnsRenamed({"id": "item_id", "numer": "document", "kontrahent": "counterparty"})
-        .groupBy("tenant_id", "item_id", "document", "counterparty", or_empty("do_rozliczenia_waluta").alias("currency"))
+        .groupBy(
+            "tenant_id", "item_id", "document", "counterparty", or_empty("do_rozliczenia_waluta").alias("currency")
+        )
         .agg(
             F.max("do_rozliczenia").alias("outstanding"),
             F.max("kwota_faktury").alias("invoiced"),
@@ -95,7 +102,9 @@ def _by_quoted_number(payments: DataFrame, payables: DataFrame) -> DataFrame:
     unique_numbers = (
         payables.where("document RLIKE '[0-9]'")
         .groupBy("document", "currency")
-        .agg(F.count("*").alias("candidates"), F.min("payable").alias("payable"), F.min("issue_date").alias("issue_date"))
+        .agg(
+            F.count("*").alias("candidates"), F.min("payable").alias("payable"), F.min("issue_date").alias("issue_date")
+        )
         .where("candidates = 1")
     )
     return (
@@ -109,19 +118,23 @@ def _by_amount(payments: DataFrame, payables: DataFrame) -> DataFrame:
     """Match bundles, a single row being a bundle too, and then list the members of the matched ones."""
     # Two overlapping divisions of the calendar, so that any two neighbouring months form a bundle.
     two_months = [f"(year(paid_on) * 12 + month(paid_on) + {shift}) div 2" for shift in (0, 1)]
-    to_payee = payments.withColumn("payee", F.regexp_extract("description", _PAYEE, 1))
-    payment_members = _bundled(to_payee, "line_id", "payee", [f"employee, {months}" for months in two_months])
+    equal_payments = [f"employee, round(paid), {months}" for months in two_months]
+    payment_members = _bundled(payments, "line_id", "payee", equal_payments)
     payable_members = _bundled(payables, "payable", "counterparty", ["tenant_id", "tenant_id, last_day(due_date)"])
 
     paid = _bundle_totals(payment_members, "line_id", "paid", "paid_on")
-    paid = _under_rules(stage(paid), ["same_amount", "invoiced_amount", "batch_payment"], "instalments")
+    paid = _under_rules(stage(paid), ["same_amount", "invoiced_amount", "batch_payment", "first_half"], "instalments")
     owed = _bundle_totals(payable_members, "payable", "outstanding", "first_day", "last_day")
     owed = _under_rules(owed, ["same_amount", "instalments"], "batch_payment")
-    in_full = payables.where("invoiced > outstanding").selectExpr(
-        "'invoiced_amount' AS rule", "string(payable) AS bundle", "invoiced AS amount", "*"
+    other_amounts = payables.selectExpr(
+        "*",
+        "string(payable) AS bundle",
+        """stack(2, 'invoiced_amount', IF(invoiced > outstanding, invoiced, NULL),
+                    'first_half', IF(invoiced = outstanding, CAST(invoiced / 2 AS decimal(18,2)), NULL)
+           ) AS (rule, amount)""",
     )
     return (
-        _sole_candidates(paid, owed.union(in_full.select(*owed.columns)))
+        _sole_candidates(paid, owed.union(other_amounts.select(*owed.columns)))
         .join(payment_members.selectExpr("bundle AS paid_bundle", "line_id"), "paid_bundle")
         .join(payable_members.selectExpr("bundle AS owed_bundle", "payable"), "owed_bundle")
         .selectExpr("rule", "concat_ws(' for ', paid_bundle, owed_bundle) AS proposal", "line_id", "payable")
@@ -179,5 +192,7 @@ def _without_rivals(links: DataFrame) -> DataFrame:
         F.expr("min(struct(standing, proposal)).proposal AS first_leader"),
         F.expr("max(struct(-standing, proposal)).proposal AS last_leader"),
     )
-    contested = join_summary(claims, leaders, ["side", "member"]).where("proposal <> first_leader OR proposal <> last_leader")
+    contested = join_summary(claims, leaders, ["side", "member"]).where(
+        "proposal <> first_leader OR proposal <> last_leader"
+    )
     return lacking_match(links, contested, ["proposal"])

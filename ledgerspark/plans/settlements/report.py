@@ -29,7 +29,8 @@ def report_order() -> list[Column]:
 def report_rows(reports: DataFrame) -> DataFrame:
     """Each snapshot's report as rows with their `sort_rank`, which suits reports of any size."""
     merged = stage(distinct_items(good(item_elements(snapshot_reports(reports))), SNAPSHOT))
-    return with_rank(merged, SNAPSHOT, report_order(), "sort_rank").selectExpr(*SNAPSHOT, "sort_rank", "copies", *FIELDS)
+    ranked = with_rank(merged, SNAPSHOT, report_order(), "sort_rank")
+    return ranked.selectExpr(*SNAPSHOT, "sort_rank", "copies", *FIELDS)
 
 
 def json_reports(runs: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -42,7 +42,8 @@ distinct_items AS (
                 ELSE 'other' END AS item_type
     FROM folded),
 latest_items AS (
-    FROM distinct_items i WHERE create_date = (SELECT max(create_date) FROM snapshots s WHERE s.tenant_id = i.tenant_id))
+    FROM distinct_items i
+    WHERE create_date = (SELECT max(create_date) FROM snapshots s WHERE s.tenant_id = i.tenant_id))
 """
 
 SETTLEMENT_ITEMS = f"{ITEM_STEPS} FROM items"
@@ -117,20 +118,24 @@ WHERE o.pln IS DISTINCT FROM n.pln"""
 
 COUNTERPARTY_PAYMENT_DELAYS = f"""{ITEM_STEPS}
 SELECT tenant_id, counterparty, count(*) AS invoice_count, count(*) FILTER (delay > 0) AS late_count,
-       avg(delay) AS mean_delay, list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_delay, max(delay) AS max_delay
+       avg(delay) AS mean_delay, list(delay ORDER BY delay)[(count(*) + 1) // 2] AS median_delay,
+       max(delay) AS max_delay
 FROM (SELECT tenant_id, kontrahent AS counterparty, id,
              max({leading_date("data_rozliczenia")} - {leading_date("termin_platnosci")})::INT AS delay
       FROM distinct_items WHERE item_type = 'receivable' AND id IS NOT NULL AND kontrahent <> '' GROUP BY 1, 2, 3)
 WHERE delay IS NOT NULL GROUP BY 1, 2"""
 
 COUNTERPARTY_IDENTITIES = f"""{ITEM_STEPS},
-pairs AS (SELECT DISTINCT tenant_id, symbol, kontrahent AS counterparty FROM folded WHERE symbol <> '' AND kontrahent <> ''),
-links AS (SELECT DISTINCT tenant_id, a.symbol, b.symbol AS other FROM pairs a JOIN pairs b USING (tenant_id, counterparty)),
+pairs AS (SELECT DISTINCT tenant_id, symbol, kontrahent AS counterparty FROM folded
+WHERE symbol <> '' AND kontrahent <> ''),
+links AS (SELECT DISTINCT tenant_id, a.symbol, b.symbol AS other FROM pairs a
+JOIN pairs b USING (tenant_id, counterparty)),
 reached(tenant_id, symbol, origin) AS (
     SELECT tenant_id, symbol, symbol FROM pairs
     UNION SELECT tenant_id, other, origin FROM reached JOIN links USING (tenant_id, symbol))
 SELECT *, count(DISTINCT symbol) OVER same AS symbol_count, count(DISTINCT counterparty) OVER same AS name_count
-FROM pairs JOIN (SELECT tenant_id, symbol, min(origin) AS identity_symbol FROM reached GROUP BY 1, 2) USING (tenant_id, symbol)
+FROM pairs JOIN (SELECT tenant_id, symbol, min(origin) AS identity_symbol FROM reached GROUP BY 1, 2)
+    USING (tenant_id, symbol)
 WINDOW same AS (PARTITION BY tenant_id, identity_symbol)"""
 
 SIMILAR_COUNTERPARTY_NAMES = f"""{ITEM_STEPS},
@@ -150,12 +155,14 @@ payments AS (
     SELECT DISTINCT bank_statement_detail_id AS line_id, {fold("document_number")} AS document,
            coalesce({fold("l.original_currency")}, '') AS currency, original_currency_amount
     FROM bank_statement_details l JOIN dimensions_accountant USING (bank_statement_detail_id))
-SELECT tenant_id, document, currency, invoiced, count(line_id) AS line_count, {total("original_currency_amount")} AS paid,
+SELECT tenant_id, document, currency, invoiced, count(line_id) AS line_count,
+       {total("original_currency_amount")} AS paid,
        if(line_count = 0, 'unmatched', ['short', 'paid', 'over'][sign(paid - invoiced) + 2]) AS outcome
 FROM payables LEFT JOIN payments USING (document, currency) GROUP BY 1, 2, 3, 4"""
 
 OPEN_ITEMS_REVALUATION = f"""{ITEM_STEPS}
-SELECT p.*, rate, round(outstanding * rate, 2)::DECIMAL(38,2) AS revalued_pln, revalued_pln - booked_pln AS difference_pln
+SELECT p.*, rate, round(outstanding * rate, 2)::DECIMAL(38,2) AS revalued_pln,
+       revalued_pln - booked_pln AS difference_pln
 FROM (SELECT tenant_id, create_date, item_type, do_rozliczenia_waluta AS currency, sum(do_rozliczenia) AS outstanding,
              {total("do_rozliczenia_pln")} AS booked_pln
       FROM distinct_items WHERE item_type <> 'other' AND do_rozliczenia <> 0 AND currency NOT IN ('', 'pln')

@@ -77,7 +77,8 @@ def elements(layout: DocumentFormat) -> str:
     """A subquery: one row per element, with its table's columns, its typed fields and `is_good`."""
     scalars, typed, readable = [], [], ["json_type(element) = 'OBJECT'"]
     for index, (key, kind) in enumerate(layout.fields.items(), start=1):
-        scalars.append(f"CASE WHEN json_type(found[{index}]) NOT IN ('ARRAY', 'OBJECT') THEN found[{index}] ->> '$' END AS text_{index}")
+        is_scalar = f"json_type(found[{index}]) NOT IN ('ARRAY', 'OBJECT')"
+        scalars.append(f"CASE WHEN {is_scalar} THEN found[{index}] ->> '$' END AS text_{index}")
         if kind == TEXT:
             typed.append(f"text_{index} AS {column_name(key)}")
             continue
@@ -90,4 +91,5 @@ def elements(layout: DocumentFormat) -> str:
         SELECT *, {", ".join(typed)}, coalesce({" AND ".join(readable)}, false) AS is_good
         FROM (SELECT *, {", ".join(scalars)}
               FROM (SELECT *, json_extract(element, [{keys}]) AS found
-                    FROM (SELECT * EXCLUDE (data_json, elements), unnest(elements) AS element FROM {parsed(layout)}))))"""
+                    FROM (SELECT * EXCLUDE (data_json, elements), unnest(elements) AS element
+                          FROM {parsed(layout)}))))"""

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.functions.dates import period_of
 from ledgerspark.functions.money import total
 from ledgerspark.operators.history import join_as_of
-from ledgerspark.operators.joins import having_match, join_summary
+from ledgerspark.operators.joins import having_match, join_summary, selector
 from ledgerspark.plans.ledger.balances import balance_elements, side_totals
 from ledgerspark.plans.ledger.chart import leaf_accounts
 from ledgerspark.plans.ledger.mappings import dated_versions, links, mapping_elements, validity_intervals
@@ -40,7 +40,7 @@ def start_current_mappings(
             ]
         )
         decoded = join_summary(dated_versions(batch), node_lists, ["map_entry_id"]).selectExpr(
-            *["account_id", "map_version_id", "create_date", "1L AS version_count"],
+            "account_id", "map_version_id", "create_date", "1L AS version_count",
             *[f"coalesce({name}, array()) AS {name}" for name in _NODE_LISTS],
         )
         merge_once(current, batch_id, decoded, _highest_versions)

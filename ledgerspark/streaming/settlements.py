@@ -20,7 +20,8 @@ def start_settlement_totals(reports: DataFrame, output: str, pace: Pace = UNTIL_
     the JSON feed both tables.
     """
     spark = reports.sparkSession
-    totals, quarantine = Table(spark, f"{output}/totals", period_of("create_date")), Table(spark, f"{output}/quarantine")
+    totals = Table(spark, f"{output}/totals", period_of("create_date"))
+    quarantine = Table(spark, f"{output}/quarantine")
     elements = folded(item_elements(reports)).select(
         *SNAPSHOT,
         F.expr("IF(reason IS NULL, NULL, struct(report_data_id, element_index, reason)) AS reject"),
@@ -28,7 +29,10 @@ def start_settlement_totals(reports: DataFrame, output: str, pace: Pace = UNTIL_
         item_type().alias("item_type"),
         "do_rozliczenia_pln",
     )
-    sums = [total_if(F.col("item_type") == kind, "do_rozliczenia_pln").alias(f"{kind}_pln") for kind in ("receivable", "payable")]
+    sums = [
+        total_if(F.col("item_type") == kind, "do_rozliczenia_pln").alias(f"{kind}_pln")
+        for kind in ("receivable", "payable")
+    ]
     groups = elements.dropDuplicates([*SNAPSHOT, "reject", "digest"]).groupBy(*SNAPSHOT, "reject")
 
     def store(changed: DataFrame, batch_id: int) -> None:

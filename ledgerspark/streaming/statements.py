@@ -75,14 +75,15 @@ def start_note_matching(
     """
     waiting_lines = lines.selectExpr("line_id", "payment_date", "amount", f"explode(sequence(0, {salts - 1})) AS salt")
     waiting_notes = notes.selectExpr(
-        *["line_id", "dimension_accountant_id", "document_number", "invoice_issue_date"],
+        "line_id", "dimension_accountant_id", "document_number", "invoice_issue_date",
         f"pmod(hash(dimension_accountant_id), {salts}) AS salt",
     )
     pairs = waiting_notes.join(waiting_lines, ["line_id", "salt"]).selectExpr(
-        *["dimension_accountant_id", "line_id", "document_number", "payment_date", "amount"],
+        "dimension_accountant_id", "line_id", "document_number", "payment_date", "amount",
         "datediff(date(payment_date), date(invoice_issue_date)) AS days_to_pay",
     )
-    return start(lines.sparkSession, pairs.writeStream.format("parquet").option("path", f"{output}/pairs"), output, pace)
+    writer = pairs.writeStream.format("parquet").option("path", f"{output}/pairs")
+    return start(lines.sparkSession, writer, output, pace)
 
 
 def matched_notes(spark: SparkSession, output: str) -> DataFrame:

@@ -6,6 +6,9 @@ from ledgerspark import Books, build_session
 from tests.odd_books import odd_tables
 from tests.support import write_books
 
+# On inputs this small, the time goes into warming up the JVM rather than into running it.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,8 +16,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "3g",
-        # On inputs this small, the time goes into warming up the JVM rather than into running it.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn400m",
+        "spark.driver.extraJavaOptions": QUICK_START,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

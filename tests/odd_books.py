@@ -11,7 +11,8 @@ from ledgerspark.plans.ledger.rules import POSITIONS
 from ledgerspark.sources.schemas import INT, ITEM_DOCUMENTS, TEXT
 
 BLANKS = [None, "", "  "]
-TEXTS = [*BLANKS, "Opłata", "OPŁATA ", " opłata", 'a;"b"\\', "two\nlines", "🚗" * 70, "x" * 60 + "  ", "y" * 90, " ", "\t"]
+LONG_TEXTS = ["🚗" * 70, "x" * 60 + "  ", "y" * 90]
+TEXTS = [*BLANKS, "Opłata", "OPŁATA ", " opłata", 'a;"b"\\', "two\nlines", *LONG_TEXTS, "\u00a0", "\t"]
 AMOUNTS = [None, "0", "0.01", "-0.01", "1", "10", "-10", "33.33", "100", "123", "430", "-50", "60000", "99999999.99"]
 CURRENCIES = [*BLANKS, "PLN", "pln ", "EUR", "eur ", "EUR", "USD"]
 INVOICES = [*BLANKS, "FV/1", "fv/1 ", "FV/2", "FV/3", "FV/4", "FAKTURA-ZBIORCZA/ODDZIAŁ/0001/2024"]
@@ -29,17 +30,27 @@ STAMPS = [
 ]
 PATHS = ["/", "/1/", "/1/2/", "/1/10/", "/1.1/", "/2/", "/-1/", "/2/1/1/", "/2/1/1/0.5/", "/10/", "/999999999999999/"]
 NOT_PATHS = [None, "", "1/2", "/01/", "/1//", "/1/\n", "/1234567890123456/", "/a/"]
-NOT_DOCUMENTS = [*BLANKS, "[]", "{}", "null", "7", '"text"', "[", '[{"Id":1}', '[{"Id":1}] tail', "[1],[2]", "\n", "timed out"]
+NOT_DOCUMENTS = [
+    *BLANKS, "[]", "{}", "null", "7", '"text"', "[", '[{"Id":1}', '[{"Id":1}] tail', "[1],[2]", "\n", "timed out"
+]
 
-GOOD_INTS = ["null", "0", "1", '"1"', "2", "3", "5", "30", "31", "-4", "91", "2147483647", "-2147483648", "[1]", '{"a":1}']
+GOOD_INTS = [
+    "null", "0", "1", '"1"', "2", "3", "5", "30", "31", "-4", "91", "2147483647", "-2147483648", "[1]", '{"a":1}'
+]
 BAD_INTS = ["1.0", '"1.5"', "2147483648", '""', "true", '" 1"', '"[1]"']
-GOOD_DECIMALS = ["null", "0", "1.5", '"1.50"', "1.005", "-1.005", "0.004", "100", '"-12.5"', "20", "9999999999.99", "[]"]
+GOOD_DECIMALS = [
+    "null", "0", "1.5", '"1.50"', "1.005", "-1.005", "0.004", "100", '"-12.5"', "20", "9999999999.99", "[]"
+]
 BAD_DECIMALS = ['"1,50"', '""', "false", '"n/a"', "9999999999999999.995", '"1\\n"']
 JSON_TEXTS = ["null", '"A"', '"a "', '"ą"', '"[x]"', '"{y"', "7", "true", "[1]", '{"a":1}', '"q\\"\\n\\u0041/"', '""']
-JSON_DATES = ["null", '"2024-01-10"', '"2024-01-20T00:00:00"', '"2024-02-29"', '"2024-02-30"', '"2024-1-5"', '"2024-03-15"']
+JSON_DATES = [
+    "null", '"2024-01-10"', '"2024-01-20T00:00:00"', '"2024-02-29"', '"2024-02-30"', '"2024-1-5"', '"2024-03-15"'
+]
 ITEM_TEXTS = {
     "TypRozrachunku": ["Należność", "NALEŻNOŚĆ ", "Zobowiązanie", "zobowiązanie", "Naleznosc", None],
-    "Kontrahent": ["Alfa Budowa S.A.", "ALFA BUDOWA S.A. ", "Alfa Budowa SA.", "Alfa Budowa S.A", "Beta", "aaa", "aaaa", "ab", " "],
+    "Kontrahent": [
+        "Alfa Budowa S.A.", "ALFA BUDOWA S.A. ", "Alfa Budowa SA.", "Alfa Budowa S.A", "Beta", "aaa", "aaaa", "ab", " "
+    ],
     "Symbol": ["K-1", "k-1 ", "K-2", "K-3", "K-4", "K-5", "K-6", "Ż", "", None],
     "Numer": INVOICES,
     "WalutaFaktury": CURRENCIES,
@@ -91,7 +102,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             return json.dumps(draw.choice(ITEM_TEXTS[key]))
         if kind == TEXT:
             return draw.choice(JSON_DATES if key.startswith(("Data", "Termin")) else JSON_TEXTS)
-        return number(GOOD_INTS, BAD_INTS) if kind == INT else number([*GOOD_DECIMALS, "1234567890123456.78"], BAD_DECIMALS)
+        if kind == INT:
+            return number(GOOD_INTS, BAD_INTS)
+        return number([*GOOD_DECIMALS, "1234567890123456.78"], BAD_DECIMALS)
 
     items = [element({key: item_value(key, kind) for key, kind in ITEM_DOCUMENTS.fields.items()}) for _ in range(150)]
 
@@ -102,15 +115,21 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         return element(
             {
                 "ReportId": number(["22", "22", '"27"', "27", "3", "null"], BAD_INTS),
-                "Name": draw.choice(['"TreeNodeDebitId"', '"treenodedebitid "', '"TreeNodeCreditId"'] * 3 + ["5", "null"]),
+                "Name": draw.choice(
+                    ['"TreeNodeDebitId"', '"treenodedebitid "', '"TreeNodeCreditId"'] * 3 + ["5", "null"]
+                ),
                 "Value": number([*map(str, range(14)), '"336"', "202", "999", "null"], BAD_INTS),
             }
         )
 
     def figures() -> str:
-        return element({key: number(GOOD_DECIMALS, BAD_DECIMALS) for key in ("ObrotyWn", "ObrotyMa", "SaldoWn", "SaldoMa")})
+        return element(
+            {key: number(GOOD_DECIMALS, BAD_DECIMALS) for key in ("ObrotyWn", "ObrotyMa", "SaldoWn", "SaldoMa")}
+        )
 
-    captions = [None, "Excess", "ebitda ", "Limit", "Financing costs ", "Taxable interest", "Other", POSITIONS[4].english]
+    captions = [
+        None, "Excess", "ebitda ", "Limit", "Financing costs ", "Taxable interest", "Other", POSITIONS[4].english
+    ]
     nodes = table(
         14,
         "tree_node_id",
@@ -120,9 +139,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         description=captions,
         is_negative=[True, False, None],
     )
+    named = [(336, "/1/", "Financing costs"), (202, "/1/3/", "Fees"), (20, "/", "EBITDA"), (21, "/1/", "Excess")]
     nodes += [
-        {"tree_node_id": number, "report_id": 22, "node": "/3/", "report_node": path, "description": caption}
-        for number, path, caption in [(336, "/1/", "Financing costs"), (202, "/1/3/", "Fees"), (20, "/", "EBITDA"), (21, "/1/", "Excess")]
+        {"tree_node_id": node, "report_id": 22, "node": "/3/", "report_node": path, "description": caption}
+        for node, path, caption in named
     ]
     return {
         "bank_statement_details": table(
@@ -139,7 +159,13 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             status=[None, "new", "\\N", "null"],
         ),
         "dimensions_controlling": table(
-            200, None, line_id=ids(125), cost_account_id=ids(6), deferred_account_id=ids(5), expense_date=STAMPS, position_amount=AMOUNTS[:10]
+            200,
+            None,
+            line_id=ids(125),
+            cost_account_id=ids(6),
+            deferred_account_id=ids(5),
+            expense_date=STAMPS,
+            position_amount=AMOUNTS[:10],
         ),
         "dimensions_accountant": table(
             130,
@@ -160,7 +186,10 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             110,
             None,
             external_id=ids(105),
-            **{f"{kind}_id": ids(len(LOOKUP_TEXTS[kind]) + 1) for kind in ("expenditure_type", "vehicle", "vehicle_type")},
+            **{
+                f"{kind}_id": ids(len(LOOKUP_TEXTS[kind]) + 1)
+                for kind in ("expenditure_type", "vehicle", "vehicle_type")
+            },
             **{f"{kind}_id": ids(5) for kind in ("cost_type", "cost_center", "project", "customer", "country")},
             number_of_people=[None, 0, 3],
             vehicle_plate_number=[None, None, "", "Wa123", "KR-9"],
@@ -170,12 +199,23 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             number_of_document=INVOICES + [None] * 20,
         ),
         "lookups": [
-            {"kind": kind, "lookup_id": index, "lookup_text": text, "external_id": index % 3 or None, "creditor_number": index or None}
+            {
+                "kind": kind,
+                "lookup_id": index,
+                "lookup_text": text,
+                "external_id": index % 3 or None,
+                "creditor_number": index or None,
+            }
             for kind, texts in LOOKUP_TEXTS.items()
             for index, text in enumerate(texts)
         ],
         "report_data": table(
-            110, "report_data_id", tenant_id=ids(5), report_id=[10, 11, 12] * 3 + [13, None], create_date=STAMPS[:8], data_json=lambda: document(item, 30)
+            110,
+            "report_data_id",
+            tenant_id=ids(5),
+            report_id=[10, 11, 12] * 3 + [13, None],
+            create_date=STAMPS[:8],
+            data_json=lambda: document(item, 30),
         ),
         "accounts": table(
             90,
@@ -186,9 +226,13 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             symbol=[*BLANKS, "751", "751-A", "751-a "],
             account_name=TEXTS[:7],
         ),
-        "trial_balance_map_entries": table(260, "map_version_id", account_id=ids(95), map_entry_id=ids(42), create_date=STAMPS),
+        "trial_balance_map_entries": table(
+            260, "map_version_id", account_id=ids(95), map_entry_id=ids(42), create_date=STAMPS
+        ),
         "map_entries": table(40, "map_entry_id", data_json=lambda: document(link, 7)),
-        "trial_balance_amounts": table(400, None, account_id=ids(95), amount_payload_id=ids(53), create_date=STAMPS + ["2024-12-31"] * 5),
+        "trial_balance_amounts": table(
+            400, None, account_id=ids(95), amount_payload_id=ids(53), create_date=STAMPS + ["2024-12-31"] * 5
+        ),
         "amount_payloads": table(50, "amount_payload_id", data_json=lambda: document(figures, 2)),
         "tree_nodes": nodes,
     }

@@ -26,7 +26,9 @@ def test_importing_the_same_files_again_adds_nothing(spark, tmp_path, output):
     (tmp_path / "january.csv").write_text("\n".join([HEADER, *records]), encoding="utf-8")
     for _ in range(2):
         accepted, quarantine = jobs.import_statement_files(spark, str(tmp_path / "*.csv"), output)
-        assert rows(accepted.read(), "line_id", "description", "original_currency") == [(1, 'a;"b"\nc ', ""), (2, None, None)]
+        assert rows(accepted.read(), "line_id", "description", "original_currency") == [
+            (1, 'a;"b"\nc ', ""), (2, None, None)
+        ]
         assert rows(quarantine.read(), "line_id", "problem", "raw_text") == [
             (None, "unreadable", records[5]),
             (3, "no_external_id", None),
@@ -39,14 +41,19 @@ def test_importing_the_same_files_again_adds_nothing(spark, tmp_path, output):
 def test_a_chain_of_corrections_is_one_case(make_books):
     chain = range(1, 301)
     books = make_books(
-        bank_statement_details=[{"line_id": number, "external_id": number} for number in [*chain, 400]] + [{"line_id": 500}],
+        bank_statement_details=[*[{"line_id": n, "external_id": n} for n in [*chain, 400]], {"line_id": 500}],
         dimensions_accountant=[
-            *[{"dimension_accountant_id": n, "line_id": n, "creditor_id": 1, "document_number": f"FV/{n}"} for n in chain],
+            *[
+                {"dimension_accountant_id": n, "line_id": n, "creditor_id": 1, "document_number": f"FV/{n}"}
+                for n in chain
+            ],
             {"dimension_accountant_id": 400, "line_id": 400, "creditor_id": 2, "document_number": "FV/7"},
         ],
         dimensions_key_account=[{"external_id": number, "number_of_document": f"fv/{number - 1} "} for number in chain],
     )
-    assert rows(cases.linked_payment_groups(books)) == [*[(number, 1, 300) for number in chain], (400, 400, 1), (500, 500, 1)]
+    assert rows(cases.linked_payment_groups(books)) == [
+        *[(number, 1, 300) for number in chain], (400, 400, 1), (500, 500, 1)
+    ]
 
 
 @pytest.mark.parametrize("generated", [False, True])
@@ -62,7 +69,9 @@ def test_distinct_estimates_are_close_to_exact_counts(spark, odd_folder, generat
 def test_sketches_of_later_months_merge_with_the_stored_ones(spark, odd_folder, output):
     books = Books(spark, odd_folder)
     for months in ("month(payment_date) < 7", "month(payment_date) >= 7"):
-        stored = jobs.store_creditor_sketches(books.with_tables(bank_statement_details=books.lines.where(months)), output)
+        stored = jobs.store_creditor_sketches(
+            books.with_tables(bank_statement_details=books.lines.where(months)), output
+        )
     at_once = sketches.distinct_estimates(sketches.creditor_month_sketches(books))
     assert rows(sketches.distinct_estimates(stored.read())) == rows(at_once)
 
@@ -72,7 +81,9 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, odd_folder, generated
     folder = data_folder("sf0.1") if generated else odd_folder
     amounts = {row["cost_account_id"]: row["amounts"] for row in run_sql(SORTED_EXPENSES, folder).to_pylist()}
     estimates = queries.approx_expense_quantiles(spark, folder).collect()
-    assert {row.cost_account_id: row.split_count for row in estimates} == {key: len(each) for key, each in amounts.items()}
+    assert {row.cost_account_id: row.split_count for row in estimates} == {
+        key: len(each) for key, each in amounts.items()
+    }
     for row in estimates:
         ordered, slack = amounts[row.cost_account_id], row.split_count / 1000 + 1
         for name, quantile in sketches.QUANTILES.items():
@@ -82,7 +93,9 @@ def test_quantiles_are_real_amounts_near_their_rank(spark, odd_folder, generated
 
 def test_quantiles_of_a_hot_account_with_amounts_beyond_floating_point(spark):
     count, base = 500_000, 9 * 10**15
-    splits = spark.range(count).selectExpr("1L AS cost_account_id", f"CAST({base} + id * 0.01 AS decimal(18,2)) AS position_amount")
+    splits = spark.range(count).selectExpr(
+        "1L AS cost_account_id", f"CAST({base} + id * 0.01 AS decimal(18,2)) AS position_amount"
+    )
     (row,) = sketches.expense_quantiles(splits).collect()
     for name, quantile in sketches.QUANTILES.items():
         assert int((row[name] - base) * 100) == pytest.approx(quantile * count, abs=count / 1000)

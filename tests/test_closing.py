@@ -39,7 +39,13 @@ def test_a_restart_skips_finished_jobs_and_completes_the_close(spark, odd_folder
 def test_publishing_replaces_its_own_reports_and_no_others(make_books, output):
     def books(amounts: dict[int, int]):
         reports = [
-            {"report_data_id": n, "tenant_id": n, "report_id": 10, "create_date": YEAR_END, "data_json": f'[{{"DoRozliczeniaPLN":{amount}}}]'}
+            {
+                "report_data_id": n,
+                "tenant_id": n,
+                "report_id": 10,
+                "create_date": YEAR_END,
+                "data_json": f'[{{"DoRozliczeniaPLN":{amount}}}]',
+            }
             for n, amount in amounts.items()
         ]
         accounts = [{"account_id": tenant, "tenant_id": tenant} for tenant in amounts]

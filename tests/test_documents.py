@@ -20,11 +20,14 @@ def field(spark, key: str, column: str, values: list[str]) -> list:
 
 def test_money_keeps_all_digits_and_rounds_half_away_from_zero(spark):
     values = ["1234567890123456.78", "1.005", '"-1.005"', "0.00000001", "100.00", "null", "[1]"]
-    assert field(spark, "Saldo", "saldo", values) == ["1234567890123456.78", "1.01", "-1.01", "0.00", "100.00", None, None]
+    assert field(spark, "Saldo", "saldo", values) == [
+        "1234567890123456.78", "1.01", "-1.01", "0.00", "100.00", None, None
+    ]
 
 
 def test_doubtful_numbers_make_an_element_bad(spark):
-    assert set(field(spark, "Saldo", "saldo", ['"1,50"', '""', "true", '" 1"', '"[1]"', "9999999999999999.995"])) == {"bad"}
+    amounts = ['"1,50"', '""', "true", '" 1"', '"[1]"', "9999999999999999.995"]
+    assert set(field(spark, "Saldo", "saldo", amounts)) == {"bad"}
     assert set(field(spark, "Id", "id", ["1.0", "1.5", '"1.0"', "2147483648", '""', "false"])) == {"bad"}
     assert field(spark, "Id", "id", ["-2147483648", '"007"', "{}"]) == [-2147483648, 7, None]
 

@@ -22,12 +22,13 @@ def rounded(value: Fraction, places: int) -> Fraction:
 
 
 def test_folding_ignores_case_and_trailing_spaces_only(spark):
-    spellings = ["Służba", "SŁUŻBA  ", " służba", "sluzba", "służba\t", "służba ", None]
+    spellings = ["Służba", "SŁUŻBA  ", " służba", "sluzba", "służba\t", "służba\u00a0", None]
     assert evaluate(spark, text.is_label("x", "służba "), spellings) == [True, True] + [False] * 5
 
 
 def test_first_nonblank_keeps_a_blank_fallback(spark):
-    assert evaluate(spark, text.first_nonblank("x", F.lit(" ")), [None, "", "  ", "\t", "a "]) == [" "] * 3 + ["\t", "a "]
+    found = evaluate(spark, text.first_nonblank("x", F.lit(" ")), [None, "", "  ", "\t", "a "])
+    assert found == [" ", " ", " ", "\t", "a "]
 
 
 def test_cutting_counts_code_points_and_spares_trailing_spaces(spark):
@@ -40,7 +41,9 @@ def test_day_serial_rounds_up_from_noon(spark):
 
 
 def test_leading_date_wants_a_real_padded_date(spark):
-    found = evaluate(spark, dates.leading_date("x"), ["2024-02-29T10:00", "2023-02-29", "2024-1-5", " 2024-01-05", "2024", None])
+    found = evaluate(
+        spark, dates.leading_date("x"), ["2024-02-29T10:00", "2023-02-29", "2024-1-5", " 2024-01-05", "2024", None]
+    )
     assert [value and str(value) for value in found] == ["2024-02-29"] + [None] * 5
 
 
@@ -62,12 +65,16 @@ def test_a_very_deep_path_is_valid(spark):
 
 def test_allocation_rounds_to_six_places_first(spark):
     share = F.lit(Decimal("0.0049999996")).cast(money.SHARE)
-    assert evaluate(spark, money.allocate(F.col("x"), share), ["1", "-1"], money.MONEY) == [Decimal("0.01"), Decimal("-0.01")]
+    assert evaluate(spark, money.allocate(F.col("x"), share), ["1", "-1"], money.MONEY) == [
+        Decimal("0.01"), Decimal("-0.01")
+    ]
 
 
 def test_ratio_is_not_rounded_twice(spark):
     ratio = money.rounded_ratio(F.col("x"), F.lit(10**9).cast(money.TOTAL), 4)
-    assert evaluate(spark, ratio, ["49999.99", "50000", "-50000"], money.TOTAL) == [0, Decimal("0.0001"), Decimal("-0.0001")]
+    assert evaluate(spark, ratio, ["49999.99", "50000", "-50000"], money.TOTAL) == [
+        0, Decimal("0.0001"), Decimal("-0.0001")
+    ]
 
 
 CENTS = st.integers(-(10**8), 10**8)
@@ -76,7 +83,10 @@ CENTS = st.integers(-(10**8), 10**8)
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.tuples(CENTS, CENTS, CENTS.filter(bool)), min_size=30, max_size=60))
 def test_money_agrees_with_exact_fractions(spark, cases):
-    columns = {name: pa.array([Decimal(c).scaleb(-2) for c in cents], pa.decimal128(18, 2)) for name, cents in zip("apt", zip(*cases))}
+    columns = {
+        name: pa.array([Decimal(c).scaleb(-2) for c in cents], pa.decimal128(18, 2))
+        for name, cents in zip("apt", zip(*cases))
+    }
     amount, part, whole = F.col("a"), F.col("p"), F.col("t")
     results = spark.createDataFrame(pa.table(columns)).select(
         money.allocate(amount, money.share_of(part, whole.cast("decimal(28,2)"))),

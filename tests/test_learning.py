@@ -12,7 +12,9 @@ from tests.support import data_folder, rows
 LEARNERS = {
     "labels": (lambda examples, to: models.suggest_labels(examples, "id", "actual", "answer", to), "bigint", "answer"),
     "flag": (lambda examples, to: models.score_flag(examples, "id", "actual", to), "boolean", "score"),
-    "medians": (lambda examples, to: models.forecast_by_medians(examples, [["kind"]], "actual", "answer", to), "int", "answer"),
+    "medians": (
+        lambda examples, to: models.forecast_by_medians(examples, [["kind"]], "actual", "answer", to), "int", "answer"
+    ),
 }
 
 
@@ -56,7 +58,9 @@ def test_delay_forecasts_beat_the_median_delay(spark, books, output):
 
 def examples(spark, label: str, label_type: str):
     """Sixty rows of three kinds, one of which has no inputs at all."""
-    frame = spark.range(0, 60, 1, 1).selectExpr("id", "nullif(id % 3, 2) AS kind", f"CAST({label} AS {label_type}) AS actual")
+    frame = spark.range(0, 60, 1, 1).selectExpr(
+        "id", "nullif(id % 3, 2) AS kind", f"CAST({label} AS {label_type}) AS actual"
+    )
     tokens = F.expr("array_compact(array(string(kind)))")
     return frame.withColumns({"learning_set": models.learning_set("actual", "id"), "tokens": tokens})
 
@@ -64,10 +68,12 @@ def examples(spark, label: str, label_type: str):
 @pytest.mark.parametrize("learner", LEARNERS)
 def test_every_row_gets_an_answer_that_test_labels_do_not_affect(spark, output, learner):
     learn, label_type, answer = LEARNERS[learner]
-    first, second = (
-        rows(learn(examples(spark, f"CASE WHEN id % 5 = 0 THEN {held_out} WHEN id > 5 THEN id % 3 END", label_type), f"{output}/{held_out}"), "id", answer)
-        for held_out in (0, 9)
-    )
+
+    def answers(test_label: int) -> list[tuple]:
+        label = f"CASE WHEN id % 5 = 0 THEN {test_label} WHEN id > 5 THEN id % 3 END"
+        return rows(learn(examples(spark, label, label_type), f"{output}/{test_label}"), "id", answer)
+
+    first, second = answers(0), answers(9)
     assert len(first) == 60 and all(value is not None for _, value in first)
     assert [value for _, value in first] == pytest.approx([value for _, value in second], abs=1e-6)
 

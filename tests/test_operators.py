@@ -94,7 +94,9 @@ def test_a_table_too_long_for_a_template_is_refused(spark, monkeypatch):
 
 def test_an_oversized_array_continues_in_bounded_parts(skewed, configure):
     def arrays() -> list[tuple]:
-        return rows(json_arrays(skewed, ["key"], [F.col("value")], F.struct("id", "value")), "key", "part_number", "data")
+        return rows(
+            json_arrays(skewed, ["key"], [F.col("value")], F.struct("id", "value")), "key", "part_number", "data"
+        )
 
     whole = {key: json.loads(data) for key, _, data in arrays()}
     configure({MAX_JSON_BYTES: 2000, ordered.HOT_GROUP_ROWS: 100})
@@ -115,10 +117,11 @@ def test_as_of_join_takes_the_latest_change_at_or_before(skewed, configure):
     asked = skewed.dropna().selectExpr("id", "key", "value AS stamp")
     changes = asked.where("stamp % 5 = 0").groupBy("key", "stamp").agg(F.max("id").alias("state"))
     history = rows(changes)
-    expected = [
-        (number, key, stamp, max([(at, state) for of, at, state in history if of == key and at <= stamp], default=(0, None))[1])
-        for number, key, stamp in rows(asked)
-    ]
+
+    def state_at(key: int, stamp: int) -> int | None:
+        return next((state for of, at, state in reversed(history) if of == key and at <= stamp), None)
+
+    expected = [(number, key, stamp, state_at(key, stamp)) for number, key, stamp in rows(asked)]
     assert rows(join_as_of(asked, changes, "key", "stamp")) == expected
 
 
@@ -141,7 +144,9 @@ def test_similarity_join_misses_no_pair(spark, threshold):
     for length in [4, 6, 12, 25, 45, 50, 64, 70, 95, 400]:
         base = "".join(draw.choices("abcdeż ", k=length))
         texts |= {base[: draw.randint(length * 2 // 3, length)] + draw.choice(["", "x", "yz"]) for _ in range(8)}
-    grams = {text: {text[start : start + 3] for start in range(len(text) - 2)} for text in sorted(texts) if len(text) > 2}
+    grams = {
+        text: {text[start : start + 3] for start in range(len(text) - 2)} for text in sorted(texts) if len(text) > 2
+    }
     scores = {(a, b): Fraction(len(grams[a] & grams[b]), len(grams[a] | grams[b])) for a, b in combinations(grams, 2)}
     expected = [(1, a, b, float(score)) for (a, b), score in scores.items() if score >= Fraction(threshold)]
     frame = spark.createDataFrame(pa.table({"tenant": [1] * len(texts) + [2], "name": [*texts, "aaaaa"]}))

@@ -25,8 +25,12 @@ LOOKUPS = [
 
 
 def line(number: int, amount, **other) -> dict:
-    usual = {"payment_date": "2024-01-15", "description": "Zakup", "account_number": "P0001", "original_currency": "PLN"}
-    return {"line_id": number, "external_id": number, "amount": amount, "original_currency_amount": amount, **usual, **other}
+    usual = {
+        "payment_date": "2024-01-15", "description": "Zakup", "account_number": "P0001", "original_currency": "PLN"
+    }
+    return {
+        "line_id": number, "external_id": number, "amount": amount, "original_currency_amount": amount, **usual, **other
+    }
 
 
 def split(number: int | None, amount, **other) -> dict:
@@ -58,7 +62,13 @@ def books(spark, tmp_path_factory):
             split(7, -10),
         ],
         dimensions_accountant=[
-            {"dimension_accountant_id": 1, "line_id": 1, "vat_rate_id": 23, "creditor_id": 1, "document_number": "FV/1"},
+            {
+                "dimension_accountant_id": 1,
+                "line_id": 1,
+                "vat_rate_id": 23,
+                "creditor_id": 1,
+                "document_number": "FV/1",
+            },
             {"dimension_accountant_id": 2, "line_id": 2, "vat_rate_id": 8},
             {"dimension_accountant_id": 4, "line_id": 4, "vat_rate_id": 23},
             {"dimension_accountant_id": 5, "line_id": 5, "vat_rate_id": 23},
@@ -100,7 +110,9 @@ def test_vat_on_a_foreign_payment_comes_from_the_split_total(posted):
 
 def test_splits_are_rounded_independently_unless_balanced(posted, books):
     assert posted(3, "amount") == [("33.33",)] * 3
-    assert rows(allocation.balanced_allocation(books).where("line_id = 3"), "allocated") == [("33.33",), ("33.33",), ("33.34",)]
+    assert rows(allocation.balanced_allocation(books).where("line_id = 3"), "allocated") == [
+        ("33.33",), ("33.33",), ("33.34",)
+    ]
 
 
 def test_the_two_spellings_of_private_differ(posted):
@@ -156,7 +168,9 @@ def test_a_rerun_leaves_one_export_in_order_across_its_files(spark, odd_folder,
     Table(spark, f"{output}/postings").replace(spark.range(5))
     result = jobs.run_export(Books(spark, odd_folder), output)
     files = sorted(Path(Table(spark, f"{output}/postings").folders()["all"]).glob("*.parquet"))
-    keys = [(row["line_id"], str(row["document_date"] or "")) for file in files for row in pq.read_table(file).to_pylist()]
+    keys = [
+        (row["line_id"], str(row["document_date"] or "")) for file in files for row in pq.read_table(file).to_pylist()
+    ]
     assert len(files) > 1 and keys == sorted(keys) and len(keys) == result.count()
     assert result.columns == export.EXPORT_COLUMNS
 
@@ -181,7 +195,9 @@ def test_a_merge_redoes_only_touched_lines_and_can_be_repeated(make_books, outpu
     delivery = jobs.Delivery(2, later.lines.where("line_id = 4"), later.accountant_notes)
     for _ in range(2):
         table = jobs.merge_delivery(later, delivery, output)
-        assert rows(table.read(), "line_id", "amount", "delivery") == [(1, "100.00", 2), (3, "7.00", 1), (4, "8.00", 2), (far, "5.00", 1)]
+        assert rows(table.read(), "line_id", "amount", "delivery") == [
+            (1, "100.00", 2), (3, "7.00", 1), (4, "8.00", 2), (far, "5.00", 1)
+        ]
         assert rows(Table(later.spark, f"{output}/quarantine").read(), "line_id") == [(2,)]
     assert len(set(before.values()) & set(table.folders().values())) == 1
 
@@ -189,7 +205,9 @@ def test_a_merge_redoes_only_touched_lines_and_can_be_repeated(make_books, outpu
 def test_rewriting_one_month_of_upload_files_keeps_the_others(spark, stored, output):
     postings = Table(spark, f"{stored}/postings").read()
     totals = jobs.write_upload_files(postings, output)
-    assert rows(totals, "period", "posting_count", "line_count", "credit_total") == [("2024-01", 10, 6, "50.00"), ("2024-02", 1, 1, "0.00")]
+    assert rows(totals, "period", "posting_count", "line_count", "credit_total") == [
+        ("2024-01", 10, 6, "50.00"), ("2024-02", 1, 1, "0.00")
+    ]
     again = jobs.write_upload_files(postings.where("line_id = 3"), output, ["2024-01"])
     assert rows(again, "period", "posting_count") == [("2024-01", 3), ("2024-02", 1)]
     for folder, count in rows(Table(spark, f"{output}/control_totals").read(), "folder", "posting_count"):

@@ -47,13 +47,16 @@ def test_tenant_reports_keep_tenants_apart(books):
 
 
 def test_a_stamp_without_reports_gives_null_data(books, output):
-    assert rows(jobs.run_settlement_report(books, output, datetime(2024, 2, 29)), "report_id", "data", "item_count") == [(9, None, 0)]
+    merged = jobs.run_settlement_report(books, output, datetime(2024, 2, 29))
+    assert rows(merged, "report_id", "data", "item_count") == [(9, None, 0)]
 
 
 def test_a_rerun_of_one_stamp_leaves_each_report_and_reject_once(spark, books, output):
     jobs.run_settlement_report(books, output)
     jobs.run_settlement_report(books, output, JANUARY)
-    assert rows(Table(spark, f"{output}/reports").read(), "create_date", "item_count") == [(str(JANUARY), 1), (str(FEBRUARY), 3)]
+    assert rows(Table(spark, f"{output}/reports").read(), "create_date", "item_count") == [
+        (str(JANUARY), 1), (str(FEBRUARY), 3)
+    ]
     assert rows(Table(spark, f"{output}/quarantine").read(), "report_data_id", "element_index", "reason") == [
         (5, 1, "unreadable_number: Saldo"),
         (6, None, "broken_document"),
@@ -86,7 +89,9 @@ def test_a_late_report_does_not_overwrite_a_newer_state(make_books, output):
 def payable(number: int, amount: float, supplier: str) -> dict:
     dates = {"DataFaktury": "2024-01-10", "TerminPlatnosci": "2024-01-24"}
     owed = {"DoRozliczenia": amount, "DoRozliczeniaWaluta": "PLN"}
-    return {"TypRozrachunku": "Zobowiązanie", "Id": number, "Numer": f"FV/{number}", "Kontrahent": supplier, **dates, **owed}
+    return {
+        "TypRozrachunku": "Zobowiązanie", "Id": number, "Numer": f"FV/{number}", "Kontrahent": supplier, **dates, **owed
+    }
 
 
 def payment(number: int, amount: float, description: str | None, **other) -> dict:
@@ -98,18 +103,19 @@ def test_each_matching_rule_and_each_reason_to_abstain(make_books):
     payables = [
         payable(1, 500, "Quoted"),
         payable(2, 71.13, "Exact"),
-        payable(3, 300, "In parts"),
+        payable(3, 300.01, "In parts"),
         *[payable(4, 11, "Batch"), payable(5, 22, "Batch")],
         *[payable(6, 64, "Twin"), payable(7, 64, "Other twin")],
         payable(8, 19, "Paid twice"),
         payable(9, 55, "Out of reach"),
         {**payable(10, 40, "Partly settled"), "KwotaFaktury": 90},
+        {**payable(11, 842, "Half paid"), "KwotaFaktury": 842},
     ]
     payments = [
         payment(1, 200, "Przelew do Alfa fv/1, zaliczka"),
         payment(2, 500, "Zakup Outranked"),
         *[payment(3, 71.13, None), payment(4, 71.13, None, external_id=3)],
-        *[payment(5, 120, "Przelew do Beta rata"), payment(6, 180, "Zakup BETA reszta", payment_date="2024-02-05")],
+        *[payment(5, 150, "Przelew do Beta rata"), payment(6, 150.01, "Zakup BETA reszta", payment_date="2024-02-05")],
         payment(7, 33, "Zakup Gamma"),
         payment(8, 64, "Zakup Ambiguous"),
         *[payment(9, 19, "Zakup One"), payment(10, 19, "Zakup Two")],
@@ -117,21 +123,25 @@ def test_each_matching_rule_and_each_reason_to_abstain(make_books):
         payment(12, 55, "Zakup Foreign", original_currency="EUR"),
         payment(13, 55, "Zakup Noted"),
         payment(14, 90, "Zakup Full"),
+        payment(15, 421, "Przelew do Half"),
     ]
     books = make_books(
         report_data=stored((1, 11, FEBRUARY, json.dumps(payables)), (1, 12, FEBRUARY, json.dumps(payables[:3]))),
         bank_statement_details=payments,
         dimensions_accountant=[{"dimension_accountant_id": 1, "line_id": 13, "document_number": "FV/77"}],
     )
-    assert rows(matching.propose_matches(books), "line_id", "item_id", "rule", "matched_amount") == [
+    proposals = matching.propose_matches(books)
+    assert rows(proposals, "line_id", "item_id", "rule", "matched_amount") == [
         (1, 1, "quoted_number", "200.00"),
         (3, 2, "same_amount", "71.13"),
-        (5, 3, "instalments", "120.00"),
-        (6, 3, "instalments", "180.00"),
+        (5, 3, "instalments", "150.00"),
+        (6, 3, "instalments", "150.01"),
         (7, 4, "batch_payment", "11.00"),
         (7, 5, "batch_payment", "22.00"),
         (14, 10, "invoiced_amount", "40.00"),
+        (15, 11, "first_half", "421.00"),
     ]
+    assert rows(proposals.where("name_agrees"), "line_id") == [(15,)]
 
 
 def test_matching_recovers_invoice_numbers_that_were_hidden(spark):
@@ -141,8 +151,12 @@ def test_matching_recovers_invoice_numbers_that_were_hidden(spark):
     )
     truth = set(rows(books.accountant_notes.select("line_id", fold("document_number"))))
     paid_invoices = {document for _, document in truth}
-    open_invoices = {row[0] for row in rows(matching.latest_payables(books).where(F.col("do_rozliczenia") > 0), "numer")}
-    checkable = [pair for pair in rows(matching.propose_matches(blind), "line_id", "document") if pair[1] in paid_invoices]
+    open_invoices = {
+        row[0] for row in rows(matching.latest_payables(books).where(F.col("do_rozliczenia") > 0), "numer")
+    }
+    checkable = [
+        pair for pair in rows(matching.propose_matches(blind), "line_id", "document") if pair[1] in paid_invoices
+    ]
     right = [pair for pair in checkable if pair in truth]
     assert len(right) >= 0.9 * len(checkable)
     assert len({document for _, document in right}) >= 0.6 * len(open_invoices & paid_invoices)

@@ -34,7 +34,9 @@ def test_unknown_tables_are_refused(spark):
 def test_a_failed_write_leaves_the_previous_table(spark, output):
     table = Table(spark, output).replace(numbers(spark, 0, 4, "old"), progress={"step": 1})
     with pytest.raises(Exception, match="executor lost"):
-        table.replace(spark.range(0, 4, 1, 4).selectExpr("id", "IF(id = 3, raise_error('executor lost'), 'new') AS tag"))
+        table.replace(
+            spark.range(0, 4, 1, 4).selectExpr("id", "IF(id = 3, raise_error('executor lost'), 'new') AS tag")
+        )
     assert rows(table.read(), "tag") == [("old",)] * 4
     assert table.progress() == {"step": 1}
 
@@ -75,7 +77,7 @@ def test_a_table_never_written_cannot_be_read(spark, output):
 
 def test_any_text_survives_the_delimited_format(spark, output):
     draw = random.Random(2)
-    pieces = ['"', '""', ";", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "a", "ż", "🚗", "﻿", "null", "\\N"]
+    pieces = ['"', '""', ";", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "a", "ż", "🚗", "\ufeff", "null", "\\N"]
     texts = [None, "", *pieces, *["".join(draw.choices(pieces, k=draw.randint(2, 6))) for _ in range(600)]]
     frame = spark.createDataFrame(pa.table({"first": texts, "number": range(len(texts)), "last": texts[::-1]}))
     frame = frame.withColumn("stamp", F.expr("timestamp_ntz'2024-03-31 02:30:00.000001'"))

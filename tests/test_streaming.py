@@ -38,7 +38,13 @@ def play(spark, tmp_path, output):
 
 
 def line(number: int, external_id: int | None, amount, day: str | None = "2024-05-01") -> dict:
-    return {"line_id": number, "external_id": external_id, "amount": amount, "original_currency_amount": amount, "payment_date": day}
+    return {
+        "line_id": number,
+        "external_id": external_id,
+        "amount": amount,
+        "original_currency_amount": amount,
+        "payment_date": day,
+    }
 
 
 def test_lines_are_posted_exactly_once(spark, make_books, play, output):
@@ -49,7 +55,9 @@ def test_lines_are_posted_exactly_once(spark, make_books, play, output):
         {LINES: [line(2, 2, 7)]},
         {LINES: [line(1, None, 10, None), line(3, 3, 5)]},
     )
-    assert rows(Table(spark, f"{output}/postings").read(), "line_id", "amount") == [(1, "5.00"), (1, "5.00"), (2, "7.00")]
+    assert rows(Table(spark, f"{output}/postings").read(), "line_id", "amount") == [
+        (1, "5.00"), (1, "5.00"), (2, "7.00")
+    ]
     assert rows(Table(spark, f"{output}/quarantine").read(), "line_id") == [(3,)]
 
 
@@ -92,7 +100,9 @@ def test_notes_meet_their_lines_in_either_order(spark, play, output):
 
 def test_an_item_counts_once_across_batches(spark, play, output):
     def report(number: int, text: str) -> dict:
-        return {"report_data_id": number, "tenant_id": 1, "report_id": 10, "create_date": "2024-05-01", "data_json": text}
+        return {
+            "report_data_id": number, "tenant_id": 1, "report_id": 10, "create_date": "2024-05-01", "data_json": text
+        }
 
     def items(*kinds: str) -> str:
         return json.dumps([{"TypRozrachunku": kind, "DoRozliczeniaPLN": 10} for kind in kinds])
@@ -121,10 +131,16 @@ def test_a_lower_version_never_replaces_a_higher_one(spark, make_books, play, ou
     play(
         lambda versions: ledger.start_current_mappings(versions, books, output),
         {"trial_balance_map_entries": [version(5, 1, 2, "2024-01-01"), version(1, 2, 1, "2024-01-01")]},
-        {"trial_balance_map_entries": [version(4, 1, 1, "2024-06-01"), version(6, 1, 1, None), version(2, 2, 99, "2024-01-01")]},
+        {
+            "trial_balance_map_entries": [
+                version(4, 1, 1, "2024-06-01"), version(6, 1, 1, None), version(2, 2, 99, "2024-01-01")
+            ]
+        },
     )
     current = Table(spark, f"{output}/current_mappings").read()
-    assert rows(current, "account_id", "map_version_id", "version_count", "debit_nodes") == [(1, 5, 2, [8, 9]), (2, 2, 2, [])]
+    assert rows(current, "account_id", "map_version_id", "version_count", "debit_nodes") == [
+        (1, 5, 2, [8, 9]), (2, 2, 2, [])
+    ]
 
 
 def test_a_late_balance_counts_under_the_mapping_of_its_stamp(spark, make_books, play, output):
@@ -137,7 +153,9 @@ def test_a_late_balance_counts_under_the_mapping_of_its_stamp(spark, make_books,
     )
 
     def balances(*days: str | None) -> dict:
-        return {"trial_balance_amounts": [{"account_id": 1, "amount_payload_id": 1, "create_date": day} for day in days]}
+        return {
+            "trial_balance_amounts": [{"account_id": 1, "amount_payload_id": 1, "create_date": day} for day in days]
+        }
 
     play(
         lambda arrived: ledger.start_thin_cap_totals(arrived, books, output),

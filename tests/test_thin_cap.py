@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from ledgerspark import Books, Table
+from ledgerspark import Table
 from ledgerspark.operators.documents import UnreadableInput
 from ledgerspark.plans.ledger import jobs, queries, sql, tax
 from ledgerspark.plans.ledger.rules import POSITIONS, ThinCapRules
@@ -15,6 +15,7 @@ from tests.support import rows, run_sql
 
 AS_OF = datetime(2024, 1, 31)
 POLISH = ThinCapRules(caption_language="polish")
+LIMIT_COLUMNS = ["tenant_id", "tax_year", "deductible", "disallowed", "carry_used", "expired", "carried_forward"]
 
 
 def table(columns: str, *values: tuple) -> list[dict]:
@@ -29,7 +30,9 @@ def mapping(debit: int, credit: int | None = None) -> str:
 @pytest.fixture
 def books(make_books):
     balances = {1: (999, 0), 2: (100, 0), 3: (50, 20), 4: (30, None), 5: (7, 0)}
-    payloads = [(number, json.dumps({"SaldoWn": debit, "SaldoMa": credit})) for number, (debit, credit) in balances.items()]
+    payloads = [
+        (number, json.dumps({"SaldoWn": debit, "SaldoMa": credit})) for number, (debit, credit) in balances.items()
+    ]
     return make_books(
         tree_nodes=table(
             "tree_node_id report_id node report_node description is_negative",
@@ -56,7 +59,12 @@ def books(make_books):
             *[(4, 1, 337, AS_OF), (5, 3, 1, AS_OF), (6, 4, 340, AS_OF), (7, 5, 202, AS_OF), (8, 6, 2, AS_OF)],
         ),
         # The second tenant's cut-off mapping and unreadable balance are made up for the tests.
-        map_entries=table("map_entry_id data_json", (1, mapping(337, 337)), (2, "[{"), *[(n, mapping(n)) for n in (337, 338, 340, 202)]),
+        map_entries=table(
+            "map_entry_id data_json",
+            (1, mapping(337, 337)),
+            (2, "[{"),
+            *[(n, mapping(n)) for n in (337, 338, 340, 202)],
+        ),
         amount_payloads=table("amount_payload_id data_json", *payloads, (6, '{"SaldoWn":"1,5"}')),
         trial_balance_amounts=table(
             "account_id amount_payload_id create_date",
@@ -85,7 +93,9 @@ def test_the_worked_report(books, output):
 
 
 def test_a_run_for_one_tenant_replaces_only_its_report(spark, books, output):
-    assert rows(jobs.run_thin_cap_report(books, output, AS_OF, rules=POLISH), "tenant_id", "value_total") == [(1, "460.00"), (2, "0.00")]
+    assert rows(jobs.run_thin_cap_report(books, output, AS_OF, rules=POLISH), "tenant_id", "value_total") == [
+        (1, "460.00"), (2, "0.00")
+    ]
     assert rows(Table(spark, f"{output}/quarantine").read(), "source_table", "row_id", "reason") == [
         ("amount_payloads", 6, "unreadable_number: SaldoWn"),
         ("map_entries", 2, "broken_document"),
@@ -93,7 +103,9 @@ def test_a_run_for_one_tenant_replaces_only_its_report(spark, books, output):
     unmultiplied = ThinCapRules(caption_language="polish", multiply_top_lines=False)
     lines = lines_of(jobs.run_thin_cap_report(books, output, AS_OF, 1, unmultiplied))
     assert [line[2] for line in lines if line[0] in (42, 43)] == ["30.00", "30.00"]
-    assert rows(jobs.stored_reports(spark, output, AS_OF).read(), "tenant_id", "value_total") == [(1, "400.00"), (2, "0.00")]
+    assert rows(jobs.stored_reports(spark, output, AS_OF).read(), "tenant_id", "value_total") == [
+        (1, "400.00"), (2, "0.00")
+    ]
     assert Table(spark, f"{output}/positions").read().count() == 4
 
 
@@ -103,7 +115,8 @@ def test_a_strict_run_stops_on_documents_that_it_needs(books, output):
 
 
 def test_the_form_has_every_position_once():
-    assert sorted(number for position in POSITIONS for number in {position.heading, position.detail}) == [1, *range(3, 46)]
+    numbers = [number for position in POSITIONS for number in {position.heading, position.detail}]
+    assert sorted(numbers) == [1, *range(3, 46)]
 
 
 def test_a_backfill_completes_missing_days_and_redoes_only_on_request(books, output):
@@ -123,7 +136,9 @@ def test_a_backfill_completes_missing_days_and_redoes_only_on_request(books, out
 def test_reloading_a_month_of_the_trial_balance_keeps_the_others(spark, books, output):
     assert jobs.load_trial_balance(books, output).read().count() == 7
     quarantine = Table(spark, f"{output}/quarantine")
-    assert rows(quarantine.read(), "account_id", "reason") == [(3, "missing_document"), (6, "unreadable_number: SaldoWn")]
+    assert rows(quarantine.read(), "account_id", "reason") == [
+        (3, "missing_document"), (6, "unreadable_number: SaldoWn")
+    ]
     emptied = books.with_tables(trial_balance_amounts=books.balances.limit(0))
     assert jobs.load_trial_balance(emptied, output, ["2024-02"]).read().count() == 6
     assert rows(quarantine.read(), "account_id") == [(6,)]
@@ -148,18 +163,24 @@ def limits_by_vintage(figures: list[tuple], limit: tax.DeductionLimit) -> list[t
 def test_carry_forward_is_used_oldest_first_and_expires(spark):
     draw, limit = random.Random(4), tax.DeductionLimit(safe_harbour=Decimal(100), carry_years=3)
     tenants = [
-        [(tenant, year, Decimal(draw.randint(-50, 320)), Decimal(draw.randint(-200, 700))) for year in range(2015, 2027)]
+        [
+            (tenant, year, Decimal(draw.randint(-50, 320)), Decimal(draw.randint(-200, 700)))
+            for year in range(2015, 2027)
+        ]
         for tenant in range(40)
     ]
     schema = "tenant_id bigint, tax_year int, excess decimal(38,2), ebitda decimal(38,2)"
     result = tax.deduction_limits(spark.createDataFrame([row for years in tenants for row in years], schema), limit)
     expected = [row for years in tenants for row in limits_by_vintage(years, limit)]
     assert any(row[5] != "0.00" for row in expected)
-    assert rows(result, "tenant_id", "tax_year", "deductible", "disallowed", "carry_used", "expired", "carried_forward") == expected
+    assert rows(result, *LIMIT_COLUMNS) == expected
 
 
 def test_the_tax_limit_starts_from_the_report_trees(spark, odd_folder):
     figures = run_sql(sql.FINANCING_COST_RANKING, odd_folder).to_pylist()
-    expected = [limits_by_vintage([(row["tenant_id"], 2024, row["excess"], row["ebitda"])], tax.DeductionLimit())[0] for row in figures]
+    expected = [
+        limits_by_vintage([(row["tenant_id"], 2024, row["excess"], row["ebitda"])], tax.DeductionLimit())[0]
+        for row in figures
+    ]
     result = queries.thin_cap_tax_limit(spark, odd_folder)
-    assert rows(result, "tenant_id", "tax_year", "deductible", "disallowed", "carry_used", "expired", "carried_forward") == sorted(expected)
+    assert rows(result, *LIMIT_COLUMNS) == sorted(expected)
