@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_IDS = 2_000_000
+MAX_BROADCAST_KEYS = 2_000_000
 MAX_TEMPLATE_ROWS = 100_000
 
 
@@ -42,20 +42,20 @@ def lacking_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
     return join_summary(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def selector(batch: DataFrame, id_column: str) -> Callable[[DataFrame], DataFrame]:
-    """Measure a batch, and return a function that picks the rows with the batch's ids out of a much larger table.
+def selector(batch: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Measure a batch, and return a function that picks the rows with the batch's keys out of a much larger table.
 
-    The range of the ids is pushed into the table's scan. If the ids are few they are broadcast, so that the table
-    is not shuffled for their sake.
+    The first key is an id, whose range is pushed into the table's scan. If the keys are few they are broadcast,
+    so that the table is not shuffled for their sake.
     """
-    ids = batch.select(id_column)
-    count, lowest, highest = ids.agg(F.count("*"), F.min(id_column), F.max(id_column)).collect()[0]
+    wanted = batch.select(*keys)
+    count, lowest, highest = wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).collect()[0]
 
     def select(table: DataFrame) -> DataFrame:
-        in_range = table.where(F.col(id_column).between(lowest, highest))
-        if count > MAX_BROADCAST_IDS:
-            return having_match(in_range, ids, [id_column])
-        return in_range.join(F.broadcast(ids), id_column, "left_semi")
+        in_range = table.where(F.col(keys[0]).between(lowest, highest))
+        if count > MAX_BROADCAST_KEYS:
+            return having_match(in_range, wanted, keys)
+        return join_summary(in_range, F.broadcast(wanted), keys, "left_semi")
 
     return select
 

@@ -118,7 +118,7 @@ def _add_preceding_in_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], columns: dict[str, Running]
 ) -> DataFrame:
     # Range boundaries come from a sample, so the slices are staged to keep them the same for both readers.
-    ranged = rows.repartitionByRange(shuffle_partitions(rows), *keys, *order)
+    ranged = rows.repartitionByRange(*keys, *order)
     slices = stage(ranged.withColumn("_slice", F.spark_partition_id()))
     slice_keys = [*keys, "_slice"]
     within = _add_preceding(slices, slice_keys, order, columns)

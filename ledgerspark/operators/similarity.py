@@ -33,15 +33,17 @@ def similar_pairs(texts: DataFrame, group: str, text: str, threshold: Decimal) -
         .select(group, "first", "second", (F.col("first_size") + F.col("second_size")).alias("sizes"))
         .distinct()
     )
+    shared = f"size(array_intersect({_trigrams('first')}, {_trigrams('second')}))"
     return (
-        candidates.selectExpr("*", f"size(array_intersect({_trigrams('first')}, {_trigrams('second')})) AS shared")
+        # The one-row generator keeps the costly filter from being pushed ahead of the de-duplication.
+        candidates.selectExpr("*", f"explode(array({shared})) AS shared")
         .where(f"shared * (1 + {threshold}) >= {threshold} * sizes")
         .selectExpr(group, "first", "second", "shared / (sizes - shared) AS similarity")
     )
 
 
 def _trigrams(text: str) -> str:
-    return f"array_distinct(transform(sequence(1, length({text}) - 2), start -> substring({text}, start, 3)))"
+    return f"array_distinct(regexp_extract_all({text}, '(?s)(?=(...)).'))"
 
 
 def _rarest_first(texts: DataFrame, group: str) -> DataFrame:

@@ -1,13 +1,17 @@
 """Find the documents that cannot be read, and the keys that nobody reads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.documents import explode_elements, read_elements
-from ledgerspark.operators.joins import stack
+from ledgerspark.operators.joins import selector, stack
 from ledgerspark.plans.settlements.items import source_reports
+from ledgerspark.session import side_by_side
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.schemas import BALANCE_DOCUMENTS, ITEM_DOCUMENTS, MAPPING_DOCUMENTS, DocumentFormat
+from ledgerspark.sources.scratch import stage
 from ledgerspark.sources.tables import PARQUET_LONG_ROWS, Table
 
 LAYOUTS = (ITEM_DOCUMENTS, MAPPING_DOCUMENTS, BALANCE_DOCUMENTS)
@@ -15,7 +19,8 @@ LAYOUTS = (ITEM_DOCUMENTS, MAPPING_DOCUMENTS, BALANCE_DOCUMENTS)
 
 def failing_documents(books: Books) -> DataFrame:
     """Every document that is broken or has bad elements, with its element counts and its text as stored."""
-    return stack([_failing(_documents(books, layout), layout) for layout in LAYOUTS])
+    searches = [partial(_failing, _documents(books, layout), layout) for layout in LAYOUTS]
+    return stack(side_by_side(books.spark, *searches))
 
 
 def quarantine_failing_documents(books: Books, output: str) -> DataFrame:
@@ -45,7 +50,8 @@ def _failing(documents: DataFrame, layout: DocumentFormat) -> DataFrame:
     counts = read_elements(documents, layout).groupBy("row_id").agg(
         F.count("element_index").alias("elements"), F.count("reason").alias("faults")
     )
-    return counts.where("faults > 0").join(documents, "row_id").selectExpr(
+    failing = stage(counts.where("faults > 0"))
+    return failing.join(selector(failing, "row_id")(documents), "row_id").selectExpr(
         f"'{layout.table}' AS source_table",
         "row_id",
         "IF(elements = 0, 'broken', 'bad_elements') AS problem",

@@ -117,7 +117,7 @@ def balances_carried_forward(spark: SparkSession, folder: str, year: int = YEAR)
 
 def report_tree_totals(spark: SparkSession, folder: str, as_of: datetime = YEAR_END) -> DataFrame:
     """All report trees filled with netted balances and true totals at every level."""
-    return tax.tree_totals(Books(spark, folder), [as_of]).drop("as_of", "description")
+    return tax.tree_totals(Books(spark, folder), [as_of]).drop("as_of")
 
 
 def financing_cost_ranking(spark: SparkSession, folder: str, as_of: datetime = YEAR_END) -> DataFrame:

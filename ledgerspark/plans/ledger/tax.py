@@ -38,48 +38,25 @@ def tree_totals(books: Books, moments: Sequence[datetime]) -> DataFrame:
     Unlike the thin-capitalisation report, this nets credit against debit, counts a repeated link once and adds
     up at every level.
     """
-    nodes = books.tree_nodes.withColumn("path", paths.valid("report_node"))
-    decoded = links(mapping_elements(books.mapping_documents))
-    node_links = decoded.join(nodes, ["tree_node_id", "report_id"], "left_semi")
-    linked = (
-        without_children(charted(books.accounts), ["tenant_id"], "path")
-        .join(versions_in_force(books.mapping_versions, moments), "account_id")
-        .join(node_links.select("map_entry_id", "side", "tree_node_id").distinct(), "map_entry_id")
-    )
-    own = (
-        linked_balances(linked, side_totals_at(books, moments))
-        .groupBy(*REPORT_LINE)
-        .agg(F.expr(f"sum(IF(side = '{CREDIT}', balance, -balance)) AS amount"))
-    )
-    outside_trees = nodes.where("path IS NULL OR report_id IS NULL")
-    members = subtree_members(nodes, nodes, ["report_id"], "tree_node_id", "path")
-    members = members.union(outside_trees.selectExpr("tree_node_id AS head_id", "tree_node_id"))
-    sums = (
-        own.join(members, "tree_node_id")
-        .groupBy(*REPORT, "head_id")
-        .agg(F.expr("sum(amount) FILTER (WHERE tree_node_id = head_id) AS own"), F.sum("amount").alias("subtree"))
-        .withColumnRenamed("head_id", "tree_node_id")
-    )
-    layout = nodes.select("tree_node_id", "report_id", "is_negative", "description")
+    layout = books.tree_nodes.select("tree_node_id", "report_id")
     lines = repeat_template(reports_due(books, moments), layout)
-    return lines.join(sums, REPORT_LINE, "left").select(
-        *REPORT_LINE,
-        "report_id",
-        "description",
-        or_zero("own").alias("own_amount"),
-        or_zero("subtree").alias("total"),
-        or_zero(F.expr("IF(is_negative, -subtree, subtree)")).alias("shown"),
-    )
+    filled = lines.join(_subtree_sums(books, moments, books.tree_nodes), REPORT_LINE, "left")
+    return filled.withColumns({name: or_zero(name) for name in ("own_amount", "total", "shown")})
 
 
 def financing_figures(books: Books, moments: Sequence[datetime], rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
     """Each tenant's `excess` of financing costs over financing income, and its `ebitda`, at each moment."""
+    captions = {"excess": rules.caption(EXCESS), "ebitda": rules.caption(EBITDA)}
     in_report = F.col("report_id").isin(*rules.template_reports)
-    figures = [
-        total_if(in_report & is_label("description", rules.caption(position)), "shown").alias(name)
-        for name, position in {"excess": EXCESS, "ebitda": EBITDA}.items()
-    ]
-    return tree_totals(books, moments).groupBy(*REPORT).agg(*figures)
+    heads = books.tree_nodes.where(in_report & is_label("description", *captions.values()))
+    figures = (
+        _subtree_sums(books, moments, heads)
+        .join(heads, "tree_node_id")
+        .groupBy(*REPORT)
+        .agg(*[total_if(is_label("description", caption), "shown").alias(name) for name, caption in captions.items()])
+    )
+    every_tenant = reports_due(books, moments).join(figures, REPORT, "left")
+    return every_tenant.withColumns({name: or_zero(name) for name in captions})
 
 
 def financing_cost_ranking(figures: DataFrame) -> DataFrame:
@@ -135,3 +112,38 @@ def tax_limits(
     """`deduction_limits` over the trial balances stamped on 31 December of consecutive years."""
     figures = financing_figures(books, [datetime(year, 12, 31) for year in years], rules)
     return deduction_limits(figures.withColumn("tax_year", F.year("as_of")), limit)
+
+
+def _own_amounts(books: Books, moments: Sequence[datetime]) -> DataFrame:
+    """Credit minus debit of the childless accounts, of any type, that are linked to each node."""
+    decoded = links(mapping_elements(books.mapping_documents))
+    node_links = decoded.join(books.tree_nodes, ["tree_node_id", "report_id"], "left_semi")
+    linked = (
+        without_children(charted(books.accounts), ["tenant_id"], "path")
+        .join(versions_in_force(books.mapping_versions, moments), "account_id")
+        .join(node_links.select("map_entry_id", "side", "tree_node_id").distinct(), "map_entry_id")
+    )
+    per_node = linked_balances(linked, side_totals_at(books, moments)).groupBy(*REPORT_LINE)
+    return per_node.agg(F.expr(f"sum(IF(side = '{CREDIT}', balance, -balance)) AS amount"))
+
+
+def _subtree_sums(books: Books, moments: Sequence[datetime], heads: DataFrame) -> DataFrame:
+    """The `own_amount`, `total` and `shown` value of those of the head nodes that have anything below them."""
+    nodes, heads = (frame.withColumn("path", paths.valid("report_node")) for frame in (books.tree_nodes, heads))
+    outside_trees = heads.where("path IS NULL OR report_id IS NULL")
+    members = (
+        subtree_members(heads, nodes, ["report_id"], "tree_node_id", "path")
+        .union(outside_trees.selectExpr("tree_node_id AS head_id", "tree_node_id"))
+        .join(heads.selectExpr("tree_node_id AS head_id", "is_negative"), "head_id")
+    )
+    return (
+        _own_amounts(books, moments)
+        .join(members, "tree_node_id")
+        .groupBy(*REPORT, "head_id")
+        .agg(
+            F.expr("sum(amount) FILTER (WHERE tree_node_id = head_id) AS own_amount"),
+            F.expr("sum(amount) AS total"),
+            F.expr("sum(IF(is_negative, -amount, amount)) AS shown"),
+        )
+        .withColumnRenamed("head_id", "tree_node_id")
+    )

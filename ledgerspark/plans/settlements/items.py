@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import fold
 from ledgerspark.operators.documents import good, read_elements
-from ledgerspark.operators.joins import join_summary
+from ledgerspark.operators.joins import selector
 from ledgerspark.sources.schemas import ITEM_DOCUMENTS, TEXT
 
 # Report type codes: receivables, payables and overdue items are merged into the settlement report.
@@ -49,7 +49,7 @@ def latest_reports(reports: DataFrame) -> DataFrame:
     """The reports of each tenant's latest snapshot, even an empty one. They are picked before any is parsed."""
     in_snapshots = snapshot_reports(reports)
     latest = in_snapshots.groupBy("tenant_id").agg(F.max("create_date").alias("create_date"))
-    return join_summary(in_snapshots, latest, SNAPSHOT, "left_semi")
+    return selector(latest, *SNAPSHOT)(in_snapshots)
 
 
 def item_elements(reports: DataFrame) -> DataFrame:

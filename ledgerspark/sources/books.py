@@ -63,6 +63,10 @@ class Books:
         """The same books with some tables exchanged."""
         return Books(self.spark, self._folder, **{**self._given, **tables})
 
+    def reopened(self) -> "Books":
+        """The same books including the files that have been added since their tables were first read."""
+        return self.with_tables()
+
     def check(self, names: Iterable[str]) -> None:
         """Raise `SchemaError` listing every missing or mistyped column of the named tables.
 

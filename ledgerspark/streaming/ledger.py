@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.functions.dates import period_of
 from ledgerspark.functions.money import total
 from ledgerspark.operators.history import join_as_of
-from ledgerspark.operators.joins import having_match, join_summary, selector
+from ledgerspark.operators.joins import join_summary, selector
 from ledgerspark.plans.ledger.balances import balance_elements, side_totals
 from ledgerspark.plans.ledger.chart import leaf_accounts
 from ledgerspark.plans.ledger.mappings import dated_versions, links, mapping_elements, validity_intervals
@@ -32,7 +32,7 @@ def start_current_mappings(
     current = Table(books.spark, f"{output}/current_mappings", id_range("account_id"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        documents = selector(batch, "map_entry_id")(books.mapping_documents)
+        documents = selector(batch, "map_entry_id")(books.reopened().mapping_documents)
         node_lists = links(mapping_elements(documents), rules.template_reports).groupBy("map_entry_id").agg(
             *[
                 F.expr(f"sort_array(collect_set(tree_node_id) FILTER (WHERE side = '{side}')) AS {name}")
@@ -65,9 +65,9 @@ def start_thin_cap_totals(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         dated = batch.where("account_id IS NOT NULL AND create_date IS NOT NULL")
-        documents = selector(dated, "amount_payload_id")(books.balance_documents)
+        documents = selector(dated, "amount_payload_id")(books.reopened().balance_documents)
         sides = stage(side_totals(balance_elements(dated, documents)))
-        mapped = join_as_of(sides, having_match(changes, sides, ["account_id"]), "account_id", "as_of")
+        mapped = join_as_of(sides, selector(sides, "account_id")(changes), "account_id", "as_of")
         amounts = mapped.join(node_links, ["map_entry_id", "side"]).selectExpr(
             "tenant_id", "as_of AS create_date", "tree_node_id", "-balance AS balance"
         )

@@ -25,13 +25,14 @@ def start_posting_export(
 ) -> StreamingQuery:
     """Append the postings of arriving lines to the table `postings`, and unpostable lines to `quarantine`.
 
-    Splits, notes and lookups come from the books. Each batch is stored under its id, so a replay replaces it.
+    Splits, notes and lookups come from the books as they are when a line arrives. Each batch is stored under its
+    id, so a replay replaces it.
     """
     books.with_tables(bank_statement_details=lines).check(INPUT_TABLES)
     posted, quarantine = Table(books.spark, f"{output}/postings"), Table(books.spark, f"{output}/quarantine")
 
     def post(batch: DataFrame, batch_id: int) -> None:
-        arrived = books_of_lines(books, batch)
+        arrived = books_of_lines(books.reopened(), batch)
         side_by_side(
             books.spark,
             lambda: posted.put(f"batch-{batch_id}", postings(arrived, rules)),

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame
 
 from ledgerspark.sources import schemas
 
+# Keeps small shuffles from being merged into one task, so that hot groups really are cut into several slices.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 _ARROW_TYPES = {
     schemas.ID: pa.int64(),
     schemas.INT: pa.int32(),

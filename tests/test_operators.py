@@ -17,7 +17,7 @@ from ledgerspark.operators.envelopes import MAX_JSON_BYTES, json_arrays
 from ledgerspark.operators.history import join_as_of
 from ledgerspark.operators.medians import lower_median
 from ledgerspark.operators.similarity import similar_pairs
-from tests.support import final_plan, rows
+from tests.support import MANY_TASKS, final_plan, rows
 
 # Makes Spark treat kilobytes the way it treats gigabytes on a cluster.
 CLUSTER_IN_MINIATURE = {
@@ -40,7 +40,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_aggregates_over_slices_equal_a_window(skewed, configure, keys):
-    configure({ordered.HOT_GROUP_ROWS: 100})
+    configure({ordered.HOT_GROUP_ROWS: 100, **MANY_TASKS})
     order = [F.desc("value"), "id"]
     running = {"s": ordered.running_sum("value"), "lo": ordered.running_min("id"), "hi": ordered.running_max("id")}
     before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -52,7 +52,7 @@ def test_running_aggregates_over_slices_equal_a_window(skewed, configure, keys):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_ranks_over_slices_equal_a_window(skewed, configure, keys):
-    configure({ordered.HOT_GROUP_ROWS: 100})
+    configure({ordered.HOT_GROUP_ROWS: 100, **MANY_TASKS})
     expected = skewed.withColumn("rank", F.rank().over(Window.partitionBy(*keys).orderBy("value")))
     assert rows(ordered.with_rank(skewed, keys, [F.col("value")], "rank")) == rows(expected)
 
@@ -78,7 +78,7 @@ def test_hot_details_of_an_optional_join_are_split(spark, skewed, configure):
 @pytest.mark.parametrize("most_ids, broadcast", [(10, True), (2, False)])
 def test_a_batch_of_ids_is_broadcast_only_if_it_is_small(spark, skewed, configure, monkeypatch, most_ids, broadcast):
     configure(CLUSTER_IN_MINIATURE)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_IDS", most_ids)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_ids)
     picked = joins.selector(spark.sql("SELECT explode(array(0L, 0L, 7L, NULL)) AS key"), "key")(skewed)
     assert ("BroadcastHashJoin" in final_plan(picked)) == broadcast
     assert rows(picked, "id") == rows(skewed.where("key IN (0, 7)"), "id")
@@ -99,7 +99,7 @@ def test_an_oversized_array_continues_in_bounded_parts(skewed, configure):
         )
 
     whole = {key: json.loads(data) for key, _, data in arrays()}
-    configure({MAX_JSON_BYTES: 2000, ordered.HOT_GROUP_ROWS: 100})
+    configure({MAX_JSON_BYTES: 2000, ordered.HOT_GROUP_ROWS: 100, **MANY_TASKS})
     parts = arrays()
     assert len(parts) > len(whole) and max(len(data) for _, _, data in parts) < 2100
     assert {key: [item for of, _, data in parts if of == key for item in json.loads(data)] for key in whole} == whole
@@ -113,7 +113,7 @@ def test_lower_median(skewed):
 
 
 def test_as_of_join_takes_the_latest_change_at_or_before(skewed, configure):
-    configure({ordered.HOT_GROUP_ROWS: 100})
+    configure({ordered.HOT_GROUP_ROWS: 100, **MANY_TASKS})
     asked = skewed.dropna().selectExpr("id", "key", "value AS stamp")
     changes = asked.where("stamp % 5 = 0").groupBy("key", "stamp").agg(F.max("id").alias("state"))
     history = rows(changes)

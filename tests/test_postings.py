@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerspark import Books, Table
 from ledgerspark.plans.postings import allocation, checks, export, jobs, reports
 from ledgerspark.plans.postings.rules import PostingRules
-from tests.support import final_plan, rows, write_books
+from tests.support import MANY_TASKS, final_plan, rows, write_books
 
 BUSINESS, HIDDEN_VAT, POSTED_TWICE = 1, 2, 3
 LOOKUPS = [
@@ -164,7 +164,7 @@ def test_a_deferred_cost_is_released_by_two_legs(books):
 
 
 def test_a_rerun_leaves_one_export_in_order_across_its_files(spark, odd_folder, output, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    configure(MANY_TASKS)
     Table(spark, f"{output}/postings").replace(spark.range(5))
     result = jobs.run_export(Books(spark, odd_folder), output)
     files = sorted(Path(Table(spark, f"{output}/postings").folders()["all"]).glob("*.parquet"))

@@ -1,12 +1,13 @@
 """Every result that SQL can state is compared with that statement, run by DuckDB on the same files."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from ledgerspark.catalog import all_queries
 from ledgerspark.operators.ordered import HOT_GROUP_ROWS
-from tests.support import assert_matches_sql, data_folder, write_books
+from tests.support import MANY_TASKS, assert_matches_sql, data_folder, write_books
 
 QUERIES = all_queries()
 WITHOUT_SQL = {
@@ -39,9 +40,19 @@ def check(spark, name: str, folder: str) -> int:
     return assert_matches_sql(query(spark, folder), getattr(statements, name.upper()), folder)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_odd_books(spark, odd_folder, name):
-    assert check(spark, name, odd_folder) > 0
+@pytest.fixture(scope="class")
+def odd_checks(request, spark, odd_folder):
+    """Start all selected comparisons on a few threads. Each is mostly planning, which keeps only one core busy."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(5)
+    yield {name: pool.submit(check, spark, name, odd_folder) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+class TestOnOddBooks:
+    @pytest.mark.parametrize("name", STATED)
+    def test_result(self, odd_checks, name):
+        assert odd_checks[name].result() > 0
 
 
 @pytest.mark.parametrize("name", [*REPORTS, *GRAPHS, "thin_cap_history", "report_tree_totals", "daily_fx_rates"])
@@ -56,7 +67,7 @@ def test_on_empty_books(spark, tmp_path, name):
 
 @pytest.mark.parametrize("name", ORDERED)
 def test_when_groups_are_cut_into_slices(spark, odd_folder, configure, name):
-    configure({HOT_GROUP_ROWS: 1, "spark.sql.shuffle.partitions": 64})
+    configure({HOT_GROUP_ROWS: 1, "spark.sql.shuffle.partitions": 64, **MANY_TASKS})
     check(spark, name, odd_folder)
 
 
