@@ -1,8 +1,11 @@
-"""The command line for the batch jobs."""
+"""The command line."""
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from typing import NamedTuple
+
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.catalog import all_queries
 from ledgerspark.functions.dates import month_ends
@@ -17,11 +20,38 @@ from ledgerspark.plans.settlements import jobs as settlements
 from ledgerspark.session import build_session
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.tables import Table
+from ledgerspark.streaming import ledger as ledger_streams
+from ledgerspark.streaming import settlements as settlement_streams
+from ledgerspark.streaming import statements as statement_streams
+from ledgerspark.streaming.runtime import Pace, read_arrivals
 
 Arguments = argparse.Namespace
 
+
+class Stream(NamedTuple):
+    """A streaming job, the tables that it reads as they arrive, and whether it also reads the books."""
+
+    start: Callable[..., StreamingQuery]
+    tables: list[str]
+    reads_books: bool = False
+
+
+LINES = "bank_statement_details"
+STREAMS = {
+    "postings": Stream(statement_streams.start_posting_export, [LINES], reads_books=True),
+    "transactions": Stream(statement_streams.start_deduplication, [LINES]),
+    "daily-totals": Stream(statement_streams.start_daily_totals, [LINES]),
+    "note-matching": Stream(statement_streams.start_note_matching, [LINES, "dimensions_accountant"]),
+    "settlement-totals": Stream(settlement_streams.start_settlement_totals, ["report_data"]),
+    "current-mappings": Stream(ledger_streams.start_current_mappings, ["trial_balance_map_entries"], reads_books=True),
+    "thin-cap-totals": Stream(ledger_streams.start_thin_cap_totals, ["trial_balance_amounts"], reads_books=True),
+}
+
 OPTIONS = {
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "a result that the list command shows"},
+    "job": {"choices": list(STREAMS)},
+    "--inbox": {"required": True, "help": "folder with a subfolder of arriving Parquet files per table"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running and look for files this often, such as '1 minute'"},
     "--as-of": {"type": datetime.fromisoformat, "required": True, "help": "stamp of the trial balance"},
     "--stamp": {"type": datetime.fromisoformat, "help": "stamp of one run (default: every run)"},
     "--tenant": {"type": int, "help": "one tenant's id (default: every tenant)"},
@@ -84,6 +114,15 @@ def publish_reports(books: Books, given: Arguments) -> None:
     closing.publish_reports(books, given.output, given.as_of, _thin_cap_rules(given))
 
 
+def stream(books: Books, given: Arguments) -> None:
+    """Bring a streaming job up to date with the files in its inbox, or keep it running."""
+    job = STREAMS[given.job]
+    inputs = [read_arrivals(books.spark, table, f"{given.inbox}/{table}") for table in job.tables]
+    if job.reads_books:
+        inputs.append(books)
+    job.start(*inputs, given.output, Pace(given.every)).awaitTermination()
+
+
 def query(books: Books, given: Arguments) -> None:
     """Store a named result as a table at the output location, and show its first rows."""
     Table(books.spark, given.output).replace(all_queries()[given.name](books.spark, given.input)).read().show()
@@ -100,6 +139,7 @@ COMMANDS = {
     load_trial_balance: ["--months"],
     close: ["--as-of", "--captions"],
     publish_reports: ["--as-of", "--captions"],
+    stream: ["job", "--inbox", "--every"],
     query: ["name"],
 }
 

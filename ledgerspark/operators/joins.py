@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.layout import can_be_skewed
+
 MAX_BROADCAST_KEYS = 2_000_000
 MAX_TEMPLATE_ROWS = 100_000
 
@@ -67,7 +69,10 @@ def attach_optional(
 
     Every key without details gets one all-null detail, after which an inner join gives the same result.
     `owners` is a cheaper source of all the rows' keys; `nullable` says that rows may have a null key.
+    Details too small to skew anything take a plain left join.
     """
+    if not can_be_skewed(details):
+        return rows.join(details, key, "left")
     present = details.where(f"{key} IS NOT NULL")
     wanted = (rows if owners is None else owners).selectExpr(key, "false AS found")
     keys = wanted.union(present.selectExpr(key, "true")).groupBy(key).agg(F.max("found").alias("found"))

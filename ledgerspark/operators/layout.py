@@ -1,8 +1,11 @@
-"""Control over how rows are laid out in partitions."""
+"""How rows are laid out in partitions, judged from the sizes of the files that they are read from."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Shuffled rows can take this many times the space that they take in compressed columnar files.
+SHUFFLE_GROWTH = 16
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -16,14 +19,23 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     splits keep at least a quarter of the cores busy is not worth a shuffle and is returned as it is. A stream
     counts as small, because a micro-batch usually is.
     """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    split_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
-    if not rows.isStreaming and _input_bytes(rows) > cores * split_bytes / 4:
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if not rows.isStreaming and _input_bytes(rows) > cores * _bytes(rows, "spark.sql.files.maxPartitionBytes") / 4:
         return rows
     return rows.repartition(cores, F.xxhash64(*keys))
 
 
+def can_be_skewed(rows: DataFrame) -> bool:
+    """False if all the rows together are too few for Spark to treat a partition of them as skewed."""
+    threshold = _bytes(rows, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    return _input_bytes(rows) * SHUFFLE_GROWTH > threshold
+
+
 def _input_bytes(rows: DataFrame) -> int:
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(inputs.apply(index).computeStats().sizeInBytes())) for index in range(inputs.size()))
+
+
+def _bytes(rows: DataFrame, setting: str) -> int:
+    spark = rows.sparkSession
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(spark.conf.get(setting))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.joins import attach_optional, selector
+from ledgerspark.operators.layout import spread
 from ledgerspark.sources.books import Books
 
 # The column of `lookups` that holds each kind's value. Cost types and projects have only ids.
@@ -35,7 +36,7 @@ def annotated_lines(books: Books) -> DataFrame:
     The join on the external id comes first, so that all later joins share one shuffle by line id.
     """
     lines = books.lines.withColumnsRenamed(_LINE_NAMES)
-    described = attach_optional(lines, books.key_account_notes, "external_id", nullable=True)
+    described = attach_optional(spread(lines, "line_id"), books.key_account_notes, "external_id", nullable=True)
     noted = attach_optional(described, books.accountant_notes.withColumnsRenamed(_NOTE_NAMES), "line_id", lines)
     return noted.withColumn("document_date", F.coalesce("invoice_issue_date", "payment_date"))
 

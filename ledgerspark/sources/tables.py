@@ -47,7 +47,7 @@ class _Commit:
     progress: dict = field(default_factory=dict)
 
 
-def id_range(name: str, width: int = 1 << 15, parts: int = 4096) -> Column:
+def id_range(name: str, width: int = 1 << 14, parts: int = 4096) -> Column:
     """A division that keeps neighbouring ids together, so that a batch of new ids touches few parts."""
     return F.coalesce(F.expr(f"pmod({name} div {width}, {parts})"), F.lit(0))
 

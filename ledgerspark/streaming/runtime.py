@@ -63,7 +63,12 @@ def start_batches(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], output: str, pace: Pace, mode: str = "append"
 ) -> StreamingQuery:
     """Start a query that hands each batch and its id to `handle`, which may see the last batch again after a stop."""
-    return start(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), output, pace)
+    spark = stream.sparkSession
+    # A batch belongs to the query's private session, where keeping state turns adaptive execution off. Appended to
+    # an empty frame, it is planned in the caller's session like any other DataFrame.
+    empty = spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in stream.dtypes]).limit(0)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(lambda batch, number: handle(empty.union(batch), number))
+    return start(spark, writer, output, pace)
 
 
 def merge_once(table: Table, batch_id: int, changes: DataFrame, summarise: Callable[[DataFrame], DataFrame]) -> None:

@@ -16,6 +16,14 @@ from ledgerspark.sources import schemas
 # Keeps small shuffles from being merged into one task, so that hot groups really are cut into several slices.
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# Makes Spark and the operators treat kilobytes the way they treat gigabytes on a cluster.
+CLUSTER_IN_MINIATURE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+}
+
 _ARROW_TYPES = {
     schemas.ID: pa.int64(),
     schemas.INT: pa.int32(),

@@ -1,5 +1,7 @@
 """The command line."""
 
+import shutil
+
 import pytest
 
 from ledgerspark import Table
@@ -23,6 +25,15 @@ def test_a_job_gets_its_options(spark, odd_folder, output):
     assert rows(Table(spark, f"{output}/reports").read(), "create_date") == [("2024-07-01 00:00:00",)]
 
 
+def test_a_stream_works_off_its_inbox(spark, odd_folder, tmp_path, output):
+    inbox = tmp_path / "bank_statement_details"
+    inbox.mkdir()
+    shutil.copy(f"{odd_folder}/bank_statement_details.parquet", inbox)
+    main(["stream", "transactions", "--input", odd_folder, "--output", output, "--inbox", str(tmp_path)])
+    copies = rows(Table(spark, f"{output}/transactions").read(), "copies")
+    assert sum(count for (count,) in copies) == spark.read.parquet(str(inbox)).count() > len(copies)
+
+
 def test_a_report_date_is_never_assumed(output):
     with pytest.raises(SystemExit):
         main(["thin-cap-report", "--input", output, "--output", output])

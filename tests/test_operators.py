@@ -17,15 +17,7 @@ from ledgerspark.operators.envelopes import MAX_JSON_BYTES, json_arrays
 from ledgerspark.operators.history import join_as_of
 from ledgerspark.operators.medians import lower_median
 from ledgerspark.operators.similarity import similar_pairs
-from tests.support import MANY_TASKS, final_plan, rows
-
-# Makes Spark treat kilobytes the way it treats gigabytes on a cluster.
-CLUSTER_IN_MINIATURE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
+from tests.support import CLUSTER_IN_MINIATURE, MANY_TASKS, final_plan, rows
 
 
 @pytest.fixture

@@ -9,6 +9,7 @@ from ledgerspark.plans.ledger import balances, tax, thin_cap
 from ledgerspark.plans.ledger.rules import YEAR_END
 from ledgerspark.plans.postings import allocation, export, queries
 from ledgerspark.plans.settlements import analysis
+from tests.support import CLUSTER_IN_MINIATURE
 
 PLANS = {
     "postings": export.postings,
@@ -20,7 +21,8 @@ PLANS = {
 
 @pytest.fixture
 def books(spark, odd_folder, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000})
+    configure(CLUSTER_IN_MINIATURE)
+    configure({"spark.sql.files.maxPartitionBytes": 100, "spark.sql.maxMetadataStringLength": 1000})
     return Books(spark, odd_folder)
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from ledgerspark.catalog import all_queries
 from ledgerspark.operators.ordered import HOT_GROUP_ROWS
-from tests.support import MANY_TASKS, assert_matches_sql, data_folder, write_books
+from tests.support import CLUSTER_IN_MINIATURE, MANY_TASKS, assert_matches_sql, data_folder, write_books
 
 QUERIES = all_queries()
 WITHOUT_SQL = {
@@ -71,7 +71,7 @@ def test_when_groups_are_cut_into_slices(spark, odd_folder, configure, name):
     check(spark, name, odd_folder)
 
 
-@pytest.mark.parametrize("name", [*REPORTS, "daily_fx_rates", "deferred_cost_schedule"])
-def test_without_broadcasts_in_a_zone_with_summer_time(spark, odd_folder, configure, name):
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.session.timeZone": "Europe/Warsaw"})
+@pytest.mark.parametrize("name", [*REPORTS, "posting_headers", "daily_fx_rates", "deferred_cost_schedule"])
+def test_with_the_joins_of_a_cluster_in_a_zone_with_summer_time(spark, odd_folder, configure, name):
+    configure({**CLUSTER_IN_MINIATURE, "spark.sql.session.timeZone": "Europe/Warsaw"})
     check(spark, name, odd_folder)
