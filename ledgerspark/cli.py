@@ -36,6 +36,11 @@ class Stream(NamedTuple):
     reads_books: bool = False
 
 
+def month(text: str) -> str:
+    """A month as the tables name their parts. Any other spelling would quietly match nothing."""
+    return f"{datetime.strptime(text, '%Y-%m'):%Y-%m}"
+
+
 LINES = "bank_statement_details"
 STREAMS = {
     "postings": Stream(statement_streams.start_posting_export, [LINES], reads_books=True),
@@ -56,7 +61,7 @@ OPTIONS = {
     "--stamp": {"type": datetime.fromisoformat, "help": "stamp of one run (default: every run)"},
     "--tenant": {"type": int, "help": "one tenant's id (default: every tenant)"},
     "--year": {"type": int, "required": True},
-    "--months": {"nargs": "+", "metavar": "YYYY-MM", "help": "replace only these months"},
+    "--months": {"type": month, "nargs": "+", "metavar": "YYYY-MM", "help": "replace only these months"},
     "--captions": {"choices": ["english", "polish"], "default": "english", "help": "language of the report tree"},
     "--strict": {"action": "store_true", "help": "stop on faulty input instead of setting it aside"},
     "--redo": {"action": "store_true", "help": "also rebuild what is already stored"},

@@ -5,10 +5,14 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.text import fold
 from ledgerspark.operators.components import connected_components, edges_by_shared_key
-from ledgerspark.operators.joins import join_summary
+from ledgerspark.operators.joins import join_summary, stack
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.scratch import stage
 
+OWNER = ["level", "owner"]
+INVOICE = ["creditor_id", "document"]
+FEW_CREDITORS = 16
+
 
 def linked_payment_groups(books: Books) -> DataFrame:
     """Every line with the lowest line id and the size of its group.
@@ -21,7 +25,7 @@ def linked_payment_groups(books: Books) -> DataFrame:
     imports = join_summary(books.lines.select("line_id", "external_id"), first_lines, ["external_id"])
     lines = stage(imports.withColumn("node", F.coalesce("node", "line_id")))
 
-    edges = edges_by_shared_key(stage(_invoices(books, lines)), "node", ["creditor_id", "document"])
+    edges = edges_by_shared_key(stage(_invoices(books, lines)), "node", INVOICE)
     labelled = join_summary(lines, connected_components(edges), ["node"])
     members = stage(labelled.selectExpr("line_id", "coalesce(component, node) AS component"))
     groups = members.groupBy("component").agg(F.min("line_id").alias("group_id"), F.count("*").alias("group_size"))
@@ -31,17 +35,36 @@ def linked_payment_groups(books: Books) -> DataFrame:
 def _invoices(books: Books, lines: DataFrame) -> DataFrame:
     """The creditors and document numbers that occur together on some line of each transaction.
 
-    An accountant's number belongs to one line, and a key-account note's to every line of the transaction. Both
-    sides are made distinct before they are joined, so repeated notes and imports multiply nothing.
+    An accountant's number is owned by one line, and a key-account note's by the whole transaction; a creditor
+    counts for both. Each side is made distinct per owner, so repeated notes and imports multiply nothing.
     """
     notes = books.accountant_notes.join(lines, "line_id")
     creditors = notes.where("creditor_id IS NOT NULL").selectExpr(
         "node", "creditor_id", "stack(2, 'line', line_id, 'transaction', node) AS (level, owner)"
     )
     on_lines = books.accountant_notes.select(F.lit("line"), "line_id", fold("document_number"))
-    first_lines = lines.where("line_id = node")
-    on_transactions = books.key_account_notes.join(first_lines, "external_id").select(
-        F.lit("transaction"), "node", fold("number_of_document")
-    )
-    documents = on_lines.union(on_transactions).toDF("level", "owner", "document").where("document <> ''")
-    return creditors.distinct().join(documents.distinct(), ["level", "owner"]).select("node", "creditor_id", "document")
+    transactions = books.key_account_notes.join(lines.where("line_id = node"), "external_id")
+    on_transactions = transactions.select(F.lit("transaction"), "node", fold("number_of_document"))
+    documents = on_lines.union(on_transactions).toDF(*OWNER, "document").where("document <> ''")
+    return _linking_invoices(stage(creditors.distinct()), documents.distinct())
+
+
+def _linking_invoices(creditors: DataFrame, documents: DataFrame) -> DataFrame:
+    """Combine each owner's creditors with its documents, without spelling out all pairs for a crowded owner.
+
+    An invoice links only if another owner has it too. So an owner with many creditors looks its documents up
+    among the other owners' invoices, and spells out only those that it shares with another crowded owner.
+    """
+
+    def spelt_out(chosen: DataFrame) -> DataFrame:
+        return join_summary(chosen, creditors, OWNER, "inner").select("node", *INVOICE)
+
+    crowded_owners = creditors.groupBy(*OWNER).count().where(F.col("count") > FEW_CREDITORS)
+    if crowded_owners.isEmpty():
+        return spelt_out(documents)
+    crowded = join_summary(documents, crowded_owners, OWNER, "left_semi")
+    ordinary = stage(spelt_out(join_summary(documents, crowded_owners, OWNER, "left_anti")))
+    candidates = join_summary(crowded, ordinary.select(*INVOICE).distinct(), ["document"], "inner")
+    looked_up = candidates.join(creditors, [*OWNER, "creditor_id"]).select("node", *INVOICE)
+    shared = crowded.groupBy("document").count().where("count > 1")
+    return stack([ordinary, looked_up, spelt_out(join_summary(crowded, shared, ["document"], "left_semi"))])

@@ -21,6 +21,7 @@ from ledgerspark.sources.scratch import stage
 
 PART = "part"
 WHOLE = "all"
+WILDCARDS = "*?[]{}"
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,8 @@ class Table:
     def __init__(
         self, spark: SparkSession, path: str, divided_by: Column | None = None, file_format: FileFormat = PARQUET
     ):
+        if set(path) & set(WILDCARDS):
+            raise ValueError(f"Spark would read {path} as a pattern; a table's path must have none of {WILDCARDS}")
         self.spark = spark
         self.path = path.rstrip("/")
         self._part = None if divided_by is None else divided_by.cast("string")

@@ -1,14 +1,15 @@
 """Statement import, purchase cases and the estimates from sketches."""
 
+import random
 from bisect import bisect_left, bisect_right
 
 import pytest
 
 from ledgerspark import Books
 from ledgerspark.plans.bank import cases, jobs, queries, sketches
-from ledgerspark.plans.bank.sql import EXACT_DISTINCT_DOCUMENTS, SORTED_EXPENSES
+from ledgerspark.plans.bank.sql import EXACT_DISTINCT_DOCUMENTS, LINKED_PAYMENT_GROUPS, SORTED_EXPENSES
 from ledgerspark.sources import schemas
-from tests.support import data_folder, rows, run_sql
+from tests.support import assert_matches_sql, data_folder, rows, run_sql, write_books
 
 HEADER = ";".join(schemas.TABLES["bank_statement_details"])
 
@@ -56,6 +57,23 @@ def test_a_chain_of_corrections_is_one_case(make_books):
     ]
 
 
+@pytest.mark.parametrize("few_creditors", [0, 1, 2])
+def test_cases_are_the_same_whichever_lines_count_as_crowded(spark, tmp_path, monkeypatch, few_creditors):
+    monkeypatch.setattr(cases, "FEW_CREDITORS", few_creditors)
+    pick = random.Random(6).randrange
+    notes = [
+        {"dimension_accountant_id": n, "line_id": pick(150), "creditor_id": pick(9), "document_number": f"F{pick(120)}"}
+        for n in range(260)
+    ]
+    folder = write_books(
+        tmp_path,
+        bank_statement_details=[{"line_id": number, "external_id": pick(400)} for number in range(150)],
+        dimensions_accountant=notes,
+        dimensions_key_account=[{"external_id": pick(400), "number_of_document": f"F{pick(120)}"} for _ in range(150)],
+    )
+    assert_matches_sql(cases.linked_payment_groups(Books(spark, folder)), LINKED_PAYMENT_GROUPS, folder)
+
+
 @pytest.mark.parametrize("generated", [False, True])
 def test_distinct_estimates_are_close_to_exact_counts(spark, odd_folder, generated):
     folder = data_folder("sf0.1") if generated else odd_folder

@@ -34,6 +34,7 @@ def test_a_stream_works_off_its_inbox(spark, odd_folder, tmp_path, output):
     assert sum(count for (count,) in copies) == spark.read.parquet(str(inbox)).count() > len(copies)
 
 
-def test_a_report_date_is_never_assumed(output):
+@pytest.mark.parametrize("command", [["thin-cap-report"], ["load-trial-balance", "--months", "January"]])
+def test_a_missing_or_malformed_date_is_never_guessed(output, command):
     with pytest.raises(SystemExit):
-        main(["thin-cap-report", "--input", output, "--output", output])
+        main([*command, "--input", output, "--output", output])

@@ -75,6 +75,11 @@ def test_a_table_never_written_cannot_be_read(spark, output):
         Table(spark, output).read()
 
 
+def test_a_path_that_spark_would_take_for_a_pattern_is_refused(spark, output):
+    with pytest.raises(ValueError, match="as a pattern"):
+        Table(spark, f"{output}/close [2024]")
+
+
 def test_any_text_survives_the_delimited_format(spark, output):
     draw = random.Random(2)
     pieces = ['"', '""', ";", "\n", "\r", "\r\n", "\\", " ", "\t", "#", "a", "ż", "🚗", "\ufeff", "null", "\\N"]
