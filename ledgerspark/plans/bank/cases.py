@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.text import fold
 from ledgerspark.operators.components import connected_components, edges_by_shared_key
 from ledgerspark.operators.joins import join_summary, stack
+from ledgerspark.operators.layout import spread
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.scratch import stage
 
@@ -21,8 +22,8 @@ def linked_payment_groups(books: Books) -> DataFrame:
     all that chains of links connect. Imports of one transaction are merged by an aggregation first, so the
     graph that is searched holds only the transactions that share an invoice with another.
     """
-    first_lines = books.lines.groupBy("external_id").agg(F.min("line_id").alias("node"))
-    imports = join_summary(books.lines.select("line_id", "external_id"), first_lines, ["external_id"])
+    ids = spread(books.lines.select("line_id", "external_id"), "line_id")
+    imports = join_summary(ids, ids.groupBy("external_id").agg(F.min("line_id").alias("node")), ["external_id"])
     lines = stage(imports.withColumn("node", F.coalesce("node", "line_id")))
 
     edges = edges_by_shared_key(stage(_invoices(books, lines)), "node", INVOICE)

@@ -39,6 +39,11 @@ def balance_elements(balances: DataFrame, documents: DataFrame) -> DataFrame:
     return read_elements(balances.join(documents, "amount_payload_id"), BALANCE_DOCUMENTS)
 
 
+def all_balance_elements(books: Books) -> DataFrame:
+    """`balance_elements` of every stamp. Nearly all documents are needed, so they are parsed before the join."""
+    return dated_balances(books).join(read_elements(books.balance_documents, BALANCE_DOCUMENTS), "amount_payload_id")
+
+
 def by_side(figures: DataFrame, identifiers: Sequence[str]) -> DataFrame:
     """The debit and credit balance of good elements as rows of `side` and `balance`; null ones give none."""
     sides = [F.col("saldo_wn").alias(DEBIT), F.col("saldo_ma").alias(CREDIT)]
@@ -75,7 +80,7 @@ def summed_by_account(elements: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def trial_balance(books: Books) -> DataFrame:
     """Turnovers and balances of every account at every stamp."""
-    return summed_by_account(balance_elements(dated_balances(books), books.balance_documents), books.accounts)
+    return summed_by_account(all_balance_elements(books), books.accounts)
 
 
 def rolled_up(trial: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -111,17 +111,25 @@ def load_trial_balance(books: Books, output: str, months: Sequence[str] | None =
     books.check(["accounts", "trial_balance_amounts", "amount_payloads"])
     month = period_of("create_date")
     rows = balances.dated_balances(books)
-    if months is not None:
+    if months is None:
+        elements = stage(balances.all_balance_elements(books))
+    else:
         rows = rows.where(month.isin(list(months)))
-    elements = stage(balances.balance_elements(rows, books.balance_documents))
-
+        elements = stage(balances.balance_elements(rows, books.balance_documents))
     undocumented = rows.join(books.balance_documents, "amount_payload_id", "left_anti")
     missing = undocumented.withColumn("reason", F.lit("missing_document"))
-    quarantine = Table(books.spark, f"{output}/quarantine", month)
-    unreadable = rejected(elements, rows.columns).unionByName(missing, allowMissingColumns=True)
-    quarantine.replace(quarantine.clustered(unreadable), months)
-    table = Table(books.spark, f"{output}/trial_balance", month)
-    return table.replace(table.clustered(balances.summed_by_account(elements, books.accounts)), months)
+    rejects = rejected(elements, rows.columns).unionByName(missing, allowMissingColumns=True)
+
+    def store(name: str, contents: DataFrame) -> Table:
+        table = Table(books.spark, f"{output}/{name}", month)
+        return table.replace(table.clustered(contents), months)
+
+    trial_balance, _ = side_by_side(
+        books.spark,
+        lambda: store("trial_balance", balances.summed_by_account(elements, books.accounts)),
+        lambda: store("quarantine", rejects),
+    )
+    return trial_balance
 
 
 def store_mapping_history(books: Books, output: str) -> DataFrame:

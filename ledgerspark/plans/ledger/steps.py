@@ -139,8 +139,7 @@ def unpivot_sides(spark: SparkSession, folder: str) -> DataFrame:
 
 def filter_nonzero(spark: SparkSession, folder: str) -> DataFrame:
     """The balances that can reach a report, at every stamp: those that are neither zero nor null."""
-    books = Books(spark, folder)
-    return balances.side_balances(balances.balance_elements(balances.dated_balances(books), books.balance_documents))
+    return balances.side_balances(balances.all_balance_elements(Books(spark, folder)))
 
 
 def join_account_side(spark: SparkSession, folder: str, as_of: datetime = YEAR_END) -> DataFrame:

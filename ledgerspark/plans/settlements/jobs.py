@@ -25,8 +25,12 @@ def load_items(books: Books, output: str) -> DataFrame:
     """Unpack all source reports into the table `items`; what cannot be read goes to `quarantine`."""
     books.check(INPUT_TABLES)
     elements = stage(item_elements(books.reports))
-    Table(books.spark, f"{output}/quarantine").replace(rejected(elements, ["report_data_id"]))
-    return Table(books.spark, f"{output}/items").replace(good(elements)).read()
+    items, _ = side_by_side(
+        books.spark,
+        lambda: Table(books.spark, f"{output}/items").replace(good(elements)),
+        lambda: Table(books.spark, f"{output}/quarantine").replace(rejected(elements, ["report_data_id"])),
+    )
+    return items.read()
 
 
 def run_settlement_report(

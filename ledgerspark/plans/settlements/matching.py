@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import leading_date
+from ledgerspark.functions.money import MONEY
 from ledgerspark.functions.text import fold, has_text, or_empty
 from ledgerspark.operators.joins import having_match, join_summary, lacking_match
+from ledgerspark.operators.ordered import running_sum, with_preceding
 from ledgerspark.plans.bank.statements import first_imports
 from ledgerspark.plans.settlements.bank_links import latest_payables
 from ledgerspark.sources.books import Books
@@ -37,20 +39,19 @@ _PAYEE = r"^\s*(?:(?:płatność kartą|polecenie zapłaty|przelew do|rachunek|t
 def propose_matches(books: Books, grace_days: int = 30, longest_terms: int = 120) -> DataFrame:
     """One row per proposed pair of statement line and payable, with the `rule` and the `matched_amount`.
 
-    No payment is expected more than `longest_terms` days before the due date or `grace_days` after it.
+    A payment is spent on its oldest invoice first, and an invoice takes its earliest payment first, so the matched
+    amounts never exceed either. No payment is expected more than `longest_terms` days before the due date or
+    `grace_days` after it.
     """
     payments, payables = stage(_unreferenced_payments(books)), stage(_open_payables(books, grace_days, longest_terms))
     links = stage(_by_quoted_number(payments, payables).unionByName(_by_amount(payments, payables)))
-    return (
-        _without_rivals(links)
-        .join(payments.drop("currency"), "line_id")
-        .join(payables, "payable")
-        .selectExpr(
-            "line_id", "tenant_id", "item_id", "document", "counterparty", "rule", "currency", "paid", "outstanding",
-            "least(paid, outstanding) AS matched_amount",
-            "datediff(paid_on, due_date) AS days_after_due",
-            "coalesce(payee <> '' AND contains(counterparty, payee), false) AS name_agrees",
-        )
+    pairs = stage(_without_rivals(links).join(payments.drop("currency"), "line_id").join(payables, "payable"))
+    pairs = pairs.withColumn("matched_amount", F.least("paid", "outstanding"))
+    pairs = _within(pairs, "paid", "line_id", ["due_date", "document"])
+    return _within(pairs, "outstanding", "payable", ["paid_on", "line_id"]).selectExpr(
+        *"line_id tenant_id item_id document counterparty rule currency paid outstanding matched_amount".split(),
+        "datediff(paid_on, due_date) AS days_after_due",
+        "coalesce(payee <> '' AND contains(counterparty, payee), false) AS name_agrees",
     )
 
 
@@ -196,3 +197,10 @@ def _without_rivals(links: DataFrame) -> DataFrame:
         "proposal <> first_leader OR proposal <> last_leader"
     )
     return lacking_match(links, contested, ["proposal"])
+
+
+def _within(pairs: DataFrame, limit: str, owner: str, order: list[str]) -> DataFrame:
+    """Reduce each owner's matched amounts, the last first, until together they fit its limit."""
+    taken = with_preceding(pairs, [owner], order, taken=running_sum("matched_amount"))
+    fitted = F.expr(f"greatest(least(matched_amount, {limit} - taken), 0)").cast(MONEY)
+    return taken.withColumn("matched_amount", fitted).drop("taken")

@@ -9,7 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.sources import schemas
 
@@ -95,6 +95,14 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def lose_executor(spark: SparkSession) -> None:
+    """Make the scheduler forget all shuffle output and cached blocks, as it does when their executor dies."""
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
 def _plain(value):
     return value if value is None or isinstance(value, (str, int, float, list)) else str(value)
 

@@ -7,7 +7,15 @@ import pytest
 
 from ledgerspark.catalog import all_queries
 from ledgerspark.operators.ordered import HOT_GROUP_ROWS
-from tests.support import CLUSTER_IN_MINIATURE, MANY_TASKS, assert_matches_sql, data_folder, write_books
+from tests.support import (
+    CLUSTER_IN_MINIATURE,
+    MANY_TASKS,
+    assert_matches_sql,
+    data_folder,
+    lose_executor,
+    rows,
+    write_books,
+)
 
 QUERIES = all_queries()
 WITHOUT_SQL = {
@@ -75,3 +83,12 @@ def test_when_groups_are_cut_into_slices(spark, odd_folder, configure, name):
 def test_with_the_joins_of_a_cluster_in_a_zone_with_summer_time(spark, odd_folder, configure, name):
     configure({**CLUSTER_IN_MINIATURE, "spark.sql.session.timeZone": "Europe/Warsaw"})
     check(spark, name, odd_folder)
+
+
+@pytest.mark.parametrize("name", ["audit_sample", "balanced_allocation", "counterparty_identities"])
+def test_sampled_ranges_and_generated_ids_survive_the_loss_of_an_executor(spark, odd_folder, configure, name):
+    configure({HOT_GROUP_ROWS: 1, **MANY_TASKS})
+    result = QUERIES[name](spark, odd_folder)
+    before = rows(result)
+    lose_executor(spark)
+    assert rows(result) == before

@@ -144,6 +144,19 @@ def test_each_matching_rule_and_each_reason_to_abstain(make_books):
     assert rows(proposals.where("name_agrees"), "line_id") == [(15,)]
 
 
+def test_matched_amounts_exceed_neither_the_payment_nor_the_invoice(make_books):
+    books = make_books(
+        report_data=stored((1, 11, FEBRUARY, json.dumps([payable(1, 60, "Alfa"), payable(2, 70, "Alfa")]))),
+        bank_statement_details=[payment(1, 100, "FV/1 FV/2"), payment(2, 70, "FV/2"), payment(3, 70, "FV/2")],
+    )
+    assert rows(matching.propose_matches(books), "line_id", "item_id", "matched_amount") == [
+        (1, 1, "60.00"),
+        (1, 2, "40.00"),
+        (2, 2, "30.00"),
+        (3, 2, "0.00"),
+    ]
+
+
 def test_matching_recovers_invoice_numbers_that_were_hidden(spark):
     books = Books(spark, data_folder("sf0.01"))
     blind = books.with_tables(
@@ -154,6 +167,7 @@ def test_matching_recovers_invoice_numbers_that_were_hidden(spark):
     open_invoices = {
         row[0] for row in rows(matching.latest_payables(books).where(F.col("do_rozliczenia") > 0), "numer")
     }
+    # Only an invoice that some note names has a known right answer.
     checkable = [
         pair for pair in rows(matching.propose_matches(blind), "line_id", "document") if pair[1] in paid_invoices
     ]
