@@ -7,6 +7,7 @@ from ledgerspark.functions.dates import period_of
 from ledgerspark.functions.text import has_text
 from ledgerspark.operators.joins import lacking_match
 from ledgerspark.plans.bank.sketches import creditor_month_sketches
+from ledgerspark.session import side_by_side
 from ledgerspark.sources import schemas
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.delimited import DELIMITED
@@ -38,12 +39,12 @@ def import_statement_files(spark: SparkSession, files: str, output: str) -> tupl
     A line that its month already holds is not added again, so files can safely be imported twice.
     """
     lines = stage(read_statement_files(spark, files))
-    accepted = Table(spark, f"{output}/accepted", period_of("payment_date")).merge(
-        lines.where("problem IS NULL").drop("raw_text", "problem"),
-        lambda stored, new: stored.unionByName(lacking_match(new.dropDuplicates(["line_id"]), stored, ["line_id"])),
-    )
-    quarantine = Table(spark, f"{output}/quarantine", period_of("payment_date")).merge(
-        lines.where("problem IS NOT NULL"), lambda stored, new: stored.unionByName(new).distinct()
+    accepted = Table(spark, f"{output}/accepted", period_of("payment_date"))
+    quarantine = Table(spark, f"{output}/quarantine", period_of("payment_date"))
+    side_by_side(
+        spark,
+        lambda: accepted.merge(lines.where("problem IS NULL").drop("raw_text", "problem"), _with_new_lines),
+        lambda: quarantine.merge(lines.where("problem IS NOT NULL"), lambda old, new: old.union(new).distinct()),
     )
     return accepted, quarantine
 
@@ -53,3 +54,9 @@ def store_creditor_sketches(books: Books, output: str) -> Table:
     books.check(["bank_statement_details", "dimensions_accountant"])
     table = Table(books.spark, f"{output}/creditor_sketches", F.col("period"))
     return table.replace(table.clustered(creditor_month_sketches(books)), parts=[])
+
+
+def _with_new_lines(stored: DataFrame, imported: DataFrame) -> DataFrame:
+    """Of imported records that share an id the least is taken, so that a retried task makes the same choice."""
+    once = imported.groupBy("line_id").agg(F.min(F.struct(*imported.columns)).alias("line")).select("line.*")
+    return stored.unionByName(lacking_match(once, stored, ["line_id"]))

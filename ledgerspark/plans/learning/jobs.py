@@ -1,4 +1,4 @@
-"""What is learnt, and from which columns. Each job wants an output folder of its own for every training run."""
+"""What is learnt, and from which columns."""
 
 from datetime import datetime
 

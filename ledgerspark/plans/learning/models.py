@@ -1,17 +1,18 @@
 """Training, saving and scoring of the models, for any table of examples.
 
 Examples carry a `learning_set`: 'train' rows are learnt from, 'test' rows have a label that is used only to
-measure the model, and 'open' rows have none. Every row gets a prediction. Each function saves its `model`, the
-`predictions` and the test `metrics` under an output folder, and returns the predictions.
+measure the model, and 'open' rows have none. Every row gets a prediction. Each function saves its model and
+the tables `predictions` and `metrics` under an output folder, and returns the predictions.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.joins import join_summary
@@ -27,6 +28,8 @@ MAX_LABELS = 1000
 SCORE_BINS = 10_000
 # Further digits depend on the order in which tasks finish.
 SCORE_PLACES = 6
+# How many rows' worth of weight a forecast keeps against the median of the next narrower group.
+PRIOR_ROWS = 0.5
 
 
 def learning_set(label: str, key: str) -> Column:
@@ -39,10 +42,16 @@ def words(text: str) -> Column:
     return F.expr(rf"regexp_extract_all(lower(coalesce({text}, '')), r'\p{{L}}+', 0)")
 
 
+def saved_pipeline(spark: SparkSession, output: str) -> PipelineModel:
+    """The model that `suggest_labels` or `score_flag` last saved under an output folder. It reads `tokens`."""
+    return PipelineModel.load(Table(spark, f"{output}/model").read().first().path)
+
+
 def suggest_labels(examples: DataFrame, key: str, actual: str, suggested: str, output: str) -> DataFrame:
     """Learn the whole-number label `actual` from `tokens` by naive Bayes, and add `suggested` and `confidence`.
 
-    The metrics give the test accuracy beside that of always suggesting the commonest training label.
+    The metrics give the test accuracy beside that of always suggesting the commonest training label. The
+    confidence is good for ranking suggestions, but runs higher than the share of them that is right.
     """
     examples = stage(spread(examples, key).select(key, "learning_set", actual, "tokens"))
     train = examples.where("learning_set = 'train'")
@@ -114,7 +123,7 @@ def forecast_by_medians(
     scored = examples.withColumn(predicted, overall)
     for number, level in enumerate(levels, start=1):
         medians = model.where(f"level = {number}").select(*level, "median", "row_count")
-        blend = f"coalesce((median * row_count + {predicted} * 0.5) / (row_count + 0.5), {predicted})"
+        blend = f"coalesce((median * row_count + {predicted} * {PRIOR_ROWS}) / (row_count + {PRIOR_ROWS}), {predicted})"
         scored = join_summary(scored, medians, level).withColumn(predicted, F.expr(blend)).drop("median", "row_count")
     return _store(
         scored,
@@ -131,13 +140,16 @@ def _hasher() -> HashingTF:
     return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
 
 
-def _fit_and_save(pipeline: Pipeline, train: DataFrame, output: str):
+def _fit_and_save(pipeline: Pipeline, train: DataFrame, output: str) -> PipelineModel:
+    """Each training run saves to a new folder and then points the table `model` at it, so it can be repeated."""
+    spark, path = train.sparkSession, f"{output}/pipelines/{uuid.uuid4().hex}"
     model = pipeline.fit(train)
-    model.save(f"{output}/model")
+    model.save(path)
+    Table(spark, f"{output}/model").replace(spark.range(0, 1, 1, 1).select(F.lit(path).alias("path")))
     return model
 
 
-def _store(predictions: DataFrame, output: str, measure) -> DataFrame:
+def _store(predictions: DataFrame, output: str, measure: Callable[[DataFrame], DataFrame]) -> DataFrame:
     spark = predictions.sparkSession
     stored = Table(spark, f"{output}/predictions").replace(predictions).read()
     Table(spark, f"{output}/metrics").replace(measure(stored.where("learning_set = 'test'")))

@@ -34,9 +34,14 @@ class FileFormat:
 
 
 PARQUET = FileFormat("parquet")
-# For rows that hold whole reports. Parquet otherwise takes a hundred rows before it looks at a row group's size.
+# For rows that hold whole reports: small row groups, closed promptly, because a reader unpacks many rows at once.
 PARQUET_LONG_ROWS = FileFormat(
-    "parquet", {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "4"}
+    "parquet",
+    {
+        "parquet.block.size": str(16 << 20),
+        "parquet.page.size.row.check.min": "1",
+        "parquet.page.size.row.check.max": "4",
+    },
 )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerspark.functions.dates import period_of
 from ledgerspark.functions.money import total_if
 from ledgerspark.plans.settlements.items import FIELDS, SNAPSHOT, folded, item_elements, item_type
+from ledgerspark.session import side_by_side
 from ledgerspark.sources.scratch import stage
 from ledgerspark.sources.tables import Table
 from ledgerspark.streaming.runtime import UNTIL_CAUGHT_UP, Pace, start_batches
@@ -37,7 +38,10 @@ def start_settlement_totals(reports: DataFrame, output: str, pace: Pace = UNTIL_
 
     def store(changed: DataFrame, batch_id: int) -> None:
         changed = stage(changed)
-        quarantine.put(f"batch-{batch_id}", changed.where("reject IS NOT NULL").select("reject.*"))
-        totals.upsert(changed.where("reject IS NULL").dropna(subset=SNAPSHOT).drop("reject"), SNAPSHOT)
+        rejects = changed.where("reject IS NOT NULL").select("reject.*")
+        snapshots = changed.where("reject IS NULL").dropna(subset=SNAPSHOT).drop("reject")
+        side_by_side(
+            spark, lambda: totals.upsert(snapshots, SNAPSHOT), lambda: quarantine.put(f"batch-{batch_id}", rejects)
+        )
 
     return start_batches(groups.agg(F.count("*").alias("item_count"), *sums), store, output, pace, mode="update")

@@ -1,7 +1,6 @@
 """The models on held-out rows of the generated books, and on books with little to learn from."""
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from ledgerspark import Books, Table
@@ -32,7 +31,7 @@ def test_cost_account_suggestions_beat_the_commonest_account(spark, books, outpu
     measured = metrics(spark, output)
     assert measured.accuracy == pytest.approx((test.actual_account_id == test.suggested_account_id).mean())
     assert measured.test_rows >= 1000 and measured.accuracy >= measured.baseline_accuracy + 0.40
-    reloaded = PipelineModel.load(f"{output}/model").transform(spark.range(1).withColumn("tokens", F.lit(["paliwo"])))
+    reloaded = models.saved_pipeline(spark, output).transform(spark.range(1).withColumn("tokens", F.lit(["paliwo"])))
     assert int(reloaded.first().suggestion) in set(test.actual_account_id)
 
 
@@ -71,7 +70,7 @@ def test_every_row_gets_an_answer_that_test_labels_do_not_affect(spark, output,
 
     def answers(test_label: int) -> list[tuple]:
         label = f"CASE WHEN id % 5 = 0 THEN {test_label} WHEN id > 5 THEN id % 3 END"
-        return rows(learn(examples(spark, label, label_type), f"{output}/{test_label}"), "id", answer)
+        return rows(learn(examples(spark, label, label_type), output), "id", answer)
 
     first, second = answers(0), answers(9)
     assert len(first) == 60 and all(value is not None for _, value in first)
