@@ -31,6 +31,11 @@ WITHOUT_SQL = {
 STATED = [name for name in QUERIES if name not in WITHOUT_SQL]
 REPORTS = ["bank_posting_export", "settlement_report", "thin_cap_report"]
 GRAPHS = ["linked_payment_groups", "counterparty_identities", "similar_counterparty_names"]
+CASES = {
+    "odd": STATED,
+    "generated": [*REPORTS, *GRAPHS, "thin_cap_history", "report_tree_totals", "daily_fx_rates"],
+    "empty": ["month_end_close", "settlement_item_merge", "audit_sample", *GRAPHS],
+}
 ORDERED = [
     "account_paths",
     "balanced_allocation",
@@ -49,28 +54,20 @@ def check(spark, name: str, folder: str) -> int:
 
 
 @pytest.fixture(scope="class")
-def odd_checks(request, spark, odd_folder):
+def running_checks(request, spark, odd_folder, tmp_path_factory):
     """Start all selected comparisons on a few threads. Each is mostly planning, which keeps only one core busy."""
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    empty_folder = write_books(tmp_path_factory.mktemp("empty"))
+    folders = {"odd": odd_folder, "generated": data_folder("sf0.01"), "empty": empty_folder}
+    selected = [item.callspec.params for item in request.session.items if item.cls is request.cls]
     pool = ThreadPoolExecutor(5)
-    yield {name: pool.submit(check, spark, name, odd_folder) for name in names}
+    yield {(c["books"], c["name"]): pool.submit(check, spark, c["name"], folders[c["books"]]) for c in selected}
     pool.shutdown(cancel_futures=True)
 
 
-class TestOnOddBooks:
-    @pytest.mark.parametrize("name", STATED)
-    def test_result(self, odd_checks, name):
-        assert odd_checks[name].result() > 0
-
-
-@pytest.mark.parametrize("name", [*REPORTS, *GRAPHS, "thin_cap_history", "report_tree_totals", "daily_fx_rates"])
-def test_on_generated_books(spark, name):
-    assert check(spark, name, data_folder("sf0.01")) > 0
-
-
-@pytest.mark.parametrize("name", ["month_end_close", "settlement_item_merge", "audit_sample", *GRAPHS])
-def test_on_empty_books(spark, tmp_path, name):
-    check(spark, name, write_books(tmp_path))
+class TestUnderUsualSettings:
+    @pytest.mark.parametrize("books, name", [(books, name) for books, names in CASES.items() for name in names])
+    def test_result(self, running_checks, books, name):
+        assert running_checks[books, name].result() > 0 or books == "empty"
 
 
 @pytest.mark.parametrize("name", ORDERED)
