@@ -6,9 +6,9 @@ been checked, as a rule by Spark itself, and is shuffled otherwise.
 """
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.layout import can_be_skewed
@@ -45,15 +45,21 @@ def lacking_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
 
 
 def selector(batch: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
-    """Measure a batch, and return a function that picks the rows with the batch's keys out of a much larger table.
+    """A function that picks the rows with a batch's keys out of a much larger table.
 
-    The first key is an id, whose range is pushed into the table's scan. If the keys are few they are broadcast,
-    so that the table is not shuffled for their sake.
+    The batch is measured once, unless the table is too small for that to pay. The first key is an id, whose range
+    is pushed into the table's scan. Few keys are broadcast, so that the table is not shuffled for their sake.
     """
     wanted = batch.select(*keys)
-    count, lowest, highest = wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).collect()[0]
+
+    @cache
+    def measure() -> Row:
+        return wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).collect()[0]
 
     def select(table: DataFrame) -> DataFrame:
+        if not can_be_skewed(table) and not can_be_skewed(wanted):
+            return join_summary(table, wanted, keys, "left_semi")
+        count, lowest, highest = measure()
         in_range = table.where(F.col(keys[0]).between(lowest, highest))
         if count > MAX_BROADCAST_KEYS:
             return having_match(in_range, wanted, keys)

@@ -7,8 +7,9 @@ notes. A kind that the line lacks gives nulls, and repeats multiply.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.joins import attach_optional, selector
+from ledgerspark.operators.joins import attach_optional, selector, stack
 from ledgerspark.operators.layout import spread
+from ledgerspark.sources import schemas
 from ledgerspark.sources.books import Books
 
 # The column of `lookups` that holds each kind's value. Cost types and projects have only ids.
@@ -51,6 +52,22 @@ def combinations(books: Books) -> DataFrame:
     return with_splits(annotated_lines(books), books)
 
 
+def stack_code_lists(**code_lists: DataFrame) -> DataFrame:
+    """Build the `lookups` table for books that keep each code list, given by its kind, in a table of its own.
+
+    A list's first column is its id. The second is its value, for the kinds in `LOOKUP_VALUES`.
+    """
+
+    def as_lookups(kind: str, entries: DataFrame) -> DataFrame:
+        given = {"lookup_id": entries[0], "kind": F.lit(kind)}
+        if kind in LOOKUP_VALUES:
+            given[LOOKUP_VALUES[kind]] = entries[1]
+        columns = schemas.TABLES["lookups"].items()
+        return entries.select(*[given.get(name, F.lit(None)).cast(declared).alias(name) for name, declared in columns])
+
+    return stack([as_lookups(kind, entries) for kind, entries in code_lists.items()])
+
+
 def with_lookups(rows: DataFrame, books: Books, *kinds: str) -> DataFrame:
     """For each kind not yet resolved, add a column of that name with the value that `<kind>_id` points to."""
     lookups = books.lookups

@@ -21,7 +21,7 @@ class Books:
     """The input tables of one set of books.
 
     A table is read from `<folder>/<table>.parquet` with its declared schema, unless a DataFrame is given
-    under the table's name, which is how catalog tables, JDBC reads and micro-batches are plugged in.
+    under the table's name, which is how database tables and micro-batches are plugged in.
     Throughout the library `bank_statement_detail_id` goes by the shorter name `line_id`.
     """
 
@@ -49,6 +49,13 @@ class Books:
         self._opened: dict[str, DataFrame] = {}
         self._checked: set[str] = set()
 
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, namespace: str) -> "Books":
+        """The input tables that a catalog namespace has, such as a Hive database or a schema of a JDBC catalog."""
+        names = {table: f"{namespace}.{table}" for table in schemas.TABLES}
+        found = {table: spark.table(name) for table, name in names.items() if spark.catalog.tableExists(name)}
+        return cls(spark, **found)
+
     def table(self, name: str) -> DataFrame:
         """The declared columns of an input table. Its files are listed once, so all steps of a job see the same."""
         if name not in self._opened:

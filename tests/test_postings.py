@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark import Books, Table
 from ledgerspark.plans.postings import allocation, checks, export, jobs, reports
+from ledgerspark.plans.postings.combinations import stack_code_lists
 from ledgerspark.plans.postings.rules import PostingRules
 from tests.support import MANY_TASKS, final_plan, rows, write_books
 
@@ -144,6 +145,17 @@ def test_splits_without_a_line_id_are_orphans_even_if_they_cancel_out(make_books
     assert rows(checks.input_findings(books)) == [("dimensions_controlling", "orphan", None, 2)]
 
 
+def test_code_lists_can_be_separate_tables(spark, books):
+    lookups = stack_code_lists(
+        expenditure_type=spark.sql(f"SELECT {BUSINESS} AS Id, 'sluzbowy' AS Name"),
+        creditor=spark.sql("SELECT 1 AS Id, 88L AS Number"),
+        project=spark.range(2),
+    )
+    separate = books.with_tables(lookups=lookups)
+    separate.check(["lookups"])
+    assert rows(export.postings(separate).where("line_id = 1"), "party_code", "vat_amount") == [("88", None)]
+
+
 def test_labels_and_rates_are_settings(books):
     rules = PostingRules(posted_twice_types=(), private_account="234", vat_percents={"23%": 50})
     assert rows(export.routed(books, rules).where("line_id = 4"), "account", "vat") == [("234", "41.00")]

@@ -26,6 +26,16 @@ def test_missing_and_mistyped_columns_are_all_named(make_books):
         faulty.check(["lookups", "accounts"])
 
 
+def test_books_can_come_from_a_catalog(spark, odd_folder):
+    accounts = Books(spark, odd_folder).accounts
+    accounts.withColumn("not_declared", F.lit(1)).createOrReplaceGlobalTempView("accounts")
+    books = Books.from_catalog(spark, "global_temp")
+    books.check(["accounts"])
+    assert rows(books.accounts) == rows(accounts)
+    with pytest.raises(ValueError, match="tree_nodes was not given"):
+        books.check(["tree_nodes"])
+
+
 def test_unknown_tables_are_refused(spark):
     with pytest.raises(ValueError, match="not an input table: acounts"):
         Books(spark, acounts=spark.range(1))
