@@ -86,7 +86,8 @@ def deduction_limits(yearly: DataFrame, limit: DeductionLimit = DeductionLimit()
     earlier_years = F.collect_list(F.struct("headroom", "earlier", "expiring")).over(before)
     gone = f"aggregate(earlier_years, {zero}, (gone, y) -> greatest(least(gone + y.headroom, y.earlier), y.expiring))"
     return (
-        yearly.withColumn("deduction_limit", F.greatest(ebitda_share, F.lit(limit.safe_harbour).cast(TOTAL)))
+        yearly.withColumn("ebitda_limit", ebitda_share)
+        .withColumn("deduction_limit", F.greatest("ebitda_limit", F.lit(limit.safe_harbour).cast(TOTAL)))
         .selectExpr(
             "*",
             "greatest(excess - deduction_limit, 0) AS disallowed",
@@ -98,7 +99,7 @@ def deduction_limits(yearly: DataFrame, limit: DeductionLimit = DeductionLimit()
         .selectExpr("*", "earlier - gone AS brought_forward", "least(earlier - gone, headroom) AS carry_used")
         .selectExpr("*", "greatest(expiring - gone - carry_used, 0) AS expired")
         .selectExpr(
-            "tenant_id", "tax_year", "excess", "ebitda", "deduction_limit",
+            "tenant_id", "tax_year", "excess", "ebitda", "ebitda_limit", "deduction_limit", "headroom",
             "greatest(excess, 0) - disallowed + carry_used AS deductible",
             "disallowed", "brought_forward", "carry_used", "expired",
             "brought_forward + disallowed - carry_used - expired AS carried_forward",

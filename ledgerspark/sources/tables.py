@@ -92,8 +92,11 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders of replaced and abandoned writes, which may be removed while no job uses the table."""
-        in_use = {folder.partition("/")[0] for folder in self._latest().folders.values()}
-        return [f"{self.path}/{name}" for name in self._names(f"{self.path}/v*-*") if name not in in_use]
+        in_use = set(self._latest().folders.values())
+        partly_used = {folder.partition("/")[0] for folder in in_use} - in_use
+        writes = [name for name in self._names(f"{self.path}/v*-*") if name not in partly_used]
+        parts = [f"{write}/{name}" for write in partly_used for name in self._names(f"{self.path}/{write}/{PART}=*")]
+        return sorted(f"{self.path}/{folder}" for folder in [*writes, *parts] if folder not in in_use)
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The rows of the whole table, or of some of its parts."""

@@ -65,6 +65,7 @@ def test_an_upsert_rewrites_only_the_parts_it_touches(spark, output):
     table.upsert(numbers(spark, 3, 5, "new"), ["id"])
     assert rows(table.read()) == [(0, "old"), (1, "old"), (2, "old"), (3, "new"), (4, "new")]
     assert [part for part, folder in table.folders().items() if before.get(part) == folder] == ["0"]
+    assert table.superseded_folders() == [before["1"]]
 
 
 def test_refreshing_keys_without_rows_empties_them(spark, output):
