@@ -55,7 +55,7 @@ def allocated(books: Books, rules: PostingRules = STANDARD_RULES, in_ranges: boo
     `in_ranges` partitions the rows by ranges of the `EXPORT_ORDER` before they are priced. Sorting the finished
     postings then takes no further shuffle, and they are not computed a second time to sample the ranges.
     """
-    lines = join_summary(annotated_lines(books), split_totals(books.splits), ["line_id"])
+    lines = annotated_lines(books, split_totals(books.splits))
     postable = F.expr("document_amount IS DISTINCT FROM 0")
     if rules.fail_on_zero:
         postable = F.when(postable, True).otherwise(_failure("its splits total zero"))

@@ -2,13 +2,17 @@
 
 A *combination* is a line with one of its splits, one of its accountant notes and one of its key-account
 notes. A kind that the line lacks gives nulls, and repeats multiply.
+
+The joins go by line id, then by external id, then by line id again. Joining notes and splits in one go would save
+a shuffle of the lines, but Spark can split a hot key only in the first join after a shuffle. Splits come last, so
+that the rows they multiply are never shuffled.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.joins import attach_optional, selector, stack
-from ledgerspark.operators.layout import spread
+from ledgerspark.operators.joins import attach_optional, join_summary, selector, stack
+from ledgerspark.operators.layout import can_be_skewed, spread
 from ledgerspark.sources import schemas
 from ledgerspark.sources.books import Books
 
@@ -31,19 +35,23 @@ _LINE_NAMES = {"description": "bank_description", "amount": "bank_amount", "orig
 _NOTE_NAMES = {"document_number": "noted_document", "vat_date": "noted_vat_date", "original_currency": "noted_currency"}
 
 
-def annotated_lines(books: Books) -> DataFrame:
+def annotated_lines(books: Books, line_figures: DataFrame | None = None) -> DataFrame:
     """Every line with its notes and its `document_date`, which is the invoice's or else the payment's.
 
-    The join on the external id comes first, so that all later joins share one shuffle by line id.
+    `line_figures`, with one row per line at most, are added while the lines are partitioned by their id anyway.
     """
     lines = books.lines.withColumnsRenamed(_LINE_NAMES)
-    described = attach_optional(spread(lines, "line_id"), books.key_account_notes, "external_id", nullable=True)
-    noted = attach_optional(described, books.accountant_notes.withColumnsRenamed(_NOTE_NAMES), "line_id", lines)
-    return noted.withColumn("document_date", F.coalesce("invoice_issue_date", "payment_date"))
+    notes = books.accountant_notes.withColumnsRenamed(_NOTE_NAMES)
+    # Large notes are joined by a shuffle, which spreads the lines by itself.
+    noted = attach_optional(lines if can_be_skewed(notes) else spread(lines, "line_id"), notes, "line_id", lines)
+    if line_figures is not None:
+        noted = join_summary(noted, line_figures, ["line_id"])
+    described = attach_optional(noted, books.key_account_notes, "external_id", lines, nullable=True)
+    return described.withColumn("document_date", F.coalesce("invoice_issue_date", "payment_date"))
 
 
 def with_splits(lines: DataFrame, books: Books) -> DataFrame:
-    """Repeat annotated lines for each of their splits. This comes last, so the repeats are never shuffled."""
+    """Repeat annotated lines for each of their splits."""
     return attach_optional(lines, books.splits, "line_id", books.lines)
 
 

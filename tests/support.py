@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerspark.sources import schemas
 
-# Keeps small shuffles from being merged into one task, so that hot groups really are cut into several slices.
+# Keeps small shuffles from being merged into one task, whose output could be neither sliced nor split.
 MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 # Makes Spark and the operators treat kilobytes the way they treat gigabytes on a cluster.

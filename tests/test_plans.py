@@ -3,13 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerspark import Books
 from ledgerspark.plans.ledger import balances, tax, thin_cap
 from ledgerspark.plans.ledger.rules import YEAR_END
 from ledgerspark.plans.postings import allocation, export, queries
 from ledgerspark.plans.settlements import analysis
-from tests.support import CLUSTER_IN_MINIATURE
+from tests.support import CLUSTER_IN_MINIATURE, MANY_TASKS, data_folder, final_plan
 
 PLANS = {
     "postings": export.postings,
@@ -35,10 +36,23 @@ def test_no_python_no_nested_loops_and_no_broadcast_beyond_the_size_check(books,
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast", plan_of(PLANS[name](books)))
 
 
-def test_annotated_lines_are_shuffled_by_line_id_only_once(books):
-    plan = plan_of(allocation.allocated(books))
-    above_the_lines = plan[: plan.index("FileScan")]
-    assert above_the_lines.count("SortMergeJoin") == 4 and above_the_lines.count("Exchange") == 2
+@pytest.mark.parametrize(
+    "table, key",
+    [
+        ("dimensions_controlling", "line_id"),
+        ("dimensions_accountant", "line_id"),
+        ("dimensions_key_account", "external_id"),
+        ("bank_statement_details", "external_id"),
+    ],
+)
+def test_a_hot_key_in_any_one_input_of_the_export_is_split(spark, configure, tmp_path, table, key):
+    generated = Books(spark, data_folder("sf0.01"))
+    hot_value = generated.lines.where(f"{key} IS NOT NULL").first()[key]
+    heated = generated.table(table).withColumn(key, F.expr(f"IF(rand(1) < 0.33, {hot_value}, {key})"))
+    heated.repartition(4).write.parquet(str(tmp_path / table))
+    configure({**CLUSTER_IN_MINIATURE, **MANY_TASKS, "spark.sql.shuffle.partitions": 16})
+    books = generated.with_tables(**{table: spark.read.parquet(str(tmp_path / table))})
+    assert "skew=true" in final_plan(allocation.allocated(books))
 
 
 def test_amounts_are_computed_without_reading_any_long_text(spark, odd_folder, books):
