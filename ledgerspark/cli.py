@@ -164,8 +164,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     given = parser.parse_args(arguments)
     if given.run is None:
-        for name, result in all_queries().items():
-            print(f"{name:32}{result.__doc__.splitlines()[0]}")
+        summaries = [f"{name:32}{result.__doc__.splitlines()[0]}\n" for name, result in all_queries().items()]
+        print("".join(summaries), end="")
     else:
         given.run(Books(build_session(), given.input), given)
 
