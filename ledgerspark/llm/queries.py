@@ -1,11 +1,24 @@
 """Each operator applied to a whole table of a corpus folder, with its production parameters."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerspark.llm.decontamination import find_contamination
 from ledgerspark.llm.jaccard_join import similar_groups
+from ledgerspark.llm.language_id import identify_languages, train_identifier
+from ledgerspark.llm.language_model import score_documents, train_language_model
 from ledgerspark.llm.line_dedup import remove_repeated_lines
+from ledgerspark.llm.personal_data import redact_personal_data, train_detector
+from ledgerspark.llm.piece_encoding import decode_ids, encode_documents
+from ledgerspark.llm.piece_vocabulary import PieceVocabulary
+from ledgerspark.llm.span_examples import planted_examples
+from ledgerspark.llm.substring_dedup import remove_repeated_substrings
 from ledgerspark.llm.url_filter import judge_urls
+from ledgerspark.llm.vector_search import build_index, top_k
+
+PIECE_MODEL = "piece_bpe_32k.model"
 
 # The crawl's rules as host, path and verdict.
 URL_RULES = """
@@ -18,11 +31,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def load_vocabulary(tokenizer_folder: str | None = None) -> PieceVocabulary:
+    """The production tokenizer, by default from the folder that `TOKENIZER_DIR` names."""
+    tokenizer_folder = tokenizer_folder or os.environ.get("TOKENIZER_DIR")
+    if not tokenizer_folder:
+        raise ValueError(f"name the folder that holds {PIECE_MODEL}, or set TOKENIZER_DIR")
+    return PieceVocabulary.load(os.path.join(tokenizer_folder, PIECE_MODEL))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
     return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
+
+    def fixed_point(component: Column) -> Column:
+        value = component.cast("double")
+        return F.when(F.abs(value) < float("inf"), F.floor(256 * value))
+
+    vectors = read_table(spark, folder, "embeddings").select("vec_id", F.transform("embedding", fixed_point))
+    vectors = vectors.toDF("vec_id", "vector")
+    return top_k(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents that contain a benchmark item, with the item and how much of it they hold."""
     return find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
@@ -33,7 +66,63 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return similar_groups(read_table(spark, folder, "documents"))
 
 
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document lies in repeats of 400 bytes or more, and a digest of the rest."""
+    cut = remove_repeated_substrings(read_table(spark, folder, "documents").select("doc_id", "text"))
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The log probability of every document under a model learnt from six sevenths of them."""
+    documents, held_out = read_table(spark, folder, "documents"), _held_out(folds=7)
+    scores = score_documents(documents, train_language_model(documents.where(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document according to a model learnt from three quarters of them."""
+    documents, held_out = read_table(spark, folder, "documents"), _held_out(folds=4)
+    predicted = identify_languages(documents.select("doc_id", "text"), train_identifier(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the certain ones."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    found = redact_personal_data(documents, train_detector(planted_examples(documents)))
+    certain = F.filter("spans", lambda span: span.certain)
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter(certain, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    counts = [count_of(kind) for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed("spans").alias("spans"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, and by which rule."""
     rules = spark.sql(URL_RULES).toDF("host", "path", "verdict")
     return judge_urls(read_table(spark, folder, "pages"), rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def encoded_documents(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+    """Every document's token ids, and whether decoding them gives its text back."""
+    vocabulary = load_vocabulary(tokenizer_folder)
+    encoded = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text"), vocabulary)
+    round_trip = decode_ids("token_ids", vocabulary).eqNullSafe(F.col("text"))
+    return encoded.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
+
+
+def _held_out(folds: int) -> Column:
+    """One of the folds, by a checksum of the id. A row without an id is learnt from."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(2)
