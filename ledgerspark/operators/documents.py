@@ -1,13 +1,15 @@
 """Turn JSON documents stored as text into typed rows.
 
 Each document is parsed once, to a variant. Unlike Spark's other JSON readers, that keeps all 18 digits of
-an amount and does not guess at numbers such as "1,50". Nothing raises: what cannot be read gets a reason.
+an amount and does not guess at numbers such as "1,50". The few documents that cannot be parsed that way get a second
+reading without size limits (`flat_json`) before they count as broken. Bad data never raises; it gets a reason.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ledgerspark.operators import flat_json
 from ledgerspark.operators.layout import spread
 from ledgerspark.sources.schemas import INT, TEXT, DocumentFormat, column_name
 
@@ -29,6 +31,7 @@ def explode_elements(documents: DataFrame, object_is_element: bool = False) -> D
 
     The other columns, which identify the document, are carried along. A blank document gives no row. A broken
     one, which is any other text that is no JSON array or object, gives one row with a null element and index.
+    Where an element gives a key twice, the first value counts.
     """
     carried = [name for name in documents.columns if name != "data_json"]
     members = "try_variant_get(_parsed, '$[0]', 'map<string,variant>')"
@@ -37,10 +40,11 @@ def explode_elements(documents: DataFrame, object_is_element: bool = False) -> D
     elements = f"""
         IF(try_variant_get(_parsed, '$[1]', 'string') = '{_END_MARKER}',
            coalesce(try_variant_get(_parsed, '$[0]', 'array<variant>'), {from_object}), NULL)"""
+    one_by_one = f"transform({flat_json.element_texts('data_json', object_is_element)}, e -> {flat_json.as_variant('e')})"
     return (
         spread(documents.where("rtrim(data_json) <> ''"), *carried)
         .selectExpr("*", f"""try_parse_json(concat('[', data_json, ',"{_END_MARKER}"]')) AS _parsed""")
-        .selectExpr(*carried, f"posexplode(coalesce({elements}, array(NULL))) AS (_index, element)")
+        .selectExpr(*carried, f"posexplode(coalesce({elements}, {one_by_one}, array(NULL))) AS (_index, element)")
         .selectExpr(*carried, "IF(element IS NULL, NULL, _index) AS element_index", "element")
     )
 
@@ -102,7 +106,9 @@ def _number(key: str, kind: str) -> str:
         # The number 1.0 comes out as the text 1, and only its stored type shows the point.
         readable = rf"_texts.{key} RLIKE r'^-?\d+\z' AND {_stored_type(key)} IN ('BIGINT', 'STRING')"
     else:
-        readable = rf"_texts.{key} RLIKE r'^-?\d+(\.\d+)?\z'"
+        # A number of more than 38 digits is stored as a double, whose text may have an exponent.
+        readable = rf"_texts.{key} RLIKE r'^-?\d+(\.\d+)?\z' OR {_stored_type(key)} = 'DOUBLE'"
+        readable = f"_texts.{key} IS NOT NULL AND ({readable})"
     return f"IF({readable}, try_cast(_texts.{key} AS {kind}), NULL)"
 
 

@@ -5,8 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.functions.money import total_if
+from ledgerspark.operators import flat_json
 from ledgerspark.operators.documents import explode_elements, read_elements
 from ledgerspark.operators.joins import selector, stack
+from ledgerspark.operators.layout import spread
 from ledgerspark.plans.settlements.items import source_reports
 from ledgerspark.session import side_by_side
 from ledgerspark.sources.books import Books
@@ -35,6 +38,32 @@ def key_profile(books: Books) -> DataFrame:
     return stack([_keys(_documents(books, layout), layout) for layout in LAYOUTS])
 
 
+def repeated_keys(books: Books) -> DataFrame:
+    """The source reports in which elements give a key twice: how many do, which keys, and the items that survive."""
+    # The variant parser refuses a repeated key, so the documents that it takes need no closer look.
+    refused = spread(source_reports(books.reports), "report_data_id").selectExpr(
+        "report_data_id", "explode(IF(try_parse_json(data_json) IS NULL, array(data_json), NULL)) AS data_json"
+    )
+    keys = f"transform({flat_json.element_texts('data_json', False)}, e -> sort_array(map_keys({flat_json.members('e')})))"
+    repeats = f"transform({keys}, own -> filter(own, (key, place) -> key = get(own, place - 1)))"
+    affected = (
+        refused.selectExpr("*", f"explode(array(filter({repeats}, twice -> size(twice) > 0))) AS repeats")
+        .where("size(repeats) > 0")
+        .selectExpr(
+            "report_data_id",
+            "bigint(size(repeats)) AS affected_count",
+            "sort_array(array_distinct(flatten(repeats))) AS repeated_keys",
+            "data_json",
+        )
+    )
+    is_item = F.isnull("reason")
+    return (
+        read_elements(affected, ITEM_DOCUMENTS)
+        .groupBy("report_data_id", "affected_count", "repeated_keys")
+        .agg(F.count_if(is_item).alias("item_count"), total_if(is_item, "do_rozliczenia_pln").alias("outstanding_pln"))
+    )
+
+
 def json_type(variant: str) -> str:
     """SQL for the JSON type of a variant column."""
     return f"""decode(left(schema_of_variant({variant}), 4),

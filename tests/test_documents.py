@@ -1,9 +1,10 @@
 """Reading stored JSON. The corrupted documents are made up for the tests."""
 
 import pyarrow as pa
+import pytest
 
 from ledgerspark.operators.documents import read_elements
-from ledgerspark.plans.documents.audit import quarantine_failing_documents
+from ledgerspark.plans.documents.audit import failing_documents, quarantine_failing_documents, repeated_keys
 from ledgerspark.sources.schemas import BALANCE_DOCUMENTS, ITEM_DOCUMENTS
 from tests.support import rows
 
@@ -47,6 +48,7 @@ def test_blank_and_empty_documents_have_no_elements(spark):
 
 def test_anything_but_one_whole_array_or_object_is_broken(spark):
     texts = ["[", "7", "null", '"x"', "\t", "[{}] x", "[{}],[{}]", "[{}]]", "[{},]", "{'a':1}"]
+    texts += ['[{}],"a":1', '[{"a":[1 2]}]', '[{"a":NaN}]', '[{"a":1,"a":2}', '["\\x"]', "[" * 2000 + "]" * 1999]
     assert rows(read(spark, texts), "number", "reason") == [(number, "broken_document") for number in range(len(texts))]
 
 
@@ -59,6 +61,41 @@ def test_long_texts_are_read_whole(spark):
     assert field(spark, "Opis", "opis", ['"' + "ż" * 300_000 + '"']) == ["ż" * 300_000]
 
 
+def test_a_number_may_have_any_number_of_decimals(spark):
+    values = ["12345678.126" + "0" * 36 + "1", "0." + "0" * 39 + "1", "-2." + "5" * 2000]
+    assert field(spark, "Saldo", "saldo", values) == ["12345678.13", "0.00", "-2.56"]
+
+
+@pytest.mark.parametrize(
+    "opening, key, closing, items, chars",
+    [("[", "''", "]", 135, 1_000_000), ("{", """concat('"', n, '":')""", "}", 135, 1_000_000), ("[", "''", "]", 2, 21_000_000)],
+)
+def test_no_document_is_too_large(spark, opening, key, closing, items, chars):
+    item = f"""concat({key}, '{{"Id":', n, ',"Saldo":9999999999999999.99,"Opis":"', repeat('x', int({chars} + id)), '"}}')"""
+    text = f"concat('{opening}', array_join(transform(sequence(1, {items}), n -> {item}), ','), '{closing}')"
+    elements = read_elements(spark.range(1).selectExpr("id AS number", f"explode(array({text})) AS data_json"), ITEM_DOCUMENTS)
+    assert rows(elements.selectExpr("id", "saldo", "length(opis)", "reason")) == [
+        (number, "9999999999999999.99", chars, None) for number in range(1, items + 1)
+    ]
+
+
+def test_a_repeated_key_or_deep_nesting_costs_no_element(spark, make_books):
+    deep = '[{"a":' * 20_000 + '"]}"' + "}]" * 20_000
+    texts = [
+        f' [ {{"Id":1}}, {{"Id":2,"x":{deep},"Opis":{deep}}} ,{deep},"]", 7 ,{{ }},{{"Id":3,"Opis":"\\"[,"}}]\n',
+        '{"a":{"Id":4,"Id":"x","Opis":null,"Opis":"later"}, "a" : {"Id":5,"x":{"y":1,"y":2}},"b":{"Id":"x","Id":6}}',
+    ]
+    elements = read(spark, texts)
+    assert rows(elements.where("reason IS NULL"), "element_index", "id", "opis") == [
+        (0, 1, None), (0, 4, None), (1, 2, None), (1, 5, None), (5, None, None), (6, 3, '"[,')
+    ]
+    assert rows(read(spark, ['{"SaldoWn":5,"x":[{}],"SaldoWn":6}'], BALANCE_DOCUMENTS), "saldo_wn") == [("5.00",)]
+    stored = [{"report_data_id": number, "report_id": 10, "data_json": text} for number, text in enumerate(texts)]
+    books = make_books(report_data=stored)
+    assert rows(failing_documents(books), "problem", "bad_count") == [("bad_elements", 1), ("bad_elements", 3)]
+    assert rows(repeated_keys(books)) == [(1, 2, ["Id", "Opis"], 2, "0.00")]
+
+
 def test_quarantined_documents_keep_their_text(make_books, output):
     texts = [' [{"Value": "x"}, {"Value": 1}]\n', '[{"Value"', '[{"Value": 1}]']
     books = make_books(map_entries=[{"map_entry_id": number, "data_json": text} for number, text in enumerate(texts)])
