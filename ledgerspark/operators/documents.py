@@ -40,7 +40,8 @@ def explode_elements(documents: DataFrame, object_is_element: bool = False) -> D
     elements = f"""
         IF(try_variant_get(_parsed, '$[1]', 'string') = '{_END_MARKER}',
            coalesce(try_variant_get(_parsed, '$[0]', 'array<variant>'), {from_object}), NULL)"""
-    one_by_one = f"transform({flat_json.element_texts('data_json', object_is_element)}, e -> {flat_json.as_variant('e')})"
+    texts = flat_json.element_texts("data_json", object_is_element)
+    one_by_one = f"transform({texts}, entry -> {flat_json.as_variant('entry')})"
     return (
         spread(documents.where("rtrim(data_json) <> ''"), *carried)
         .selectExpr("*", f"""try_parse_json(concat('[', data_json, ',"{_END_MARKER}"]')) AS _parsed""")

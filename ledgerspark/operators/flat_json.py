@@ -32,9 +32,10 @@ def members(element: str) -> str:
 
 
 def as_variant(element: str) -> str:
-    """An element as a variant, with the first value of each key. Of an array or a text only the type is kept."""
+    """An element as a variant, with the first value of each key. Of anything but an object only the type is kept."""
     first_values = "map_from_entries(transform(array_distinct(map_keys(found)), key -> struct(key, found[key])))"
-    other = f"""parse_json(decode(left({element}, 1), '[', '[]', '"', '""', 't', 'true', 'f', 'false', 'n', 'null', '0'))"""
+    by_type = " ".join(f"WHEN '{text[0]}' THEN parse_json('{text}')" for text in ("[]", '""', "true", "false", "null"))
+    other = f"CASE left({element}, 1) {by_type} ELSE parse_json('0') END"
     return _let("found", members(element), f"IF(found IS NULL, {other}, to_variant_object({first_values}))")
 
 
@@ -50,7 +51,7 @@ def _is_whole(document: str) -> str:
 
 def _flattened(document: str) -> str:
     """The depth after each token is a running sum, found in a logarithmic number of passes by doubling the stride."""
-    steps = "transform(tokens, token -> CASE WHEN token IN ('[', '{') THEN 1 WHEN token IN (']', '}') THEN -1 ELSE 0 END)"
+    steps = "transform(tokens, token -> int(token IN ('[', '{')) - int(token IN (']', '}')))"
     widen = "(sums, pass) -> transform(sums, (own, place) -> own + coalesce(get(sums, place - shiftleft(1, pass)), 0))"
     depths = f"aggregate(sequence(0, int(log2(size(tokens)))), {steps}, {widen})"
     shallow = f"zip_with(tokens, {depths}, (token, depth) -> IF(depth <= IF(token IN ('[', '{{'), 3, 2), token, ''))"

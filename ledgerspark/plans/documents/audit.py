@@ -44,7 +44,8 @@ def repeated_keys(books: Books) -> DataFrame:
     refused = spread(source_reports(books.reports), "report_data_id").selectExpr(
         "report_data_id", "explode(IF(try_parse_json(data_json) IS NULL, array(data_json), NULL)) AS data_json"
     )
-    keys = f"transform({flat_json.element_texts('data_json', False)}, e -> sort_array(map_keys({flat_json.members('e')})))"
+    texts = flat_json.element_texts("data_json", object_is_element=False)
+    keys = f"transform({texts}, entry -> sort_array(map_keys({flat_json.members('entry')})))"
     repeats = f"transform({keys}, own -> filter(own, (key, place) -> key = get(own, place - 1)))"
     affected = (
         refused.selectExpr("*", f"explode(array(filter({repeats}, twice -> size(twice) > 0))) AS repeats")

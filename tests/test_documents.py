@@ -66,14 +66,15 @@ def test_a_number_may_have_any_number_of_decimals(spark):
     assert field(spark, "Saldo", "saldo", values) == ["12345678.13", "0.00", "-2.56"]
 
 
-@pytest.mark.parametrize(
-    "opening, key, closing, items, chars",
-    [("[", "''", "]", 135, 1_000_000), ("{", """concat('"', n, '":')""", "}", 135, 1_000_000), ("[", "''", "]", 2, 21_000_000)],
-)
-def test_no_document_is_too_large(spark, opening, key, closing, items, chars):
-    item = f"""concat({key}, '{{"Id":', n, ',"Saldo":9999999999999999.99,"Opis":"', repeat('x', int({chars} + id)), '"}}')"""
+@pytest.mark.parametrize("brackets, items, chars", [("[]", 135, 10**6), ("{}", 135, 10**6), ("[]", 2, 21 * 10**6)])
+def test_no_document_is_too_large(spark, brackets, items, chars):
+    opening, closing = brackets
+    key = """concat('"', n, '":')""" if opening == "{" else "''"
+    note = f"repeat('x', int({chars} + id))"
+    item = f"""concat({key}, '{{"Id":', n, ',"Saldo":9999999999999999.99,"Opis":"', {note}, '"}}')"""
     text = f"concat('{opening}', array_join(transform(sequence(1, {items}), n -> {item}), ','), '{closing}')"
-    elements = read_elements(spark.range(1).selectExpr("id AS number", f"explode(array({text})) AS data_json"), ITEM_DOCUMENTS)
+    document = spark.range(1).selectExpr("id AS number", f"explode(array({text})) AS data_json")
+    elements = read_elements(document, ITEM_DOCUMENTS)
     assert rows(elements.selectExpr("id", "saldo", "length(opis)", "reason")) == [
         (number, "9999999999999999.99", chars, None) for number in range(1, items + 1)
     ]
