@@ -1,7 +1,8 @@
 """Access to the input tables."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +49,8 @@ class Books:
         self._given = tables
         self._opened: dict[str, DataFrame] = {}
         self._checked: set[str] = set()
+        self._derived: dict[Callable, DataFrame] = {}
+        self._deriving = Lock()
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "Books":
@@ -66,6 +69,22 @@ class Books:
             self._opened.setdefault(name, rows.withColumnRenamed("bank_statement_detail_id", "line_id"))
         return self._opened[name]
 
+    def archived_balances(self) -> DataFrame | None:
+        """The closing balances of earlier years, if the books' folder has such a table."""
+        if self._folder is None:
+            return None
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._path("archived_balances"))
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+            return None
+        return self.spark.read.schema(schemas.ARCHIVE).parquet(path.toString())
+
+    def derived(self, build: Callable[["Books"], DataFrame]) -> DataFrame:
+        """An intermediate result that is built once, however many steps of a job ask for it."""
+        with self._deriving:
+            if build not in self._derived:
+                self._derived[build] = build(self)
+        return self._derived[build]
+
     def with_tables(self, **tables: DataFrame) -> "Books":
         """The same books with some tables exchanged."""
         return Books(self.spark, self._folder, **{**self._given, **tables})

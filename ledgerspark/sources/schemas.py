@@ -92,6 +92,9 @@ TABLES: dict[str, dict[str, str]] = {
     },
 }
 
+# Closing balances of earlier years, each with its own balance document. Not all books have this table.
+ARCHIVE = f"archived_balance_id {ID}, account_id {ID}, create_date {STAMP}, data_json {TEXT}"
+
 
 def ddl(table: str) -> str:
     """An input table's schema in the form that Spark's readers take."""

@@ -30,3 +30,11 @@ def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows now, once, and cut their lineage with a reliable checkpoint."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage_by_id(rows: DataFrame, key: str) -> DataFrame:
+    """Compute the rows now and store them in order of an id, so that a filter on it skips most of the files."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, "by-id")
+    stage(rows).orderBy(key).write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

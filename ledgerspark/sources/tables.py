@@ -14,23 +14,30 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from ledgerspark.operators.joins import lacking_match
 from ledgerspark.sources.scratch import stage
 
 PART = "part"
 WHOLE = "all"
+BATCHES = "batches"
 WILDCARDS = "*?[]{}"
 
 
 @dataclass(frozen=True)
 class FileFormat:
-    """A Spark data source with the options under which it is written and read back."""
+    """A Spark data source with the options under which it is written and read back.
+
+    `long_rows` are written by the task that has them, because they are too costly to shuffle for tidier files.
+    `headers` gives the names that columns have in the files, where those differ.
+    """
 
     name: str
     write_options: Mapping[str, str] = field(default_factory=dict)
     read_options: Mapping[str, str] = field(default_factory=dict)
+    long_rows: bool = False
+    headers: Mapping[str, str] = field(default_factory=dict)
 
 
 PARQUET = FileFormat("parquet")
@@ -42,6 +49,7 @@ PARQUET_LONG_ROWS = FileFormat(
         "parquet.page.size.row.check.min": "1",
         "parquet.page.size.row.check.max": "4",
     },
+    long_rows=True,
 )
 
 
@@ -77,6 +85,7 @@ class Table:
         self._format = file_format
         self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._location(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._seen = _Commit()
 
     def exists(self) -> bool:
         """Whether any write has been completed."""
@@ -126,6 +135,20 @@ class Table:
         base = self._latest()
         return self._commit(base, rows, {**base.folders, part: self._write(base, rows)[WHOLE]}, progress)
 
+    def append(self, batch_id: int, rows: DataFrame) -> "Table":
+        """Add a stream's batch to an undivided table, unless it is there already.
+
+        A batch is committed by moving its finished folder among the others, so the commit files do not grow.
+        """
+        base, target = self._latest(), self._location(f"{self.path}/{BATCHES}/{batch_id}")
+        if not self._files.exists(target):
+            written = self._location(f"{self.path}/{self._write(base, rows)[WHOLE]}")
+            if not (self._files.mkdirs(target.getParent()) and self._files.rename(written, target)):
+                raise RuntimeError(f"batch {batch_id} could not be added to {self.path}")
+        if BATCHES not in base.folders:
+            self._commit(base, rows, {**base.folders, BATCHES: f"{BATCHES}/*"}, None)
+        return self
+
     def merge(
         self,
         changes: DataFrame,
@@ -164,12 +187,19 @@ class Table:
 
     def clustered(self, rows: DataFrame) -> DataFrame:
         """Shuffle rows so that a small part becomes one file and a large one is written by many tasks."""
+        if self._format.long_rows:
+            return rows
         return rows.withColumn(PART, self._part).hint("rebalance", PART).drop(PART)
 
     def _read(self, commit: _Commit, parts: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{commit.folders[part]}" for part in parts if part in commit.folders]
         reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
-        return reader.schema(StructType.fromJson(commit.schema)).load(paths)
+        schema = StructType.fromJson(commit.schema)
+        as_stored = [StructField(self._header(column.name), column.dataType) for column in schema]
+        return reader.schema(StructType(as_stored)).load(paths).toDF(*schema.names)
+
+    def _header(self, column: str) -> str:
+        return self._format.headers.get(column, column)
 
     def _write(self, base: _Commit, rows: DataFrame, order: Sequence[str] = ()) -> dict[str, str]:
         folder = f"v{base.number + 1:06d}-{uuid.uuid4().hex[:8]}"
@@ -178,6 +208,8 @@ class Table:
             rows = rows.withColumn(PART, self._part)
         if order:
             rows = rows.sortWithinPartitions(*division, *order)
+        if self._format.headers:
+            rows = rows.toDF(*map(self._header, rows.columns))
         writer = rows.write.format(self._format.name).options(**self._format.write_options)
         writer.partitionBy(*division).save(f"{self.path}/{folder}")
         if not division:
@@ -188,7 +220,7 @@ class Table:
     def _commit(self, base: _Commit, rows: DataFrame, folders: dict[str, str], progress: Mapping | None) -> "Table":
         commit = _Commit(base.number + 1, rows.schema.jsonValue(), folders, {**base.progress, **(progress or {})})
         draft = self._location(f"{self.path}/_commits/{uuid.uuid4().hex}.draft")
-        final = self._location(f"{self.path}/_commits/{commit.number:012d}.json")
+        final = self._commit_file(commit.number)
         stream = self._files.create(draft, False)
         try:
             stream.write(json.dumps(asdict(commit)).encode())
@@ -198,15 +230,22 @@ class Table:
             raise RuntimeError(f"another job changed {self.path} during this write")
         return self
 
+    def _commit_file(self, number: int):
+        return self._location(f"{self.path}/_commits/{number:012d}.json")
+
     def _latest(self) -> _Commit:
-        commits = self._files.globStatus(self._location(f"{self.path}/_commits/*.json"))
-        if not commits:
-            return _Commit()
-        stream = self._files.open(commits[len(commits) - 1].getPath())
-        try:
-            return _Commit(**json.loads(bytes(stream.readAllBytes())))
-        finally:
-            stream.close()
+        """The commits are listed once. After that it is enough to look for the next one."""
+        listed = () if self._seen.number else self._names(f"{self.path}/_commits/*.json")
+        number = max([self._seen.number, *[int(name.partition(".")[0]) for name in listed]])
+        while self._files.exists(self._commit_file(number + 1)):
+            number += 1
+        if number > self._seen.number:
+            stream = self._files.open(self._commit_file(number))
+            try:
+                self._seen = _Commit(**json.loads(bytes(stream.readAllBytes())))
+            finally:
+                stream.close()
+        return self._seen
 
     def _names(self, pattern: str) -> list[str]:
         return [status.getPath().getName() for status in self._files.globStatus(self._location(pattern)) or ()]

@@ -81,6 +81,13 @@ def test_putting_a_batch_again_does_not_double_it(spark, output):
     assert rows(table.read()) == [(0, "a"), (1, "b")]
 
 
+def test_appended_batches_count_once_and_leave_the_commits_small(spark, output):
+    for batch_id in [0, 1, 1, 2, 3, 4]:
+        table = Table(spark, output).append(batch_id, numbers(spark, batch_id, batch_id + 1, "a"))
+    assert rows(table.read(), "id") == [(number,) for number in range(5)]
+    assert len(list(Path(output).glob("_commits/*.json"))) == len(table.folders()) == 1
+
+
 def test_a_table_never_written_cannot_be_read(spark, output):
     with pytest.raises(FileNotFoundError):
         Table(spark, output).read()
