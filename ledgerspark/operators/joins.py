@@ -1,20 +1,22 @@
-"""Joins shaped so that adaptive execution can split a hot key over many tasks.
+"""Joins shaped so that a hot key is split over many tasks.
 
 Spark splits a skewed join partition only if both inputs come straight from a shuffle, and in an outer join
-only on the preserved side. The operators here arrange for both. A side is broadcast only after its size has
-been checked, as a rule by Spark itself, and is shuffled otherwise.
+only on the preserved side. The operators here arrange for the first, and salt hot keys on the other side. A side is
+broadcast only after its size has been checked, as a rule by Spark itself, and is shuffled otherwise.
 """
 
 from collections.abc import Callable, Sequence
 from functools import cache, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.layout import can_be_skewed
+from ledgerspark.operators.layout import can_be_skewed, fair_share, shuffle_partitions
 
 MAX_BROADCAST_KEYS = 2_000_000
-MAX_TEMPLATE_ROWS = 100_000
+# A batch's ids are measured in so many equal stretches, and pushed into a scan as at most so many ranges.
+ID_STRETCHES, MAX_ID_RANGES = 1024, 16
+_TEMPLATE_COPIES = 8
 
 
 def join_summary(
@@ -47,58 +49,72 @@ def lacking_match(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Da
 def selector(batch: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
     """A function that picks the rows with a batch's keys out of a much larger table.
 
-    The batch is measured once, unless the table is too small for that to pay. The first key is an id, whose range
-    is pushed into the table's scan. Few keys are broadcast, so that the table is not shuffled for their sake.
+    The batch is measured once, unless the table is too small for that to pay. The first key is an id, whose ranges
+    are pushed into the table's scan, so one stray id does not widen it. Few keys are broadcast, so that the table is
+    not shuffled for their sake.
     """
-    wanted = batch.select(*keys)
+    wanted = batch.select(*keys).where(F.isnotnull(keys[0]))
 
     @cache
-    def measure() -> Row:
-        return wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).collect()[0]
+    def measure() -> tuple[int, Column]:
+        count, lowest, highest = wanted.agg(F.count("*"), F.min(keys[0]), F.max(keys[0])).first()
+        ranges = _id_ranges(wanted, keys[0], (highest - lowest) // ID_STRETCHES + 1) if count else []
+        return count, reduce(lambda so_far, bounds: so_far | F.col(keys[0]).between(*bounds), ranges, F.lit(False))
 
     def select(table: DataFrame) -> DataFrame:
-        if not can_be_skewed(table) and not can_be_skewed(wanted):
-            return join_summary(table, wanted, keys, "left_semi")
-        count, lowest, highest = measure()
-        in_range = table.where(F.col(keys[0]).between(lowest, highest))
+        if not can_be_skewed(table):
+            return having_match(table, wanted, keys)
+        count, in_ranges = measure()
         if count > MAX_BROADCAST_KEYS:
-            return having_match(in_range, wanted, keys)
-        return join_summary(in_range, F.broadcast(wanted), keys, "left_semi")
+            return having_match(table.where(in_ranges), wanted, keys)
+        return join_summary(table.where(in_ranges), F.broadcast(wanted), keys, "left_semi")
 
     return select
 
 
-def attach_optional(
-    rows: DataFrame, details: DataFrame, key: str, owners: DataFrame | None = None, nullable: bool = False
-) -> DataFrame:
-    """A left join that can be split when the *details* of one key are too many for a task.
+def attach_optional(rows: DataFrame, details: DataFrame, key: str, counts: DataFrame | None = None) -> DataFrame:
+    """A left join that is split where the *details* of one key are too many for a task.
 
-    Every key without details gets one all-null detail, after which an inner join gives the same result.
-    `owners` is a cheaper source of all the rows' keys; `nullable` says that rows may have a null key.
-    Details too small to skew anything take a plain left join.
+    Such keys are looked for first, in `counts` (key and number of details) if the caller has them. Their details are
+    dealt out by a hash of their numbers and dates, and their rows are repeated to meet each share. Without any, this
+    is a plain left join.
     """
-    if not can_be_skewed(details):
+    hot, shares = _hot_keys(details, key, counts) if can_be_skewed(details) else ([], 1)
+    if not hot:
         return rows.join(details, key, "left")
-    present = details.where(f"{key} IS NOT NULL")
-    wanted = (rows if owners is None else owners).selectExpr(key, "false AS found")
-    keys = wanted.union(present.selectExpr(key, "true")).groupBy(key).agg(F.max("found").alias("found"))
-    padded = present.unionByName(keys.where("NOT found").select(key), allowMissingColumns=True)
-    condition = F.expr(f"{key} {'<=>' if nullable else '='} _detail_key")
-    return rows.join(padded.withColumnRenamed(key, "_detail_key"), condition).drop("_detail_key")
+    salts = F.when(F.col(key).isin(hot), shares).otherwise(1)
+    figures = [name for name, kind in details.dtypes if kind != "string"]
+    dealt = details.withColumns({"_salt": F.pmod(F.hash(*figures), salts), "_found": F.lit(True)})
+    repeated = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return repeated.join(dealt, [key, "_salt"], "left").where((salts == 1) | F.col("_found")).drop("_salt", "_found")
 
 
 def repeat_template(owners: DataFrame, template: DataFrame) -> DataFrame:
-    """Give every owner its own copy of a report layout.
-
-    The layout travels as one array and is unfolded where each owner already is, so nothing is joined or
-    shuffled. A table of more than `MAX_TEMPLATE_ROWS` rows is no layout and fails the query.
-    """
-    lines = F.collect_list(F.struct(*template.columns))
-    too_long = F.raise_error(f"a report template may have at most {MAX_TEMPLATE_ROWS} lines")
-    layout = template.agg(F.when(F.count("*") <= MAX_TEMPLATE_ROWS, lines).otherwise(too_long))
-    return owners.withColumn("_layout", layout.scalar()).select(*owners.columns, F.inline("_layout"))
+    """Give every owner its own copy of a report layout, which Spark broadcasts if it is as small as usual."""
+    copies = template.withColumn("_copy", F.explode(F.lit(list(range(_TEMPLATE_COPIES)))))
+    dealt = owners.withColumn("_copy", F.pmod(F.hash(*owners.columns), F.lit(_TEMPLATE_COPIES)))
+    return dealt.join(copies, "_copy").drop("_copy")
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of frames that have the same columns."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def _id_ranges(rows: DataFrame, key: str, stretch: int) -> list[tuple[int, int]]:
+    """A few ranges that hold all the ids and leave out the widest gaps between them."""
+    stretches = rows.groupBy(F.expr(f"{key} div {stretch}")).agg(F.min(key), F.max(key))
+    found = sorted(row[1:] for row in stretches.collect())
+    gaps = sorted(((low - high, high, low) for (_, high), (low, _) in zip(found, found[1:])), reverse=True)
+    inner = [bound for width, *bounds in gaps[: MAX_ID_RANGES - 1] if width > 1 for bound in bounds]
+    bounds = sorted([found[0][0], *inner, found[-1][1]])
+    return list(zip(bounds[::2], bounds[1::2]))
+
+
+def _hot_keys(details: DataFrame, key: str, counts: DataFrame | None) -> tuple[list, int]:
+    """The keys with more than a task's fair share of the details, and into how many shares the largest should go."""
+    counts = (details.groupBy(key).count() if counts is None else counts).toDF(key, "count")
+    limit = fair_share(details, details.count())
+    hot = counts.where(F.isnotnull(key) & (F.col("count") > limit)).collect()
+    largest = max((count for _, count in hot), default=0)
+    return [value for value, _ in hot], min(4 * largest // limit, shuffle_partitions(details))

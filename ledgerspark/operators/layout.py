@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 # Shuffled rows can take this many times the space that they take in compressed columnar files.
 SHUFFLE_GROWTH = 16
+# A group of up to this many rows is never worth splitting, however small the rest of the input is.
+HOT_GROUP_ROWS = "spark.ledgerspark.hotGroupRows"
+DEFAULT_HOT_GROUP_ROWS = 100_000
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -12,6 +15,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fair_share(rows: DataFrame, row_count: int) -> int:
+    """The most rows that one group of so many may put in a task. Fewer groups than there are tasks can exceed it."""
+    floor = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
+    return max(floor, row_count // shuffle_partitions(rows))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of a small input, by a hash of the keys, before costly per-row work.
 

@@ -14,13 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerspark.operators.joins import join_summary
-from ledgerspark.operators.layout import shuffle_partitions
+from ledgerspark.operators.layout import fair_share
 from ledgerspark.sources.scratch import stage
 
-# A group of up to this many rows is never worth slicing, however small the rest of the input is.
-HOT_GROUP_ROWS = "spark.ledgerspark.hotGroupRows"
-DEFAULT_HOT_GROUP_ROWS = 100_000
-
 
 @dataclass(frozen=True)
 class Running:
@@ -96,8 +92,7 @@ def _by_group_size(
         return for_hot(rows)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
     largest, overall = sizes.agg(F.max("_size"), F.sum("_size")).collect()[0]
-    floor = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, str(DEFAULT_HOT_GROUP_ROWS)))
-    limit = max(floor, (overall or 0) // shuffle_partitions(rows))
+    limit = fair_share(rows, overall or 0)
     if (largest or 0) <= limit:
         return for_ordinary(rows)
     # Fewer groups than there are shuffle partitions can exceed a fair share, which bounds this broadcast.

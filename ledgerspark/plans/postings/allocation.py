@@ -10,7 +10,7 @@ from ledgerspark.functions.text import fold, fold_label
 from ledgerspark.operators.joins import join_summary
 from ledgerspark.operators.layout import spread
 from ledgerspark.operators.ordered import with_row_number
-from ledgerspark.plans.postings.combinations import annotated_lines, with_lookups, with_splits
+from ledgerspark.plans.postings.combinations import annotated_lines, line_totals, with_lookups, with_splits
 from ledgerspark.plans.postings.rules import STANDARD_RULES, PostingRules
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.scratch import stage
@@ -41,7 +41,7 @@ def split_shares(splits: DataFrame) -> DataFrame:
 
 def zero_total_lines(books: Books) -> DataFrame:
     """The lines that cannot be posted because their splits cancel out, with the reason."""
-    cancelled = split_totals(books.splits).where("document_amount = 0")
+    cancelled = line_totals(books).where("document_amount = 0")
     lines = join_summary(books.lines, cancelled, ["line_id"], "left_semi")
     return lines.withColumn("reason", F.lit("splits_total_zero"))
 
@@ -55,7 +55,7 @@ def allocated(books: Books, rules: PostingRules = STANDARD_RULES, in_ranges: boo
     `in_ranges` partitions the rows by ranges of the `EXPORT_ORDER` before they are priced. Sorting the finished
     postings then takes no further shuffle, and they are not computed a second time to sample the ranges.
     """
-    lines = annotated_lines(books, split_totals(books.splits))
+    lines = annotated_lines(books, line_totals(books).drop("split_count"))
     postable = F.expr("document_amount IS DISTINCT FROM 0")
     if rules.fail_on_zero:
         postable = F.when(postable, True).otherwise(_failure("its splits total zero"))

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ledgerspark.operators.joins import attach_optional, join_summary, selector, stack
 from ledgerspark.operators.layout import can_be_skewed, spread
+from ledgerspark.session import side_by_side
 from ledgerspark.sources import schemas
 from ledgerspark.sources.books import Books
+from ledgerspark.sources.scratch import stage
 
 # The column of `lookups` that holds each kind's value. Cost types and projects have only ids.
 LOOKUP_VALUES = {
@@ -43,16 +45,21 @@ def annotated_lines(books: Books, line_figures: DataFrame | None = None) -> Data
     lines = books.lines.withColumnsRenamed(_LINE_NAMES)
     notes = books.accountant_notes.withColumnsRenamed(_NOTE_NAMES)
     # Large notes are joined by a shuffle, which spreads the lines by itself.
-    noted = attach_optional(lines if can_be_skewed(notes) else spread(lines, "line_id"), notes, "line_id", lines)
+    noted = attach_optional(lines if can_be_skewed(notes) else spread(lines, "line_id"), notes, "line_id")
     if line_figures is not None:
         noted = join_summary(noted, line_figures, ["line_id"])
-    described = attach_optional(noted, books.key_account_notes, "external_id", lines, nullable=True)
+    described = attach_optional(noted, books.key_account_notes, "external_id")
     return described.withColumn("document_date", F.coalesce("invoice_issue_date", "payment_date"))
 
 
+def line_totals(books: Books) -> DataFrame:
+    """Each line's `split_count` and `document_amount`, the sum of its splits. Large books compute them only once."""
+    return books.derived(_line_totals)
+
+
 def with_splits(lines: DataFrame, books: Books) -> DataFrame:
     """Repeat annotated lines for each of their splits."""
-    return attach_optional(lines, books.splits, "line_id", books.lines)
+    return attach_optional(lines, books.splits, "line_id", line_totals(books).select("line_id", "split_count"))
 
 
 def combinations(books: Books) -> DataFrame:
@@ -87,11 +94,23 @@ def with_lookups(rows: DataFrame, books: Books, *kinds: str) -> DataFrame:
 
 
 def books_of_lines(books: Books, lines: DataFrame) -> Books:
-    """The books reduced to the given lines and to the splits and notes that belong to them."""
+    """The books reduced to the given lines and to the splits and notes that belong to them, which are fetched once."""
     of_lines, of_transactions = selector(lines, "line_id"), selector(lines, "external_id")
+    splits, accountant_notes, key_account_notes = side_by_side(
+        books.spark,
+        lambda: stage(of_lines(books.splits)),
+        lambda: stage(of_lines(books.accountant_notes)),
+        lambda: stage(of_transactions(books.key_account_notes)),
+    )
     return books.with_tables(
         bank_statement_details=lines,
-        dimensions_controlling=of_lines(books.splits),
-        dimensions_accountant=of_lines(books.accountant_notes),
-        dimensions_key_account=of_transactions(books.key_account_notes),
+        dimensions_controlling=splits,
+        dimensions_accountant=accountant_notes,
+        dimensions_key_account=key_account_notes,
     )
+
+
+def _line_totals(books: Books) -> DataFrame:
+    per_line = books.splits.where("line_id IS NOT NULL").groupBy("line_id")
+    totals = per_line.agg(F.count("*").alias("split_count"), F.sum("position_amount").alias("document_amount"))
+    return stage(totals) if can_be_skewed(books.splits) else totals

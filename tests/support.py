@@ -37,6 +37,8 @@ _ARROW_TYPES = {
 
 def data_folder(name: str) -> str:
     """One of the generated data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -95,6 +97,12 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def largest_task_share(frame: DataFrame, condition: str) -> float:
+    """Of the rows that meet a condition, the largest share that one task of the last stage produces."""
+    tasks = Counter(task for task, met in frame.selectExpr("spark_partition_id()", condition).collect() if met)
+    return max(tasks.values()) / tasks.total()
+
+
 def lose_executor(spark: SparkSession) -> None:
     """Make the scheduler forget all shuffle output and cached blocks, as it does when their executor dies."""
     environment = spark.sparkContext._jsc.sc().env()

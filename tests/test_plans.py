@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark import Books
+from ledgerspark.operators import joins
+from ledgerspark.operators.layout import HOT_GROUP_ROWS
 from ledgerspark.plans.ledger import balances, tax, thin_cap
 from ledgerspark.plans.ledger.rules import YEAR_END
 from ledgerspark.plans.postings import allocation, export, queries
 from ledgerspark.plans.settlements import analysis
-from tests.support import CLUSTER_IN_MINIATURE, MANY_TASKS, data_folder, final_plan
+from ledgerspark.sources.scratch import stage
+from tests.support import CLUSTER_IN_MINIATURE, MANY_TASKS, data_folder, final_plan, largest_task_share
 
 PLANS = {
     "postings": export.postings,
@@ -32,7 +35,8 @@ def plan_of(frame) -> str:
 
 
 @pytest.mark.parametrize("name", PLANS)
-def test_no_python_no_nested_loops_and_no_broadcast_beyond_the_size_check(books, name):
+def test_no_python_no_nested_loops_and_no_broadcast_beyond_the_size_check(books, monkeypatch, name):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", 0)
     assert not re.search("Python|Cartesian|NestedLoop|Broadcast", plan_of(PLANS[name](books)))
 
 
@@ -50,9 +54,16 @@ def test_a_hot_key_in_any_one_input_of_the_export_is_split(spark, configure, tmp
     hot_value = generated.lines.where(f"{key} IS NOT NULL").first()[key]
     heated = generated.table(table).withColumn(key, F.expr(f"IF(rand(1) < 0.33, {hot_value}, {key})"))
     heated.repartition(4).write.parquet(str(tmp_path / table))
-    configure({**CLUSTER_IN_MINIATURE, **MANY_TASKS, "spark.sql.shuffle.partitions": 16})
+    configure({**CLUSTER_IN_MINIATURE, **MANY_TASKS, HOT_GROUP_ROWS: 100, "spark.sql.shuffle.partitions": 16})
     books = generated.with_tables(**{table: spark.read.parquet(str(tmp_path / table))})
-    assert "skew=true" in final_plan(allocation.allocated(books))
+    allocated = allocation.allocated(books)
+    assert ("skew=true" if table == "bank_statement_details" else "_salt") in final_plan(allocated)
+    assert largest_task_share(stage(allocated), f"{key} = {hot_value}") < 0.5
+
+
+def test_the_export_of_large_books_scans_each_fact_table_once(books):
+    scanned = re.findall(r"(bank_statement_details|dimensions_\w+)\.parquet", plan_of(export.postings(books)))
+    assert len(scanned) == len(set(scanned)) == 4
 
 
 def test_amounts_are_computed_without_reading_any_long_text(spark, odd_folder, books):

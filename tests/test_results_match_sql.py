@@ -6,7 +6,7 @@ from importlib import import_module
 import pytest
 
 from ledgerspark.catalog import all_queries
-from ledgerspark.operators.ordered import HOT_GROUP_ROWS
+from ledgerspark.operators.layout import HOT_GROUP_ROWS
 from tests.support import (
     CLUSTER_IN_MINIATURE,
     MANY_TASKS,
