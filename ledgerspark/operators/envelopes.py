@@ -1,55 +1,63 @@
-"""Serialise groups of rows as ordered JSON arrays of bounded size."""
+"""Serialise groups of rows as ordered JSON arrays."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.ordered import running_sum, with_preceding
-from ledgerspark.sources.scratch import stage
-
-# One JSON value is put together by one task, so this bounds what a task has to hold.
-MAX_JSON_BYTES = "spark.ledgerspark.maxJsonBytes"
-DEFAULT_MAX_JSON_BYTES = 256 << 20
+# Elements are joined into chunks of about this size first, so a task never holds a whole group as separate objects.
+CHUNK_BYTES = 1 << 20
+# The longest value that the JVM can hold.
+LONGEST_VALUE = 2**31 - 16
 
 
 def json_arrays(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], element: Column, **sums: Column
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[Column],
+    element: Column,
+    groups: DataFrame | None = None,
+    together: Column | None = None,
+    **sums: Column,
 ) -> DataFrame:
-    """One row per group with its elements as the JSON array `data`, and their `element_count`.
+    """Exactly one row per group, with its elements as the JSON array `data` and their `element_count`.
 
     `element` is a struct, whose null fields are left out. `order` sorts ascending with nulls first; ties go
     by the JSON text, so the same rows always give the same bytes. Each of `sums` is totalled beside the array.
+    Keys in `groups` that have no rows get null `data`. Groups with the same value of `together`, an expression over
+    the keys, are built by the same task and so can share a file.
 
-    A group too large for one value is neither cut off nor gathered in one task. It continues over several
-    rows, each a valid array, which are read in the order of `part_number`. Other groups have only part 1.
+    Rows are shuffled once and put in order by Spark's spilling sort; the text is built last. A group too large for
+    any one value fails the query.
     """
     sort_keys = [f"_sort_{index}" for index in range(len(order))]
-    texts = stage(
-        rows.select(
-            *keys,
-            *[expression.alias(name) for name, expression in zip(sort_keys, order)],
-            F.to_json(element, {"ignoreNullFields": "true"}).alias("_json"),
-            *[amount.alias(name) for name, amount in sums.items()],
-        )
+    texts = rows.select(
+        *keys,
+        *[expression.alias(name) for name, expression in zip(sort_keys, order)],
+        F.to_json(element, {"ignoreNullFields": "true"}).alias("_json"),
+        *[amount.alias(name) for name, amount in sums.items()],
     )
-    in_order = F.sort_array(F.collect_list(F.struct(*sort_keys, "_json")))["_json"]
+    if groups is not None:
+        texts = texts.unionByName(groups.select(*keys), allowMissingColumns=True)
+    if together is not None:
+        texts, keys = texts.withColumn("_together", together).repartition("_together"), ["_together", *keys]
+
+    so_far = Window.partitionBy(*keys).orderBy(*sort_keys, "_json").rowsBetween(Window.unboundedPreceding, 0)
+    too_large = "a report is too large for one JSON value; take it as rows (settlement_report_rows, thin_cap_lines)"
+    chunk = F.expr(f"IF(_end > {LONGEST_VALUE}, raise_error('{too_large}'), _end div {CHUNK_BYTES}) AS _chunk")
+    totals = [F.sum(name).alias(name) for name in sums]
     return (
-        _with_part_number(texts, keys, [*sort_keys, "_json"])
-        .groupBy(*keys, "part_number")
+        texts.withColumn("_end", F.sum(F.octet_length("_json") + 1).over(so_far))
+        .groupBy(*keys, chunk)
+        .agg(_joined("_end").alias("_json"), F.count("_json").alias("_count"), *totals)
+        .groupBy(*keys)
         .agg(
-            F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("data"),
-            F.count("*").alias("element_count"),
-            *[F.sum(name).alias(name) for name in sums],
+            F.concat(F.lit("["), _joined("_chunk"), F.lit("]")).alias("data"),
+            F.sum("_count").alias("element_count"),
+            *totals,
         )
     )
 
 
-def _with_part_number(texts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    limit = int(texts.sparkSession.conf.get(MAX_JSON_BYTES, str(DEFAULT_MAX_JSON_BYTES)))
-    size = F.octet_length("_json") + 1
-    largest = texts.groupBy(*keys).agg(F.sum(size).alias("bytes")).agg(F.max("bytes")).collect()[0][0]
-    if (largest or 0) <= limit:
-        return texts.withColumn("part_number", F.lit(1))
-    placed = with_preceding(texts, keys, order, _offset=running_sum(size))
-    return placed.withColumn("part_number", F.expr(f"int(coalesce(_offset, 0) div {limit} + 1)"))
+def _joined(order: str) -> Column:
+    return F.expr(f"listagg(_json, ',') WITHIN GROUP (ORDER BY {order})")

@@ -101,14 +101,13 @@ def publish_reports(books: Books, path: str, as_of: datetime, rules: ThinCapRule
         return thin_cap.json_reports(lines, rules).withColumnRenamed("as_of", "create_date")
 
     built = side_by_side(books.spark, lambda: tenant_reports(books.reports), thin_cap_reports)
-    reports = stack([kind.select(*STORE_KEY, "part_number", "data") for kind in built])
+    reports = stack([kind.select(*STORE_KEY, "data") for kind in built])
     return report_store(books.spark, path).upsert(reports, STORE_KEY)
 
 
 def store_contents(store: Table) -> DataFrame:
     """Each published report with the number and the sum of its elements, as read from its JSON."""
-    per_report = with_json_totals(store.read()).groupBy(*STORE_KEY)
-    return per_report.agg(F.sum("element_count").alias("element_count"), total("total").alias("total"))
+    return with_json_totals(store.read()).select(*STORE_KEY, "element_count", "total")
 
 
 def with_json_totals(reports: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from ledgerspark.functions.money import total
 from ledgerspark.operators.documents import good, read_elements
 from ledgerspark.operators.hierarchy import descendant_sums, without_descendants
 from ledgerspark.operators.history import latest_at
-from ledgerspark.operators.joins import join_summary
+from ledgerspark.operators.joins import having_match, join_summary, selector
 from ledgerspark.operators.ordered import running_max, with_preceding
 from ledgerspark.plans.ledger.chart import charted
 from ledgerspark.plans.ledger.rules import CREDIT, DEBIT
@@ -35,8 +35,19 @@ def stamped(balances: DataFrame, moments: Sequence[datetime]) -> DataFrame:
 
 
 def balance_elements(balances: DataFrame, documents: DataFrame) -> DataFrame:
-    """The typed elements behind balance rows, unreadable ones included. Other documents are not parsed."""
-    return read_elements(balances.join(documents, "amount_payload_id"), BALANCE_DOCUMENTS)
+    """The typed elements behind balance rows, unreadable ones included.
+
+    A document is parsed once, however many rows share it, and other documents are not parsed.
+    """
+    needed = selector(balances, "amount_payload_id")(documents)
+    return balances.join(read_elements(needed, BALANCE_DOCUMENTS), "amount_payload_id")
+
+
+def elements_at(books: Books, moments: Sequence[datetime], accounts: DataFrame | None = None) -> DataFrame:
+    """The `balance_elements` of the rows stamped at the moments, for some accounts or all."""
+    rows = stamped(books.balances, moments)
+    rows = rows if accounts is None else having_match(rows, accounts, ["account_id"])
+    return balance_elements(rows, books.balance_documents)
 
 
 def all_balance_elements(books: Books) -> DataFrame:
@@ -61,9 +72,9 @@ def side_totals(elements: DataFrame) -> DataFrame:
     return side_balances(elements).groupBy("as_of", "account_id", "side").agg(F.sum("balance").alias("balance"))
 
 
-def side_totals_at(books: Books, moments: Sequence[datetime]) -> DataFrame:
-    """The `side_totals` of the balances stamped at the moments."""
-    return side_totals(balance_elements(stamped(books.balances, moments), books.balance_documents))
+def side_totals_at(books: Books, moments: Sequence[datetime], accounts: DataFrame | None = None) -> DataFrame:
+    """The `side_totals` of the balances stamped at the moments, for some accounts or all."""
+    return side_totals(elements_at(books, moments, accounts))
 
 
 def dated_balances(books: Books) -> DataFrame:

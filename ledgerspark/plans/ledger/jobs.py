@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import period_of
 from ledgerspark.operators.documents import refuse_any, rejected
-from ledgerspark.operators.joins import having_match
 from ledgerspark.plans.ledger import balances, mappings, review, thin_cap
 from ledgerspark.plans.ledger.chart import books_of_tenant
 from ledgerspark.plans.ledger.rules import INPUT_TABLES, STANDARD_RULES, ThinCapRules
@@ -37,15 +36,13 @@ def run_thin_cap_report(
     spark, moments = books.spark, [as_of]
     if tenant_id is not None:
         books = books_of_tenant(books, tenant_id)
-    in_force, mapped, figures = side_by_side(
+    in_force = stage(mappings.leaf_versions(books, moments, rules))
+    mapped, figures = side_by_side(
         spark,
-        lambda: stage(mappings.leaf_versions(books, moments, rules)),
-        lambda: stage(mappings.mapping_elements(books.mapping_documents)),
-        lambda: stage(balances.balance_elements(balances.stamped(books.balances, moments), books.balance_documents)),
+        lambda: stage(mappings.elements_named_by(in_force, books)),
+        lambda: stage(balances.elements_at(books, moments, in_force)),
     )
-    mapping_rejects = _quarantined(having_match(mapped, in_force, ["map_entry_id"]), MAPPING_DOCUMENTS)
-    balance_rejects = _quarantined(having_match(figures, in_force, ["account_id"]), BALANCE_DOCUMENTS)
-    rejects = mapping_rejects.union(balance_rejects).distinct()
+    rejects = _quarantined(mapped, MAPPING_DOCUMENTS).union(_quarantined(figures, BALANCE_DOCUMENTS)).distinct()
     if strict:
         refuse_any(rejects)
 
@@ -67,7 +64,7 @@ def run_thin_cap_report(
 def stored_reports(spark: SparkSession, output: str, as_of: datetime) -> Table:
     """The table in which `run_thin_cap_report` keeps the reports of one moment."""
     path = f"{output}/reports/{as_of.isoformat().replace(':', '')}"
-    return Table(spark, path, id_range("tenant_id", width=64), PARQUET_LONG_ROWS)
+    return Table(spark, path, id_range("tenant_id", width=thin_cap.TENANTS_PER_FILE), PARQUET_LONG_ROWS)
 
 
 def stage_positions(books: Books, output: str, as_of: datetime, rules: ThinCapRules = STANDARD_RULES) -> DataFrame:

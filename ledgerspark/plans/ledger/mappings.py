@@ -14,11 +14,13 @@ from ledgerspark.functions.dates import moment
 from ledgerspark.functions.text import is_label
 from ledgerspark.operators.documents import good, read_elements
 from ledgerspark.operators.history import latest_at
+from ledgerspark.operators.joins import selector
 from ledgerspark.operators.ordered import running_min, with_preceding
 from ledgerspark.plans.ledger.chart import leaf_accounts
 from ledgerspark.plans.ledger.rules import SIDE_NAMES, STANDARD_RULES, ThinCapRules
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.schemas import MAPPING_DOCUMENTS
+from ledgerspark.sources.scratch import stage
 
 
 def dated_versions(versions: DataFrame) -> DataFrame:
@@ -60,6 +62,11 @@ def mapping_elements(documents: DataFrame) -> DataFrame:
     return read_elements(documents, MAPPING_DOCUMENTS)
 
 
+def elements_named_by(versions: DataFrame, books: Books) -> DataFrame:
+    """The `mapping_elements` of the versions' documents. Each is parsed once, and no other is."""
+    return mapping_elements(selector(versions, "map_entry_id")(books.mapping_documents))
+
+
 def side_of(name: str) -> Column:
     """The side that a mapping element's name stands for; null for any other name."""
     return F.coalesce(*[F.when(is_label(name, label), side) for label, side in SIDE_NAMES.items()])
@@ -77,10 +84,11 @@ def leaf_versions(books: Books, moments: Sequence[datetime], rules: ThinCapRules
     return leaf_accounts(books.accounts, rules).join(versions_in_force(books.mapping_versions, moments), "account_id")
 
 
-def account_links(books: Books, moments: Sequence[datetime], rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
-    """The leaf accounts' links into the report at each moment. No earlier version stands in for a broken one.
+def with_links(versions: DataFrame, books: Books, rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
+    """Each of some staged versions with its links into the report."""
+    return versions.join(links(elements_named_by(versions, books), rules.template_reports), "map_entry_id")
 
-    Documents are decoded where they are read, so their text is neither shuffled nor parsed once per moment.
-    """
-    decoded = links(mapping_elements(books.mapping_documents), rules.template_reports)
-    return leaf_versions(books, moments, rules).join(decoded, "map_entry_id")
+
+def account_links(books: Books, moments: Sequence[datetime], rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
+    """The leaf accounts' links into the report at each moment. No earlier version stands in for a broken one."""
+    return with_links(stage(leaf_versions(books, moments, rules)), books, rules)

@@ -14,7 +14,7 @@ from ledgerspark.sources.scratch import new_folder, stage
 def thin_cap_report(spark: SparkSession, folder: str, as_of: datetime = YEAR_END) -> DataFrame:
     """Run the thin-capitalisation job: one JSON report per tenant, with control figures."""
     reports = jobs.run_thin_cap_report(Books(spark, folder), new_folder(spark, "thin-cap-report"), as_of)
-    return reports.drop("as_of", "part_number")
+    return reports.drop("as_of")
 
 
 def leaf_accounts(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,9 +74,10 @@ def thin_cap_lines(spark: SparkSession, folder: str, as_of: datetime = YEAR_END)
     return thin_cap.ranked(lines).drop("as_of")
 
 
-def thin_cap_history(spark: SparkSession, folder: str, year: int = YEAR) -> DataFrame:
+def thin_cap_history(spark: SparkSession, folder: str, year: int = YEAR, months_per_commit: int = 6) -> DataFrame:
     """Store and return the report's lines at every month-end, each under the mappings in force then."""
-    return jobs.backfill_thin_cap(Books(spark, folder), new_folder(spark, "thin-cap-history"), month_ends(year)).read()
+    books, output = Books(spark, folder), new_folder(spark, "thin-cap-history")
+    return jobs.backfill_thin_cap(books, output, month_ends(year), days_per_commit=months_per_commit).read()
 
 
 def unmapped_balances(spark: SparkSession, folder: str, as_of: datetime = YEAR_END) -> DataFrame:

@@ -11,26 +11,25 @@ from ledgerspark.functions.money import TOTAL, total_if
 from ledgerspark.operators.joins import join_summary, stack
 from ledgerspark.plans.ledger.balances import side_totals_at
 from ledgerspark.plans.ledger.chart import leaf_accounts
-from ledgerspark.plans.ledger.mappings import account_links, links, mapping_elements, versions_in_force
+from ledgerspark.plans.ledger.mappings import account_links, elements_named_by, links, versions_in_force
 from ledgerspark.plans.ledger.rules import STANDARD_RULES, ThinCapRules
 from ledgerspark.plans.ledger.thin_cap import template
 from ledgerspark.sources.books import Books
+from ledgerspark.sources.scratch import stage
 
 
 def unmapped_balances(books: Books, as_of: datetime, rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
     """The sides of leaf accounts that have balances but reach no line of the report, with the `reason`."""
     on_report = template(books.tree_nodes, rules).selectExpr("tree_node_id", "true AS on_report")
+    in_force = versions_in_force(books.mapping_versions, [as_of]).drop("as_of")
+    leaves = stage(leaf_accounts(books.accounts, rules).join(in_force, "account_id", "left"))
     coverage = (
-        links(mapping_elements(books.mapping_documents), rules.template_reports)
+        links(elements_named_by(leaves, books), rules.template_reports)
         .join(on_report, "tree_node_id", "left")
         .groupBy("map_entry_id", "side")
         .agg(F.count("on_report").alias("report_links"))
     )
-    sides = (
-        leaf_accounts(books.accounts, rules)
-        .join(versions_in_force(books.mapping_versions, [as_of]).drop("as_of"), "account_id", "left")
-        .join(side_totals_at(books, [as_of]), "account_id")
-    )
+    sides = leaves.join(side_totals_at(books, [as_of], leaves), "account_id")
     reason = """CASE WHEN map_version_id IS NULL THEN 'no_version'
                      WHEN report_links IS NULL THEN 'no_mapping' ELSE 'off_report' END"""
     return (

@@ -267,7 +267,7 @@ FROM chart WHERE tenant_id IS NOT NULL"""
 _ACCOUNT_JSON = json_object({"Node": ("node", True), "Account": ("symbol", True), "Name": ("account_name", True)})
 
 JSON_ORDERED_ARRAY = f"""{_STEPS}
-SELECT tenant_id, 1 AS part_number,
+SELECT tenant_id,
        '[' || string_agg(entry, ',' ORDER BY {_steps("path")} NULLS FIRST, entry) || ']' AS data,
        count(*) AS element_count
 FROM (SELECT *, {_ACCOUNT_JSON} AS entry FROM chart WHERE tenant_id IS NOT NULL) GROUP BY tenant_id"""

@@ -11,15 +11,17 @@ from pyspark.sql import functions as F
 from ledgerspark.functions import paths
 from ledgerspark.functions.money import TOTAL, or_zero, rounded_ratio, total_if
 from ledgerspark.functions.text import is_label
+from ledgerspark.operators.documents import read_elements
 from ledgerspark.operators.hierarchy import subtree_members, without_children
-from ledgerspark.operators.joins import repeat_template
+from ledgerspark.operators.joins import join_summary, repeat_template
 from ledgerspark.operators.ordered import with_rank
-from ledgerspark.plans.ledger.balances import side_totals_at
+from ledgerspark.plans.ledger.balances import side_totals, side_totals_at, stamped
 from ledgerspark.plans.ledger.chart import charted
-from ledgerspark.plans.ledger.mappings import links, mapping_elements, versions_in_force
+from ledgerspark.plans.ledger.mappings import elements_named_by, links, versions_in_force
 from ledgerspark.plans.ledger.rules import CREDIT, EBITDA, EXCESS, STANDARD_RULES, ThinCapRules
-from ledgerspark.plans.ledger.thin_cap import REPORT, REPORT_LINE, linked_balances, reports_due
+from ledgerspark.plans.ledger.thin_cap import REPORT, REPORT_LINE, reports_due
 from ledgerspark.sources.books import Books
+from ledgerspark.sources.schemas import BALANCE_DOCUMENTS
 from ledgerspark.sources.scratch import stage
 
 
@@ -40,17 +42,21 @@ def tree_totals(books: Books, moments: Sequence[datetime]) -> DataFrame:
     """
     layout = books.tree_nodes.select("tree_node_id", "report_id")
     lines = repeat_template(reports_due(books, moments), layout)
-    filled = lines.join(_subtree_sums(books, moments, books.tree_nodes), REPORT_LINE, "left")
+    filled = lines.join(_subtree_sums(_own_amounts(books, moments), books, books.tree_nodes), REPORT_LINE, "left")
     return filled.withColumns({name: or_zero(name) for name in ("own_amount", "total", "shown")})
 
 
 def financing_figures(books: Books, moments: Sequence[datetime], rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
     """Each tenant's `excess` of financing costs over financing income, and its `ebitda`, at each moment."""
+    return _financing_figures(_own_amounts(books, moments), books, moments, rules)
+
+
+def _financing_figures(amounts: DataFrame, books: Books, moments: Sequence[datetime], rules: ThinCapRules) -> DataFrame:
     captions = {"excess": rules.caption(EXCESS), "ebitda": rules.caption(EBITDA)}
     in_report = F.col("report_id").isin(*rules.template_reports)
     heads = books.tree_nodes.where(in_report & is_label("description", *captions.values()))
     figures = (
-        _subtree_sums(books, moments, heads)
+        _subtree_sums(amounts, books, heads)
         .join(heads, "tree_node_id")
         .groupBy(*REPORT)
         .agg(*[total_if(is_label("description", caption), "shown").alias(name) for name, caption in captions.items()])
@@ -110,25 +116,44 @@ def deduction_limits(yearly: DataFrame, limit: DeductionLimit = DeductionLimit()
 def tax_limits(
     books: Books, years: range, limit: DeductionLimit = DeductionLimit(), rules: ThinCapRules = STANDARD_RULES
 ) -> DataFrame:
-    """`deduction_limits` over the trial balances stamped on 31 December of consecutive years."""
-    figures = financing_figures(books, [datetime(year, 12, 31) for year in years], rules)
+    """`deduction_limits` over the trial balances stamped on 31 December of consecutive years.
+
+    Closing balances that are only in the books' archive count too. The mappings of their time are no longer known, so
+    they take those of the last year. Of an archived balance that was stored several times, the last counts.
+    """
+    moments = [datetime(year, 12, 31) for year in years]
+    amounts, archive = _own_amounts(books, moments), books.archived_balances()
+    if archive is not None:
+        closing, key = stamped(archive, moments), ["account_id", "create_date"]
+        latest = closing.groupBy(*key).agg(F.max("archived_balance_id").alias("archived_balance_id"))
+        wanted = latest.join(stamped(books.balances, moments), key, "left_anti")
+        sides = side_totals(read_elements(closing.join(wanted, "archived_balance_id", "left_semi"), BALANCE_DOCUMENTS))
+        amounts = amounts.unionByName(_per_node(_node_links(books, moments[-1:]).drop("as_of"), sides))
+    figures = _financing_figures(amounts, books, moments, rules)
     return deduction_limits(figures.withColumn("tax_year", F.year("as_of")), limit)
 
 
 def _own_amounts(books: Books, moments: Sequence[datetime]) -> DataFrame:
     """Credit minus debit of the childless accounts, of any type, that are linked to each node."""
-    decoded = links(mapping_elements(books.mapping_documents))
-    node_links = decoded.join(books.tree_nodes, ["tree_node_id", "report_id"], "left_semi")
-    linked = (
-        without_children(charted(books.accounts), ["tenant_id"], "path")
-        .join(versions_in_force(books.mapping_versions, moments), "account_id")
-        .join(node_links.select("map_entry_id", "side", "tree_node_id").distinct(), "map_entry_id")
-    )
-    per_node = linked_balances(linked, side_totals_at(books, moments)).groupBy(*REPORT_LINE)
+    linked = _node_links(books, moments)
+    return _per_node(linked, side_totals_at(books, moments, linked))
+
+
+def _node_links(books: Books, moments: Sequence[datetime]) -> DataFrame:
+    childless = without_children(charted(books.accounts), ["tenant_id"], "path").select("account_id", "tenant_id")
+    in_force = stage(childless.join(versions_in_force(books.mapping_versions, moments), "account_id"))
+    known = links(elements_named_by(in_force, books)).join(books.tree_nodes, ["tree_node_id", "report_id"], "left_semi")
+    return stage(in_force.join(known.select("map_entry_id", "side", "tree_node_id").distinct(), "map_entry_id"))
+
+
+def _per_node(linked: DataFrame, sides: DataFrame) -> DataFrame:
+    """Links without a moment hold at all of them."""
+    keys = [key for key in ("as_of", "account_id", "side") if key in linked.columns]
+    per_node = join_summary(linked, sides, keys, "inner").groupBy(*REPORT_LINE)
     return per_node.agg(F.expr(f"sum(IF(side = '{CREDIT}', balance, -balance)) AS amount"))
 
 
-def _subtree_sums(books: Books, moments: Sequence[datetime], heads: DataFrame) -> DataFrame:
+def _subtree_sums(amounts: DataFrame, books: Books, heads: DataFrame) -> DataFrame:
     """The `own_amount`, `total` and `shown` value of those of the head nodes that have anything below them."""
     nodes, heads = (frame.withColumn("path", paths.valid("report_node")) for frame in (books.tree_nodes, heads))
     outside_trees = heads.where("path IS NULL OR report_id IS NULL")
@@ -138,8 +163,7 @@ def _subtree_sums(books: Books, moments: Sequence[datetime], heads: DataFrame) -
         .join(heads.selectExpr("tree_node_id AS head_id", "is_negative"), "head_id")
     )
     return (
-        _own_amounts(books, moments)
-        .join(members, "tree_node_id")
+        amounts.join(members, "tree_node_id")
         .groupBy(*REPORT, "head_id")
         .agg(
             F.expr("sum(amount) FILTER (WHERE tree_node_id = head_id) AS own_amount"),

@@ -19,13 +19,14 @@ from ledgerspark.operators.hierarchy import subtree_members
 from ledgerspark.operators.joins import join_summary, repeat_template
 from ledgerspark.operators.ordered import with_rank
 from ledgerspark.plans.ledger.balances import side_totals_at
-from ledgerspark.plans.ledger.mappings import account_links
+from ledgerspark.plans.ledger.mappings import leaf_versions, with_links
 from ledgerspark.plans.ledger.rules import FINANCING_COSTS, FINANCING_COSTS_TOTAL, STANDARD_RULES, ThinCapRules
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.scratch import stage
 
 REPORT = ["as_of", "tenant_id"]
 REPORT_LINE = [*REPORT, "tree_node_id"]
+TENANTS_PER_FILE = 64
 
 
 def linked_balances(links: DataFrame, side_totals: DataFrame) -> DataFrame:
@@ -47,7 +48,8 @@ def sum_positions(links: DataFrame, side_totals: DataFrame, tree_nodes: DataFram
 
 def positions(books: Books, moments: Sequence[datetime], rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
     """The positions of all leaf accounts: balances stamped at each moment, under the mappings in force then."""
-    return sum_positions(account_links(books, moments, rules), side_totals_at(books, moments), books.tree_nodes)
+    in_force = stage(leaf_versions(books, moments, rules))
+    return sum_positions(with_links(in_force, books, rules), side_totals_at(books, moments, in_force), books.tree_nodes)
 
 
 def template(tree_nodes: DataFrame, rules: ThinCapRules = STANDARD_RULES) -> DataFrame:
@@ -150,8 +152,10 @@ def json_reports(lines: DataFrame, rules: ThinCapRules = STANDARD_RULES) -> Data
     element = F.expr(
         "struct(position AS Id, description AS Description, value AS Value, symbol AS Account, account_name AS Name)"
     )
-    return json_arrays(lines, REPORT, _line_order(), element, value_total=F.col("value")).selectExpr(
-        *REPORT, f"{rules.report_id} AS report_id", "data", "element_count AS line_count", "value_total", "part_number"
+    neighbours = F.expr(f"tenant_id div {TENANTS_PER_FILE}")
+    arrays = json_arrays(lines, REPORT, _line_order(), element, together=neighbours, value_total=F.col("value"))
+    return arrays.selectExpr(
+        *REPORT, f"{rules.report_id} AS report_id", "data", "element_count AS line_count", "value_total"
     )
 
 

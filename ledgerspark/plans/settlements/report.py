@@ -36,19 +36,8 @@ def report_rows(reports: DataFrame) -> DataFrame:
 def json_reports(runs: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One JSON report for each distinct `keys` of the runs. A run without items has null `data`."""
     element = F.expr(f"struct({', '.join(f'{column_name(key)} AS {key}' for key in ITEM_DOCUMENTS.fields)})")
-    arrays = json_arrays(distinct_items(items, keys), keys, report_order(), element)
-    return (
-        runs.select(*keys)
-        .distinct()
-        .join(arrays.hint("merge"), list(keys), "left")
-        .selectExpr(
-            *keys,
-            f"{SETTLEMENT_REPORT} AS report_id",
-            "data",
-            "coalesce(element_count, 0) AS item_count",
-            "coalesce(part_number, 1) AS part_number",
-        )
-    )
+    arrays = json_arrays(distinct_items(items, keys), keys, report_order(), element, groups=runs)
+    return arrays.selectExpr(*keys, f"{SETTLEMENT_REPORT} AS report_id", "data", "element_count AS item_count")
 
 
 def tenant_reports(reports: DataFrame) -> DataFrame:

@@ -24,4 +24,4 @@ def sort_mixed_direction(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Each snapshot's report as a type code and a JSON value, which is null if the snapshot has no items."""
-    return report.tenant_reports(Books(spark, folder).reports).drop("part_number")
+    return report.tenant_reports(Books(spark, folder).reports)

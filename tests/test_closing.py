@@ -1,11 +1,13 @@
 """Restarting the close, and publishing into the report store."""
 
+import json
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
-from ledgerspark import Books
+from ledgerspark import Books, Table
+from ledgerspark.operators import envelopes
 from ledgerspark.plans.closing import jobs
 from ledgerspark.sources.books import SchemaError
 from tests.support import rows
@@ -59,3 +61,30 @@ def test_publishing_replaces_its_own_reports_and_no_others(make_books, output):
         (2, 9, 1, "25.00"),
         (2, 22, 1, "0.00"),
     ]
+
+
+def test_a_dominant_stamp_and_tenant_each_stay_one_report(spark, make_books, output, monkeypatch):
+    monkeypatch.setattr(envelopes, "CHUNK_BYTES", 100)
+    stamps = [YEAR_END] * 300 + [datetime(2024, 11, 30)]
+    link = '[{"ReportId":22,"Name":"TreeNodeDebitId","Value":5}]'
+    dated = [{"account_id": n, "create_date": YEAR_END} for n in range(301)]
+    books = make_books(
+        report_data=[
+            {"report_data_id": n, "report_id": 10, "create_date": stamp, "data_json": f'[{{"Id":{n}}}]'}
+            for n, stamp in enumerate(stamps)
+        ],
+        accounts=[
+            {"account_id": n, "tenant_id": n // 300, "account_type": "Wynikowe", "symbol": f"S{n}"} for n in range(301)
+        ],
+        trial_balance_map_entries=[{**row, "map_version_id": row["account_id"], "map_entry_id": 1} for row in dated],
+        map_entries=[{"map_entry_id": 1, "data_json": link}],
+        trial_balance_amounts=[{**row, "amount_payload_id": 1} for row in dated],
+        amount_payloads=[{"amount_payload_id": 1, "data_json": '{"SaldoWn":1}'}],
+        tree_nodes=[{"tree_node_id": 5, "report_id": 22}],
+    )
+    close = jobs.MonthEndClose(books, output, YEAR_END)
+    assert rows(close.run(), "job_name", "row_count", "unit_count")[1:] == [
+        ("settlement_report", 2, 301), ("thin_cap_report", 2, 303)
+    ]
+    *_, (_, data) = rows(Table(spark, f"{close.folder}/settlement_report/reports").read(), "create_date", "data")
+    assert [item["Id"] for item in json.loads(data)] == list(reversed(range(300)))

@@ -8,10 +8,11 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from ledgerspark import Table
-from ledgerspark.operators.documents import UnreadableInput
-from ledgerspark.plans.ledger import jobs, queries, sql, tax
+from ledgerspark.operators.documents import UnreadableInput, read_elements
+from ledgerspark.plans.ledger import balances, jobs, mappings, queries, sql, tax, thin_cap
 from ledgerspark.plans.ledger.rules import POSITIONS, ThinCapRules
-from tests.support import rows, run_sql
+from ledgerspark.sources.schemas import ARCHIVE
+from tests.support import rows, run_sql, write_books
 
 AS_OF = datetime(2024, 1, 31)
 POLISH = ThinCapRules(caption_language="polish")
@@ -29,9 +30,9 @@ def mapping(debit: int, credit: int | None = None) -> str:
 
 @pytest.fixture
 def books(make_books):
-    balances = {1: (999, 0), 2: (100, 0), 3: (50, 20), 4: (30, None), 5: (7, 0)}
+    amounts = {1: (999, 0), 2: (100, 0), 3: (50, 20), 4: (30, None), 5: (7, 0)}
     payloads = [
-        (number, json.dumps({"SaldoWn": debit, "SaldoMa": credit})) for number, (debit, credit) in balances.items()
+        (number, json.dumps({"SaldoWn": debit, "SaldoMa": credit})) for number, (debit, credit) in amounts.items()
     ]
     return make_books(
         tree_nodes=table(
@@ -114,6 +115,47 @@ def test_a_strict_run_stops_on_documents_that_it_needs(books, output):
         jobs.run_thin_cap_report(books, output, AS_OF, 2, strict=True)
 
 
+def test_superseded_shared_and_unreported_documents_add_no_parsing(books, output, monkeypatch):
+    parsed = {}
+
+    def recording(documents, layout):
+        parsed[layout.table] = [number for (number,) in rows(documents, layout.id_column)]
+        return read_elements(documents, layout)
+
+    for module in (balances, mappings):
+        monkeypatch.setattr(module, "read_elements", recording)
+    each_twice = books.with_tables(trial_balance_amounts=books.balances.union(books.balances))
+    jobs.run_thin_cap_report(each_twice, output, AS_OF)
+    assert parsed == {"map_entries": [1, 2, 202, 337, 340], "amount_payloads": [2, 3, 4, 5, 6]}
+
+
+def test_every_caption_gets_its_position_on_the_form(spark):
+    form = [
+        ("Limit", 1, 1), ("Interest paid", 3, 4), ("Interest capitalised", 5, 6), ("Interest depreciated", 7, 8),
+        ("Fees", 9, 10), ("Commissions", 11, 12), ("Premiums", 13, 14), ("Other costs", 15, 16),
+        ("Lease interest", 17, 18), ("Penalties", 19, 20), ("Collateral", 21, 22), ("Exchange losses", 23, 24),
+        ("Financing income", 25, 26), ("Interest received", 27, 28), ("Interest accrued", 29, 30),
+        ("Equivalent income", 31, 32), ("Exchange gains", 33, 34), ("Excess", 35, 36), ("EBITDA", 37, 37),
+        ("Taxable income", 38, 38), ("Taxable interest", 39, 40), ("Deductible costs", 41, 41),
+        ("Depreciation", 42, 43), ("FINANCING COSTS ", 44, 45), (" Fees", None, None),
+    ]
+    nodes = dict(enumerate(form)) | {336: ("Financing costs", 2, 2)}
+    tree = spark.createDataFrame(
+        [(node, 22, "/1/", caption, False) for node, (caption, _, _) in nodes.items()],
+        "tree_node_id bigint, report_id int, node string, description string, is_negative boolean",
+    )
+    values = tree.selectExpr(
+        "0 AS as_of", "1 AS tenant_id", "tree_node_id", "explode(array(' ', '751')) AS symbol", "'' AS account_name",
+        "0 AS value",
+    )
+    without_caption = {*range(4, 37, 2), 43, 45}
+    assert rows(thin_cap.presented(values, tree), "tree_node_id", "symbol", "position", "description") == [
+        (node, symbol, position, "" if position in without_caption else caption)
+        for node, (caption, *positions) in nodes.items()
+        for symbol, position in zip([" ", "751"], positions)
+    ]
+
+
 def test_the_form_has_every_position_once():
     numbers = [number for position in POSITIONS for number in {position.heading, position.detail}]
     assert sorted(numbers) == [1, *range(3, 46)]
@@ -184,3 +226,21 @@ def test_the_tax_limit_starts_from_the_report_trees(spark, odd_folder):
     ]
     result = queries.thin_cap_tax_limit(spark, odd_folder)
     assert rows(result, *LIMIT_COLUMNS) == sorted(expected)
+
+
+def test_an_amount_disallowed_in_an_archived_year_is_brought_forward(spark, tmp_path):
+    folder = write_books(
+        tmp_path,
+        accounts=table("account_id tenant_id", (1, 1)),
+        trial_balance_map_entries=table("map_version_id account_id map_entry_id create_date", (1, 1, 1, AS_OF)),
+        map_entries=table("map_entry_id data_json", (1, mapping(9))),
+        trial_balance_amounts=table("account_id amount_payload_id create_date", (1, 1, "2024-12-31")),
+        amount_payloads=table("amount_payload_id data_json", (1, '{"SaldoWn":2800000}')),
+        tree_nodes=table("tree_node_id report_id report_node description is_negative", (9, 22, "/1/", "Excess", True)),
+    )
+    closings = [(2018, 9_000_000), (2023, 8_000_000), (2023, 3_500_000), (2024, 7_000_000)]
+    archive = [(n, 1, datetime(year, 12, 31), f'{{"SaldoWn":{costs}}}') for n, (year, costs) in enumerate(closings)]
+    spark.createDataFrame(archive, ARCHIVE).write.parquet(f"{folder}/archived_balances.parquet")
+    assert rows(queries.thin_cap_tax_limit(spark, folder), *LIMIT_COLUMNS) == [
+        (1, 2024, "3000000.00", "0.00", "200000.00", "0.00", "300000.00")
+    ]
