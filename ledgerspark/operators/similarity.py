@@ -1,9 +1,9 @@
 """An exact similarity join on character trigrams.
 
-With every text's trigrams ordered rarest first, two texts that are similar enough must share two trigrams
-among their first few (prefix filtering: Chaudhuri, Ganti and Kaushik 2006; with several shared tokens:
-Wang, Li and Feng 2012). Only texts with such a pair of rare trigrams in common are compared, always over
-their whole trigram sets. No pair is missed, and no group's pairs are enumerated.
+With every text's trigrams ordered rarest first, two texts that are similar enough must share one trigram among their
+first few, two among one more, and so on (prefix filtering: Chaudhuri, Ganti and Kaushik 2006; Wang, Li and Feng 2012).
+Texts are signed with single trigrams, and a signature is lengthened wherever that costs fewer rows than pairing all
+who bear it. Texts with a signature in common are compared over their whole trigram sets. No pair is missed.
 """
 
 from decimal import Decimal
@@ -11,37 +11,42 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.joins import join_summary
+from ledgerspark.operators.joins import join_summary, stack
 from ledgerspark.sources.scratch import stage
 
-# Signing with pairs of trigrams is quadratic in a text's length, so longer texts sign with single ones.
-MAX_PAIRED_TRIGRAMS = 64
+LONGEST_SIGNATURE = 3
 
 
 def similar_pairs(texts: DataFrame, group: str, text: str, threshold: Decimal) -> DataFrame:
     """Pairs `first` < `second` of a group's texts whose trigram sets reach the Jaccard `similarity` threshold."""
-    if not 0 < threshold <= 1:
-        raise ValueError("the similarity threshold must be above 0 and at most 1")
-    distinct = stage(texts.selectExpr(group, f"{text} AS text").where("length(text) >= 3").distinct())
-    signed = _signatures(stage(_rarest_first(distinct, group)), group, threshold)
-    first = signed.toDF(group, "first", "first_size", "signature", "first_reach")
-    second = signed.toDF(group, "second", "second_size", "signature", "second_reach")
-    candidates = (
-        first.join(second, [group, "signature"])
-        .where("first < second")
-        .where(f"least(first_reach, second_reach) * (1 + {threshold}) >= {threshold} * (first_size + second_size)")
-        .select(group, "first", "second", (F.col("first_size") + F.col("second_size")).alias("sizes"))
-        .distinct()
-    )
     shared = f"size(array_intersect({_trigrams('first')}, {_trigrams('second')}))"
     return (
+        candidate_pairs(texts, group, text, threshold)
+        .distinct()
         # The one-row generator keeps the costly filter from being pushed ahead of the de-duplication.
-        candidates.selectExpr("*", f"explode(array({shared})) AS shared")
+        .selectExpr("*", f"explode(array({shared})) AS shared")
         .where(f"shared * (1 + {threshold}) >= {threshold} * sizes")
         .selectExpr(group, "first", "second", "shared / (sizes - shared) AS similarity")
     )
 
 
+def candidate_pairs(texts: DataFrame, group: str, text: str, threshold: Decimal) -> DataFrame:
+    """The pairs that `similar_pairs` has to compare, once per signature that they share, and their summed `sizes`."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the similarity threshold must be above 0 and at most 1")
+    distinct = stage(texts.selectExpr(group, f"{text} AS text").where("length(text) >= 3").distinct())
+    signed = _signatures(stage(_rarest_first(distinct, group)), group, threshold)
+    return (
+        signed.where("is_smaller")
+        .alias("a")
+        .join(signed.where("NOT is_smaller").alias("b"), [group, "signature"])
+        .where("(a.size, a.text) < (b.size, b.text)")
+        .where(f"least(a.size - a.skipped, b.size - b.skipped) * (1 + {threshold}) >= {threshold} * (a.size + b.size)")
+        .selectExpr(group, "least(a.text, b.text)", "greatest(a.text, b.text)", "a.size + b.size")
+        .toDF(group, "first", "second", "sizes")
+    )
+
+
 def _trigrams(text: str) -> str:
     return f"array_distinct(regexp_extract_all({text}, '(?s)(?=(...)).'))"
 
@@ -55,16 +60,27 @@ def _rarest_first(texts: DataFrame, group: str) -> DataFrame:
 
 
 def _signatures(texts: DataFrame, group: str, threshold: Decimal) -> DataFrame:
-    """One row per signature, with its `reach`: the most trigrams shared if these are the rarest shared ones.
+    """Each text's signatures as the smaller of a pair, which must share more of its trigrams, and as the larger.
 
-    A text also signs singly if one shared trigram could be enough, or if a text too long for pairs could
-    match it, so that any two similar texts have a kind of signature in common.
+    `spare` is how many trigrams a text may leave unshared, and `skipped` how many it does if the signature's are the
+    rarest shared ones. A text that needs no more shared trigrams than a crowded signature has also keeps that one.
     """
-    singles = "transform(sequence(0, spare), i -> struct(xxhash64(grams[i]) AS signature, size - i AS reach))"
-    pairs = """flatten(transform(sequence(1, least(spare + 1, size - 1)), j -> transform(sequence(0, j - 1),
-        i -> struct(xxhash64(grams[i], grams[j]) AS signature, size - j + 1 AS reach))))"""
-    signs_singly = f"size - spare < 2 OR size > {MAX_PAIRED_TRIGRAMS} * {threshold}"
-    signs_in_pairs = f"size BETWEEN 2 AND {MAX_PAIRED_TRIGRAMS}"
-    sized = texts.selectExpr("*", "size(grams) AS size", f"int(size(grams) - ceil({threshold} * size(grams))) AS spare")
-    signatures = f"concat(IF({signs_singly}, {singles}, array()), IF({signs_in_pairs}, {pairs}, array()))"
-    return sized.selectExpr(group, "text", "size", f"inline({signatures})")
+    needed = f"IF(is_smaller, ceil(2 * {threshold} * size / (1 + {threshold})), ceil({threshold} * size))"
+    crowded = texts.selectExpr(group, "text", "size(grams) AS size", "explode(array(true, false)) AS is_smaller")
+    crowded = crowded.selectExpr("*", f"int(size - {needed}) AS spare", "0 AS skipped", "0L AS signature")
+    columns, settled = crowded.columns, []
+    for length in range(1, LONGEST_SIGNATURE + 1):
+        signed = (
+            crowded.join(texts, [group, "text"])
+            .withColumn("skipped", F.explode(F.sequence("skipped", "spare")))
+            .where(f"skipped + {length} <= size")
+            .withColumn("signature", F.expr(f"xxhash64(signature, grams[skipped + {length - 1}])"))
+            .select(*columns)
+        )
+        if length < LONGEST_SIGNATURE:
+            pairs = "double(count_if(is_smaller)) * (count_if(NOT is_smaller) - 1)"
+            costs = signed.groupBy(group, "signature").agg(F.expr(f"{pairs} > sum(spare - skipped + 1) AS is_crowded"))
+            judged = stage(join_summary(signed, costs, [group, "signature"], "inner"))
+            crowded, signed = judged.where("is_crowded"), judged.where(f"NOT is_crowded OR size - spare <= {length}")
+        settled.append(signed.select(*columns))
+    return stack(settled)

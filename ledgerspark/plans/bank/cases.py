@@ -55,6 +55,7 @@ def _linking_invoices(creditors: DataFrame, documents: DataFrame) -> DataFrame:
 
     An invoice links only if another owner has it too. So an owner with many creditors looks its documents up
     among the other owners' invoices, and spells out only those that it shares with another crowded owner.
+    Of creditors, or documents, that the very same crowded owners have, one is enough for that.
     """
 
     def spelt_out(chosen: DataFrame) -> DataFrame:
@@ -67,5 +68,14 @@ def _linking_invoices(creditors: DataFrame, documents: DataFrame) -> DataFrame:
     ordinary = stage(spelt_out(join_summary(documents, crowded_owners, OWNER, "left_anti")))
     candidates = join_summary(crowded, ordinary.select(*INVOICE).distinct(), ["document"], "inner")
     looked_up = candidates.join(creditors, [*OWNER, "creditor_id"]).select("node", *INVOICE)
-    shared = crowded.groupBy("document").count().where("count > 1")
-    return stack([ordinary, looked_up, spelt_out(join_summary(crowded, shared, ["document"], "left_semi"))])
+    their_creditors = _representatives(join_summary(creditors, crowded_owners, OWNER, "left_semi"), "creditor_id")
+    shared = _representatives(crowded, "document").join(their_creditors, OWNER).select("node", *INVOICE)
+    return stack([ordinary, looked_up, shared])
+
+
+def _representatives(owned: DataFrame, item: str) -> DataFrame:
+    """The rows of one item for each set of two or more owners that have items in common, known by a 128-bit digest."""
+    digest = [F.bit_xor(F.xxhash64(F.lit(seed), *OWNER)).alias(f"owners_{seed}") for seed in (0, 1)]
+    shared = owned.groupBy(item).agg(F.count("*").alias("owners"), *digest).where("owners > 1")
+    chosen = shared.groupBy("owners_0", "owners_1").agg(F.min(item).alias(item))
+    return join_summary(owned, chosen, [item], "left_semi")

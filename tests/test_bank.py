@@ -57,6 +57,13 @@ def test_a_chain_of_corrections_is_one_case(make_books):
     ]
 
 
+def test_lines_that_share_many_creditors_and_documents_are_linked_by_one_invoice(spark):
+    owners = spark.range(800).selectExpr("id % 2 AS node", "'line' AS level", "id % 2 AS owner", "id div 2 AS item")
+    creditors = owners.withColumnRenamed("item", "creditor_id")
+    documents = owners.selectExpr("level", "owner", "string(item) AS document")
+    assert rows(cases._linking_invoices(creditors, documents)) == [(0, 0, "0"), (1, 0, "0")]
+
+
 @pytest.mark.parametrize("few_creditors", [0, 1, 2])
 def test_cases_are_the_same_whichever_lines_count_as_crowded(spark, tmp_path, monkeypatch, few_creditors):
     monkeypatch.setattr(cases, "FEW_CREDITORS", few_creditors)

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from decimal import Decimal
 from fractions import Fraction
 from itertools import combinations
@@ -11,13 +12,16 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerspark.operators import joins, ordered
+from ledgerspark import Books
+from ledgerspark.operators import envelopes, joins, ordered
 from ledgerspark.operators.components import connected_components
-from ledgerspark.operators.envelopes import MAX_JSON_BYTES, json_arrays
 from ledgerspark.operators.history import join_as_of
+from ledgerspark.operators.layout import HOT_GROUP_ROWS
 from ledgerspark.operators.medians import lower_median
-from ledgerspark.operators.similarity import similar_pairs
-from tests.support import CLUSTER_IN_MINIATURE, MANY_TASKS, final_plan, rows
+from ledgerspark.operators.similarity import candidate_pairs, similar_pairs
+from ledgerspark.plans.settlements.items import folded_items
+from ledgerspark.sources.scratch import stage
+from tests.support import CLUSTER_IN_MINIATURE, MANY_TASKS, data_folder, final_plan, largest_task_share, rows
 
 
 @pytest.fixture
@@ -32,7 +36,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_aggregates_over_slices_equal_a_window(skewed, configure, keys):
-    configure({ordered.HOT_GROUP_ROWS: 100, **MANY_TASKS})
+    configure({HOT_GROUP_ROWS: 100, **MANY_TASKS})
     order = [F.desc("value"), "id"]
     running = {"s": ordered.running_sum("value"), "lo": ordered.running_min("id"), "hi": ordered.running_max("id")}
     before = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -44,7 +48,7 @@ def test_running_aggregates_over_slices_equal_a_window(skewed, configure, keys):
 
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_ranks_over_slices_equal_a_window(skewed, configure, keys):
-    configure({ordered.HOT_GROUP_ROWS: 100, **MANY_TASKS})
+    configure({HOT_GROUP_ROWS: 100, **MANY_TASKS})
     expected = skewed.withColumn("rank", F.rank().over(Window.partitionBy(*keys).orderBy("value")))
     assert rows(ordered.with_rank(skewed, keys, [F.col("value")], "rank")) == rows(expected)
 
@@ -59,14 +63,23 @@ def test_a_hot_key_is_split_when_joined_to_its_own_total(skewed, configure):
 
 
 def test_hot_details_of_an_optional_join_are_split(spark, skewed, configure):
-    configure(CLUSTER_IN_MINIATURE)
+    configure({**CLUSTER_IN_MINIATURE, **MANY_TASKS, HOT_GROUP_ROWS: 100})
     owners = spark.range(-5, 90).selectExpr("nullif(id, -1) AS key", "id AS owner")
-    plain, result = owners.join(skewed, "key", "left"), joins.attach_optional(owners, skewed, "key", nullable=True)
-    assert "skew=true" not in final_plan(plain)
-    assert "skew=true" in final_plan(result)
+    plain, result = owners.join(skewed, "key", "left"), joins.attach_optional(owners, skewed, "key")
+    assert largest_task_share(plain, "key = 0") == 1
+    assert largest_task_share(result, "key = 0") < 0.5
     assert rows(result) == rows(plain)
 
 
+def test_a_stray_id_does_not_widen_the_scan_for_a_batch(spark, configure, tmp_path):
+    spark.range(100_000).write.parquet(str(tmp_path / "table"))
+    configure({**CLUSTER_IN_MINIATURE, "spark.sql.maxMetadataStringLength": 1000})
+    batch = spark.range(99_000, 99_500).union(spark.range(7, 8))
+    picked = joins.selector(batch, "id")(spark.read.parquet(str(tmp_path / "table")))
+    pushed = re.findall(r"And\(GreaterThanOrEqual\(id,(\d+)\),LessThanOrEqual\(id,(\d+)\)\)", final_plan(picked))
+    assert pushed == [("7", "7"), ("99000", "99499")] and rows(picked) == rows(batch)
+
+
 @pytest.mark.parametrize("most_ids, broadcast", [(10, True), (2, False)])
 def test_a_batch_of_ids_is_broadcast_only_if_it_is_small(spark, skewed, configure, monkeypatch, most_ids, broadcast):
     configure(CLUSTER_IN_MINIATURE)
@@ -76,25 +89,30 @@ def test_a_batch_of_ids_is_broadcast_only_if_it_is_small(spark, skewed, configur
     assert rows(picked, "id") == rows(skewed.where("key IN (0, 7)"), "id")
 
 
-def test_a_table_too_long_for_a_template_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(joins, "MAX_TEMPLATE_ROWS", 3)
-    owners = spark.range(2).toDF("owner")
-    assert joins.repeat_template(owners, spark.range(3)).count() == 6
-    with pytest.raises(Exception, match="at most 3 lines"):
-        joins.repeat_template(owners, spark.range(4)).collect()
+def test_a_template_may_have_any_length(spark):
+    repeated = joins.repeat_template(spark.range(2).toDF("owner"), spark.range(100_001))
+    assert rows(repeated.distinct().groupBy("owner").count()) == [(0, 100_001), (1, 100_001)]
+
 
+def test_an_array_of_many_chunks_is_one_ordered_value(spark, skewed, monkeypatch):
+    monkeypatch.setattr(envelopes, "CHUNK_BYTES", 200)
+    without_rows = spark.sql("SELECT -1L AS key")
+    arrays = envelopes.json_arrays(skewed, ["key"], [F.col("value"), -F.col("id")], F.struct("id"), without_rows)
+    expected = {}
+    for key, _, negated in rows(skewed.selectExpr("key", "value", "-id")):
+        expected.setdefault(key, []).append({"id": -negated})
+    built = rows(arrays)
+    assert built.pop(1) == (-1, None, 0)
+    assert [(key, json.loads(data), count) for key, data, count in built] == [
+        (key, elements, len(elements)) for key, elements in expected.items()
+    ]
+    assert final_plan(arrays).count("Exchange") == 1
 
-def test_an_oversized_array_continues_in_bounded_parts(skewed, configure):
-    def arrays() -> list[tuple]:
-        return rows(
-            json_arrays(skewed, ["key"], [F.col("value")], F.struct("id", "value")), "key", "part_number", "data"
-        )
 
-    whole = {key: json.loads(data) for key, _, data in arrays()}
-    configure({MAX_JSON_BYTES: 2000, ordered.HOT_GROUP_ROWS: 100, **MANY_TASKS})
-    parts = arrays()
-    assert len(parts) > len(whole) and max(len(data) for _, _, data in parts) < 2100
-    assert {key: [item for of, _, data in parts if of == key for item in json.loads(data)] for key in whole} == whole
+def test_an_array_that_no_value_can_hold_fails_instead_of_splitting(skewed, monkeypatch):
+    monkeypatch.setattr(envelopes, "LONGEST_VALUE", 2000)
+    with pytest.raises(Exception, match="settlement_report_rows"):
+        envelopes.json_arrays(skewed, ["key"], [F.col("id")], F.struct("id")).collect()
 
 
 def test_lower_median(skewed):
@@ -105,7 +123,7 @@ def test_lower_median(skewed):
 
 
 def test_as_of_join_takes_the_latest_change_at_or_before(skewed, configure):
-    configure({ordered.HOT_GROUP_ROWS: 100, **MANY_TASKS})
+    configure({HOT_GROUP_ROWS: 100, **MANY_TASKS})
     asked = skewed.dropna().selectExpr("id", "key", "value AS stamp")
     changes = asked.where("stamp % 5 = 0").groupBy("key", "stamp").agg(F.max("id").alias("state"))
     history = rows(changes)
@@ -143,3 +161,11 @@ def test_similarity_join_misses_no_pair(spark, threshold):
     expected = [(1, a, b, float(score)) for (a, b), score in scores.items() if score >= Fraction(threshold)]
     frame = spark.createDataFrame(pa.table({"tenant": [1] * len(texts) + [2], "name": [*texts, "aaaaa"]}))
     assert rows(similar_pairs(frame, "tenant", "name", Decimal(threshold))) == expected
+
+
+def test_twice_the_names_of_one_tenant_give_far_fewer_than_four_times_the_candidates(spark):
+    names = folded_items(Books(spark, data_folder("sf0.1")).reports).selectExpr("1 AS tenant", "kontrahent AS name")
+    names = stage(names.distinct())
+    halved = names.where("hash(name) > 0")
+    half, whole = (candidate_pairs(some, "tenant", "name", Decimal("0.7")).count() for some in (halved, names))
+    assert whole < 3.4 * half
