@@ -47,13 +47,14 @@ def score_private_expenses(books: Books, output: str, rules: PostingRules = STAN
 def suggest_mappings(books: Books, output: str, as_of: datetime) -> DataFrame:
     """Suggest a report node for every leaf account, having learnt from the mapped accounts of all tenants.
 
-    An account is described by the words of its name and by the leading digits of its symbol, which name its
-    group in the standard chart.
+    An account is described by the words of its name and by each segment of its symbol in its place. The
+    first segment names its group in the standard chart.
     """
     labels = account_links(books, [as_of]).groupBy("account_id").agg(F.min("tree_node_id").alias("actual_node_id"))
-    group = F.expr(r"regexp_extract_all(coalesce(symbol, ''), r'^\s*(\d+)')")
+    segments = F.expr(r"regexp_extract_all(lower(coalesce(symbol, '')), r'[\p{L}\d]+', 0)")
+    tokens = F.concat(words("account_name"), F.transform(segments, lambda part, place: F.concat_ws("=", place, part)))
     examples = leaf_accounts(books.accounts).join(labels, "account_id", "left").withColumns(
-        {"learning_set": learning_set("actual_node_id", "account_id"), "tokens": F.concat(words("account_name"), group)}
+        {"learning_set": learning_set("actual_node_id", "account_id"), "tokens": tokens}
     )
     return suggest_labels(examples, "account_id", "actual_node_id", "suggested_node_id", output)
 

@@ -22,9 +22,10 @@ from ledgerspark.sources.scratch import stage
 from ledgerspark.sources.tables import Table
 
 TEST_EVERY = 5
-# Tokens are hashed and only the commonest labels are learnt, so a model's size does not grow with the books.
+# Tokens are hashed, so a model's size does not grow with the books. Every label is learnt: where there are very
+# many, tokens are hashed more coarsely to keep the number of weights.
 HASHED_FEATURES = 1 << 14
-MAX_LABELS = 1000
+MODEL_WEIGHTS = 1 << 23
 SCORE_BINS = 10_000
 # Further digits depend on the order in which tasks finish.
 SCORE_PLACES = 6
@@ -56,17 +57,17 @@ def suggest_labels(examples: DataFrame, key: str, actual: str, suggested: str, o
     examples = stage(spread(examples, key).select(key, "learning_set", actual, "tokens"))
     train = examples.where("learning_set = 'train'")
     by_frequency = train.groupBy(actual).count().orderBy(F.desc("count"), actual)
-    labels = [row[actual] for row in by_frequency.limit(MAX_LABELS).collect()]
+    labels = [row[actual] for row in by_frequency.collect()]
     if labels:
         pipeline = Pipeline(
             stages=[
-                _hasher(),
+                _hasher(min(HASHED_FEATURES, MODEL_WEIGHTS // len(labels) + 1)),
                 NaiveBayes(smoothing=0.01),
                 IndexToString(inputCol="prediction", outputCol="suggestion", labels=[str(label) for label in labels]),
             ]
         )
         known = F.expr(f"array({', '.join(f'{label}L' for label in labels)})")
-        indexed = train.withColumn("label", F.array_position(known, F.col(actual)) - 1).where("label >= 0")
+        indexed = train.withColumn("label", F.array_position(known, F.col(actual)) - 1)
         scored = _fit_and_save(pipeline, indexed, output).transform(examples)
         confidence = F.round(F.array_max(vector_to_array("probability")), SCORE_PLACES)
         answer = {suggested: F.col("suggestion").cast("bigint"), "confidence": confidence}
@@ -136,8 +137,8 @@ def forecast_by_medians(
     )
 
 
-def _hasher() -> HashingTF:
-    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
+def _hasher(features: int = HASHED_FEATURES) -> HashingTF:
+    return HashingTF(inputCol="tokens", outputCol="features", numFeatures=features, binary=True)
 
 
 def _fit_and_save(pipeline: Pipeline, train: DataFrame, output: str) -> PipelineModel:

@@ -55,6 +55,14 @@ def test_delay_forecasts_beat_the_median_delay(spark, books, output):
     assert measured.test_rows >= 500 and measured.mean_absolute_error <= 0.8 * measured.baseline_error
 
 
+def test_the_rarest_of_very_many_labels_is_still_suggested(spark, output, monkeypatch):
+    monkeypatch.setattr(models, "MODEL_WEIGHTS", 1 << 18)
+    frame = spark.range(2401).selectExpr("id", "id div 2 AS actual", "'train' AS learning_set")
+    frame = frame.withColumn("tokens", F.expr("transform(array('a', 'b', 'c'), letter -> concat(letter, actual))"))
+    suggested = models.suggest_labels(frame, "id", "actual", "answer", output)
+    assert rows(suggested.where("id = 2400"), "answer") == [(1200,)]
+
+
 def examples(spark, label: str, label_type: str):
     """Sixty rows of three kinds, one of which has no inputs at all."""
     frame = spark.range(0, 60, 1, 1).selectExpr(
