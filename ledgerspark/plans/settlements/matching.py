@@ -5,19 +5,20 @@ Six rules are tried, the most trustworthy first:
     quoted_number    the bank description contains the invoice number, and only one open payable has that number
     same_amount      one payment equals what is outstanding on one payable
     invoiced_amount  one payment equals the full amount of an invoice that the books show as partly settled
-    instalments      an employee's equal payments to one payee within two calendar months add up to one payable
-    batch_payment    one payment equals all that a tenant owes a counterparty, or all that falls due in one month
+    instalments      payments to one supplier within two calendar months add up to one of its payables
+    batch_payment    one payment to a supplier equals all that a tenant owes it, or all that falls due in one month
     first_half       one payment is half of an unpaid invoice, the first of two instalments
 
 Amounts must agree to the cent, in the same currency, between the invoice date and a grace period after the due
 date. A match is proposed only if neither side has another candidate, and each line and payable takes part under
 one rule at most. Candidates are counted rather than paired, so a very common amount costs no more than a rare one.
 
-Equal amounts can be a coincidence, so all but quoted numbers are for a person to confirm. `name_agrees` tells
-them whether the bank's payee also occurs in the counterparty's name.
+Sums of several rows agree by chance too easily, so instalments and batch payments also need the supplier's whole name
+in the bank description. No amount is matched if the description names another supplier or invoice. A single amount
+can still be a coincidence and is for a person to confirm; `name_agrees` tells them whether the supplier is named.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.functions.dates import leading_date
@@ -32,26 +33,32 @@ from ledgerspark.sources.scratch import stage
 
 RULES = ["quoted_number", "same_amount", "invoiced_amount", "instalments", "batch_payment", "first_half"]
 
-# Banks open a description with the kind of transaction; the payee is the word after that.
-_PAYEE = r"^\s*(?:(?:płatność kartą|polecenie zapłaty|przelew do|rachunek|transakcja|zakup)\s+)?(\S+)"
+# Polish letters as banks write them without accents, and the legal forms that end a company's name.
+_ACCENTED, _UNACCENTED = "ąćęłńóśźż", "acelnoszz"
+_LEGAL_FORMS = "( (sp z o o|sp k|sp j|sp p|s k a|s a|s c))+$"
+# How an invoice number begins, as in fv/1234 or f-1234.
+_INVOICE_NUMBER = r"\p{L}[/-]\d{3}"
 
 
 def propose_matches(books: Books, grace_days: int = 30, longest_terms: int = 120) -> DataFrame:
     """One row per proposed pair of statement line and payable, with the `rule` and the `matched_amount`.
 
     A payment is spent on its oldest invoice first, and an invoice takes its earliest payment first, so the matched
-    amounts never exceed either. No payment is expected more than `longest_terms` days before the due date or
-    `grace_days` after it.
+    amounts never exceed either. A pair that would get nothing is not proposed. Payments are expected from the
+    invoice date until `grace_days` after the due date; `longest_terms` stands in for either date if it is missing.
     """
-    payments, payables = stage(_unreferenced_payments(books)), stage(_open_payables(books, grace_days, longest_terms))
-    links = stage(_by_quoted_number(payments, payables).unionByName(_by_amount(payments, payables)))
-    pairs = stage(_without_rivals(links).join(payments.drop("currency"), "line_id").join(payables, "payable"))
+    payables = stage(_open_payables(books, grace_days, longest_terms))
+    payments = stage(_with_payee(stage(_unreferenced_payments(books)), payables))
+    links = _by_quoted_number(payments, payables).unionByName(_by_amount(payments, payables))
+    links = stage(links.join(payments.drop("currency"), "line_id").join(payables, "payable"))
+    pairs = stage(_without_rivals(lacking_match(links, _contradicted(links), ["proposal"])))
     pairs = pairs.withColumn("matched_amount", F.least("paid", "outstanding"))
     pairs = _within(pairs, "paid", "line_id", ["due_date", "document"])
-    return _within(pairs, "outstanding", "payable", ["paid_on", "line_id"]).selectExpr(
+    pairs = _within(pairs, "outstanding", "payable", ["paid_on", "line_id"])
+    return pairs.where("matched_amount > 0").selectExpr(
         *"line_id tenant_id item_id document counterparty rule currency paid outstanding matched_amount".split(),
         "datediff(paid_on, due_date) AS days_after_due",
-        "coalesce(payee <> '' AND contains(counterparty, payee), false) AS name_agrees",
+        "coalesce(payee = supplier, false) AS name_agrees",
     )
 
 
@@ -69,11 +76,30 @@ def _unreferenced_payments(books: Books) -> DataFrame:
         or_empty(fold("original_currency")).alias("currency"),
         fold("account_number").alias("employee"),
         fold("description").alias("description"),
-        F.regexp_extract(fold("description"), _PAYEE, 1).alias("payee"),
     )
     return first_imports(payments.withColumn("copies", F.lit(1))).drop("external_id", "copies")
 
 
+def _plain_words(text: str) -> Column:
+    return F.regexp_extract_all(F.translate(text, _ACCENTED, _UNACCENTED), F.lit(r"[\p{L}\d]+"), 0)
+
+
+def _with_payee(payments: DataFrame, payables: DataFrame) -> DataFrame:
+    """The `payee` is the longest supplier name anywhere in the description, if only one is that long."""
+    suppliers = payables.selectExpr("supplier AS payee").where("payee <> ''")
+    longest = suppliers.agg(F.max(F.size(F.split("payee", " ")))).first()[0] or 1
+    phrases = (
+        payments.select("line_id", F.explode(F.array(_plain_words("description"))).alias("words"))
+        .selectExpr("*", "posexplode(words) AS (place, word)")
+        .selectExpr("*", f"explode(sequence(1, least({longest}, size(words) - place))) AS length")
+        .selectExpr("line_id", "length", "array_join(slice(words, place + 1, length), ' ') AS payee")
+    )
+    named = having_match(phrases, suppliers, ["payee"]).groupBy("line_id").agg(
+        F.expr("max(struct(length, payee)).payee AS payee"), F.expr("min(struct(-length, payee)).payee AS rival")
+    )
+    return payments.join(named.where("payee = rival").drop("rival"), "line_id", "left")
+
+
 def _open_payables(books: Books, grace_days: int, longest_terms: int) -> DataFrame:
     """One numbered row per open invoice, with the first and last day on which a payment is plausible."""
     return (
@@ -89,9 +115,10 @@ def _open_payables(books: Books, grace_days: int, longest_terms: int) -> DataFra
             F.min(leading_date("data_faktury")).alias("issue_date"),
             F.max(leading_date("termin_platnosci")).alias("due_date"),
         )
+        .withColumn("supplier", F.regexp_replace(F.array_join(_plain_words("counterparty"), " "), _LEGAL_FORMS, ""))
         .selectExpr(
             "*",
-            f"greatest(issue_date, due_date - {longest_terms}) AS first_day",
+            f"coalesce(issue_date, due_date - {longest_terms}) AS first_day",
             f"coalesce(due_date, issue_date + {longest_terms}) + {grace_days} AS last_day",
             "monotonically_increasing_id() AS payable",
         )
@@ -119,9 +146,9 @@ def _by_amount(payments: DataFrame, payables: DataFrame) -> DataFrame:
     """Match bundles, a single row being a bundle too, and then list the members of the matched ones."""
     # Two overlapping divisions of the calendar, so that any two neighbouring months form a bundle.
     two_months = [f"(year(paid_on) * 12 + month(paid_on) + {shift}) div 2" for shift in (0, 1)]
-    equal_payments = [f"employee, round(paid), {months}" for months in two_months]
-    payment_members = _bundled(payments, "line_id", "payee", equal_payments)
-    payable_members = _bundled(payables, "payable", "counterparty", ["tenant_id", "tenant_id, last_day(due_date)"])
+    groupings = [*two_months, *[f"employee, round(paid), {months}" for months in two_months]]
+    payment_members = _bundled(payments, "line_id", "payee", groupings)
+    payable_members = _bundled(payables, "payable", "supplier", ["tenant_id", "tenant_id, last_day(due_date)"])
 
     paid = _bundle_totals(payment_members, "line_id", "paid", "paid_on")
     paid = _under_rules(stage(paid), ["same_amount", "invoiced_amount", "batch_payment", "first_half"], "instalments")
@@ -130,6 +157,7 @@ def _by_amount(payments: DataFrame, payables: DataFrame) -> DataFrame:
     other_amounts = payables.selectExpr(
         "*",
         "string(payable) AS bundle",
+        "'' AS party",
         """stack(2, 'invoiced_amount', IF(invoiced > outstanding, invoiced, NULL),
                     'first_half', IF(invoiced = outstanding, CAST(invoiced / 2 AS decimal(18,2)), NULL)
            ) AS (rule, amount)""",
@@ -148,12 +176,13 @@ def _bundled(rows: DataFrame, member: str, party: str, groupings: list[str]) ->
         f"IF({party} <> '', to_json(struct({index}, currency, {party}, {keys})), NULL)"
         for index, keys in enumerate(groupings)
     )
-    return rows.selectExpr("*", f"explode(array(string({member}), {shared})) AS bundle").where("bundle IS NOT NULL")
+    bundles = rows.selectExpr("*", f"{party} AS party", f"explode(array(string({member}), {shared})) AS bundle")
+    return bundles.where("bundle IS NOT NULL")
 
 
 def _bundle_totals(members: DataFrame, member: str, amount: str, *dates: str) -> DataFrame:
     """Bundles with their totals and latest dates. Groupings that come to the same members are kept once."""
-    totals = members.groupBy("bundle", "currency").agg(
+    totals = members.groupBy("bundle", "currency", "party").agg(
         F.sum(amount).alias("amount"),
         F.count("*").alias("members"),
         F.min(member).alias("first_member"),
@@ -163,16 +192,20 @@ def _bundle_totals(members: DataFrame, member: str, amount: str, *dates: str) ->
 
 
 def _under_rules(bundles: DataFrame, if_single: list[str], if_several: str) -> DataFrame:
-    """Each bundle once for every `rule` under which it can be matched."""
+    """Each bundle once for every `rule` under which it can be matched, with its `party` if the rule asks for it."""
     rules = F.when(F.col("members") == 1, F.lit(if_single)).otherwise(F.lit([if_several]))
-    return bundles.withColumn("rule", F.explode(rules)).drop("members")
+    party = F.expr("IF(rule IN ('instalments', 'batch_payment'), party, '')")
+    return bundles.withColumn("rule", F.explode(rules)).withColumn("party", party).drop("members")
 
 
 def _sole_candidates(paid: DataFrame, owed: DataFrame) -> DataFrame:
     """The pairs of bundles that, under one rule, are each other's only candidate by amount and date."""
-    same_amount = ["rule", "currency", "amount"]
+    same_amount = ["rule", "party", "currency", "amount"]
+    spans = paid.groupBy(*same_amount).agg(F.min("paid_on").alias("earliest"), F.max("paid_on").alias("latest"))
     awaited = (
-        having_match(owed.where("first_day <= last_day"), paid, same_amount)
+        join_summary(owed.where("first_day <= last_day"), spans, same_amount, "inner")
+        .withColumns({"first_day": F.greatest("first_day", "earliest"), "last_day": F.least("last_day", "latest")})
+        .where("first_day <= last_day")
         .withColumn("paid_on", F.explode(F.sequence("first_day", "last_day")))
         .groupBy(*same_amount, "paid_on")
         .agg(F.count("*").alias("candidates"), F.min("bundle").alias("owed_bundle"))
@@ -185,6 +218,12 @@ def _sole_candidates(paid: DataFrame, owed: DataFrame) -> DataFrame:
     )
 
 
+def _contradicted(links: DataFrame) -> DataFrame:
+    """The matches by amount whose description names another supplier, or another invoice and not this one."""
+    other_invoice = F.col("description").rlike(_INVOICE_NUMBER) & ~F.contains("description", "document")
+    return links.where("rule <> 'quoted_number'").where((F.col("payee") != F.col("supplier")) | other_invoice)
+
+
 def _without_rivals(links: DataFrame) -> DataFrame:
     """Drop every proposal that shares a line or payable with another one of the same or a better rule."""
     claims = links.withColumn("standing", F.array_position(F.lit(RULES), F.col("rule")))

@@ -1,6 +1,7 @@
 """The settlement report on items worked out by hand, its jobs, and the matching of unreferenced payments."""
 
 import json
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -103,8 +104,10 @@ def test_each_matching_rule_and_each_reason_to_abstain(make_books):
     payables = [
         payable(1, 500, "Quoted"),
         payable(2, 71.13, "Exact"),
-        payable(3, 300.01, "In parts"),
-        *[payable(4, 11, "Batch"), payable(5, 22, "Batch")],
+        payable(3, 300.01, "Żółta Łódź sp. z o.o."),
+        *[payable(4, 11, "Gamma Handel"), payable(5, 22, "Gamma Handel S.A.")],
+        *[payable(12, 14, "Delta Handel"), payable(13, 23, "Delta Handel"), payable(14, 46, "Delta Budowa")],
+        {**payable(15, 77, "Long terms"), "TerminPlatnosci": "2024-12-31"},
         *[payable(6, 64, "Twin"), payable(7, 64, "Other twin")],
         payable(8, 19, "Paid twice"),
         payable(9, 55, "Out of reach"),
@@ -115,15 +118,21 @@ def test_each_matching_rule_and_each_reason_to_abstain(make_books):
         payment(1, 200, "Przelew do Alfa fv/1, zaliczka"),
         payment(2, 500, "Zakup Outranked"),
         *[payment(3, 71.13, None), payment(4, 71.13, None, external_id=3)],
-        *[payment(5, 150, "Przelew do Beta rata"), payment(6, 150.01, "Zakup BETA reszta", payment_date="2024-02-05")],
-        payment(7, 33, "Zakup Gamma"),
+        payment(5, 100, "Rata dla ZOLTA LODZ"),
+        payment(6, 200.01, "Zakup Żółta Łódź reszta", payment_date="2024-02-05"),
+        payment(7, 33, "Zakup Gamma Handel"),
+        # These sums agree with payables of a supplier whose name only begins like the payee's.
+        payment(16, 37, "Zakup Delta Budowa"),
+        *[payment(17, 20, "Zakup Delta Handel"), payment(18, 26, "Zakup Delta Handel")],
+        payment(19, 77, None),
+        *[payment(20, 14, "Zakup Exact"), payment(21, 23, "Zakup FV/9001/2024")],
         payment(8, 64, "Zakup Ambiguous"),
         *[payment(9, 19, "Zakup One"), payment(10, 19, "Zakup Two")],
         payment(11, 55, "Zakup Early", payment_date="2024-01-09"),
         payment(12, 55, "Zakup Foreign", original_currency="EUR"),
         payment(13, 55, "Zakup Noted"),
         payment(14, 90, "Zakup Full"),
-        payment(15, 421, "Przelew do Half"),
+        payment(15, 421, "Przelew do Half paid"),
     ]
     books = make_books(
         report_data=stored((1, 11, FEBRUARY, json.dumps(payables)), (1, 12, FEBRUARY, json.dumps(payables[:3]))),
@@ -134,14 +143,15 @@ def test_each_matching_rule_and_each_reason_to_abstain(make_books):
     assert rows(proposals, "line_id", "item_id", "rule", "matched_amount") == [
         (1, 1, "quoted_number", "200.00"),
         (3, 2, "same_amount", "71.13"),
-        (5, 3, "instalments", "150.00"),
-        (6, 3, "instalments", "150.01"),
+        (5, 3, "instalments", "100.00"),
+        (6, 3, "instalments", "200.01"),
         (7, 4, "batch_payment", "11.00"),
         (7, 5, "batch_payment", "22.00"),
         (14, 10, "invoiced_amount", "40.00"),
         (15, 11, "first_half", "421.00"),
+        (19, 15, "same_amount", "77.00"),
     ]
-    assert rows(proposals.where("name_agrees"), "line_id") == [(15,)]
+    assert rows(proposals.where("name_agrees"), "line_id") == [(5,), (6,), (7,), (7,), (15,)]
 
 
 def test_matched_amounts_exceed_neither_the_payment_nor_the_invoice(make_books):
@@ -153,24 +163,40 @@ def test_matched_amounts_exceed_neither_the_payment_nor_the_invoice(make_books):
         (1, 1, "60.00"),
         (1, 2, "40.00"),
         (2, 2, "30.00"),
-        (3, 2, "0.00"),
     ]
 
 
-def test_matching_recovers_invoice_numbers_that_were_hidden(spark):
-    books = Books(spark, data_folder("sf0.01"))
+def checked_proposals(books: Books, truth: set[tuple[int, str]]) -> list[tuple[str, str, bool]]:
+    """Rule, invoice and correctness of the proposals made without notes, where the invoice has a known right answer."""
     blind = books.with_tables(
         dimensions_accountant=books.accountant_notes.limit(0), dimensions_key_account=books.key_account_notes.limit(0)
     )
+    known = {document for _, document in truth}
+    proposals = rows(matching.propose_matches(blind), "rule", "line_id", "document")
+    return [(rule, document, (line, document) in truth) for rule, line, document in proposals if document in known]
+
+
+def test_matching_recovers_invoice_numbers_that_were_hidden(spark):
+    books = Books(spark, data_folder("sf0.1"))
     truth = set(rows(books.accountant_notes.select("line_id", fold("document_number"))))
-    paid_invoices = {document for _, document in truth}
-    open_invoices = {
-        row[0] for row in rows(matching.latest_payables(books).where(F.col("do_rozliczenia") > 0), "numer")
-    }
-    # Only an invoice that some note names has a known right answer.
-    checkable = [
-        pair for pair in rows(matching.propose_matches(blind), "line_id", "document") if pair[1] in paid_invoices
-    ]
-    right = [pair for pair in checkable if pair in truth]
-    assert len(right) >= 0.9 * len(checkable)
-    assert len({document for _, document in right}) >= 0.6 * len(open_invoices & paid_invoices)
+    open_invoices = {number for (number,) in rows(matching.latest_payables(books).where("do_rozliczenia > 0"), "numer")}
+    checked = checked_proposals(books, truth)
+    proposed, right = Counter(rule for rule, _, _ in checked), Counter(rule for rule, _, good in checked if good)
+    assert right.total() >= 0.9 * proposed.total()
+    assert all(right[rule] >= 0.7 * count for rule, count in proposed.items())
+    recovered = {document for _, document, good in checked if good}
+    assert len(recovered) >= 0.6 * len(open_invoices & {document for _, document in truth})
+
+
+def test_instalments_and_batches_are_right_where_payments_name_their_suppliers(spark):
+    transfers = spark.read.parquet(f"{data_folder('sf0.1')}/supplier_payments.parquet")
+    transfers = transfers.where("size(invoice_numbers) > 0")
+    truth = transfers.withColumn("number", F.explode("invoice_numbers")).select("payment_id", fold("number"))
+    lines = transfers.selectExpr(
+        "*", "payment_id AS line_id", "payment_id AS external_id", "string(tenant_id) AS account_number",
+        "amount AS original_currency_amount", "currency AS original_currency", "'' AS status",
+    )
+    checked = checked_proposals(Books(spark, data_folder("sf0.1"), bank_statement_details=lines), set(rows(truth)))
+    for bundled in ("instalments", "batch_payment"):
+        verdicts = [good for rule, _, good in checked if rule == bundled]
+        assert len(verdicts) >= 15 and sum(verdicts) >= 0.9 * len(verdicts)
