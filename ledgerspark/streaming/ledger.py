@@ -10,11 +10,11 @@ from ledgerspark.operators.history import join_as_of
 from ledgerspark.operators.joins import join_summary, selector
 from ledgerspark.plans.ledger.balances import balance_elements, side_totals
 from ledgerspark.plans.ledger.chart import leaf_accounts
-from ledgerspark.plans.ledger.mappings import dated_versions, links, mapping_elements, validity_intervals
+from ledgerspark.plans.ledger.mappings import dated_versions, elements_named_by, links, validity_intervals
 from ledgerspark.plans.ledger.rules import CREDIT, DEBIT, INPUT_TABLES, STANDARD_RULES, ThinCapRules
 from ledgerspark.plans.ledger.thin_cap import template
 from ledgerspark.sources.books import Books
-from ledgerspark.sources.scratch import stage
+from ledgerspark.sources.scratch import stage, stage_by_id
 from ledgerspark.sources.tables import Table, id_range
 from ledgerspark.streaming.runtime import UNTIL_CAUGHT_UP, Pace, merge_once, start_batches
 
@@ -32,8 +32,8 @@ def start_current_mappings(
     current = Table(books.spark, f"{output}/current_mappings", id_range("account_id"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        documents = selector(batch, "map_entry_id")(books.reopened().mapping_documents)
-        node_lists = links(mapping_elements(documents), rules.template_reports).groupBy("map_entry_id").agg(
+        named = links(elements_named_by(batch, books.reopened()), rules.template_reports)
+        node_lists = named.groupBy("map_entry_id").agg(
             *[
                 F.expr(f"sort_array(collect_set(tree_node_id) FILTER (WHERE side = '{side}')) AS {name}")
                 for name, side in _NODE_LISTS.items()
@@ -54,21 +54,22 @@ def start_thin_cap_totals(
     """Keep the table `node_totals` of negated balances by tenant, stamp and report node.
 
     Each row counts under the mapping that was in force at its own stamp, however late it arrives. Charts and
-    mappings are resolved once, when the job starts.
+    mappings are resolved once, when the job starts, and stored in order of id, so a batch reads only its own ranges.
     """
     books.with_tables(trial_balance_amounts=balances).check(INPUT_TABLES)
     totals = Table(books.spark, f"{output}/node_totals", period_of("create_date"))
     leaf_history = validity_intervals(books.mapping_versions).join(leaf_accounts(books.accounts, rules), "account_id")
-    changes = stage(leaf_history.selectExpr("account_id", "valid_from AS as_of", "tenant_id", "map_entry_id"))
-    report_links = links(mapping_elements(books.mapping_documents), rules.template_reports)
-    node_links = stage(report_links.join(template(books.tree_nodes, rules), "tree_node_id", "left_semi"))
+    changes = leaf_history.selectExpr("account_id", "valid_from AS as_of", "tenant_id", "map_entry_id")
+    changes = stage_by_id(changes, "account_id")
+    report_links = links(elements_named_by(changes, books), rules.template_reports)
+    on_template = report_links.join(template(books.tree_nodes, rules), "tree_node_id", "left_semi")
+    node_links = stage_by_id(on_template, "map_entry_id")
 
     def add(batch: DataFrame, batch_id: int) -> None:
         dated = batch.where("account_id IS NOT NULL AND create_date IS NOT NULL")
-        documents = selector(dated, "amount_payload_id")(books.reopened().balance_documents)
-        sides = stage(side_totals(balance_elements(dated, documents)))
-        mapped = join_as_of(sides, selector(sides, "account_id")(changes), "account_id", "as_of")
-        amounts = mapped.join(node_links, ["map_entry_id", "side"]).selectExpr(
+        sides = stage(side_totals(balance_elements(dated, books.reopened().balance_documents)))
+        mapped = stage(join_as_of(sides, selector(sides, "account_id")(changes), "account_id", "as_of"))
+        amounts = mapped.join(selector(mapped, "map_entry_id")(node_links), ["map_entry_id", "side"]).selectExpr(
             "tenant_id", "as_of AS create_date", "tree_node_id", "-balance AS balance"
         )
         merge_once(totals, batch_id, _node_totals(amounts), _node_totals)

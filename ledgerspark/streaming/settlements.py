@@ -40,8 +40,6 @@ def start_settlement_totals(reports: DataFrame, output: str, pace: Pace = UNTIL_
         changed = stage(changed)
         rejects = changed.where("reject IS NOT NULL").select("reject.*")
         snapshots = changed.where("reject IS NULL").dropna(subset=SNAPSHOT).drop("reject")
-        side_by_side(
-            spark, lambda: totals.upsert(snapshots, SNAPSHOT), lambda: quarantine.put(f"batch-{batch_id}", rejects)
-        )
+        side_by_side(spark, lambda: totals.upsert(snapshots, SNAPSHOT), lambda: quarantine.append(batch_id, rejects))
 
     return start_batches(groups.agg(F.count("*").alias("item_count"), *sums), store, output, pace, mode="update")

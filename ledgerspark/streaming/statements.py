@@ -1,9 +1,12 @@
 """Streams of bank statement lines."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerspark.operators.layout import shuffle_partitions
 from ledgerspark.plans.bank.statements import daily_totals, first_imports
 from ledgerspark.plans.postings.allocation import zero_total_lines
 from ledgerspark.plans.postings.combinations import books_of_lines
@@ -14,6 +17,7 @@ from ledgerspark.sources.books import Books
 from ledgerspark.sources.tables import Table, id_range
 from ledgerspark.streaming.runtime import UNTIL_CAUGHT_UP, Pace, merge_once, start, start_batches
 
+FEWEST_SALTS = 4
 PAIR_COLUMNS = (
     "dimension_accountant_id bigint, line_id bigint, document_number string, "
     "payment_date timestamp_ntz, amount decimal(18,2), days_to_pay int"
@@ -26,7 +30,7 @@ def start_posting_export(
     """Append the postings of arriving lines to the table `postings`, and unpostable lines to `quarantine`.
 
     Splits, notes and lookups come from the books as they are when a line arrives. Each batch is stored under its
-    id, so a replay replaces it.
+    id, so a replay adds nothing.
     """
     books.with_tables(bank_statement_details=lines).check(INPUT_TABLES)
     posted, quarantine = Table(books.spark, f"{output}/postings"), Table(books.spark, f"{output}/quarantine")
@@ -35,8 +39,8 @@ def start_posting_export(
         arrived = books_of_lines(books.reopened(), batch)
         side_by_side(
             books.spark,
-            lambda: posted.put(f"batch-{batch_id}", postings(arrived, rules)),
-            lambda: quarantine.put(f"batch-{batch_id}", zero_total_lines(arrived)),
+            lambda: posted.append(batch_id, postings(arrived, rules)),
+            lambda: quarantine.append(batch_id, zero_total_lines(arrived)),
         )
 
     return start_batches(lines, post, output, pace)
@@ -67,13 +71,15 @@ def start_daily_totals(lines: DataFrame, output: str, pace: Pace = UNTIL_CAUGHT_
 
 
 def start_note_matching(
-    lines: DataFrame, notes: DataFrame, output: str, pace: Pace = UNTIL_CAUGHT_UP, salts: int = 2
+    lines: DataFrame, notes: DataFrame, output: str, pace: Pace = UNTIL_CAUGHT_UP, salts: int | None = None
 ) -> StreamingQuery:
     """Append each accountant note with its line once both have arrived, in either order. See `matched_notes`.
 
-    A line's notes are spread over `salts` state keys, and the line is kept under each of them. Raise the number
-    if single lines have very many notes; it cannot be changed after the first start.
+    A line's notes are spread over `salts` state keys, and the line is kept under each of them. The default, the
+    square root of the state partitions, weighs the two costs. The number is saved at the first start and then fixed.
     """
+    settings = Table(lines.sparkSession, f"{output}/settings")
+    salts = _saved_salts(settings, salts, pace.state_partitions or shuffle_partitions(lines))
     waiting_lines = lines.selectExpr("line_id", "payment_date", "amount", f"explode(sequence(0, {salts - 1})) AS salt")
     waiting_notes = notes.selectExpr(
         "line_id", "dimension_accountant_id", "document_number", "invoice_issue_date",
@@ -90,3 +96,13 @@ def start_note_matching(
 def matched_notes(spark: SparkSession, output: str) -> DataFrame:
     """The pairs that `start_note_matching` has committed so far."""
     return spark.read.schema(PAIR_COLUMNS).parquet(f"{output}/pairs")
+
+
+def _saved_salts(settings: Table, wanted: int | None, partitions: int) -> int:
+    if not settings.exists():
+        chosen = wanted or max(FEWEST_SALTS, math.isqrt(partitions))
+        settings.replace(settings.spark.range(0, 0, 1, 1), progress={"salts": chosen})
+    salts = settings.progress()["salts"]
+    if wanted not in (None, salts):
+        raise ValueError(f"this stream's state is spread over {salts} salts, which cannot be changed")
+    return salts

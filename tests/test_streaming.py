@@ -98,6 +98,18 @@ def test_notes_meet_their_lines_in_either_order(spark, play, output):
     assert rows(pairs, "dimension_accountant_id", "line_id", "days_to_pay") == [(10, 2, None), (13, 1, 3), (14, 1, 3)]
 
 
+def test_the_notes_of_a_hot_line_are_spread_by_a_saved_number_of_salts(spark, play, tmp_path, output):
+    notes = [{"dimension_accountant_id": number, "line_id": 1} for number in range(200)]
+    pace = Pace(state_partitions=6)
+    delivery = {LINES: [line(1, 1, 1)], NOTES: notes}
+    play(lambda *streams: statements.start_note_matching(*streams, output, pace, 16), delivery)
+    by_task = statements.matched_notes(spark, output).groupBy("_metadata.file_name").count()
+    assert by_task.count() > 2 and sum(count for (count,) in rows(by_task, "count")) == 200
+    streams = [read_arrivals(spark, table, str(tmp_path / table)) for table in (LINES, NOTES)]
+    with pytest.raises(ValueError, match="16 salts"):
+        statements.start_note_matching(*streams, output, pace, 4)
+
+
 def test_an_item_counts_once_across_batches(spark, play, output):
     def report(number: int, text: str) -> dict:
         return {
