@@ -59,6 +59,23 @@ def rounded_ratio(top: Column, bottom: Column, places: int) -> Column:
     return (signed * F.lit(Decimal(1).scaleb(-places))).cast(f"decimal(38,{places})")
 
 
+def prorated(amount: str, part: str, whole: str) -> Column:
+    """`amount * part / whole` for totals with 0 <= part <= whole and no negative amount, rounded once to cents.
+
+    Null if the whole is zero. The product can exceed 38 digits, so this is a long division, seven digits at a time.
+    """
+    amount, part, whole = (f"CAST({name} * 100 AS decimal(28,0))" for name in (amount, part, f"nullif({whole}, 0)"))
+    groups = f"regexp_extract_all(lpad(string({amount}), 28, '0'), '.{{7}}', 0)"
+    dividend = f"(done.rest * 10000000 + CAST(digits AS decimal(7,0)) * {part})"
+
+    def state(quotient: str, rest: str) -> str:
+        return f"named_struct('cents', CAST({quotient} AS decimal(28,0)), 'rest', CAST({rest} AS decimal(28,0)))"
+
+    step = state(f"done.cents * 10000000 + {dividend} div {whole}", f"{dividend} % {whole}")
+    rounded = f"CAST((done.cents + int(2 * done.rest >= {whole})) * 0.01 AS {TOTAL})"
+    return F.expr(f"aggregate({groups}, {state('0', '0')}, (done, digits) -> {step}, done -> {rounded})")
+
+
 def point_text(amount: Column | str) -> Column:
     """The unsigned amount with a decimal point: 12.50."""
     return F.abs(amount).cast("string")

@@ -1,9 +1,9 @@
 """What the settlement items say about who owes what, and where they contradict themselves."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerspark.functions.money import TOTAL, total, total_if
+from ledgerspark.functions.money import TOTAL, prorated, total, total_if
 from ledgerspark.operators.joins import join_summary
 from ledgerspark.operators.ordered import running_max, with_preceding
 from ledgerspark.plans.settlements.items import (
@@ -64,19 +64,56 @@ def balance_checks(reports: DataFrame) -> DataFrame:
     return faulty.unpivot([*SNAPSHOT, "item_id"], list(BALANCE_GAPS), "check_name", "gap").where("gap <> 0")
 
 
+def ageing_bucket(days_late: Column) -> Column:
+    """The name of the ageing bucket that a delay falls in."""
+    bucket = F.when(F.isnull(days_late), "unknown")
+    for name, last_day in AGEING_BUCKETS.items():
+        bucket = bucket.when(days_late <= last_day, name)
+    return bucket.otherwise(OLDEST_BUCKET).alias("bucket")
+
+
 def ageing(reports: DataFrame) -> DataFrame:
     """The open items of every snapshot by type and by how many days late they were stored as being."""
-    bucket = F.when(F.isnull("zwloka"), "unknown")
-    for name, last_day in AGEING_BUCKETS.items():
-        bucket = bucket.when(F.col("zwloka") <= last_day, name)
     return (
         distinct_folded_items(reports)
         .where("do_rozliczenia_pln <> 0")
-        .groupBy(*SNAPSHOT, item_type().alias("item_type"), bucket.otherwise(OLDEST_BUCKET).alias("bucket"))
+        .groupBy(*SNAPSHOT, item_type().alias("item_type"), ageing_bucket(F.col("zwloka")))
         .agg(F.count("*").alias("item_count"), total("do_rozliczenia_pln").alias("outstanding_pln"))
     )
 
 
+def loss_allowance(reports: DataFrame) -> DataFrame:
+    """For each ageing bucket of a tenant's latest receivables, the part that its history says will become doubtful.
+
+    An *exposure* is what is owed under one id in one snapshot. It is doubtful if that id is in the oldest bucket then
+    or later. The bucket's doubtful share in all earlier snapshots is applied to what is outstanding now. Without such
+    a history, the oldest bucket is allowed for in full and the others get null.
+    """
+    exposures = stage(
+        distinct_folded_items(reports)
+        .where(f"typ_rozrachunku = '{RECEIVABLE}' AND id IS NOT NULL AND zwloka IS NOT NULL AND do_rozliczenia_pln > 0")
+        .groupBy(*SNAPSHOT, "id")
+        .agg(F.sum("do_rozliczenia_pln").alias("amount"), ageing_bucket(F.max("zwloka")))
+    )
+    stamp, oldest = F.col("create_date"), F.col("bucket") == OLDEST_BUCKET
+    overdue = exposures.where(oldest).groupBy("tenant_id", "id").agg(F.max(stamp).alias("last_overdue"))
+    latest = snapshot_reports(reports).groupBy("tenant_id").agg(F.max(stamp).alias("latest"))
+    earlier = stamp < F.col("latest")
+    by_history = prorated("outstanding_pln", "doubtful_pln", "observed_pln")
+    allowance = F.coalesce(by_history, F.when(oldest, F.col("outstanding_pln")))
+    return (
+        join_summary(join_summary(exposures, overdue, ["tenant_id", "id"]), latest, ["tenant_id"])
+        .groupBy("tenant_id", "bucket")
+        .agg(
+            total_if(~earlier, "amount").alias("outstanding_pln"),
+            total_if(earlier, "amount").alias("observed_pln"),
+            total_if(earlier & (stamp <= F.col("last_overdue")), "amount").alias("doubtful_pln"),
+        )
+        .where("outstanding_pln > 0")
+        .withColumn("allowance_pln", allowance)
+    )
+
+
 def net_positions(reports: DataFrame) -> DataFrame:
     """What each counterparty owes and is owed in a tenant's latest snapshot, and how much could be set off."""
     kind = F.col("typ_rozrachunku")

@@ -9,7 +9,7 @@ from ledgerspark.sources.scratch import new_folder
 
 def settlement_report(spark: SparkSession, folder: str) -> DataFrame:
     """Run the settlement job for every stamp: one ordered JSON report without duplicates per run."""
-    return jobs.run_settlement_report(Books(spark, folder), new_folder(spark, "settlement-report")).drop("part_number")
+    return jobs.run_settlement_report(Books(spark, folder), new_folder(spark, "settlement-report"))
 
 
 def settlement_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,6 +42,11 @@ def settlement_ageing(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.ageing(Books(spark, folder).reports)
 
 
+def receivable_loss_allowance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each tenant's allowance for doubtful receivables, from how its ageing buckets turned out in the past."""
+    return analysis.loss_allowance(Books(spark, folder).reports)
+
+
 def counterparty_net_positions(spark: SparkSession, folder: str) -> DataFrame:
     """Receivables netted against payables by counterparty and currency, to propose set-offs."""
     return analysis.net_positions(Books(spark, folder).reports)

@@ -2,7 +2,7 @@
 
 from ledgerspark.plans.bank.sql import DAILY_FX_RATES
 from ledgerspark.plans.settlements.items import FIELDS, TEXT_FIELDS
-from ledgerspark.plans.sql_terms import elements, fold, json_object, leading_date, total
+from ledgerspark.plans.sql_terms import cents, divide, elements, fold, from_units, json_object, leading_date, total
 from ledgerspark.sources.schemas import ITEM_DOCUMENTS, TEXT, column_name
 
 _FIELDS = ", ".join(FIELDS)
@@ -85,6 +85,32 @@ SELECT tenant_id, create_date, item_type,
        count(*) AS item_count, sum(do_rozliczenia_pln) AS outstanding_pln
 FROM distinct_items WHERE do_rozliczenia_pln <> 0 GROUP BY ALL"""
 
+# The product of two totals may not fit, so the outstanding cents are taken in a high and a low part.
+_ALLOWANCE = f"high // whole * 10000000000 + {divide('(high % whole * 10000000000 + low)', 'whole')}"
+
+RECEIVABLE_LOSS_ALLOWANCE = f"""{ITEM_STEPS},
+exposures AS (
+    SELECT tenant_id, create_date, id, sum(do_rozliczenia_pln) AS amount,
+           CASE WHEN max(zwloka) > 90 THEN 'over 90' WHEN max(zwloka) > 60 THEN '61-90'
+                WHEN max(zwloka) > 30 THEN '31-60' WHEN max(zwloka) > 0 THEN '1-30' ELSE 'current' END AS bucket
+    FROM distinct_items
+    WHERE item_type = 'receivable' AND id IS NOT NULL AND zwloka IS NOT NULL AND do_rozliczenia_pln > 0
+    GROUP BY 1, 2, 3),
+judged AS (
+    SELECT *, create_date = (SELECT max(create_date) FROM snapshots s WHERE s.tenant_id = e.tenant_id) AS is_latest,
+           bool_or(bucket = 'over 90') OVER (PARTITION BY tenant_id, id ORDER BY create_date DESC) AS is_doubtful
+    FROM exposures e),
+sums AS (
+    SELECT tenant_id, bucket, {total("amount", "is_latest")} AS outstanding_pln,
+           {total("amount", "NOT is_latest")} AS observed_pln,
+           {total("amount", "is_doubtful AND NOT is_latest")} AS doubtful_pln
+    FROM judged GROUP BY 1, 2 HAVING bool_or(is_latest))
+SELECT * EXCLUDE (high, low, whole),
+       if(whole > 0, {from_units(_ALLOWANCE, 38)}, if(bucket = 'over 90', outstanding_pln, NULL)) AS allowance_pln
+FROM (SELECT *, {cents("outstanding_pln")} // 10000000000 * {cents("doubtful_pln")} AS high,
+             {cents("outstanding_pln")} % 10000000000 * {cents("doubtful_pln")} AS low, {cents("observed_pln")} AS whole
+      FROM sums)"""
+
 COUNTERPARTY_NET_POSITIONS = f"""{ITEM_STEPS}
 SELECT tenant_id, kontrahent AS counterparty, coalesce(do_rozliczenia_waluta, '') AS currency,
        {total("do_rozliczenia", "item_type = 'receivable'")} AS receivable,
