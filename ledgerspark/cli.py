@@ -1,8 +1,10 @@
 """The command line."""
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql.streaming import StreamingQuery
@@ -11,14 +13,16 @@ from ledgerspark.catalog import all_queries
 from ledgerspark.functions.dates import month_ends
 from ledgerspark.plans.bank import jobs as bank
 from ledgerspark.plans.closing import jobs as closing
+from ledgerspark.plans.cutover.jobs import run_cutover
 from ledgerspark.plans.ledger import jobs as ledger
 from ledgerspark.plans.ledger.rules import ThinCapRules
-from ledgerspark.plans.postings import export
+from ledgerspark.plans.postings import corrections, export
 from ledgerspark.plans.postings import jobs as postings
 from ledgerspark.plans.postings.rules import PostingRules
 from ledgerspark.plans.settlements import jobs as settlements
 from ledgerspark.session import build_session
 from ledgerspark.sources.books import Books
+from ledgerspark.sources.mapped import SourceMap
 from ledgerspark.sources.tables import Table
 from ledgerspark.streaming import ledger as ledger_streams
 from ledgerspark.streaming import settlements as settlement_streams
@@ -41,6 +45,16 @@ def month(text: str) -> str:
     return f"{datetime.strptime(text, '%Y-%m'):%Y-%m}"
 
 
+def header_map(text: str) -> dict[str, str]:
+    """The ledger system's own headers, or those in a JSON file."""
+    return export.LEDGER_HEADERS if text == "ledger" else json.loads(Path(text).read_text(encoding="utf-8"))
+
+
+def source_map(path: str) -> SourceMap:
+    """The map of source tables and columns in a JSON file."""
+    return SourceMap.from_json(Path(path).read_text(encoding="utf-8"))
+
+
 LINES = "bank_statement_details"
 STREAMS = {
     "postings": Stream(statement_streams.start_posting_export, [LINES], reads_books=True),
@@ -65,6 +79,10 @@ OPTIONS = {
     "--captions": {"choices": ["english", "polish"], "default": "english", "help": "language of the report tree"},
     "--strict": {"action": "store_true", "help": "stop on faulty input instead of setting it aside"},
     "--redo": {"action": "store_true", "help": "also rebuild what is already stored"},
+    "--step": {"type": int, "default": 3, "metavar": "MONTHS", "help": "commit after this many months (default: 3)"},
+    "--salts": {"type": int, "help": "state keys per line in note-matching; fixed at the first start"},
+    "--headers": {"type": header_map, "metavar": "ledger|FILE", "help": "other headers for the upload's columns"},
+    "--sources": {"type": source_map, "metavar": "FILE", "help": "JSON map of the source's tables and columns"},
 }
 
 
@@ -76,7 +94,22 @@ def export_postings(books: Books, given: Arguments) -> None:
 def upload_files(books: Books, given: Arguments) -> None:
     """Write the postings as monthly text files with control totals."""
     books.check(postings.INPUT_TABLES)
-    postings.write_upload_files(export.postings(books), given.output, given.months)
+    postings.write_upload_files(export.postings(books), given.output, given.months, given.headers)
+
+
+def book_postings(books: Books, given: Arguments) -> None:
+    """Record the postings of a closed period as booked."""
+    corrections.book_postings(books, given.output)
+
+
+def correct_postings(books: Books, given: Arguments) -> None:
+    """Write the reversals and rebookings that bring the booked postings up to date."""
+    corrections.issue_corrections(books, given.output)
+
+
+def cutover(books: Books, given: Arguments) -> None:
+    """Import books kept under other names and types, write their upload, and show control totals."""
+    run_cutover(books.spark, given.input, given.output, given.sources, given.headers).show(200, truncate=False)
 
 
 def import_statements(books: Books, given: Arguments) -> None:
@@ -101,7 +134,8 @@ def thin_cap_report(books: Books, given: Arguments) -> None:
 
 def thin_cap_history(books: Books, given: Arguments) -> None:
     """Store the thin-capitalisation lines of a year's month-ends."""
-    ledger.backfill_thin_cap(books, given.output, month_ends(given.year), given.redo, rules=_thin_cap_rules(given))
+    days = month_ends(given.year)
+    ledger.backfill_thin_cap(books, given.output, days, given.redo, given.step, _thin_cap_rules(given))
 
 
 def load_trial_balance(books: Books, given: Arguments) -> None:
@@ -125,7 +159,8 @@ def stream(books: Books, given: Arguments) -> None:
     inputs = [read_arrivals(books.spark, table, f"{given.inbox}/{table}") for table in job.tables]
     if job.reads_books:
         inputs.append(books)
-    job.start(*inputs, given.output, Pace(given.every)).awaitTermination()
+    options = {"salts": given.salts} if given.job == "note-matching" else {}
+    job.start(*inputs, given.output, Pace(given.every), **options).awaitTermination()
 
 
 def query(books: Books, given: Arguments) -> None:
@@ -135,16 +170,19 @@ def query(books: Books, given: Arguments) -> None:
 
 COMMANDS = {
     export_postings: ["--strict"],
-    upload_files: ["--months"],
+    upload_files: ["--months", "--headers"],
+    book_postings: [],
+    correct_postings: [],
+    cutover: ["--sources", "--headers"],
     import_statements: [],
     settlement_report: ["--stamp", "--strict"],
     merge_item_states: [],
     thin_cap_report: ["--as-of", "--tenant", "--captions", "--strict"],
-    thin_cap_history: ["--year", "--redo", "--captions"],
+    thin_cap_history: ["--year", "--redo", "--step", "--captions"],
     load_trial_balance: ["--months"],
     close: ["--as-of", "--captions"],
     publish_reports: ["--as-of", "--captions"],
-    stream: ["job", "--inbox", "--every"],
+    stream: ["job", "--inbox", "--every", "--salts"],
     query: ["name"],
 }
 

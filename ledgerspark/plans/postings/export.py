@@ -29,6 +29,21 @@ EXPORT_COLUMNS = """
     line_id document_key
 """.split()
 
+# The names under which the ledger system's import knows the same columns.
+_LEDGER_NAMES = """
+    Class NumerDokumentu NumerDodatkowy DataDokumentu DataEwidencji DataWplywu DataOperacji
+    WorkersEwidencjaVATNagEwidencjiVATDataZaewidencjonowania PodmiotClass PodmiotKod FeaturesPracownik Opis
+    PlatnosciClass PlatnosciSposobZaplatyNazwa PlatnosciTermin PlatnosciKwota PlatnosciKwotaKsiegi PlatnosciKurs
+    PlatnosciOpis NagEwidencjiVATElementyClass NagEwidencjiVATElementyDefinicjaStawkiKod NagEwidencjiVATElementyNetto
+    NagEwidencjiVATElementyVAT NagEwidencjiVATElementyRodzaj NagEwidencjiVATElementyOdliczenia
+    OpisAnalitycznyClass OpisAnalitycznyWymiar OpisAnalitycznySymbol OpisAnalitycznyKwota OpisAnalitycznyKwotaDodatkowa
+    OpisAnalitycznyOpis OpisAnalitycznyFeaturesMPKID OpisAnalitycznyFeaturesProject OpisAnalitycznyFeaturesKrajID
+    OpisAnalitycznyFeaturesKlientID OpisAnalitycznyFeaturesDescription OpisAnalitycznyFeaturesRefaktura
+    OpisAnalitycznyFeaturesSamochodTyp OpisAnalitycznyFeaturesSamochodNrRej OpisAnalitycznyFeaturesLiczbaosob
+    BankStatementDetailId Klucz
+""".split()
+LEDGER_HEADERS = dict(zip(EXPORT_COLUMNS, _LEDGER_NAMES, strict=True))
+
 # The codes and field widths that the ledger system's import expects.
 PURCHASE_RECORD = "ZakupEwidencja"
 VENDOR, EMPLOYEE = "Kontrahent", "Pracownik"
@@ -90,6 +105,7 @@ def release_postings(books: Books, rules: PostingRules = STANDARD_RULES) -> Data
     Each release has two legs that cancel out: the cost account on the side of the first posting, and the
     deferred account on the other side. No money moves and VAT was claimed with the first posting, so the
     payment and VAT blocks are empty and the party is the employee. The number gets the suffix /RMK.
+    A release whose split names no known cost account cannot be booked; both its legs say so in `problem`.
     """
     first = _described(deferred_costs(books, rules).where("release_date IS NOT NULL"), books, rules)
     types = dict(first.dtypes)
@@ -111,7 +127,8 @@ def release_postings(books: Books, rules: PostingRules = STANDARD_RULES) -> Data
             **{name: F.lit(None).cast(types[name]) for name in emptied},
         }
     )
-    return _as_records(second).select(*EXPORT_COLUMNS)
+    problem = F.when(F.isnull("cost_account"), "no_cost_account")
+    return _as_records(second).select(*EXPORT_COLUMNS, problem.alias("problem"))
 
 
 def is_business(rules: PostingRules = STANDARD_RULES) -> Column:

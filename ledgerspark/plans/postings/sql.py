@@ -133,7 +133,7 @@ FROM combinations"""
 _EMPTY_ON_RELEASE = f"employee_tag, fx_rate, payment_description, {_PAYMENT_BLOCK}, {_VAT_BLOCK}".split(", ")
 
 DEFERRED_SECOND_POSTINGS = f"""{_STEPS}
-SELECT {", ".join(EXPORT_COLUMNS)} FROM (
+SELECT {", ".join(EXPORT_COLUMNS)}, if(cost_account IS NULL, 'no_cost_account', NULL) AS problem FROM (
     SELECT * REPLACE (
         if(to_cost, cost_account, deferred_account) AS account,
         if(to_cost = (net > 0), 'wn', 'ma') AS side,
