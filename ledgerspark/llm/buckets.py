@@ -1,9 +1,10 @@
-"""From buckets of candidates to the components of the verified links, without listing the pairs of a group.
+"""From buckets of candidate sets to the components of their verified links, without listing the pairs of a group.
 
 A link between two nodes that are already connected changes no component. So the members of a bucket are first
 compared with one hub, which connects a group of near copies with one comparison per member, however large it is.
-That is repeated with fresh hubs while it pays. Only members that are then still in different components are compared
-with each other, so the result is the same as if every pair in every bucket had been verified.
+That is repeated with fresh hubs while many pairs are undecided and it pays. Only members that are then still in
+different components are compared with each other, by their outlines, inside the join. The result is the same as if
+every pair in every bucket had been verified.
 """
 
 from collections.abc import Callable
@@ -13,43 +14,56 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.set_filters import are_similar, may_be_similar
 from ledgerspark.llm.staging import stage_table
 from ledgerspark.llm.union_find import union_find
-from ledgerspark.operators.joins import join_summary
+from ledgerspark.operators.joins import lacking_match
 
 # A bucket is compared in slices of this many members, each of which can go to another task.
 SLICE_MEMBERS = 256
-# Hubs are given up after this many rounds that did not halve the undecided pairs.
+# Hubs are given up once so few pairs per member are undecided, or after so many rounds that did not halve them.
+AFFORDABLE_PAIRS_PER_MEMBER = 8
 FRUITLESS_ROUNDS = 2
 
 
 @dataclass(frozen=True)
-class Screen:
-    """A cheap test that every true link passes: a table of (`node`, `traits`), and a condition on two traits."""
+class SetComparison:
+    """How to tell whether two nodes are linked.
 
-    traits: DataFrame
-    passes: Callable[[Column, Column], Column]
+    `sets` has each `node`'s `outline` (see `set_filters`) and `content`. `common` counts the members that two contents
+    share.
+    """
+
+    sets: DataFrame
+    common: Callable[[Column, Column], Column]
+    threshold: float
+
+    def verified(self, pairs: DataFrame) -> DataFrame:
+        """Those of the pairs (`one`, `other`) that are linked. Contents are fetched only if the outlines allow it."""
+        one, other = F.col("one_value"), F.col("other_value")
+        close = self._with_both(pairs, "outline").where(may_be_similar(one, other, self.threshold))
+        close = self._with_both(close.select(*pairs.columns, (one["size"] + other["size"]).alias("total")), "content")
+        links = close.where(are_similar(self.common(one, other), F.col("total"), self.threshold))
+        return stage_table(links.select(*pairs.columns), "links")
+
+    def _with_both(self, pairs: DataFrame, column: str) -> DataFrame:
+        values = self.sets.select("node", column)
+        return pairs.join(values.toDF("one", "one_value"), "one").join(values.toDF("other", "other_value"), "other")
 
 
 def link_buckets(
-    members: DataFrame,
-    verify: Callable[[DataFrame], DataFrame],
-    screen: Screen | None = None,
-    components: Callable[[DataFrame], DataFrame] = union_find,
+    members: DataFrame, comparison: SetComparison, components: Callable[[DataFrame], DataFrame] = union_find
 ) -> DataFrame:
     """The `component` of each linked `node`. A node without a row is its own component.
 
-    `members` has the bigint columns `bucket` and `node`. `verify` takes pairs (`one`, `other`) and returns those that
-    are truly linked. `components` labels the nodes of a table of edges.
+    `members` has the bigint columns `bucket` and `node`. `components` labels the nodes of a table of edges.
     """
     labels = members.selectExpr("node", "node AS component").limit(0)
 
-    def merge(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.selectExpr("least(one, other) AS one", "greatest(one, other) AS other").distinct()
-        links = stage_table(verify(pairs).select("one", "other"), "links")
+    def merged(links: DataFrame) -> DataFrame:
         return labels if links.isEmpty() else components(links.union(labels))
 
-    affordable = members.count()
+    affordable = AFFORDABLE_PAIRS_PER_MEMBER * members.count()
     members = members.selectExpr("bucket", "node", "node AS component")
     fruitless, before = 0, None
     for attempt in count():
@@ -59,23 +73,18 @@ def link_buckets(
             break
         members = members.join(divided, "bucket")
         if attempt:
-            members = stage_table(members, "divided-members")
             fruitless += undecided > before / 2
             if undecided <= affordable or fruitless == FRUITLESS_ROUNDS:
-                return merge(_pairs_across_components(members, screen))
-        labels = merge(members.where("component <> main").selectExpr("node AS one", "hub AS other"))
+                return merged(_links_across_components(members, comparison))
+            members = stage_table(members, "divided-members")
+        spokes = members.where("component <> main").selectExpr("least(node, hub) AS one", "greatest(node, hub) AS other")
+        labels = merged(comparison.verified(spokes.distinct()))
         members = members.select("bucket", "node").join(labels, "node", "left")
         members = members.withColumn("component", F.coalesce("component", "node"))
         before = undecided
     return labels
 
 
-def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """The pairs with what a table of (node, value) holds for their ends, as `one_value` and `other_value`."""
-    pairs = pairs.select("one", "other").join(values.toDF("one", "one_value"), "one")
-    return pairs.join(values.toDF("other", "other_value"), "other")
-
-
 def _divided_buckets(members: DataFrame, attempt: int) -> DataFrame:
     """The buckets that hold several components: their `main` (largest) one, a `hub` in it, and the pairs between them.
 
@@ -83,9 +92,11 @@ def _divided_buckets(members: DataFrame, attempt: int) -> DataFrame:
     Later each draws its own, so that a node that is still outside meets many different ones.
     """
     draw = F.xxhash64("node", "bucket", F.lit(attempt)) if attempt else F.xxhash64("node")
-    parts = members.groupBy("bucket", "component").agg(
-        F.count("*").cast("double").alias("size"), F.min_by("node", draw).alias("hub"), F.min(draw).alias("draw")
-    )
+    parts = members.select("bucket", "component", F.lit(1.0).alias("size"), F.col("node").alias("hub"), draw.alias("draw"))
+    if attempt:
+        parts = parts.groupBy("bucket", "component").agg(
+            F.sum("size").alias("size"), F.min_by("hub", "draw").alias("hub"), F.min("draw").alias("draw")
+        )
     size_then_draw = F.col("size") - F.col("draw") / 2.0**65
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", size_then_draw).alias("main"),
@@ -96,15 +107,24 @@ def _divided_buckets(members: DataFrame, attempt: int) -> DataFrame:
     return buckets.where("undecided > 0")
 
 
-def _pairs_across_components(members: DataFrame, screen: Screen | None) -> DataFrame:
-    """Each member outside its bucket's main component, paired with the members of the other components."""
-    if screen:
-        members = members.join(screen.traits, "node")
+def _links_across_components(members: DataFrame, comparison: SetComparison) -> DataFrame:
+    """Edges between linked components. One pair is tried for each two of them, and the others only if that fails."""
+    members = stage_table(members.join(comparison.sets.select("node", "outline"), "node"), "divided-members")
+    pairs = stage_table(_close_pairs(members, comparison.threshold).distinct(), "close-pairs")
+    sides = ["one_side", "other_side"]
+    trials = pairs.groupBy(*sides).agg(F.min(F.struct("one", "other")).alias("pair")).select(*sides, "pair.*")
+    linked = comparison.verified(trials)
+    return linked.unionByName(comparison.verified(lacking_match(pairs, linked, sides))).select(*sides)
+
+
+def _close_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Each member outside its bucket's main component, with the members of other components that it may be linked to."""
     outsiders = members.where("component <> main").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
     sliced = members.withColumn("slice", F.expr("pmod(xxhash64(node), slices)"))
-    wanted = F.expr(
-        "a.bucket = b.bucket AND a.slice = b.slice AND (b.component = b.main OR b.component > a.component)"
+    meet = F.expr("a.bucket = b.bucket AND a.slice = b.slice AND (b.component = b.main OR b.component > a.component)")
+    close = may_be_similar(F.col("a.outline"), F.col("b.outline"), threshold)
+    return (
+        outsiders.alias("a")
+        .join(sliced.alias("b"), meet & close)
+        .selectExpr("a.component AS one_side", "b.component AS other_side", "a.node AS one", "b.node AS other")
     )
-    if screen:
-        wanted &= screen.passes(F.col("a.traits"), F.col("b.traits"))
-    return outsiders.alias("a").join(sliced.alias("b"), wanted).selectExpr("a.node AS one", "b.node AS other")

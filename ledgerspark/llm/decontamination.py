@@ -13,11 +13,10 @@ A document that holds enough of an item cannot lack all k hashes, so joining the
 candidates are then verified on the shingles themselves.
 """
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerspark.llm.set_filters import as_ratio
 from ledgerspark.llm.staging import document_key, stage_table, unused_name
 from ledgerspark.operators.joins import having_match, stack
 from ledgerspark.operators.layout import spread
@@ -50,10 +49,8 @@ def drop_contaminated(
 
 
 def _matches(documents: DataFrame, benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must lie in (0, 1]")
-    share = Fraction(str(threshold))
-    items = stage_table(_sketched_items(benchmark, share, shingle_words), "benchmark-items")
+    part, whole = as_ratio(threshold)
+    items = stage_table(_sketched_items(benchmark, threshold, shingle_words), "benchmark-items")
     by_width = items.groupBy("width").agg(F.max(F.array_max("sketch")), F.sum(F.size("sketch")), F.sum("n_shingles"))
     widths = by_width.collect() or [(shingle_words, 0, 0, 0)]
     sketch_hashes, all_hashes = (sum(row[column] for row in widths) for column in (2, 3))
@@ -73,7 +70,7 @@ def _matches(documents: DataFrame, benchmark: DataFrame, threshold: float, shing
         having_match(wanted, present, ["document", "shingle"])
         .groupBy("document", "doc_id", "item", "item_id", "n_shingles")
         .agg(F.count("*").alias("n_shared"))
-        .where(F.col("n_shared") * share.denominator >= F.col("n_shingles") * share.numerator)
+        .where(F.col("n_shared") * whole >= F.col("n_shingles") * part)
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
         .drop("item")
     )
@@ -101,14 +98,14 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _sketched_items(benchmark: DataFrame, share: Fraction, shingle_words: int) -> DataFrame:
+def _sketched_items(benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """Each item's shingle `width`, distinct `shingles`, their sorted `hashes`, and its partition's `sketch` of them."""
-    width = F.col("width")
+    width, (part, whole) = F.col("width"), as_ratio(threshold)
     starts = F.sequence(F.lit(1), F.size("words") - width + 1)
     shingles = F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " ")))
     partition = F.floor(F.log(_PARTITION_RATIO, "n_shingles"))
     largest_in_partition = F.ceil(F.pow(F.lit(_PARTITION_RATIO), partition + 1))
-    may_lack = F.floor(largest_in_partition * (share.denominator - share.numerator) / share.denominator)
+    may_lack = F.floor(largest_in_partition * (whole - part) / whole)
     return (
         _with_words(benchmark.select("item_id", "text").distinct())
         .where(F.size("words") > 0)

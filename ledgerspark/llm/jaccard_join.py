@@ -12,25 +12,24 @@ are verified on their shingles. No filter can lose a link; shingles are compared
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from ledgerspark.llm.batches import offsets_of, split_words, text_ranges
-from ledgerspark.llm.buckets import Screen, link_buckets, with_both
+from ledgerspark.llm.buckets import SetComparison, link_buckets
+from ledgerspark.llm.set_filters import PARITY_BITS, as_ratio
 from ledgerspark.llm.staging import document_key, stage_table, unused_name
 from ledgerspark.operators.components import connected_components
 from ledgerspark.operators.joins import join_summary
 from ledgerspark.operators.layout import spread
 
-_FOLDED_WORDS = 16
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 # What a task can tell about a `_ShingleSet`, by the name of the attribute.
@@ -38,7 +37,7 @@ _FACTS = {
     "n_shingles": "bigint",
     "digest": "binary",
     "shingles": "array<bigint>",
-    "folded": "array<bigint>",
+    "outline": "struct<size: bigint, parity: array<bigint>>",
     "visits": "array<struct<visit: bigint, budget: bigint>>",
     "blocks": "array<array<bigint>>",
 }
@@ -52,13 +51,12 @@ class ShingleSimilarity:
     shingle_words: int = 5
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
-            raise ValueError("the threshold must lie in (0, 1], and a shingle needs a word")
+        if self.shingle_words < 1:
+            raise ValueError("a shingle needs a word")
 
     @cached_property
     def ratio(self) -> tuple[int, int]:
-        """The threshold as numerator and denominator, so that a pair exactly on it is not lost to rounding."""
-        return Fraction(str(self.threshold)).as_integer_ratio()
+        return as_ratio(self.threshold)
 
     def budget(self, total_size: int) -> int:
         """The largest symmetric difference of two linked sets whose sizes have this sum."""
@@ -96,13 +94,11 @@ def _components(documents: DataFrame, similarity: ShingleSimilarity) -> DataFram
     hopeful = _sets_within_budget(texts, rows, similarity)
     sets = _describe(texts.join(hopeful, "document", "left_semi").dropDuplicates(["document"]), similarity, *_FACTS)
     sets = stage_table(sets.withColumn("node", F.monotonically_increasing_id()), "candidate-sets")
-    screen = Screen(sets.selectExpr("node", "struct(n_shingles, folded) AS traits"), _hamming_test(similarity))
-    labels = link_buckets(
-        stage_table(_rarest_blocks(sets), "sketch-buckets"),
-        lambda pairs: _verified(pairs, sets, screen, similarity),
-        screen,
-        lambda edges: stage_table(connected_components(edges), "set-components"),
+    comparison = SetComparison(
+        sets.withColumnRenamed("shingles", "content"), lambda *both: F.size(F.array_intersect(*both)), similarity.threshold
     )
+    members = stage_table(_rarest_blocks(sets), "sketch-buckets")
+    labels = link_buckets(members, comparison, lambda edges: stage_table(connected_components(edges), "set-components"))
     linked = rows.join(sets.select("node", "digest").join(labels, "node"), "digest", "left")
     return linked.selectExpr(
         "document",
@@ -141,25 +137,6 @@ def _rarest_blocks(sets: DataFrame) -> DataFrame:
     return counted.withColumn("rarity", rarity).where("rarity <= budget + 1 AND sharers > 1").select("bucket", "node")
 
 
-def _hamming_test(similarity: ShingleSimilarity):
-    part, whole = similarity.ratio
-
-    def passes(one: Column, other: Column) -> Column:
-        flipped = sum(F.bit_count(one.folded[word].bitwiseXOR(other.folded[word])) for word in range(_FOLDED_WORDS))
-        least_difference = F.greatest(flipped, F.abs(one.n_shingles - other.n_shingles))
-        return least_difference * (whole + part) <= (one.n_shingles + other.n_shingles) * (whole - part)
-
-    return passes
-
-
-def _verified(pairs: DataFrame, sets: DataFrame, screen: Screen, similarity: ShingleSimilarity) -> DataFrame:
-    part, whole = similarity.ratio
-    one, other = F.col("one_value"), F.col("other_value")
-    close = with_both(pairs, screen.traits).where(screen.passes(one, other))
-    common, total = F.size(F.array_intersect(one, other)).cast("long"), F.size(one).cast("long") + F.size(other)
-    return with_both(close, sets.select("node", "shingles")).where(common * (whole + part) >= total * part)
-
-
 def _describe(texts: DataFrame, similarity: ShingleSimilarity, *facts: str) -> DataFrame:
     """Replace `text` by some facts about its shingle set."""
     schema = texts.drop("text").select("*", *[F.lit(None).cast(_FACTS[fact]).alias(fact) for fact in facts]).schema
@@ -234,7 +211,7 @@ class _ShingleSet:
         return sketches
 
     @property
-    def folded(self) -> np.ndarray:
-        """The sketch folded to a fixed number of bits. Folding can only lower a Hamming distance."""
-        bits = 64 * _FOLDED_WORDS
-        return np.packbits(np.bincount(self.shingles % bits, minlength=bits) & 1).view(np.int64)
+    def outline(self) -> tuple[int, np.ndarray]:
+        """The size, and the sketch folded to a fixed number of bits. Folding can only lower a Hamming distance."""
+        flips = np.bincount(self.shingles % PARITY_BITS, minlength=PARITY_BITS)
+        return self.n_shingles, np.packbits(flips & 1).view(np.int64)

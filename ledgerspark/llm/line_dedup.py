@@ -8,12 +8,12 @@
 
 import random
 from dataclasses import dataclass
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.buckets import link_buckets, with_both
+from ledgerspark.llm.buckets import SetComparison, link_buckets
+from ledgerspark.llm.set_filters import PARITY_WORDS
 from ledgerspark.llm.staging import document_key, look_up, stage_table
 from ledgerspark.operators.joins import having_match, join_summary
 
@@ -84,7 +84,9 @@ def _similar_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     nodes = having_match(banded.drop("bands"), members, ["node"])
     candidates = lines.join(nodes, ["high", "low"]).drop("place").dropDuplicates(["node"])
     candidates = stage_table(candidates, "line-candidates")
-    labels = link_buckets(members, lambda pairs: _verified(pairs, candidates, similarity))
+    sets = stage_table(_outlined(candidates.select("node", "line"), similarity.shingle_chars), "line-outlines")
+    comparison = SetComparison(sets, lambda *both: _common_shingles(*both, similarity.shingle_chars), similarity.threshold)
+    labels = link_buckets(members, comparison)
     return candidates.join(labels, "node", "left").selectExpr("high", "low", "coalesce(component, node) AS component")
 
 
@@ -121,20 +123,24 @@ def _permutation_masks(count: int) -> list[int]:
     return [index * stride + draws.randrange(stride) - 2**63 for index in range(count)]
 
 
-def _verified(pairs: DataFrame, candidates: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    width, threshold = similarity.shingle_chars, Fraction(str(similarity.threshold))
+def _shingles(chars: Column, width: int) -> Column:
+    return F.transform(_shingle_starts(chars, width), lambda start: _shingle_hash(chars, start, width))
 
-    def shingles(name: str) -> Column:
-        chars = F.col(name)
-        return F.transform(_shingle_starts(chars, width), lambda start: _shingle_hash(chars, start, width)).alias(name)
 
-    # One-row generators keep the filter from being pushed down, where it would compute each array several times.
-    texts = with_both(pairs, candidates.select("node", "line"))
-    encoded = F.struct(F.encode("one_value", "UTF-32").alias("a"), F.encode("other_value", "UTF-32").alias("b"))
-    sets = texts.select("one", "other", F.inline(F.array(encoded)))
-    sets = sets.select("one", "other", F.inline(F.array(F.struct(shingles("a"), shingles("b")))))
-    common, either = F.size(F.array_intersect("a", "b")).cast("long"), F.size(F.array_union("a", "b")).cast("long")
-    return sets.where(common * threshold.denominator >= either * threshold.numerator)
+def _outlined(lines: DataFrame, width: int) -> DataFrame:
+    """Each line's characters as its `content`, and the `outline` of its set of shingles."""
+    lines = lines.repartition("node").select("node", F.encode("line", "UTF-32").alias("content"))
+    members = lines.select("node", F.explode(F.array_distinct(_shingles(F.col("content"), width))).alias("shingle"))
+    words = [
+        f"bit_xor(IF(shingle & {PARITY_WORDS - 1} = {word}, shiftleft(1L, int(shiftrightunsigned(shingle, 58))), 0))"
+        for word in range(PARITY_WORDS)
+    ]
+    outline = F.expr(f"struct(count(*) AS size, array({', '.join(words)}) AS parity) AS outline")
+    return lines.join(members.groupBy("node").agg(outline), "node")
+
+
+def _common_shingles(one: Column, other: Column, width: int) -> Column:
+    return F.size(F.array_intersect(_shingles(one, width), _shingles(other, width)))
 
 
 def _removed_positions(places: DataFrame, groups: DataFrame) -> DataFrame:

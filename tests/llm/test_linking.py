@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from ledgerspark.llm import buckets
+from ledgerspark.llm.set_filters import PARITY_WORDS
 from ledgerspark.llm.union_find import union_find
 from tests.support import rows
 
@@ -20,21 +21,30 @@ def test_chains_and_stars_collapse_to_their_lowest_node(spark, staged_plans):
     assert len(staged_plans) <= 12
 
 
-def test_a_large_group_costs_one_comparison_per_member(spark):
-    compared = []
+def comparison_of(spark, nodes: int, linked) -> buckets.SetComparison:
+    """One-member sets whose outlines rule nothing out, so that `linked` alone decides."""
+    outline = f"struct(1L AS size, array_repeat(0L, {PARITY_WORDS}) AS parity) AS outline"
+    sets = spark.range(nodes).selectExpr("id AS node", "id AS content", outline)
+    return buckets.SetComparison(sets, lambda one, other: linked(one, other).cast("int"), 0.8)
 
-    def verify(pairs):
-        compared.append(pairs.count())
-        return pairs
 
+def test_a_large_group_costs_one_comparison_per_member(spark, monkeypatch):
+    compared, verified = [], buckets.SetComparison.verified
+    monkeypatch.setattr(
+        buckets.SetComparison, "verified", lambda self, pairs: compared.append(pairs.count()) or verified(self, pairs)
+    )
     members = spark.range(3000).select(F.explode(F.lit([1, 2, 3])).alias("bucket"), F.col("id").alias("node"))
-    labels = buckets.link_buckets(members, verify)
+    labels = buckets.link_buckets(members, comparison_of(spark, 3000, lambda one, other: one != other))
     assert rows(labels) == [(node, 0) for node in range(1, 3000)]
     assert compared == [2999]
 
 
 def test_links_that_no_hub_reveals_are_found_in_a_sliced_bucket(spark, monkeypatch):
     monkeypatch.setattr(buckets, "SLICE_MEMBERS", 16)
+
+    def chained_in_fours(one, other):
+        return (F.abs(one - other) == 1) & (F.floor(one / 4) == F.floor(other / 4))
+
     members = spark.range(60).selectExpr("bigint(1) AS bucket", "id AS node")
-    labels = buckets.link_buckets(members, lambda pairs: pairs.where("one div 2 = other div 2"))
-    assert rows(labels) == [(node, node - 1) for node in range(1, 60, 2)]
+    labels = buckets.link_buckets(members, comparison_of(spark, 60, chained_in_fours))
+    assert rows(labels) == [(node, node - node % 4) for node in range(60) if node % 4]
