@@ -13,7 +13,7 @@ A document that holds enough of an item cannot lack all k hashes, so joining the
 candidates are then verified on the shingles themselves.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerspark.llm.set_filters import as_ratio
@@ -86,6 +86,11 @@ def _with_words(texts: DataFrame) -> DataFrame:
     return texts.withColumn("words", F.explode(F.array(words))).drop("text")
 
 
+def _shingle_at(start: Column, width: int) -> Column:
+    """So many `words` from a position on, or all that are left."""
+    return F.concat_ws(" ", *[F.get("words", start + shift) for shift in range(width)])
+
+
 def _shingles(texts: DataFrame, width: int) -> DataFrame:
     """One row per position in each text, with the `shingle` that starts there and its `hash`."""
     words = F.col("words")
@@ -93,7 +98,7 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
     return (
         _with_words(texts)
         .withColumn("start", F.explode(starts))
-        .withColumn("shingle", F.concat_ws(" ", *[words[F.col("start") + shift] for shift in range(width)]))
+        .withColumn("shingle", _shingle_at(F.col("start"), width))
         .select("document", "doc_id", "shingle", F.xxhash64("shingle").alias("hash"))
     )
 
@@ -101,8 +106,8 @@ def _shingles(texts: DataFrame, width: int) -> DataFrame:
 def _sketched_items(benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
     """Each item's shingle `width`, distinct `shingles`, their sorted `hashes`, and its partition's `sketch` of them."""
     width, (part, whole) = F.col("width"), as_ratio(threshold)
-    starts = F.sequence(F.lit(1), F.size("words") - width + 1)
-    shingles = F.array_distinct(F.transform(starts, lambda start: F.array_join(F.slice("words", start, width), " ")))
+    starts = F.sequence(F.lit(0), F.size("words") - width)
+    shingles = F.array_distinct(F.transform(starts, lambda start: _shingle_at(start, shingle_words)))
     partition = F.floor(F.log(_PARTITION_RATIO, "n_shingles"))
     largest_in_partition = F.ceil(F.pow(F.lit(_PARTITION_RATIO), partition + 1))
     may_lack = F.floor(largest_in_partition * (whole - part) / whole)

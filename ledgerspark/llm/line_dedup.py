@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.buckets import SetComparison, link_buckets
 from ledgerspark.llm.set_filters import PARITY_WORDS
-from ledgerspark.llm.staging import document_key, look_up, stage_table
+from ledgerspark.llm.staging import document_key, look_up, stage_table, unused_name
 from ledgerspark.operators.joins import having_match, join_summary
 
 # Lines are shingled in UTF-32, where a character is found by its position without reading those before it.
 _CHAR_BYTES = 4
+# Updating an aggregate costs far more than a comparison, so each row brings this many shingles.
+_SHINGLES_PER_ROW = 16
+_NOT_BLANK = r"\S"
 
 
 @dataclass(frozen=True)
@@ -43,78 +46,81 @@ def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Lin
     null and has no lines. Rows equal in id and text are one document and get the same result. Other columns are
     carried along, unless they have the name of a new one.
     """
-    lines = _lines(documents)
-    places = stage_table(lines.drop("line"), "line-places")
-    groups = _similar_lines(lines, similarity)
-    found, removed = look_up(documents, document_key(), stage_table(_removed_positions(places, groups), "lines-gone"))
-
-    all_lines = F.split("text", "\n")
-    kept = F.filter(all_lines, lambda _, position: ~F.array_contains(removed, position))
-    return found.withColumns(
-        {
-            "text": F.when(F.col(removed).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
-            "n_lines": F.coalesce(F.array_size(all_lines), F.lit(0)).cast("long"),
-            "n_lines_removed": F.coalesce(F.array_size(removed), F.lit(0)).cast("long"),
-        }
-    ).drop(removed)
+    kept = _places_that_stay(_lines(documents), similarity)
+    kept = kept.groupBy("place.document").agg(F.collect_list("place.position").alias("positions"))
+    found, positions = look_up(documents, document_key(), stage_table(kept, "kept-lines"))
+
+    name = unused_name(documents, "lines")
+    lines, everywhere = F.col(name), F.sequence(F.lit(0), F.array_size(name) - 1)
+    not_kept = F.array_except(everywhere, F.coalesce(positions, F.array()))
+    rest = F.array_join(F.transform(F.array_except(everywhere, positions), lambda position: lines[position]), "\n")
+    return (
+        found.withColumn(name, F.split("text", "\n"))
+        .withColumn(positions, F.filter(not_kept, lambda position: lines[position].rlike(_NOT_BLANK)))
+        .withColumn("text", F.when(F.array_size(positions) > 0, rest).otherwise(F.col("text")))
+        .withColumn("n_lines", F.coalesce(F.array_size(lines), F.lit(0)).cast("long"))
+        .withColumn("n_lines_removed", F.coalesce(F.array_size(positions), F.lit(0)).cast("long"))
+        .drop(name, positions)
+    )
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Every line that is not blank, with its place and a 128-bit digest in the two columns `high` and `low`."""
+    """Every `line` that is not blank, with its `place`."""
     lines = documents.select(document_key().alias("document"), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("position", "line")
     )
-    return lines.where(F.col("line").rlike(r"\S")).selectExpr(
-        "struct(document, position) AS place", "xxhash64(1, line) AS high", "xxhash64(2, line) AS low", "line"
-    )
-
+    return lines.where(F.col("line").rlike(_NOT_BLANK)).selectExpr("struct(document, position) AS place", "line")
 
-def _distinct(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("high", "low").agg(F.first("line").alias("line"))
 
-
-def _similar_lines(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The `component` of each distinct line that shares a band with another."""
-    banded = _bands(_distinct(lines), similarity).withColumn("node", F.monotonically_increasing_id())
-    banded = stage_table(banded, "line-bands")
+def _places_that_stay(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    banded = stage_table(_bands(lines, similarity).withColumn("node", F.monotonically_increasing_id()), "line-bands")
     members = banded.select("node", F.explode("bands").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
+    shared = members.groupBy("bucket").count().where("count > 1").select("bucket").hint("shuffle_hash")
     members = stage_table(join_summary(members, shared, ["bucket"], "left_semi"), "line-buckets")
 
-    nodes = having_match(banded.drop("bands"), members, ["node"])
-    candidates = lines.join(nodes, ["high", "low"]).drop("place").dropDuplicates(["node"])
-    candidates = stage_table(candidates, "line-candidates")
-    sets = stage_table(_outlined(candidates.select("node", "line"), similarity.shingle_chars), "line-outlines")
-    comparison = SetComparison(sets, lambda *both: _common_shingles(*both, similarity.shingle_chars), similarity.threshold)
-    labels = link_buckets(members, comparison)
-    return candidates.join(labels, "node", "left").selectExpr("high", "low", "coalesce(component, node) AS component")
+    nodes, width = banded.select("node", "place"), similarity.shingle_chars
+    candidates = lines.join(having_match(nodes, members, ["node"]).hint("shuffle_hash"), "place")
+    candidates = stage_table(candidates.dropDuplicates(["node"]), "line-candidates")
+    sets = stage_table(_outlined(candidates, width), "line-outlines")
+    comparison = SetComparison(sets, lambda *both: _common_shingles(*both, width), similarity.threshold)
+
+    grouped = candidates.join(link_buckets(members, comparison), "node", "left")
+    grouped = grouped.select("node", "place", F.coalesce("component", "node").alias("component"))
+    firsts = grouped.groupBy("component").agg(F.min("place").alias("first"))
+    return nodes.join(join_summary(grouped, firsts, ["component"]).where("place > first"), "node", "left_anti")
 
 
-def _shingle_starts(chars: Column, width: int) -> Column:
-    last = F.greatest(F.length(chars) - width * _CHAR_BYTES, F.lit(0)) + 1
-    return F.sequence(F.lit(1), last, F.lit(_CHAR_BYTES))
+def _last_start(chars: Column, width: int) -> Column:
+    return F.greatest(F.length(chars) - width * _CHAR_BYTES, F.lit(0)) + 1
 
 
 def _shingle_hash(chars: Column, start: Column, width: int) -> Column:
     return F.xxhash64(F.substring(chars, start, width * _CHAR_BYTES))
 
 
-def _bands(distinct: DataFrame, similarity: LineSimilarity) -> DataFrame:
-    """The hashed `bands` of each line's signature.
+def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """For each distinct line, its first `place` and the hashed `bands` of its signature.
 
-    The lines are already partitioned by digest, so their shingles are produced and reduced in one generated loop and
-    are never stored or shuffled.
+    Merging equal lines partitions them by a 128-bit digest. Their shingles are then produced and reduced in one
+    generated loop, and are never stored or shuffled.
     """
+    digest = [F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(["high", "low"])]
+    distinct = lines.groupBy(*digest).agg(F.min("place").alias("place"), F.first("line").alias("line"))
     chars, width = F.col("chars"), similarity.shingle_chars
+    hashes = {
+        f"shingle_{step}": _shingle_hash(chars, F.least(F.col("start") + step * _CHAR_BYTES, "last"), width)
+        for step in range(_SHINGLES_PER_ROW)
+    }
     shingles = (
         distinct.withColumn("chars", F.encode("line", "UTF-32"))
-        .withColumn("start", F.explode(_shingle_starts(chars, width)))
-        .select("high", "low", _shingle_hash(chars, F.col("start"), width).alias("shingle"))
+        .withColumn("last", _last_start(chars, width))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES))))
+        .withColumns(hashes)
     )
     masks = _permutation_masks(similarity.bands * similarity.band_rows)
-    signature = [F.min(F.col("shingle").bitwiseXOR(mask)) for mask in masks]
+    signature = [F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))") for mask in masks]
     bands = [F.xxhash64(F.lit(band), *signature[band :: similarity.bands]) for band in range(similarity.bands)]
-    return shingles.groupBy("high", "low").agg(F.array(*bands).alias("bands"))
+    return shingles.groupBy("high", "low", "place").agg(F.array(*bands).alias("bands")).select("place", "bands")
 
 
 def _permutation_masks(count: int) -> list[int]:
@@ -123,13 +129,19 @@ def _permutation_masks(count: int) -> list[int]:
     return [index * stride + draws.randrange(stride) - 2**63 for index in range(count)]
 
 
-def _shingles(chars: Column, width: int) -> Column:
-    return F.transform(_shingle_starts(chars, width), lambda start: _shingle_hash(chars, start, width))
+def _shingles(line: Column, width: int) -> Column:
+    """The hashes of a line's shingles. Its characters are bound to a variable, as a column is copied at every use."""
+
+    def hashes(chars: Column) -> Column:
+        starts = F.sequence(F.lit(1), _last_start(chars, width), F.lit(_CHAR_BYTES))
+        return F.transform(starts, lambda start: _shingle_hash(chars, start, width))
+
+    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
 
 
 def _outlined(lines: DataFrame, width: int) -> DataFrame:
-    """Each line's characters as its `content`, and the `outline` of its set of shingles."""
-    lines = lines.repartition("node").select("node", F.encode("line", "UTF-32").alias("content"))
+    """Each line as its `content`, with the `outline` of its set of shingles."""
+    lines = lines.repartition("node").select("node", F.col("line").alias("content"))
     members = lines.select("node", F.explode(F.array_distinct(_shingles(F.col("content"), width))).alias("shingle"))
     words = [
         f"bit_xor(IF(shingle & {PARITY_WORDS - 1} = {word}, shiftleft(1L, int(shiftrightunsigned(shingle, 58))), 0))"
@@ -141,16 +153,3 @@ def _outlined(lines: DataFrame, width: int) -> DataFrame:
 
 def _common_shingles(one: Column, other: Column, width: int) -> Column:
     return F.size(F.array_intersect(_shingles(one, width), _shingles(other, width)))
-
-
-def _removed_positions(places: DataFrame, groups: DataFrame) -> DataFrame:
-    """For each document that loses lines, their positions."""
-    first = places.groupBy("high", "low").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
-    repeated = first.join(groups, ["high", "low"], "left").where("copies > 1 OR component IS NOT NULL")
-    repeated = stage_table(repeated, "repeated-lines")
-    similar = repeated.where("component IS NOT NULL")
-    keepers = similar.groupBy("component").agg(F.min("first").alias("keeper"))
-    keepers = join_summary(similar, keepers, ["component"]).select("high", "low", "keeper")
-    keepers = keepers.union(repeated.where("component IS NULL").select("high", "low", "first"))
-    removed = places.join(keepers, ["high", "low"]).where("place <> keeper")
-    return removed.groupBy("place.document").agg(F.collect_set("place.position").alias("positions"))
