@@ -51,17 +51,15 @@ class SetComparison:
         return pairs.join(values.toDF("one", "one_value"), "one").join(values.toDF("other", "other_value"), "other")
 
 
-def link_buckets(
-    members: DataFrame, comparison: SetComparison, components: Callable[[DataFrame], DataFrame] = union_find
-) -> DataFrame:
+def link_buckets(members: DataFrame, comparison: SetComparison) -> DataFrame:
     """The `component` of each linked `node`. A node without a row is its own component.
 
-    `members` has the bigint columns `bucket` and `node`. `components` labels the nodes of a table of edges.
+    `members` has the bigint columns `bucket` and `node`.
     """
     labels = members.selectExpr("node", "node AS component").limit(0)
 
     def merged(links: DataFrame) -> DataFrame:
-        return labels if links.isEmpty() else components(links.union(labels))
+        return labels if links.isEmpty() else union_find(links.union(labels))
 
     affordable = AFFORDABLE_PAIRS_PER_MEMBER * members.count()
     members = members.selectExpr("bucket", "node", "node AS component")
@@ -77,7 +75,8 @@ def link_buckets(
             if undecided <= affordable or fruitless == FRUITLESS_ROUNDS:
                 return merged(_links_across_components(members, comparison))
             members = stage_table(members, "divided-members")
-        spokes = members.where("component <> main").selectExpr("least(node, hub) AS one", "greatest(node, hub) AS other")
+        outsiders = members.where("component <> main")
+        spokes = outsiders.selectExpr("least(node, hub) AS one", "greatest(node, hub) AS other")
         labels = merged(comparison.verified(spokes.distinct()))
         members = members.select("bucket", "node").join(labels, "node", "left")
         members = members.withColumn("component", F.coalesce("component", "node"))
@@ -88,23 +87,23 @@ def link_buckets(
 def _divided_buckets(members: DataFrame, attempt: int) -> DataFrame:
     """The buckets that hold several components: their `main` (largest) one, a `hub` in it, and the pairs between them.
 
-    At first all buckets prefer the same hubs, so that a group that fills many of them asks for few distinct pairs.
-    Later each draws its own, so that a node that is still outside meets many different ones.
+    At first the hub is the lowest node, so that a group that fills many buckets asks for few distinct pairs. Later
+    each bucket draws its own, so that a node that is still outside meets many different ones.
     """
-    draw = F.xxhash64("node", "bucket", F.lit(attempt)) if attempt else F.xxhash64("node")
-    parts = members.select("bucket", "component", F.lit(1.0).alias("size"), F.col("node").alias("hub"), draw.alias("draw"))
-    if attempt:
-        parts = parts.groupBy("bucket", "component").agg(
-            F.sum("size").alias("size"), F.min_by("hub", "draw").alias("hub"), F.min("draw").alias("draw")
+    if attempt == 0:
+        buckets = members.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
+        buckets = buckets.withColumns({"main": F.col("hub"), "squares": F.col("size")})
+    else:
+        hub = F.min_by("node", F.xxhash64("node", "bucket", F.lit(attempt)))
+        parts = members.groupBy("bucket", "component").agg(hub.alias("hub"), F.count("*").alias("size"))
+        buckets = parts.groupBy("bucket").agg(
+            F.max_by("component", "size").alias("main"),
+            F.max_by("hub", "size").alias("hub"),
+            F.sum("size").alias("size"),
+            F.sum(F.col("size") ** 2).alias("squares"),
         )
-    size_then_draw = F.col("size") - F.col("draw") / 2.0**65
-    buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", size_then_draw).alias("main"),
-        F.max_by("hub", size_then_draw).alias("hub"),
-        F.ceil(F.sum("size") / SLICE_MEMBERS).alias("slices"),
-        ((F.sum("size") ** 2 - F.sum(F.col("size") ** 2)) / 2).alias("undecided"),
-    )
-    return buckets.where("undecided > 0")
+    slices, undecided = f"ceil(size / {SLICE_MEMBERS}) AS slices", "(pow(size, 2) - squares) / 2 AS undecided"
+    return buckets.selectExpr("bucket", "main", "hub", slices, undecided).where("undecided > 0")
 
 
 def _links_across_components(members: DataFrame, comparison: SetComparison) -> DataFrame:
@@ -118,7 +117,7 @@ def _links_across_components(members: DataFrame, comparison: SetComparison) -> D
 
 
 def _close_pairs(members: DataFrame, threshold: float) -> DataFrame:
-    """Each member outside its bucket's main component, with the members of other components that it may be linked to."""
+    """Each member outside its bucket's main component, with those of other components that it may be linked to."""
     outsiders = members.where("component <> main").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
     sliced = members.withColumn("slice", F.expr("pmod(xxhash64(node), slices)"))
     meet = F.expr("a.bucket = b.bucket AND a.slice = b.slice AND (b.component = b.main OR b.component > a.component)")

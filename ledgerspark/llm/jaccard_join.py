@@ -26,7 +26,6 @@ from ledgerspark.llm.batches import offsets_of, split_words, text_ranges
 from ledgerspark.llm.buckets import SetComparison, link_buckets
 from ledgerspark.llm.set_filters import PARITY_BITS, as_ratio
 from ledgerspark.llm.staging import document_key, stage_table, unused_name
-from ledgerspark.operators.components import connected_components
 from ledgerspark.operators.joins import join_summary
 from ledgerspark.operators.layout import spread
 
@@ -95,12 +94,13 @@ def _components(documents: DataFrame, similarity: ShingleSimilarity) -> DataFram
     sets = _describe(texts.join(hopeful, "document", "left_semi").dropDuplicates(["document"]), similarity, *_FACTS)
     sets = stage_table(sets.withColumn("node", F.monotonically_increasing_id()), "candidate-sets")
     comparison = SetComparison(
-        sets.withColumnRenamed("shingles", "content"), lambda *both: F.size(F.array_intersect(*both)), similarity.threshold
+        sets.withColumnRenamed("shingles", "content"),
+        lambda one, other: F.size(F.array_intersect(one, other)),
+        similarity.threshold,
     )
-    members = stage_table(_rarest_blocks(sets), "sketch-buckets")
-    labels = link_buckets(members, comparison, lambda edges: stage_table(connected_components(edges), "set-components"))
-    linked = rows.join(sets.select("node", "digest").join(labels, "node"), "digest", "left")
-    return linked.selectExpr(
+    labels = link_buckets(stage_table(_rarest_blocks(sets), "sketch-buckets"), comparison)
+    labelled = sets.join(labels, "node", "left").selectExpr("digest", "coalesce(component, node) AS component")
+    return rows.join(labelled, "digest", "left").selectExpr(
         "document",
         "doc_id",
         "n_shingles",

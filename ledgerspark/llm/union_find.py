@@ -19,28 +19,27 @@ def union_find(edges: DataFrame) -> DataFrame:
     `edges` has two bigint columns. Loops and edges with a null end are ignored. The lowest nodes themselves get no
     row: a node without one is its own component.
     """
-    links = (
-        edges.toDF("one", "other")
-        .where("one <> other")
-        .selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
-    )
+    links = _ordered(edges)
     while True:
         links = stage_table(_lift(links), "union-find")
-        if links.where("moved").isEmpty():
+        if _is_flat(links):
             return links.selectExpr("high AS node", "low AS component")
 
 
+def _ordered(edges: DataFrame) -> DataFrame:
+    ends = edges.toDF("one", "other").where("one <> other")
+    return ends.selectExpr("greatest(one, other) AS high", "least(one, other) AS low")
+
+
 def _lift(links: DataFrame) -> DataFrame:
     parents = links.groupBy("high").agg(F.min("low").alias("parent"))
-    ends = join_summary(links.select("high", "low"), parents.toDF("high", "high_parent"), ["high"])
+    ends = join_summary(links, parents.toDF("high", "high_parent"), ["high"])
     ends = join_summary(ends, parents.toDF("low", "low_parent"), ["low"])
-    lifted = ends.selectExpr(
-        "IF(low = high_parent, high, high_parent) AS one",
-        "coalesce(low_parent, low) AS other",
-        "low <> high_parent OR low_parent IS NOT NULL AS moved",
-    )
-    return (
-        lifted.where("one <> other")
-        .groupBy(F.greatest("one", "other").alias("high"), F.least("one", "other").alias("low"))
-        .agg(F.max("moved").alias("moved"))
-    )
+    return _ordered(ends.selectExpr("IF(low = high_parent, high, high_parent)", "coalesce(low_parent, low)")).distinct()
+
+
+def _is_flat(links: DataFrame) -> bool:
+    """Whether every node with a lower neighbour has no other."""
+    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
+    nodes = ends.groupBy("node").agg(F.max("is_high").alias("has_parent"), F.count("*").alias("neighbours"))
+    return nodes.where("has_parent AND neighbours > 1").count() == 0
