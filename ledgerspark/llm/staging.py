@@ -48,10 +48,11 @@ def document_key() -> Column:
 def look_up(rows: DataFrame, key: Column, found: DataFrame) -> tuple[DataFrame, str]:
     """Give each row the value that a table of (key, value) has for its key, or null.
 
-    Returns the rows and the name of the new column, which is chosen not to clash with any of theirs.
+    Returns the rows and the name of the new column, which is chosen not to clash with any of theirs. The table
+    grows with the rows and can be far larger than its files suggest, so it is never broadcast.
     """
     key_name, value_name = unused_name(rows, "key"), unused_name(rows, "value")
-    joined = rows.join(found.toDF(key_name, value_name), key == F.col(key_name), "left")
+    joined = rows.join(found.toDF(key_name, value_name).hint("merge"), key == F.col(key_name), "left")
     return joined.drop(key_name), value_name
 
 
