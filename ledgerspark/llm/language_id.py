@@ -198,7 +198,7 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarra
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The texts in lower case with single spaces for all ASCII but letters, kept so far apart that no n-gram spans two."""
+    """The texts in lower case with one space for each run of other ASCII, so far apart that no n-gram spans two."""
     lower = pc.utf8_lower(texts.fill_null("")).cast(pa.binary())
     data, _ = flat_bytes(pc.binary_join_element_wise(b"", lower, bytes([_BETWEEN] * 3), b" "))
     plain = bytes(byte if byte >= 128 or chr(byte).isalpha() else ord(" ") for byte in range(256))

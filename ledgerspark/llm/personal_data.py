@@ -23,7 +23,7 @@ from ledgerspark.llm.staging import unused_name
 from ledgerspark.operators.layout import spread
 
 _CANDIDATES_AT_ONCE = 20_000
-_SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "probability": pa.float64(), "certain": pa.bool_()}
+_SPAN = dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), probability=pa.float64(), certain=pa.bool_())
 _FINDINGS = """struct<
     spans: array<struct<kind: string, start: bigint, end: bigint, probability: double, certain: boolean>>,
     redacted: string>"""
@@ -85,7 +85,8 @@ def train_detector(examples: DataFrame, max_candidates: int = 50_000, recall_wei
     margins, kinds, labels = trees.margins(features[held_out]), kinds[held_out], labels[held_out]
     calibration = fit_sigmoid(margins, labels)
     chances = sigmoid(np.polyval(calibration, margins))
-    thresholds = [_threshold(chances[kinds == kind], labels[kinds == kind], recall_weight) for kind in range(len(KINDS))]
+    of_each_kind = [kinds == kind for kind in range(len(KINDS))]
+    thresholds = [_threshold(chances[own], labels[own], recall_weight) for own in of_each_kind]
     return SpanDetector(trees, calibration, thresholds)
 
 

@@ -63,7 +63,8 @@ def decode_ids(token_ids: Column | str, vocabulary: PieceVocabulary) -> Column:
             counts = pc.list_value_length(batch).fill_null(0).to_numpy()
             for part in ranges_of(counts, SLICE_BYTES):
                 ids = batch[part].flatten().fill_null(unknown_id).to_numpy()
-                data, offsets = flat_bytes(spellings.take(np.where((ids < 0) | (ids >= len(spellings)), unknown_id, ids)))
+                ids = np.where((ids < 0) | (ids >= len(spellings)), unknown_id, ids)
+                data, offsets = flat_bytes(spellings.take(ids))
                 spelt = np.split(data, offsets[offsets_of(counts[part])[1:-1]])
                 texts = [text.tobytes().decode(errors="replace").removeprefix(added) for text in spelt]
                 yield pa.array(texts, pa.string(), mask=batch[part].is_null().to_numpy(zero_copy_only=False))
@@ -105,9 +106,8 @@ def _scan(giants: DataFrame, vocabulary: PieceVocabulary, chunk_chars: int) -> D
     states = matrices.groupBy("document").applyInArrow(_combine, schema)
 
     between_states = F.expr("substring(text, cut - back + 1, next_cut - next_back - cut + back)")
-    traced = chunks.join(states, ["document", "chunk"]).select(
-        "document", F.struct("chunk", _best_path(between_states, vocabulary, normalize=False).alias("ids")).alias("part")
-    )
+    ids = _best_path(between_states, vocabulary, normalize=False).alias("ids")
+    traced = chunks.join(states, ["document", "chunk"]).select("document", F.struct("chunk", ids).alias("part"))
     return traced.groupBy("document").agg(F.flatten(F.sort_array(F.collect_list("part"))["ids"]))
 
 
@@ -143,4 +143,5 @@ def _combine(chunks: pa.Table) -> pa.Table:
     backs, weights = (field.to_numpy(zero_copy_only=False) for field in chunks["matrix"].combine_chunks().flatten())
     states = best_states([matrix.reshape(len(own), -1) for own, matrix in zip(backs, weights)])
     chosen = np.array([*[own[state] for own, state in zip(backs, states)], 0], np.int32)
-    return pa.table({"document": chunks["document"], "chunk": chunks["chunk"], "back": chosen[:-1], "next_back": chosen[1:]})
+    columns = [chunks["document"], chunks["chunk"], chosen[:-1], chosen[1:]]
+    return pa.table(columns, names=["document", "chunk", "back", "next_back"])

@@ -126,7 +126,8 @@ class Lattice:
             for start in range(cut - self._longest + 1, cut + 1)
             for stop in range(cut + 1, start + self._longest + 1)
         )
-        states = [(cut - start, stop - start, ids[text[start:stop]]) for start, stop in spans if text[start:stop] in ids]
+        spelt = ((cut - start, text[start:stop]) for start, stop in spans)
+        states = [(back, len(piece), ids[piece]) for back, piece in spelt if piece in ids]
         return np.array(states if text[cut] in ids else [*states, (0, 1, unknown)])
 
     def _edges(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,7 +145,7 @@ class Lattice:
         return tuple(np.concatenate(column) for column in zip(*edges))
 
     def _sweep(self, segments: Sequence[str], first_lengths: np.ndarray | None = None) -> _Paths:
-        """The forward recursion over all segments at once. A segment's first piece may be fixed by a non-zero length."""
+        """The forward recursion over all segments at once. A first length other than zero fixes the first piece."""
         sizes = np.array([len(segment) + 1 for segment in segments])
         origins = offsets_of(sizes)[:-1]
         codes = np.frombuffer(" ".join([*segments, ""]).encode("utf-32-le"), "<u4").astype(np.int64)

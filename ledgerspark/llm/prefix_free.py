@@ -72,7 +72,7 @@ class Parser:
         }
 
     def repeated_suffixes(self, contexts: list[bytes], leads: np.ndarray) -> np.ndarray:
-        """For each context and distance before its trigger: does a neighbour in suffix order agree to the full depth?"""
+        """By context and distance before its trigger: whether a neighbour in suffix order agrees to the full depth."""
         order, shared = self._parse_suffix_array([context[lead:] for context, lead in zip(contexts, leads)])
         preceding = pa.array([contexts[entry][: leads[entry]] for entry in order], pa.binary()).dictionary_encode()
         phrase_of = preceding.indices.to_numpy()

@@ -106,7 +106,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     counts = [count_of(kind) for kind in ("email", "ip", "card", "phone")]
-    return found.select("doc_id", *counts, F.sha2(listed(certain), 256).alias("base_sha256"), listed("spans").alias("spans"))
+    digest = F.sha2(listed(certain), 256)
+    return found.select("doc_id", *counts, digest.alias("base_sha256"), listed("spans").alias("spans"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -89,7 +89,7 @@ def passes_check(kind: str, value: str) -> bool:
         case "email":
             return "@" in value and "." in value.partition("@")[2]
         case "ip":
-            return len(numbers) == 4 and all(not number[:-3].strip("0") and int(number[-3:]) <= 255 for number in numbers)
+            return len(numbers) == 4 and all(not part[:-3].strip("0") and int(part[-3:]) <= 255 for part in numbers)
         case "card":
             return 12 <= len(digits) <= 19 and luhn_remainder(digits) == 0
         case "phone":

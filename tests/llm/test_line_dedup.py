@@ -43,7 +43,8 @@ def test_odd_rows(spark):
         (5, giant, "e", "x"),
         (6, giant + " and more", "f", "x"),
     ]
-    result = remove_repeated_lines(spark.createDataFrame(table, "doc_id long, text string, _value string, n_lines string"))
+    schema = "doc_id bigint, text string, _value string, n_lines string"
+    result = remove_repeated_lines(spark.createDataFrame(table, schema))
     assert result.columns == ["doc_id", "text", "_value", "n_lines", "n_lines_removed"]
     assert rows(result) == [
         (None, "own line", None, 2, 1),

@@ -14,7 +14,8 @@ EDGES = "one bigint, other bigint"
 
 def test_chains_and_stars_collapse_to_their_lowest_node(spark, staged_plans):
     shuffled = random.Random(1).sample(range(1000, 1040), 40)
-    edges = [(n, n + 1) for n in range(200)] + list(zip(shuffled, shuffled[1:])) + [(2099, n) for n in range(2000, 2099)]
+    edges = [(n, n + 1) for n in range(200)] + list(zip(shuffled, shuffled[1:]))
+    edges += [(2099, n) for n in range(2000, 2099)]
     labels = union_find(spark.createDataFrame([*edges, *edges[:5], (-7, -7), (None, 3)], EDGES))
     nodes = [*range(1, 201), *range(1001, 1040), *range(2001, 2100)]
     assert rows(labels) == [(node, node // 1000 * 1000) for node in nodes]

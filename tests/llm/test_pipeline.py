@@ -35,7 +35,8 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, folder):
         34: clean[6].replace("\n", " "),
         35: f"{prose(draws, 200, LETTERS['p'])} {QUESTION}",
     }
-    table = [(n, text, langs.get(n), None, text and len(text)) for n, text in [*(clean | planted).items(), (1, clean[1])]]
+    texts = [*clean.items(), *planted.items(), (1, clean[1])]
+    table = [(n, text, langs.get(n), None, text and len(text)) for n, text in texts]
     clashing = ["score", "ambiguous", "row", "n_lines", "document", "_key", "token_ids"]
     docs = spark.createDataFrame(table, SCHEMA).selectExpr("*", *[f"'mine' AS {name}" for name in clashing])
 

@@ -70,7 +70,8 @@ def test_odd_rows(spark):
     draws = random.Random(1)
     giant, copy = prose(draws, 250_000), prose(draws, 200)[:400]
     table = [(None, copy), (None, copy), (1, None), (2, ""), (3, giant), (4, f"<{giant[1_048_300:1_048_800]}>")]
-    result = remove_repeated_substrings(spark.createDataFrame(table, DOCUMENTS).selectExpr("*", "1 _value", "2 kept_bytes"))
+    clashing = spark.createDataFrame(table, DOCUMENTS).selectExpr("*", "1 AS _value", "2 AS kept_bytes")
+    result = remove_repeated_substrings(clashing)
     assert result.columns == ["doc_id", "text", "_value", "kept_bytes", "removed_spans"]
     assert outcome(result) == [
         *[([(0, 400)], b"")] * 2,
