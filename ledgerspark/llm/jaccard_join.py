@@ -25,9 +25,8 @@ from pyspark.sql.types import DataType
 from ledgerspark.llm.batches import offsets_of, split_words, text_ranges
 from ledgerspark.llm.buckets import SetComparison, link_buckets
 from ledgerspark.llm.set_filters import PARITY_BITS, as_ratio
-from ledgerspark.llm.staging import document_key, stage_table, unused_name
+from ledgerspark.llm.staging import document_key, for_python, stage_table, unused_name
 from ledgerspark.operators.joins import join_summary
-from ledgerspark.operators.layout import spread
 
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
@@ -87,7 +86,7 @@ def keep_one_per_group(documents: DataFrame, similarity: ShingleSimilarity = Shi
 
 def _components(documents: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
     """Each row's `document` key, `doc_id`, `n_shingles`, and a `group` value that its component shares."""
-    texts = spread(documents.select("doc_id", "text"), "doc_id").withColumn("document", document_key())
+    texts = for_python(documents.select("doc_id", "text"), "doc_id").withColumn("document", document_key())
     rows = stage_table(_describe(texts, similarity, "n_shingles", "digest", "visits"), "shingle-sets")
 
     hopeful = _sets_within_budget(texts, rows, similarity)

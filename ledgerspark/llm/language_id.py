@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.batches import SLICE_BYTES, flat_bytes, list_array, text_ranges
 from ledgerspark.llm.calibration import fit_sigmoid
-from ledgerspark.llm.staging import stage_table, unused_name
-from ledgerspark.operators.layout import spread
+from ledgerspark.llm.staging import for_python, stage_table, unused_name
 
 UNDETERMINED = "und"
 NGRAM_BYTES = (2, 3, 4)
@@ -79,7 +78,7 @@ def train_identifier(documents: DataFrame, calibration_rows: int = 8000) -> Lang
         return LanguageIdentifier(languages, code, code, np.zeros((0, 2**_BUCKET_BITS)), np.zeros((0, 2)))
 
     labelled = labelled.select((F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"), "text")
-    weights = _bit_weights(spread(labelled, "text"), code)
+    weights = _bit_weights(for_python(labelled, "text"), code)
     shares = F.lit([calibration_rows / len(languages) / sizes[language] for language in languages])
     drawn = labelled.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     truth, margins = _sample_margins(drawn.where(F.col("draw") < shares[F.col("language")]), weights, calibration_rows)
@@ -112,7 +111,7 @@ def identify_languages(documents: DataFrame, model: LanguageIdentifier, min_lead
         result = F.when(_has_letter(), predicted).otherwise(result)
     # A one-row generator keeps a later filter from running the classifiers a second time.
     name = unused_name(documents, "prediction")
-    predictions = spread(documents, "text").withColumn(name, F.explode(F.array(result)))
+    predictions = for_python(documents, "text").withColumn(name, F.explode(F.array(result)))
     return predictions.withColumns({field: F.col(name)[field] for field in unknown}).drop(name)
 
 

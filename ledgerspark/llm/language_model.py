@@ -29,8 +29,7 @@ from ledgerspark.llm.batches import (
     text_ranges,
 )
 from ledgerspark.llm.hidden_markov import HiddenMarkovModel
-from ledgerspark.llm.staging import releasing_shuffles, stage_table
-from ledgerspark.operators.layout import spread
+from ledgerspark.llm.staging import for_python, releasing_shuffles, stage_table
 
 END, RARE, FIRST_WORD = 0, 1, 2
 # Symbols are stored in two bytes.
@@ -75,7 +74,7 @@ def train_language_model(
     """
     if frequent_words > MAX_FREQUENT_WORDS:
         raise ValueError(f"the states can emit at most {MAX_FREQUENT_WORDS} words")
-    texts = spread(documents.select("text"), "text")
+    texts = for_python(documents.select("text"), "text")
     word_counts = texts.mapInArrow(_count_words, "word string, count bigint").groupBy("word")
     word_counts = stage_table(word_counts.agg(F.sum("count").alias("count")), "word-counts")
     distinct_words, all_words = word_counts.agg(F.count("*"), F.coalesce(F.sum("count"), F.lit(0))).first()
@@ -98,7 +97,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     `score` is the model's log10 probability of the whole text, and `base_score` that of an add-one unigram model, for
     comparison. A token is known if it occurred in training. Texts are read as in training; other columns are ignored.
     """
-    scored = _forward_scores(spread(documents.select("doc_id", "text"), "doc_id"), model.symbols, model.chain)
+    scored = _forward_scores(for_python(documents.select("doc_id", "text"), "doc_id"), model.symbols, model.chain)
     scored = stage_table(scored.withColumn("row", F.monotonically_increasing_id()), "forward-scores")
     rare = (
         scored.select("row", F.explode("rare_words").alias("word"))

@@ -19,8 +19,7 @@ from ledgerspark.llm.batches import text_ranges
 from ledgerspark.llm.boosting import BoostedTrees, fit_trees
 from ledgerspark.llm.calibration import fit_sigmoid, sigmoid
 from ledgerspark.llm.span_candidates import KINDS, Candidate, describe, propose
-from ledgerspark.llm.staging import unused_name
-from ledgerspark.operators.layout import spread
+from ledgerspark.llm.staging import for_python, unused_name
 
 _CANDIDATES_AT_ONCE = 20_000
 _SPAN = dict(kind=pa.string(), start=pa.int64(), end=pa.int64(), probability=pa.float64(), certain=pa.bool_())
@@ -106,7 +105,7 @@ def redact_personal_data(documents: DataFrame, detector: SpanDetector) -> DataFr
                 yield pa.array(list(map(_findings, texts, detector.find(texts))), kind)
 
     name = unused_name(documents, "findings")
-    found = spread(documents, "text").withColumn(name, F.arrow_udf(redact, _FINDINGS)(F.make_valid_utf8("text")))
+    found = for_python(documents, "text").withColumn(name, F.arrow_udf(redact, _FINDINGS)(F.make_valid_utf8("text")))
     redacted = F.coalesce(F.col(name)["redacted"], F.col("text"))
     return found.withColumns({"spans": F.col(name)["spans"], "redacted": redacted}).drop(name)
 

@@ -9,19 +9,20 @@ the cluster (see `piece_lattice` for the terms):
 4. Each chunk is backtraced on its own between its two states, and the ids are put together in order.
 """
 
+import base64
+import json
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.batches import SLICE_BYTES, flat_bytes, offsets_of, ranges_of, text_ranges
+from ledgerspark.llm.batches import SLICE_BYTES, text_ranges
 from ledgerspark.llm.piece_lattice import Lattice, best_states
 from ledgerspark.llm.piece_vocabulary import SPACE, PieceVocabulary
-from ledgerspark.llm.staging import document_key, look_up, stage_table
-from ledgerspark.operators.layout import shuffle_partitions, spread
+from ledgerspark.llm.staging import document_key, for_python, look_up, stage_table
+from ledgerspark.operators.layout import shuffle_partitions
 
 
 def encode_documents(
@@ -36,7 +37,7 @@ def encode_documents(
     if chunk_chars < 2 * max(map(len, vocabulary.ids)):
         raise ValueError("a chunk must be at least twice as long as the longest piece")
     is_giant = F.coalesce(F.octet_length("text") > giant_bytes, F.lit(False))
-    ordinary = spread(documents.where(~is_giant), "text")
+    ordinary = for_python(documents.where(~is_giant), "text")
     ids = _best_path(F.make_valid_utf8("text"), vocabulary, normalize=True)
     ordinary = ordinary.withColumn("token_ids", F.when(F.col("text").isNotNull(), ids))
 
@@ -50,26 +51,17 @@ def encode_documents(
 
 
 def decode_ids(token_ids: Column | str, vocabulary: PieceVocabulary) -> Column:
-    """The text that a list of ids spells; null for null.
+    """The text that a list of ids spells; null for null. This is a lookup inside the JVM.
 
     Control ids spell nothing. Unknown, null and out-of-range ids spell " ⁇ ", and stray bytes U+FFFD. Encoding and
     decoding gives a text back as the model normalises it, so a literal "▁" comes back as a space.
     """
-    spellings, unknown_id = pa.array(vocabulary.spellings, pa.large_binary()), vocabulary.unknown_id
-    added = " " if vocabulary.normalizer()("a").startswith(SPACE) else ""
-
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            counts = pc.list_value_length(batch).fill_null(0).to_numpy()
-            for part in ranges_of(counts, SLICE_BYTES):
-                ids = batch[part].flatten().fill_null(unknown_id).to_numpy()
-                ids = np.where((ids < 0) | (ids >= len(spellings)), unknown_id, ids)
-                data, offsets = flat_bytes(spellings.take(ids))
-                spelt = np.split(data, offsets[offsets_of(counts[part])[1:-1]])
-                texts = [text.tobytes().decode(errors="replace").removeprefix(added) for text in spelt]
-                yield pa.array(texts, pa.string(), mask=batch[part].is_null().to_numpy(zero_copy_only=False))
-
-    return F.arrow_udf(decode, "string")(token_ids)
+    encoded = json.dumps([base64.b64encode(spelling).decode() for spelling in vocabulary.spellings])
+    spellings = F.from_json(F.lit(encoded), "array<binary>").cast("array<string>")
+    unknown = F.lit(vocabulary.spellings[vocabulary.unknown_id].decode())
+    pieces = F.transform(token_ids, lambda token: F.coalesce(F.get(spellings, token), unknown))
+    text = F.make_valid_utf8(F.array_join(pieces, ""))
+    return F.regexp_replace(text, r"\A ", "") if vocabulary.normalizer()("a").startswith(SPACE) else text
 
 
 def _best_path(text: Column, vocabulary: PieceVocabulary, normalize: bool) -> Column:

@@ -6,9 +6,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerspark.operators.layout import spread
 from ledgerspark.sources.scratch import new_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _AFTER_ALL_IDS = 2**63 - 1
 
 
@@ -36,6 +38,16 @@ def stage_table(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def for_python(rows: DataFrame, key: str) -> DataFrame:
+    """Lay out texts for Python tasks: on every core, and in batches of 8 MB unless the session's owner chose a size.
+
+    A worker holds several copies of a batch, outside the executor's heap.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "8m")
+    return spread(rows, key)
+
+
 def document_key() -> Column:
     """Tells documents apart even if ids are null or repeated. Sorts by id, with null ids last.
 

@@ -23,9 +23,8 @@ from pyspark.sql import functions as F
 
 from ledgerspark.llm.batches import flat_bytes, text_ranges
 from ledgerspark.llm.prefix_free import Parser
-from ledgerspark.llm.staging import document_key, look_up, stage_table
+from ledgerspark.llm.staging import document_key, for_python, look_up, stage_table
 from ledgerspark.operators.joins import join_summary, stack
-from ledgerspark.operators.layout import spread
 
 # A phrase with more distinct contexts than this is not sorted in one task.
 CROWDED_CONTEXTS = 2048
@@ -43,7 +42,7 @@ def remove_repeated_substrings(
     so the rest is given as bytes. A null text is empty. Repeated rows are copies of each other like any others. Other
     columns are carried along, unless they have the name of a new one.
     """
-    texts = spread(documents.select("doc_id", "text"), "doc_id").select(document_key().alias("document"), "text")
+    texts = for_python(documents.select("doc_id", "text"), "doc_id").select(document_key().alias("document"), "text")
     spans = _repeated_spans(texts, Parser(min_bytes), crowded_contexts)
     spans = spans.groupBy("document").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     found, name = look_up(documents, document_key(), stage_table(spans, "repeated-spans"))
