@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.llm.set_filters import are_similar, may_be_similar
+from ledgerspark.llm.set_filters import are_similar, hamming_distance, may_be_similar
 from ledgerspark.llm.staging import stage_table
 from ledgerspark.llm.union_find import union_find
 from ledgerspark.operators.joins import lacking_match
@@ -24,6 +24,8 @@ SLICE_MEMBERS = 256
 # Hubs are given up once so few pairs per member are undecided, or after so many rounds that did not halve them.
 AFFORDABLE_PAIRS_PER_MEMBER = 8
 FRUITLESS_ROUNDS = 2
+# The components of a pair's two nodes.
+_SIDES = ["one_side", "other_side"]
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,11 @@ def link_buckets(members: DataFrame, comparison: SetComparison) -> DataFrame:
     labels = members.selectExpr("node", "node AS component").limit(0)
 
     def merged(links: DataFrame) -> DataFrame:
-        return labels if links.isEmpty() else union_find(links.union(labels))
+        if links.isEmpty():
+            return labels
+        joined = union_find(links)
+        moved = labels.join(joined.toDF("component", "joined"), "component", "left")
+        return joined.union(moved.selectExpr("node", "coalesce(joined, component)"))
 
     affordable = AFFORDABLE_PAIRS_PER_MEMBER * members.count()
     members = members.selectExpr("bucket", "node", "node AS component")
@@ -75,9 +81,8 @@ def link_buckets(members: DataFrame, comparison: SetComparison) -> DataFrame:
             if undecided <= affordable or fruitless == FRUITLESS_ROUNDS:
                 return merged(_links_across_components(members, comparison))
             members = stage_table(members, "divided-members")
-        outsiders = members.where("component <> main")
-        spokes = outsiders.selectExpr("least(node, hub) AS one", "greatest(node, hub) AS other")
-        labels = merged(comparison.verified(spokes.distinct()))
+        spokes = members.where("component <> main").select("component", "main", "node", "hub").distinct()
+        labels = merged(comparison.verified(spokes.toDF(*_SIDES, "one", "other")).select(*_SIDES))
         members = members.select("bucket", "node").join(labels, "node", "left")
         members = members.withColumn("component", F.coalesce("component", "node"))
         before = undecided
@@ -107,13 +112,12 @@ def _divided_buckets(members: DataFrame, attempt: int) -> DataFrame:
 
 
 def _links_across_components(members: DataFrame, comparison: SetComparison) -> DataFrame:
-    """Edges between linked components. One pair is tried for each two of them, and the others only if that fails."""
+    """Edges between linked components. The closest pair of each two is tried, and the others only if that fails."""
     members = stage_table(members.join(comparison.sets.select("node", "outline"), "node"), "divided-members")
     pairs = stage_table(_close_pairs(members, comparison.threshold).distinct(), "close-pairs")
-    sides = ["one_side", "other_side"]
-    trials = pairs.groupBy(*sides).agg(F.min(F.struct("one", "other")).alias("pair")).select(*sides, "pair.*")
-    linked = comparison.verified(trials)
-    return linked.unionByName(comparison.verified(lacking_match(pairs, linked, sides))).select(*sides)
+    closest = pairs.groupBy(*_SIDES).agg(F.min(F.struct("distance", "one", "other")).alias("pair"))
+    linked = comparison.verified(closest.select(*_SIDES, "pair.*"))
+    return linked.unionByName(comparison.verified(lacking_match(pairs, linked, _SIDES))).select(*_SIDES)
 
 
 def _close_pairs(members: DataFrame, threshold: float) -> DataFrame:
@@ -121,9 +125,10 @@ def _close_pairs(members: DataFrame, threshold: float) -> DataFrame:
     outsiders = members.where("component <> main").withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
     sliced = members.withColumn("slice", F.expr("pmod(xxhash64(node), slices)"))
     meet = F.expr("a.bucket = b.bucket AND a.slice = b.slice AND (b.component = b.main OR b.component > a.component)")
-    close = may_be_similar(F.col("a.outline"), F.col("b.outline"), threshold)
+    outlines = F.col("a.outline"), F.col("b.outline")
     return (
         outsiders.alias("a")
-        .join(sliced.alias("b"), meet & close)
-        .selectExpr("a.component AS one_side", "b.component AS other_side", "a.node AS one", "b.node AS other")
+        .join(sliced.alias("b"), meet & may_be_similar(*outlines, threshold))
+        .select("a.component", "b.component", "a.node", "b.node", hamming_distance(*outlines))
+        .toDF(*_SIDES, "one", "other", "distance")
     )

@@ -24,7 +24,7 @@ from pyspark.sql.types import DataType
 
 from ledgerspark.llm.batches import offsets_of, split_words, text_ranges
 from ledgerspark.llm.buckets import SetComparison, link_buckets
-from ledgerspark.llm.set_filters import PARITY_BITS, as_ratio
+from ledgerspark.llm.set_filters import PARITY_BITS, PARITY_WORDS, as_ratio
 from ledgerspark.llm.staging import document_key, for_python, stage_table, unused_name
 from ledgerspark.operators.joins import join_summary
 
@@ -35,7 +35,7 @@ _FACTS = {
     "n_shingles": "bigint",
     "digest": "binary",
     "shingles": "array<bigint>",
-    "outline": "struct<size: bigint, parity: array<bigint>>",
+    "outline": f"struct<size: bigint, {', '.join(f'{word}: bigint' for word in PARITY_WORDS)}>",
     "visits": "array<struct<visit: bigint, budget: bigint>>",
     "blocks": "array<array<bigint>>",
 }
@@ -210,7 +210,7 @@ class _ShingleSet:
         return sketches
 
     @property
-    def outline(self) -> tuple[int, np.ndarray]:
+    def outline(self) -> tuple[int, ...]:
         """The size, and the sketch folded to a fixed number of bits. Folding can only lower a Hamming distance."""
         flips = np.bincount(self.shingles % PARITY_BITS, minlength=PARITY_BITS)
-        return self.n_shingles, np.packbits(flips & 1).view(np.int64)
+        return self.n_shingles, *np.packbits(flips & 1).view(np.int64)

@@ -17,11 +17,8 @@ from ledgerspark.llm.set_filters import PARITY_WORDS
 from ledgerspark.llm.staging import document_key, look_up, stage_table, unused_name
 from ledgerspark.operators.joins import having_match, join_summary
 
-# Lines are shingled in UTF-32, where a character is found by its position without reading those before it.
-_CHAR_BYTES = 4
 # Updating an aggregate costs far more than a comparison, so each row brings this many shingles.
 _SHINGLES_PER_ROW = 16
-_NOT_BLANK = r"\S"
 
 
 @dataclass(frozen=True)
@@ -38,6 +35,33 @@ class LineSimilarity:
     band_rows: int = 4
 
 
+@dataclass(frozen=True)
+class _Shingler:
+    """Cuts shingles from a line in a fixed-width encoding, where one is found without reading those before it."""
+
+    width: int
+    encoding: str = "UTF-32"
+    step: int = 4
+
+    def last_start(self, chars: Column) -> Column:
+        return F.greatest(F.length(chars) - self.width * self.step, F.lit(0)) + 1
+
+    def hash_at(self, chars: Column, start: Column) -> Column:
+        return F.xxhash64(F.substring(chars, start, self.width * self.step))
+
+    def hashes(self, line: Column) -> Column:
+        """All of them. The characters are bound to a variable, because a column is copied at every use."""
+
+        def of_chars(chars: Column) -> Column:
+            starts = F.sequence(F.lit(1), self.last_start(chars), F.lit(self.step))
+            return F.transform(starts, lambda start: self.hash_at(chars, start))
+
+        return F.transform(F.array(F.encode(line, self.encoding)), of_chars)[0]
+
+    def common(self, one: Column, other: Column) -> Column:
+        return F.size(F.array_intersect(self.hashes(one), self.hashes(other)))
+
+
 def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
     """Every row, its `text` without the repeated lines, with `n_lines` (before) and `n_lines_removed`.
 
@@ -56,7 +80,7 @@ def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Lin
     rest = F.array_join(F.transform(F.array_except(everywhere, positions), lambda position: lines[position]), "\n")
     return (
         found.withColumn(name, F.split("text", "\n"))
-        .withColumn(positions, F.filter(not_kept, lambda position: lines[position].rlike(_NOT_BLANK)))
+        .withColumn(positions, F.filter(not_kept, lambda position: _not_blank(lines[position])))
         .withColumn("text", F.when(F.array_size(positions) > 0, rest).otherwise(F.col("text")))
         .withColumn("n_lines", F.coalesce(F.array_size(lines), F.lit(0)).cast("long"))
         .withColumn("n_lines_removed", F.coalesce(F.array_size(positions), F.lit(0)).cast("long"))
@@ -64,12 +88,17 @@ def remove_repeated_lines(documents: DataFrame, similarity: LineSimilarity = Lin
     )
 
 
+def _not_blank(line: Column) -> Column:
+    """Most lines show it by their first character."""
+    return (line >= "!") | line.rlike(r"\S")
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """Every `line` that is not blank, with its `place`."""
     lines = documents.select(document_key().alias("document"), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("position", "line")
     )
-    return lines.where(F.col("line").rlike(_NOT_BLANK)).selectExpr("struct(document, position) AS place", "line")
+    return lines.where(_not_blank(F.col("line"))).selectExpr("struct(document, position) AS place", "line")
 
 
 def _places_that_stay(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
@@ -78,11 +107,11 @@ def _places_that_stay(lines: DataFrame, similarity: LineSimilarity) -> DataFrame
     shared = members.groupBy("bucket").count().where("count > 1").select("bucket").hint("shuffle_hash")
     members = stage_table(join_summary(members, shared, ["bucket"], "left_semi"), "line-buckets")
 
-    nodes, width = banded.select("node", "place"), similarity.shingle_chars
+    nodes, shingler = banded.select("node", "place"), _Shingler(similarity.shingle_chars)
     candidates = lines.join(having_match(nodes, members, ["node"]).hint("shuffle_hash"), "place")
     candidates = stage_table(candidates.dropDuplicates(["node"]), "line-candidates")
-    sets = stage_table(_outlined(candidates, width), "line-outlines")
-    comparison = SetComparison(sets, lambda *both: _common_shingles(*both, width), similarity.threshold)
+    sets = stage_table(_outlined(candidates, shingler), "line-outlines")
+    comparison = SetComparison(sets, shingler.common, similarity.threshold)
 
     grouped = candidates.join(link_buckets(members, comparison), "node", "left")
     grouped = grouped.select("node", "place", F.coalesce("component", "node").alias("component"))
@@ -90,14 +119,6 @@ def _places_that_stay(lines: DataFrame, similarity: LineSimilarity) -> DataFrame
     return nodes.join(join_summary(grouped, firsts, ["component"]).where("place > first"), "node", "left_anti")
 
 
-def _last_start(chars: Column, width: int) -> Column:
-    return F.greatest(F.length(chars) - width * _CHAR_BYTES, F.lit(0)) + 1
-
-
-def _shingle_hash(chars: Column, start: Column, width: int) -> Column:
-    return F.xxhash64(F.substring(chars, start, width * _CHAR_BYTES))
-
-
 def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """For each distinct line, its first `place` and the hashed `bands` of its signature.
 
@@ -106,15 +127,14 @@ def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """
     digest = [F.xxhash64(F.lit(seed), "line").alias(name) for seed, name in enumerate(["high", "low"])]
     distinct = lines.groupBy(*digest).agg(F.min("place").alias("place"), F.first("line").alias("line"))
-    chars, width = F.col("chars"), similarity.shingle_chars
-    hashes = {
-        f"shingle_{step}": _shingle_hash(chars, F.least(F.col("start") + step * _CHAR_BYTES, "last"), width)
-        for step in range(_SHINGLES_PER_ROW)
-    }
+    # Half the bytes to hash. The rare characters that take two units give a few more, shorter shingles.
+    chars, last, shingler = F.col("chars"), F.col("last"), _Shingler(similarity.shingle_chars, "UTF-16BE", 2)
+    starts = [F.col("start") + place * shingler.step for place in range(_SHINGLES_PER_ROW)]
+    hashes = {f"shingle_{place}": shingler.hash_at(chars, F.least(start, last)) for place, start in enumerate(starts)}
     shingles = (
-        distinct.withColumn("chars", F.encode("line", "UTF-32"))
-        .withColumn("last", _last_start(chars, width))
-        .withColumn("start", F.explode(F.sequence(F.lit(1), "last", F.lit(_SHINGLES_PER_ROW * _CHAR_BYTES))))
+        distinct.withColumn("chars", F.encode("line", shingler.encoding))
+        .withColumn("last", shingler.last_start(chars))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_SHINGLES_PER_ROW * shingler.step))))
         .withColumns(hashes)
     )
     masks = _permutation_masks(similarity.bands * similarity.band_rows)
@@ -129,27 +149,15 @@ def _permutation_masks(count: int) -> list[int]:
     return [index * stride + draws.randrange(stride) - 2**63 for index in range(count)]
 
 
-def _shingles(line: Column, width: int) -> Column:
-    """The hashes of a line's shingles. Its characters are bound to a variable, as a column is copied at every use."""
-
-    def hashes(chars: Column) -> Column:
-        starts = F.sequence(F.lit(1), _last_start(chars, width), F.lit(_CHAR_BYTES))
-        return F.transform(starts, lambda start: _shingle_hash(chars, start, width))
-
-    return F.transform(F.array(F.encode(line, "UTF-32")), hashes)[0]
-
-
-def _outlined(lines: DataFrame, width: int) -> DataFrame:
+def _outlined(lines: DataFrame, shingler: _Shingler) -> DataFrame:
     """Each line as its `content`, with the `outline` of its set of shingles."""
     lines = lines.repartition("node").select("node", F.col("line").alias("content"))
-    members = lines.select("node", F.explode(F.array_distinct(_shingles(F.col("content"), width))).alias("shingle"))
-    words = [
-        f"bit_xor(IF(shingle & {PARITY_WORDS - 1} = {word}, shiftleft(1L, int(shiftrightunsigned(shingle, 58))), 0))"
-        for word in range(PARITY_WORDS)
-    ]
-    outline = F.expr(f"struct(count(*) AS size, array({', '.join(words)}) AS parity) AS outline")
-    return lines.join(members.groupBy("node").agg(outline), "node")
-
-
-def _common_shingles(one: Column, other: Column, width: int) -> Column:
-    return F.size(F.array_intersect(_shingles(one, width), _shingles(other, width)))
+    words = (
+        lines.select("node", F.array_distinct(shingler.hashes(F.col("content"))).alias("shingles"))
+        .select("node", F.explode_outer("shingles").alias("shingle"))
+        .groupBy("node", F.pmod("shingle", F.lit(len(PARITY_WORDS))).alias("word"))
+        .agg(F.count("*").alias("size"), F.expr("bit_xor(shiftleft(1L, int(shiftrightunsigned(shingle, 58)))) AS bits"))
+    )
+    sketch = [F.expr(f"bit_or(IF(word = {word}, bits, 0)) AS {name}") for word, name in enumerate(PARITY_WORDS)]
+    outlines = words.groupBy("node").agg(F.struct(F.sum("size").alias("size"), *sketch).alias("outline"))
+    return lines.join(outlines, "node")

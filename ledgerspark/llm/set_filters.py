@@ -1,7 +1,7 @@
 """Tests of Jaccard similarity between sets of hashes, as column expressions.
 
-A set's *outline* is its `size` and its `parity` sketch, in which each member has flipped one bit. Common members cancel
-out, so the Hamming distance of two sketches never exceeds the symmetric difference of their sets.
+A set's *outline* is a struct of its `size` and the words of its parity sketch, in which each member has flipped one
+bit. Common members cancel out, so the Hamming distance of two sketches never exceeds their sets' symmetric difference.
 """
 
 from fractions import Fraction
@@ -9,8 +9,8 @@ from fractions import Fraction
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-PARITY_WORDS = 16
-PARITY_BITS = 64 * PARITY_WORDS
+PARITY_WORDS = [f"parity_{word}" for word in range(16)]
+PARITY_BITS = 64 * len(PARITY_WORDS)
 
 
 def as_ratio(threshold: float) -> tuple[int, int]:
@@ -20,11 +20,15 @@ def as_ratio(threshold: float) -> tuple[int, int]:
     return Fraction(str(threshold)).as_integer_ratio()
 
 
+def hamming_distance(one: Column, other: Column) -> Column:
+    """The number of bits in which the sketches of two outlines differ."""
+    return sum(F.bit_count(one[word].bitwiseXOR(other[word])) for word in PARITY_WORDS)
+
+
 def may_be_similar(one: Column, other: Column, threshold: float) -> Column:
     """False only if two outlines prove their sets to be less similar than the threshold."""
     part, whole = as_ratio(threshold)
-    flipped = sum(F.bit_count(one["parity"][word].bitwiseXOR(other["parity"][word])) for word in range(PARITY_WORDS))
-    least_difference = F.greatest(flipped, F.abs(one["size"] - other["size"]))
+    least_difference = F.greatest(hamming_distance(one, other), F.abs(one["size"] - other["size"]))
     return least_difference * (whole + part) <= (one["size"] + other["size"]) * (whole - part)
 
 

@@ -24,7 +24,7 @@ def test_chains_and_stars_collapse_to_their_lowest_node(spark, staged_plans):
 
 def comparison_of(spark, nodes: int, linked) -> buckets.SetComparison:
     """One-member sets whose outlines rule nothing out, so that `linked` alone decides."""
-    outline = f"struct(1L AS size, array_repeat(0L, {PARITY_WORDS}) AS parity) AS outline"
+    outline = f"struct(1L AS size, {', '.join(f'0L AS {word}' for word in PARITY_WORDS)}) AS outline"
     sets = spark.range(nodes).selectExpr("id AS node", "id AS content", outline)
     return buckets.SetComparison(sets, lambda one, other: linked(one, other).cast("int"), 0.8)
 
