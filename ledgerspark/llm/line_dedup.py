@@ -1,7 +1,8 @@
 """Remove lines that repeat, exactly or nearly, anywhere in a corpus. DataFrame operations only.
 
 1. Equal lines are merged, so a line on every page costs as much as any other.
-2. Each distinct line gets a MinHash signature over all its character shingles.
+2. Each distinct line gets a MinHash signature over all its character shingles, by one-permutation hashing (Li, Owen
+   and Zhang, 2012): a shingle's hash falls into one bin, and each bin keeps its least.
 3. Lines that agree on a band of the signature are candidates, and are verified by their exact Jaccard similarity.
 4. Union-find joins the verified links into components, of which only the first line in the corpus stays.
 """
@@ -17,8 +18,12 @@ from ledgerspark.llm.set_filters import PARITY_WORDS
 from ledgerspark.llm.staging import document_key, look_up, stage_table, unused_name
 from ledgerspark.operators.joins import having_match, join_summary
 
-# Updating an aggregate costs far more than a comparison, so each row brings this many shingles.
-_SHINGLES_PER_ROW = 16
+# Finding a line's aggregate costs as much as hashing a shingle, so each row brings several.
+_SHINGLES_PER_ROW = 4
+# The low bits of a shingle's hash say which bin it falls into.
+_BIN_BITS = 16
+_BIN_MASK = 2**_BIN_BITS - 1
+_DONOR_BINS = 5
 
 
 @dataclass(frozen=True)
@@ -26,7 +31,7 @@ class LineSimilarity:
     """When two lines count as copies, and how they are found.
 
     A pair of similarity s becomes a candidate with probability 1 - (1 - s^band_rows)^bands. By default that is
-    99.5% at the threshold and over 99.99% from 0.9.
+    99.5% at the threshold and over 99.99% from 0.9. Lines of under 25 characters fill few bins and reach 96 to 99%.
     """
 
     threshold: float = 0.8
@@ -129,24 +134,41 @@ def _bands(lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     distinct = lines.groupBy(*digest).agg(F.min("place").alias("place"), F.first("line").alias("line"))
     # Half the bytes to hash. The rare characters that take two units give a few more, shorter shingles.
     chars, last, shingler = F.col("chars"), F.col("last"), _Shingler(similarity.shingle_chars, "UTF-16BE", 2)
+    bins = similarity.bands * similarity.band_rows
     starts = [F.col("start") + place * shingler.step for place in range(_SHINGLES_PER_ROW)]
-    hashes = {f"shingle_{place}": shingler.hash_at(chars, F.least(start, last)) for place, start in enumerate(starts)}
+    hashes = {
+        f"shingle_{place}": _with_bin(shingler.hash_at(chars, F.least(start, last)), bins)
+        for place, start in enumerate(starts)
+    }
     shingles = (
         distinct.withColumn("chars", F.encode("line", shingler.encoding))
         .withColumn("last", shingler.last_start(chars))
         .withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(_SHINGLES_PER_ROW * shingler.step))))
         .withColumns(hashes)
+        .withColumn("bins_hit", F.expr(" | ".join(f"shiftleft(1L, int({name} & {_BIN_MASK}))" for name in hashes)))
     )
-    masks = _permutation_masks(similarity.bands * similarity.band_rows)
-    signature = [F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))") for mask in masks]
+    signature = _signature(list(hashes), bins)
     bands = [F.xxhash64(F.lit(band), *signature[band :: similarity.bands]) for band in range(similarity.bands)]
     return shingles.groupBy("high", "low", "place").agg(F.array(*bands).alias("bands")).select("place", "bands")
 
 
-def _permutation_masks(count: int) -> list[int]:
-    """XOR with a mask permutes the hashes. Masks spread evenly over all 64-bit values tend to pick different minima."""
-    draws, stride = random.Random(count), 2**64 // count
-    return [index * stride + draws.randrange(stride) - 2**63 for index in range(count)]
+def _with_bin(hashed: Column, bins: int) -> Column:
+    return hashed.bitwiseAND(~_BIN_MASK).bitwiseOR(F.shiftright(hashed.bitwiseAND(_BIN_MASK) * bins, _BIN_BITS))
+
+
+def _signature(hashes: list[str], bins: int) -> list[Column]:
+    """Aggregates for the least hash in each bin. A row updates only the bins that it has hit.
+
+    A short line leaves bins empty. Those borrow from a fixed random sequence of others (Shrivastava, 2017), so two
+    lines still agree in each place with a probability equal to their similarity.
+    """
+
+    def least_in(number: int) -> Column:
+        own = ", ".join(f"IF(({name} ^ {number}L) & {_BIN_MASK} = 0, {name}, NULL)" for name in hashes)
+        return F.expr(f"min(least({own})) FILTER (WHERE bins_hit & shiftleft(1L, {number}) <> 0)")
+
+    least, overall, draws = [least_in(number) for number in range(bins)], F.min(F.least(*hashes)), random.Random(bins)
+    return [F.coalesce(own, *draws.choices(least, k=_DONOR_BINS), overall) for own in least]
 
 
 def _outlined(lines: DataFrame, shingler: _Shingler) -> DataFrame:
