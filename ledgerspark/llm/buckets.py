@@ -21,9 +21,8 @@ from ledgerspark.operators.joins import lacking_match
 
 # A bucket is compared in slices of this many members, each of which can go to another task.
 SLICE_MEMBERS = 256
-# Hubs are given up once so few pairs per member are undecided, or after so many rounds that did not halve them.
+# Hubs are given up once so few pairs per member are undecided, or once fresh ones have failed to halve them.
 AFFORDABLE_PAIRS_PER_MEMBER = 8
-FRUITLESS_ROUNDS = 2
 # The components of a pair's two nodes.
 _SIDES = ["one_side", "other_side"]
 
@@ -69,7 +68,7 @@ def link_buckets(members: DataFrame, comparison: SetComparison) -> DataFrame:
 
     affordable = AFFORDABLE_PAIRS_PER_MEMBER * members.count()
     members = members.selectExpr("bucket", "node", "node AS component")
-    fruitless, before = 0, None
+    before = None
     for attempt in count():
         divided = stage_table(_divided_buckets(members, attempt), "divided-buckets")
         undecided = divided.agg(F.sum("undecided")).first()[0]
@@ -77,8 +76,7 @@ def link_buckets(members: DataFrame, comparison: SetComparison) -> DataFrame:
             break
         members = members.join(divided, "bucket")
         if attempt:
-            fruitless += undecided > before / 2
-            if undecided <= affordable or fruitless == FRUITLESS_ROUNDS:
+            if undecided <= affordable or attempt > 1 and undecided > before / 2:
                 return merged(_links_across_components(members, comparison))
             members = stage_table(members, "divided-members")
         spokes = members.where("component <> main").select("component", "main", "node", "hub").distinct()
