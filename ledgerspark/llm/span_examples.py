@@ -59,6 +59,8 @@ def planted_examples(documents: DataFrame, count: int = 6000, seed: int = 0) ->
     """
     middle = F.substring("text", (F.length("text") / 2).cast("int"), _SURROUNDING_CHARS)
     drawn = documents.where(F.col("text").isNotNull()).select(middle.alias("passage"))
+    # Thinning first keeps every partition from sending a full share to be merged.
+    drawn = drawn.where(F.xxhash64("passage") / 2.0**64 + 0.5 < 2 * count / max(documents.count(), 1))
     drawn = drawn.orderBy(F.xxhash64("passage")).limit(count).select(F.regexp_replace("passage", "[0-9@]", ""))
     passages = [passage.split() for (passage,) in drawn.collect()] or [[]]
     draws = random.Random(seed)
