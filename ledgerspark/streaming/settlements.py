@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerspark.functions.dates import period_of
 from ledgerspark.functions.money import total_if
-from ledgerspark.plans.settlements.items import FIELDS, SNAPSHOT, folded, item_elements, item_type
+from ledgerspark.plans.settlements.items import FIELDS, SNAPSHOT, folded_items, item_elements, item_type
 from ledgerspark.session import side_by_side
 from ledgerspark.sources.scratch import stage
 from ledgerspark.sources.tables import Table
@@ -17,15 +17,14 @@ def start_settlement_totals(reports: DataFrame, output: str, pace: Pace = UNTIL_
     """Keep the table `totals` of each snapshot's distinct items; unreadable input is appended to `quarantine`.
 
     An item is remembered by a SHA-256 digest of its folded fields, so a repeat is recognised in any later batch
-    at 32 bytes of state. Rejects travel through the same query as groups of their own, which lets one pass over
-    the JSON feed both tables.
+    at 32 bytes of state. Rejects go around the state, at the price of a second pass over a batch's JSON, so a flood
+    of bad input leaves nothing behind in it. A bad report that is sent again in a later batch is quarantined again.
     """
     spark = reports.sparkSession
     totals = Table(spark, f"{output}/totals", period_of("create_date"))
     quarantine = Table(spark, f"{output}/quarantine")
-    elements = folded(item_elements(reports)).select(
+    items = folded_items(reports).select(
         *SNAPSHOT,
-        F.expr("IF(reason IS NULL, NULL, struct(report_data_id, element_index, reason)) AS reject"),
         F.expr(f"unhex(sha2(to_json(struct({', '.join(FIELDS)})), 256)) AS digest"),
         item_type().alias("item_type"),
         "do_rozliczenia_pln",
@@ -34,12 +33,13 @@ def start_settlement_totals(reports: DataFrame, output: str, pace: Pace = UNTIL_
         total_if(F.col("item_type") == kind, "do_rozliczenia_pln").alias(f"{kind}_pln")
         for kind in ("receivable", "payable")
     ]
-    groups = elements.dropDuplicates([*SNAPSHOT, "reject", "digest"]).groupBy(*SNAPSHOT, "reject")
+    groups = items.dropDuplicates([*SNAPSHOT, "digest"]).groupBy(*SNAPSHOT).agg(F.count("*").alias("item_count"), *sums)
+    unreadable = item_elements(reports).where("reason IS NOT NULL").select("report_data_id", "element_index", "reason")
 
     def store(changed: DataFrame, batch_id: int) -> None:
         changed = stage(changed)
-        rejects = changed.where("reject IS NOT NULL").select("reject.*")
-        snapshots = changed.where("reject IS NULL").dropna(subset=SNAPSHOT).drop("reject")
+        rejects = changed.where("reason IS NOT NULL").select(*unreadable.columns).distinct()
+        snapshots = changed.where("reason IS NULL").select(*groups.columns)
         side_by_side(spark, lambda: totals.upsert(snapshots, SNAPSHOT), lambda: quarantine.append(batch_id, rejects))
 
-    return start_batches(groups.agg(F.count("*").alias("item_count"), *sums), store, output, pace, mode="update")
+    return start_batches(groups.unionByName(unreadable, allowMissingColumns=True), store, output, pace, mode="update")

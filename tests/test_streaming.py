@@ -127,6 +127,9 @@ def test_an_item_counts_once_across_batches(spark, play, output):
     )
     assert rows(Table(spark, f"{output}/totals").read()) == [(1, "2024-05-01 00:00:00", 3, "10.00", "10.00")]
     assert rows(Table(spark, f"{output}/quarantine").read()) == [(2, None, "broken_document"), (4, 0, "not_an_object")]
+    # The state holds the snapshot's totals and its three items, and none of the rejects.
+    states = [spark.read.load(f"{output}/progress", "statestore", operatorId=operator) for operator in (0, 1)]
+    assert sorted(state.count() for state in states) == [1, 3]
 
 
 def debit_mapping(number: int, *nodes: int) -> dict:
