@@ -36,13 +36,14 @@ def encode_documents(
     """
     if chunk_chars < 2 * max(map(len, vocabulary.ids)):
         raise ValueError("a chunk must be at least twice as long as the longest piece")
+    lattice = Lattice(vocabulary)
     is_giant = F.coalesce(F.octet_length("text") > giant_bytes, F.lit(False))
     ordinary = for_python(documents.where(~is_giant), "text")
-    ids = _best_path(F.make_valid_utf8("text"), vocabulary, normalize=True)
+    ids = _best_path(F.make_valid_utf8("text"), lattice, normalize=True)
     ordinary = ordinary.withColumn("token_ids", F.when(F.col("text").isNotNull(), ids))
 
     giants = documents.where(is_giant)
-    giants, name = look_up(giants, document_key(), _scan(giants, vocabulary, chunk_chars))
+    giants, name = look_up(giants, document_key(), _scan(giants, lattice, chunk_chars))
     giants = giants.withColumn("token_ids", F.col(name)).drop(name)
     encoded = ordinary.union(giants)
     if not vocabulary.byte_ids:
@@ -64,9 +65,9 @@ def decode_ids(token_ids: Column | str, vocabulary: PieceVocabulary) -> Column:
     return F.regexp_replace(text, r"\A ", "") if vocabulary.normalizer()("a").startswith(SPACE) else text
 
 
-def _best_path(text: Column, vocabulary: PieceVocabulary, normalize: bool) -> Column:
+def _best_path(text: Column, lattice: Lattice, normalize: bool) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        lattice, prepare = Lattice(vocabulary), vocabulary.normalizer() if normalize else list
+        prepare = lattice.vocabulary.normalizer() if normalize else list
         for batch in batches:
             for part in text_ranges(batch, 2 * SLICE_BYTES):
                 yield lattice.encode(prepare(batch[part].fill_null("").to_pylist()))
@@ -78,14 +79,13 @@ def _one_per_unknown_run(ids: Column, unknown_id: int) -> Column:
     return F.filter(ids, lambda each, place: (each != unknown_id) | ~F.get(ids, place - 1).eqNullSafe(unknown_id))
 
 
-def _scan(giants: DataFrame, vocabulary: PieceVocabulary, chunk_chars: int) -> DataFrame:
+def _scan(giants: DataFrame, lattice: Lattice, chunk_chars: int) -> DataFrame:
     """Each giant `document` key with its ids."""
     texts = giants.select(document_key().alias("document"), F.make_valid_utf8("text").alias("text"))
-    chunks = _chunks(texts.dropDuplicates(["document"]), vocabulary, chunk_chars)
+    chunks = _chunks(texts.dropDuplicates(["document"]), lattice.vocabulary, chunk_chars)
     chunks = stage_table(chunks.repartition(shuffle_partitions(chunks), "document", "chunk"), "chunks")
 
     def transfer(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        lattice = Lattice(vocabulary)
         kind = pa.struct({"backs": pa.list_(pa.int64()), "weights": pa.list_(pa.float64())})
         for columns in batches:
             for part in text_ranges(columns[0]):
@@ -98,7 +98,7 @@ def _scan(giants: DataFrame, vocabulary: PieceVocabulary, chunk_chars: int) -> D
     states = matrices.groupBy("document").applyInArrow(_combine, schema)
 
     between_states = F.expr("substring(text, cut - back + 1, next_cut - next_back - cut + back)")
-    ids = _best_path(between_states, vocabulary, normalize=False).alias("ids")
+    ids = _best_path(between_states, lattice, normalize=False).alias("ids")
     traced = chunks.join(states, ["document", "chunk"]).select("document", F.struct("chunk", ids).alias("part"))
     return traced.groupBy("document").agg(F.flatten(F.sort_array(F.collect_list("part"))["ids"]))
 

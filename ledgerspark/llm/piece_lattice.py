@@ -12,7 +12,6 @@ length. A *transfer matrix* holds the best weight from each state at one cut to
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,11 +19,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from ledgerspark.llm.batches import binary_array, flat_bytes, list_array, offsets_of, ranges_of
+from ledgerspark.llm.piece_merges import MergeRecords
 from ledgerspark.llm.piece_vocabulary import SPACE, PieceVocabulary
 
 _CHARS_AT_ONCE = 1 << 18
 _REMEMBERED_WORDS = 500_000
-_REMEMBERED_PAIRS = 1 << 18
 _WORD_START = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 _CODE_POINTS = 0x110001
 _SEPARATOR = _CODE_POINTS - 1
@@ -42,20 +41,19 @@ class _Paths:
 
 
 class Lattice:
-    """Encodes normalised text. It remembers a bounded number of words, so a task should keep one."""
+    """Encodes normalised text. It is built once per job; each task's copy remembers a bounded number of words."""
 
     def __init__(self, vocabulary: PieceVocabulary):
-        self._vocabulary = vocabulary
-        self._pieces = {number: piece for piece, number in vocabulary.ids.items()}
+        self.vocabulary = vocabulary
         self._longest = max(map(len, vocabulary.ids))
         self._words_stand_alone = not any(map(_WORD_START.search, vocabulary.ids))
-        self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._merge_to_themselves)
+        self._merges = MergeRecords(vocabulary) if vocabulary.merges_pairs else None
         self._known_words, self._known_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
         self._weights = np.zeros(len(vocabulary.scores))
         if not vocabulary.merges_pairs:
             self._weights[:] = vocabulary.scores
-            self._weights[vocabulary.unknown_id] = self._weights[list(self._pieces)].min() - 10
+            self._weights[vocabulary.unknown_id] = self._weights[list(vocabulary.ids.values())].min() - 10
 
         # A trie whose node n + 1 is reached by the nth of the keys, each made of a parent node and a character.
         prefixes = sorted({piece[:size] for piece in vocabulary.ids for size in range(len(piece) + 1)})
@@ -118,7 +116,7 @@ class Lattice:
 
     def _states(self, text: str, cut: int) -> np.ndarray:
         """A row of (characters before the cut, length, piece) for each boundary state."""
-        unknown, ids = self._vocabulary.unknown_id, self._vocabulary.ids
+        unknown, ids = self.vocabulary.unknown_id, self.vocabulary.ids
         if cut in (0, len(text)):
             return np.array([[0, 0, unknown]])
         spans = (
@@ -138,7 +136,7 @@ class Lattice:
             node = self._trie.get_indexer(node * _CODE_POINTS + codes[start + length - 1]) + 1
             piece = self._piece_at[node]
             if length == 1:
-                piece[piece < 0] = self._vocabulary.unknown_id
+                piece[piece < 0] = self.vocabulary.unknown_id
             found = np.flatnonzero(piece >= 0)
             edges.append((start[found], np.full(len(found), length), piece[found]))
             start, node = start[node > 0], node[node > 0]
@@ -159,7 +157,7 @@ class Lattice:
             start, length, piece = start[allowed], length[allowed], piece[allowed]
 
         best = np.where(depth == 0, 0.0, -np.inf)
-        paths = _Paths(codes, origins, best, np.full(len(codes), self._vocabulary.unknown_id), np.zeros_like(codes))
+        paths = _Paths(codes, origins, best, np.full(len(codes), self.vocabulary.unknown_id), np.zeros_like(codes))
         reach = (depth[start] + length).astype(np.min_scalar_type(sizes.max()))
         for edges in np.split(np.argsort(reach, kind="stable"), np.cumsum(np.bincount(reach)))[1:-1]:
             source, target, own = start[edges], start[edges] + length[edges], piece[edges]
@@ -170,23 +168,9 @@ class Lattice:
         return paths
 
     def _step_weights(self, previous: np.ndarray, piece: np.ndarray) -> np.ndarray:
-        if not self._vocabulary.merges_pairs:
+        if self._merges is None:
             return np.zeros(len(piece))
-        which, pairs = pd.factorize(previous * len(self._weights) + piece)
-        return np.where(list(map(self._stay_apart, pairs.tolist())), 0.0, -np.inf)[which]
-
-    def _merge_to_themselves(self, pair: int) -> bool:
-        """Whether merging the characters of two pieces gives those pieces. Nothing merges with an unknown one."""
-        ids, scores = self._vocabulary.ids, self._vocabulary.scores
-        pieces = [self._pieces[number] for number in divmod(pair, len(scores)) if number in self._pieces]
-        symbols = list("".join(pieces))
-        while True:
-            joined = enumerate(map(str.__add__, symbols, symbols[1:]))
-            merges = [(-scores[ids[merged]], place) for place, merged in joined if merged in ids]
-            if not merges:
-                return symbols == pieces
-            _, place = min(merges)
-            symbols[place] += symbols.pop(place + 1)
+        return np.where(self._merges.stay_apart(previous, piece), 0.0, -np.inf)
 
     def _backtrace(self, segments: Sequence[str]) -> pa.Array:
         paths = self._sweep(segments)
@@ -197,13 +181,13 @@ class Lattice:
             nodes = nodes - paths.length[nodes]
         nodes = np.flatnonzero(on_path)
         ids, counts = paths.piece[nodes].astype(np.int32), np.ones(len(nodes), np.int64)
-        if self._vocabulary.byte_ids:
-            unknown = ids == self._vocabulary.unknown_id
+        if self.vocabulary.byte_ids:
+            unknown = ids == self.vocabulary.unknown_id
             codes = paths.codes[nodes[unknown] - 1]
             counts[unknown] = 1 + np.searchsorted([0x80, 0x800, 0x10000], codes, "right")
             spelt = np.frombuffer(codes.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
             ids = np.repeat(ids, counts)
-            ids[np.repeat(unknown, counts)] = np.array(self._vocabulary.byte_ids)[spelt]
+            ids[np.repeat(unknown, counts)] = np.array(self.vocabulary.byte_ids)[spelt]
         firsts = np.searchsorted(nodes, np.append(paths.origins, len(on_path)))
         return list_array(ids, np.diff(offsets_of(counts)[firsts]))
 
