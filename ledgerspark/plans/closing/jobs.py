@@ -115,7 +115,9 @@ def with_json_totals(reports: DataFrame) -> DataFrame:
     elements = f"coalesce(from_json(data, 'array<struct<DoRozliczeniaPLN: {TOTAL}, Value: {TOTAL}>>'), array())"
     add = "(subtotal, element) -> subtotal + coalesce(element.DoRozliczeniaPLN, element.Value, 0)"
     return reports.withColumn("elements", F.expr(elements)).selectExpr(
-        *reports.columns, "size(elements) AS element_count", f"aggregate(elements, CAST(0 AS {TOTAL}), {add}) AS total"
+        *reports.columns,
+        "bigint(size(elements)) AS element_count",
+        f"aggregate(elements, CAST(0 AS {TOTAL}), {add}) AS total",
     )
 
 
