@@ -28,13 +28,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut repeated lines and recount `n_chars` where any went. A document that this leaves blank is dropped."""
-    cut = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    carried = F.struct("*").withField("text", F.lit(""))
+    cut = remove_repeated_lines(docs.select("doc_id", "text", carried.alias("row")))
     untouched = F.col("n_lines_removed") == 0
-    changed = F.col("row").withField("text", F.col("text"))
+    row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        changed = changed.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    kept = cut.where(untouched | F.col("text").rlike(r"\S"))
-    return kept.select(F.when(untouched, F.col("row")).otherwise(changed).alias("row")).select("row.*")
+        recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        row = row.withField("n_chars", F.when(untouched, F.col("row.n_chars")).otherwise(recounted))
+    # Spark would push a filter beneath the cutting, where it splits the whole text again for each of its lines.
+    kept = cut.withColumn("kept", F.explode(F.when(untouched | F.col("text").rlike(r"\S"), F.lit([True]))))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,12 +2,15 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerspark.llm import queries, sql
 from ledgerspark.llm.jaccard_join import ShingleSimilarity, keep_one_per_group, similar_groups
+from ledgerspark.llm.shared_values import count_shared, pack
 from tests.llm.support import DOCUMENTS, assert_query_matches_sql, documents, edited, jaccard_components, prose, words
-from tests.support import lose_executor, rows
+from tests.support import CLUSTER_IN_MINIATURE, final_plan, lose_executor, rows
 
 
 def shingles(text: str, width: int) -> set[tuple[str, ...]]:
@@ -58,6 +61,27 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows(kept) == [(2, "a b", "x"), (4, None, None), (5, None, "w")]
 
 
+def test_texts_without_a_copy_are_not_shuffled(spark, configure, tmp_path):
+    draws = random.Random(2)
+    texts = [prose(draws, 100) for _ in range(40)]
+    table = [*enumerate(texts), (40, f"{texts[3]} more"), (40, "same id"), (7, texts[7]), (None, "no id")]
+    spark.createDataFrame(table, DOCUMENTS).write.parquet(str(tmp_path / "texts"))
+    configure(CLUSTER_IN_MINIATURE)
+    kept = keep_one_per_group(spark.read.parquet(str(tmp_path / "texts")))
+    assert rows(kept) == [(None, "no id"), *enumerate(texts), (40, "same id")]
+    assert "Exchange" not in final_plan(kept).partition("FileScan")[0]
+
+
+def test_shared_hashes_are_counted_within_and_across_tasks(spark):
+    draws = np.random.default_rng(3)
+    hashes = draws.choice(draws.integers(0, 2**64, 900, np.uint64), 1500)
+    hashes[::3], owners = hashes[0], draws.integers(0, 6, 1500)
+    packed = pa.Table.from_batches([pack(hashes[at : at + 500], owners[at : at + 500], 7) for at in (0, 500, 1000)])
+    shared = [owner for value, owner in zip(hashes, owners) if len(set(owners[hashes == value])) > 1]
+    assert len(packed) <= 3 * 7 and max(map(len, packed["keys"].to_pylist())) < 4 * 100
+    assert rows(count_shared(spark.createDataFrame(packed))) == [(owner, shared.count(owner)) for owner in range(6)]
+
+
 def test_an_empty_table(spark):
     assert similar_groups(documents(spark, [])).collect() == []
 

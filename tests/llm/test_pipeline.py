@@ -8,8 +8,8 @@ import corpus_pipeline
 from ledgerspark.llm.piece_encoding import decode_ids
 from ledgerspark.llm.queries import load_vocabulary
 from ledgerspark.llm.staging import stage_table
-from tests.llm.support import edited, prose
-from tests.support import rows
+from tests.llm.support import documents, edited, prose
+from tests.support import final_plan, rows
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LETTERS = {"p": "abcdefgh", "q": "ijklmnop", "r": "qrstuvwx"}
@@ -50,6 +50,12 @@ def test_each_stage_drops_what_it_should_and_nothing_else(spark, folder):
     assert rows(decoded) == [(n, text, len(text)) for n, text in (clean | {33: own_line}).items()]
 
 
+def test_a_text_is_split_into_lines_only_once_when_it_is_cut(spark, folder):
+    cut = corpus_pipeline.drop_repeated_lines(spark, documents(spark, ["a\nb", "b\n \na", "c\na", " "]), folder)
+    assert final_plan(cut).count("split(") == 1
+    assert rows(cut) == [(0, "a\nb"), (2, "c"), (3, " ")]
+
+
 def test_an_empty_corpus(spark, folder):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     result = corpus_pipeline.run(spark, folder)

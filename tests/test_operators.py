@@ -89,6 +89,19 @@ def test_a_batch_of_ids_is_broadcast_only_if_it_is_small(spark, skewed, configur
     assert rows(picked, "id") == rows(skewed.where("key IN (0, 7)"), "id")
 
 
+@pytest.mark.parametrize("most_rows, broadcast", [(10, True), (2, False)])
+def test_packed_ids_divide_a_table_exactly(spark, configure, monkeypatch, most_rows, broadcast):
+    configure(CLUSTER_IN_MINIATURE)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_rows)
+    keys = [None, -(2**63), *range(-130, 130), 2**63 - 2, 2**63 - 1]
+    wanted = [-(2**63), *range(-129, 130, 3), 2**63 - 1]
+    table, batch = (spark.createDataFrame(zip(some), "key bigint") for some in (keys, [None, *wanted, *wanted]))
+    ids = joins.PackedIds(batch, "key")
+    assert ("BroadcastHashJoin" in final_plan(ids.rows_inside(table))) == broadcast
+    assert rows(ids.rows_inside(table)) == list(zip(wanted))
+    assert rows(ids.rows_outside(table)) == [(key,) for key in keys if key not in wanted]
+
+
 def test_a_template_may_have_any_length(spark):
     repeated = joins.repeat_template(spark.range(2).toDF("owner"), spark.range(100_001))
     assert rows(repeated.distinct().groupBy("owner").count()) == [(0, 100_001), (1, 100_001)]
