@@ -11,8 +11,9 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from ledgerspark.llm import queries
+from ledgerspark.llm import queries, substring_dedup
 from ledgerspark.llm.prefix_free import Parser
+from ledgerspark.llm.staging import stage_table
 from ledgerspark.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.support import DOCUMENTS, documents, prose
 from tests.support import data_folder, lose_executor, rows
@@ -66,6 +67,23 @@ def test_exactly_the_covered_bytes_go(spark, depth, letters, crowded):
     assert outcome(result) == brute_force(texts, depth)
 
 
+@pytest.mark.parametrize("block", [20, 8192])
+def test_a_common_passage_is_not_unrolled_into_its_strings(spark, configure, monkeypatch, staged_plans, block):
+    draws, staged = random.Random(4), {}
+    passages = [prose(draws, 200)[:length] for length in (390, 700)]
+    texts = [prose(draws, 20, "ab") + passages[number % 2] + prose(draws, 20, "ab") for number in range(400)]
+
+    def recording(table, purpose):
+        return staged.setdefault(purpose, stage_table(table, purpose))
+
+    monkeypatch.setattr(substring_dedup, "stage_table", recording)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": block})
+    assert outcome(remove_repeated_substrings(documents(spark, texts), 400, 10)) == brute_force(texts, 400)
+    assert "explode(sequence" not in " ".join(staged_plans)
+    if block > len(texts):
+        assert staged["crowd-repeats"].count() < 15 * staged["spelt-contexts"].where("crowded").count()
+
+
 def test_odd_rows(spark):
     draws = random.Random(1)
     giant, copy = prose(draws, 250_000), prose(draws, 200)[:400]
