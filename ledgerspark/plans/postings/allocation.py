@@ -10,7 +10,14 @@ from ledgerspark.functions.text import fold, fold_label
 from ledgerspark.operators.joins import join_summary
 from ledgerspark.operators.layout import spread
 from ledgerspark.operators.ordered import with_row_number
-from ledgerspark.plans.postings.combinations import annotated_lines, line_totals, with_lookups, with_splits
+from ledgerspark.plans.postings.combinations import (
+    annotated_lines,
+    gathered_combinations,
+    has_crowded_lines,
+    line_totals,
+    with_lookups,
+    with_splits,
+)
 from ledgerspark.plans.postings.rules import STANDARD_RULES, PostingRules
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.scratch import stage
@@ -53,15 +60,19 @@ def allocated(books: Books, rules: PostingRules = STANDARD_RULES, in_ranges: boo
     take precedence over the bank's. Each split is rounded by itself, so a line's splits may miss a cent.
 
     `in_ranges` partitions the rows by ranges of the `EXPORT_ORDER` before they are priced. Sorting the finished
-    postings then takes no further shuffle, and they are not computed a second time to sample the ranges.
+    postings then takes no further shuffle, and they are not computed a second time to sample the ranges. Unless
+    the books have crowded lines, the same shuffle brings a line its splits and notes, and no line spans two ranges.
     """
-    lines = annotated_lines(books, line_totals(books).drop("split_count"))
     postable = F.expr("document_amount IS DISTINCT FROM 0")
     if rules.fail_on_zero:
         postable = F.when(postable, True).otherwise(_failure("its splits total zero"))
-    combinations = with_splits(lines.where(postable), books)
-    if in_ranges:
-        combinations = combinations.repartitionByRange(*RANGE_KEYS)
+    if in_ranges and not has_crowded_lines(books):
+        combinations = gathered_combinations(books).where(postable)
+    else:
+        lines = annotated_lines(books, line_totals(books).drop("split_count"))
+        combinations = with_splits(lines.where(postable), books)
+        if in_ranges:
+            combinations = combinations.repartitionByRange(*RANGE_KEYS)
 
     share = F.col("share")
     original = F.coalesce("amount_in_original_currency", "original_currency_amount")

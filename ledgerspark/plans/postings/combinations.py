@@ -6,13 +6,18 @@ notes. A kind that the line lacks gives nulls, and repeats multiply.
 The joins go by line id, then by external id, then by line id again. Joining notes and splits in one go would save
 a shuffle of the lines, but Spark can split a hot key only in the first join after a shuffle. Splits come last, so
 that the rows they multiply are never shuffled.
+
+That suits reports, which read few columns. Jobs that need them all gather each line's rows in one shuffle instead (see
+`gathered_combinations`), unless a line has too many for that.
 """
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerspark.operators.joins import attach_optional, join_summary, selector, stack
-from ledgerspark.operators.layout import can_be_skewed, spread
+from ledgerspark.operators.joins import PackedIds, attach_optional, join_summary, stack
+from ledgerspark.operators.layout import can_be_skewed, fair_share, spread
 from ledgerspark.session import side_by_side
 from ledgerspark.sources import schemas
 from ledgerspark.sources.books import Books
@@ -35,6 +40,10 @@ LOOKUP_VALUES = {
 # Names that both a line and a note have, or that a posting uses for something else.
 _LINE_NAMES = {"description": "bank_description", "amount": "bank_amount", "original_currency": "bank_currency"}
 _NOTE_NAMES = {"document_number": "noted_document", "vat_date": "noted_vat_date", "original_currency": "noted_currency"}
+# Columns that no posting shows.
+_NOT_POSTED = ("external_id", "currency", "status", "cost_type_id", "project_id", "dimension_accountant_id")
+# The postings of a range of this many lines and splits can be sorted in a task's memory.
+_ROWS_PER_RANGE = 300_000
 
 
 def annotated_lines(books: Books, line_figures: DataFrame | None = None) -> DataFrame:
@@ -49,7 +58,7 @@ def annotated_lines(books: Books, line_figures: DataFrame | None = None) -> Data
     if line_figures is not None:
         noted = join_summary(noted, line_figures, ["line_id"])
     described = attach_optional(noted, books.key_account_notes, "external_id")
-    return described.withColumn("document_date", F.coalesce("invoice_issue_date", "payment_date"))
+    return described.withColumn("document_date", _document_date())
 
 
 def line_totals(books: Books) -> DataFrame:
@@ -67,6 +76,48 @@ def combinations(books: Books) -> DataFrame:
     return with_splits(annotated_lines(books), books)
 
 
+def has_crowded_lines(books: Books) -> bool:
+    """Whether any line has so many splits or notes that they must be dealt over several tasks."""
+    return books.derived(_has_crowded_lines)
+
+
+def gathered_combinations(books: Books) -> DataFrame:
+    """All combinations with their `document_amount` and lookups, for books without crowded lines.
+
+    Lines, notes and splits meet in one shuffle by ranges of line ids, and are multiplied only after it. Nothing is left
+    to join then, so each task gives whole lines with neighbouring ids, and they can be stored as they are.
+    """
+
+    def resolved(rows: DataFrame, keep_ids: bool = False) -> DataFrame:
+        kinds = [kind for kind in LOOKUP_VALUES if f"{kind}_id" in rows.columns]
+        return with_lookups(rows, books, *kinds).drop(*[f"{kind}_id" for kind in kinds if not keep_ids])
+
+    def nested(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("line_id", F.struct(*rows.drop("line_id", *_NOT_POSTED).columns).alias(name))
+
+    # The notes grow with the lines and are far larger than their files, so they do not go through the driver.
+    key_account_notes = resolved(books.key_account_notes).hint("merge")
+    rows = nested(books.lines.withColumnsRenamed(_LINE_NAMES).join(key_account_notes, "external_id", "left"), "line")
+    for details in (
+        nested(resolved(books.accountant_notes.withColumnsRenamed(_NOTE_NAMES)), "note"),
+        nested(resolved(books.splits, keep_ids=True), "split"),
+        line_totals(books).drop("split_count"),
+    ):
+        rows = rows.unionByName(details.where("line_id IS NOT NULL"), allowMissingColumns=True)
+
+    lines = _in_line_ranges(rows, books).groupBy("line_id").agg(
+        *[F.collect_list(name).alias(f"{name}s") for name in ("line", "note", "split")],
+        F.when(F.count("line") > 0, F.max("document_amount")).alias("document_amount"),
+    )
+    return (
+        lines.select("*", F.inline("lines"))
+        .select("*", F.inline_outer("notes"))
+        .select("*", F.inline_outer("splits"))
+        .drop("lines", "notes", "splits")
+        .withColumn("document_date", _document_date())
+    )
+
+
 def stack_code_lists(**code_lists: DataFrame) -> DataFrame:
     """Build the `lookups` table for books that keep each code list, given by its kind, in a table of its own.
 
@@ -95,7 +146,7 @@ def with_lookups(rows: DataFrame, books: Books, *kinds: str) -> DataFrame:
 
 def books_of_lines(books: Books, lines: DataFrame) -> Books:
     """The books reduced to the given lines and to the splits and notes that belong to them, which are fetched once."""
-    of_lines, of_transactions = selector(lines, "line_id"), selector(lines, "external_id")
+    of_lines, of_transactions = PackedIds(lines, "line_id").rows_inside, PackedIds(lines, "external_id").rows_inside
     splits, accountant_notes, key_account_notes = side_by_side(
         books.spark,
         lambda: stage(of_lines(books.splits)),
@@ -110,6 +161,31 @@ def books_of_lines(books: Books, lines: DataFrame) -> Books:
     )
 
 
+def _document_date() -> Column:
+    return F.coalesce("invoice_issue_date", "payment_date")
+
+
+def _in_line_ranges(rows: DataFrame, books: Books) -> DataFrame:
+    ids = books.lines.select("line_id").union(books.splits.select("line_id"))
+    if not can_be_skewed(ids):
+        return rows.repartitionByRange("line_id")
+    cores = books.spark.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(cores, math.ceil(ids.count() / _ROWS_PER_RANGE)), "line_id")
+
+
+def _has_crowded_lines(books: Books) -> bool:
+    def crowded(details: DataFrame, key: str, counts: DataFrame | None = None) -> bool:
+        counts = (details.groupBy(key).count() if counts is None else counts).toDF(key, "count")
+        hot = counts.where(F.isnotnull(key) & (F.col("count") > fair_share(details, 0)))
+        return can_be_skewed(details) and hot.count() > 0
+
+    return (
+        crowded(books.splits, "line_id", line_totals(books).select("line_id", "split_count"))
+        or crowded(books.accountant_notes, "line_id")
+        or crowded(books.key_account_notes, "external_id")
+    )
+
+
 def _line_totals(books: Books) -> DataFrame:
     per_line = books.splits.where("line_id IS NOT NULL").groupBy("line_id")
     totals = per_line.agg(F.count("*").alias("split_count"), F.sum("position_amount").alias("document_amount"))

@@ -15,7 +15,7 @@ from ledgerspark.functions.text import (
     unless_label,
 )
 from ledgerspark.plans.postings.allocation import RANGE_KEYS, taxed
-from ledgerspark.plans.postings.combinations import LOOKUP_VALUES, with_lookups
+from ledgerspark.plans.postings.combinations import LOOKUP_VALUES, has_crowded_lines, with_lookups
 from ledgerspark.plans.postings.rules import STANDARD_RULES, PostingRules
 from ledgerspark.sources.books import Books
 
@@ -79,9 +79,16 @@ def routed(books: Books, rules: PostingRules = STANDARD_RULES, in_ranges: bool =
     )
 
 
-def postings(books: Books, rules: PostingRules = STANDARD_RULES, ordered: bool = False) -> DataFrame:
-    """The `EXPORT_COLUMNS` of every posting, followed by `zero_payment`: the rate is missing for that reason."""
-    records = _as_records(_described(routed(books, rules, in_ranges=ordered), books, rules))
+def postings(
+    books: Books, rules: PostingRules = STANDARD_RULES, ordered: bool = False, by_line: bool = False
+) -> DataFrame:
+    """The `EXPORT_COLUMNS` of every posting, followed by `zero_payment`: the rate is missing for that reason.
+
+    `by_line` gathers whole lines in ranges of ids, unless the books have crowded ones. That shuffles less if all
+    columns are used.
+    """
+    in_ranges = ordered or by_line and not has_crowded_lines(books)
+    records = _as_records(_described(routed(books, rules, in_ranges), books, rules))
     if ordered:
         records = records.orderBy(*RANGE_KEYS)
     return records.selectExpr(*EXPORT_COLUMNS, "fx_rate IS NULL AND payment_amount <=> 0 AS zero_payment")

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from functools import partial
-from threading import Lock
+from threading import RLock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +49,8 @@ class Books:
         self._given = tables
         self._opened: dict[str, DataFrame] = {}
         self._checked: set[str] = set()
-        self._derived: dict[Callable, DataFrame] = {}
-        self._deriving = Lock()
+        self._derived: dict[Callable, object] = {}
+        self._deriving = RLock()
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, namespace: str) -> "Books":
@@ -78,7 +78,7 @@ class Books:
             return None
         return self.spark.read.schema(schemas.ARCHIVE).parquet(path.toString())
 
-    def derived(self, build: Callable[["Books"], DataFrame]) -> DataFrame:
+    def derived[Result](self, build: Callable[["Books"], Result]) -> Result:
         """An intermediate result that is built once, however many steps of a job ask for it."""
         with self._deriving:
             if build not in self._derived:

@@ -39,7 +39,7 @@ def start_posting_export(
         arrived = books_of_lines(books.reopened(), batch)
         side_by_side(
             books.spark,
-            lambda: posted.append(batch_id, postings(arrived, rules)),
+            lambda: posted.append(batch_id, postings(arrived, rules, by_line=True)),
             lambda: quarantine.append(batch_id, zero_total_lines(arrived)),
         )
 

@@ -11,9 +11,10 @@ from ledgerspark.operators.layout import HOT_GROUP_ROWS
 from ledgerspark.plans.ledger import balances, tax, thin_cap
 from ledgerspark.plans.ledger.rules import YEAR_END
 from ledgerspark.plans.postings import allocation, export, queries
+from ledgerspark.plans.postings.combinations import has_crowded_lines
 from ledgerspark.plans.settlements import analysis
 from ledgerspark.sources.scratch import stage
-from tests.support import CLUSTER_IN_MINIATURE, MANY_TASKS, data_folder, final_plan, largest_task_share
+from tests.support import CLUSTER_IN_MINIATURE, MANY_TASKS, data_folder, final_plan, largest_task_share, rows
 
 PLANS = {
     "postings": export.postings,
@@ -66,6 +67,17 @@ def test_the_export_of_large_books_scans_each_fact_table_once(books):
     assert len(scanned) == len(set(scanned)) == 4
 
 
+def test_gathered_lines_give_the_same_postings_without_a_later_shuffle_or_join(books):
+    gathered = export.postings(books, by_line=True)
+    assert not re.search("Exchange|Join", plan_of(gathered).partition("Exchange rangepartitioning")[0])
+    assert rows(gathered) == rows(export.postings(books))
+
+
+def test_crowded_lines_are_not_gathered(books, configure):
+    configure({HOT_GROUP_ROWS: 1})
+    assert has_crowded_lines(books) and "collect_list" not in plan_of(export.postings(books, ordered=True))
+
+
 def test_amounts_are_computed_without_reading_any_long_text(spark, odd_folder, books):
     assert not re.search("description|comment_text", plan_of(queries.routed_postings(spark, odd_folder)))
 
