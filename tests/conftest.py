@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerspark import Books, build_session
+from ledgerspark import Books, Table, build_session
 from tests.odd_books import odd_tables
 from tests.support import write_books
 
@@ -39,6 +39,19 @@ def output(tmp_path) -> str:
     return str(tmp_path / "output")
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> dict[str, str]:
+    """The physical plan of the latest write to each table, by the name of its folder."""
+    plans, replace = {}, Table.replace
+
+    def recording(table, rows, *arguments, **options):
+        plans[table.path.rpartition("/")[2]] = rows._jdf.queryExecution().executedPlan().toString()
+        return replace(table, rows, *arguments, **options)
+
+    monkeypatch.setattr(Table, "replace", recording)
+    return plans
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for the length of one test."""

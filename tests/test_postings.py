@@ -214,6 +214,15 @@ def test_a_merge_redoes_only_touched_lines_and_can_be_repeated(make_books, outpu
     assert len(set(before.values()) & set(table.folders().values())) == 1
 
 
+def is_shuffled_after_gathering(plan: str) -> bool:
+    return "Exchange" in plan.partition("Exchange rangepartitioning")[0]
+
+
+def test_postings_are_loaded_without_another_shuffle(books, output, written_plans):
+    assert jobs.load_postings(books, output).read().count() == 11
+    assert not is_shuffled_after_gathering(written_plans["postings"])
+
+
 def test_rewriting_one_month_of_upload_files_keeps_the_others(spark, stored, output):
     postings = Table(spark, f"{stored}/postings").read()
     totals = jobs.write_upload_files(postings, output)
