@@ -116,3 +116,8 @@ def test_a_cluster_must_name_its_shared_folder():
     assert scratch.new_folder(session_stub("yarn", "hdfs:///shared/"), "job").startswith("hdfs:///shared/job-")
     with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_DIR):
         scratch.shared_folder(session_stub("yarn", None))
+
+
+def test_tables_are_compressed_with_zstandard(spark, output):
+    stored = Table(spark, output).replace(spark.range(0, 3, 1, 1)).read()
+    assert [file.split(".")[-2] for file in stored.inputFiles()] == ["zstd"] and stored.count() == 3
