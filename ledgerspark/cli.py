@@ -94,7 +94,7 @@ def export_postings(books: Books, given: Arguments) -> None:
 def upload_files(books: Books, given: Arguments) -> None:
     """Write the postings as monthly text files with control totals."""
     books.check(postings.INPUT_TABLES)
-    postings.write_upload_files(export.postings(books), given.output, given.months, given.headers)
+    postings.upload_postings(books, given.output, given.months, given.headers)
 
 
 def book_postings(books: Books, given: Arguments) -> None:

@@ -235,3 +235,13 @@ def test_rewriting_one_month_of_upload_files_keeps_the_others(spark, stored, out
         (file,) = Path(folder).glob("*.csv")
         header, *records = file.read_text(encoding="utf-8").splitlines()
         assert header.split(";") == export.EXPORT_COLUMNS and len(records) == count
+
+
+def test_an_upload_keeps_lines_whole_without_another_shuffle(spark, books, output, configure, written_plans):
+    configure(MANY_TASKS)
+    assert rows(jobs.upload_postings(books, output), "period", "posting_count") == [("2024-01", 10), ("2024-02", 1)]
+    assert not is_shuffled_after_gathering(written_plans["files"])
+    files = [file.read_text(encoding="utf-8").splitlines()[1:] for file in Path(output, "files").rglob("*.csv")]
+    ids = [[int(record.split(";")[-2]) for record in records] for records in files]
+    assert len(ids) > 2 and all(some == sorted(some) for some in ids)
+    assert sorted(number for some in ids for number in set(some)) == [1, 2, 3, 4, 5, 6, 8]
