@@ -15,7 +15,9 @@ def book_postings(books: Books, output: str, rules: PostingRules = STANDARD_RULE
     """Record the books' postings in the table `booked` under `output`. Once it is written, it is never changed."""
     books.check(INPUT_TABLES)
     booked = Table(books.spark, f"{output}/booked")
-    return (booked if booked.exists() else booked.replace(postings(books, rules).select(*EXPORT_COLUMNS))).read()
+    if not booked.exists():
+        booked.replace(postings(books, rules, by_line=True).select(*EXPORT_COLUMNS))
+    return booked.read()
 
 
 def issue_corrections(books: Books, output: str, rules: PostingRules = STANDARD_RULES) -> DataFrame:
@@ -24,7 +26,7 @@ def issue_corrections(books: Books, output: str, rules: PostingRules = STANDARD_
     `books` must hold the lines of the booked period and no others.
     """
     books.check(INPUT_TABLES)
-    entries = journal(Table(books.spark, f"{output}/booked").read(), postings(books, rules))
+    entries = journal(Table(books.spark, f"{output}/booked").read(), postings(books, rules, by_line=True))
     return Table(books.spark, f"{output}/corrections").replace(entries).read()
 
 

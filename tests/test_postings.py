@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerspark import Books, Table
-from ledgerspark.plans.postings import allocation, checks, export, jobs, reports
+from ledgerspark.plans.postings import allocation, checks, corrections, export, jobs, reports
 from ledgerspark.plans.postings.combinations import stack_code_lists
 from ledgerspark.plans.postings.rules import PostingRules
 from tests.support import MANY_TASKS, final_plan, rows, write_books
@@ -245,3 +245,9 @@ def test_an_upload_keeps_lines_whole_without_another_shuffle(spark, books, outpu
     ids = [[int(record.split(";")[-2]) for record in records] for records in files]
     assert len(ids) > 2 and all(some == sorted(some) for some in ids)
     assert sorted(number for some in ids for number in set(some)) == [1, 2, 3, 4, 5, 6, 8]
+
+
+def test_booked_and_due_postings_are_gathered_by_line(books, output, written_plans):
+    assert corrections.book_postings(books, output).count() == 11
+    assert corrections.issue_corrections(books, output).isEmpty()
+    assert not is_shuffled_after_gathering(written_plans["booked"]) and "collect_list" in written_plans["corrections"]
