@@ -193,6 +193,11 @@ def test_ordering_the_export_shuffles_postings_only_before_they_are_priced(books
     assert plan.index("Generate explode") < plan.index("Exchange rangepartitioning")
 
 
+def test_the_export_is_ordered_by_the_shuffle_that_brings_lines_their_splits(books):
+    plan = final_plan(export.postings(books, ordered=True))
+    assert plan.index("inline(splits") < plan.index("Exchange rangepartitioning")
+
+
 def test_a_merge_redoes_only_touched_lines_and_can_be_repeated(make_books, output):
     far = 1_000_000
     lines = [line(1, 123), line(2, 10), line(3, 7), line(far, 5)]
