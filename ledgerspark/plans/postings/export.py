@@ -94,7 +94,7 @@ def postings(
     return records.selectExpr(*EXPORT_COLUMNS, "fx_rate IS NULL AND payment_amount <=> 0 AS zero_payment")
 
 
-def deferred_costs(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFrame:
+def deferred_costs(books: Books, rules: PostingRules = STANDARD_RULES, in_ranges: bool = False) -> DataFrame:
     """The dated business postings on deferred accounts, each with the `release_date` on which it falls due.
 
     A cost is never released before it is paid, and stays deferred if its split has no expense date.
@@ -102,7 +102,7 @@ def deferred_costs(books: Books, rules: PostingRules = STANDARD_RULES) -> DataFr
     held = F.expr("branch = 'deferred' AND net IS NOT NULL AND payment_date IS NOT NULL") & is_business(rules)
     release_date = F.when(F.isnotnull("expense_date"), F.greatest("expense_date", "payment_date"))
     # The branch implies this, but only a condition on the split itself is pushed into the scan of the splits.
-    deferring = routed(books, rules).where("deferred_account_id IS NOT NULL")
+    deferring = routed(books, rules, in_ranges).where("deferred_account_id IS NOT NULL")
     return deferring.where(held).withColumn("release_date", release_date)
 
 
@@ -114,7 +114,8 @@ def release_postings(books: Books, rules: PostingRules = STANDARD_RULES) -> Data
     payment and VAT blocks are empty and the party is the employee. The number gets the suffix /RMK.
     A release whose split names no known cost account cannot be booked; both its legs say so in `problem`.
     """
-    first = _described(deferred_costs(books, rules).where("release_date IS NOT NULL"), books, rules)
+    deferred = deferred_costs(books, rules, in_ranges=not has_crowded_lines(books))
+    first = _described(deferred.where("release_date IS NOT NULL"), books, rules)
     types = dict(first.dtypes)
     emptied = ["employee_tag", "fx_rate", *payment_fields(rules), *vat_register_fields(rules)]
     other_side = F.when(F.col("side") == DEBIT, CREDIT).otherwise(DEBIT)

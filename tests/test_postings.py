@@ -256,3 +256,7 @@ def test_booked_and_due_postings_are_gathered_by_line(books, output, written_pla
     assert corrections.book_postings(books, output).count() == 11
     assert corrections.issue_corrections(books, output).isEmpty()
     assert not is_shuffled_after_gathering(written_plans["booked"]) and "collect_list" in written_plans["corrections"]
+
+
+def test_releases_need_no_shuffle_after_their_lines_are_gathered(books):
+    assert not is_shuffled_after_gathering(final_plan(export.release_postings(books)))
