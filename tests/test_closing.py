@@ -38,6 +38,11 @@ def test_a_restart_skips_finished_jobs_and_completes_the_close(spark, odd_folder
     assert restarted.run().count() == 3 and restarted.is_complete()
 
 
+def test_the_close_exports_gathered_lines(spark, odd_folder, output, written_plans):
+    jobs.MonthEndClose(Books(spark, odd_folder), output, YEAR_END).run(stop_after="bank_posting_export")
+    assert "inline(splits" in written_plans["postings"].partition("Exchange rangepartitioning")[0]
+
+
 def test_publishing_replaces_its_own_reports_and_no_others(make_books, output):
     def books(amounts: dict[int, int]):
         reports = [
