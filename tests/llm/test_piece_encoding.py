@@ -1,13 +1,18 @@
 """Max-plus encoding against the SentencePiece library, and exact round trips."""
 
 import itertools
+import pickle
 import random
 import struct
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ledgerspark.llm import queries
@@ -109,3 +114,20 @@ def test_the_query_agrees_with_the_library(spark, library):
     texts = rows(queries.read_table(spark, folder, "documents"), "doc_id", "text")
     expected = [(doc_id, len(ids := library.encode(text)), ids, True) for doc_id, text in texts]
     assert rows(queries.encoded_documents(spark, folder)) == expected
+
+
+def test_a_finished_task_keeps_neither_its_lattice_nor_what_that_remembered(spark, vocabulary, library, monkeypatch):
+    tasks, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda task, kind: tasks.append(task) or arrow_udf(task, kind))
+    texts = [prose(random.Random(1), 200)]
+    encode_documents(documents(spark, texts), vocabulary)
+    shipped, batch = cloudpickle.dumps(tasks[0]), pa.array(texts)
+    tracemalloc.start()
+    try:
+        task = pickle.loads(shipped)
+        (ids,) = task(iter([batch]))
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert ids.to_pylist() == library.encode(texts)
+    assert kept < 5 << 20
