@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerspark.functions.money import MONEY, TOTAL, allocate, implied_rate, included_tax, share_of
 from ledgerspark.functions.text import fold, fold_label
-from ledgerspark.operators.joins import join_summary
+from ledgerspark.operators.joins import PackedIds, join_summary
 from ledgerspark.operators.layout import spread
 from ledgerspark.operators.ordered import with_row_number
 from ledgerspark.plans.postings.combinations import (
@@ -48,9 +48,9 @@ def split_shares(splits: DataFrame) -> DataFrame:
 
 def zero_total_lines(books: Books) -> DataFrame:
     """The lines that cannot be posted because their splits cancel out, with the reason."""
-    cancelled = line_totals(books).where("document_amount = 0")
-    lines = join_summary(books.lines, cancelled, ["line_id"], "left_semi")
-    return lines.withColumn("reason", F.lit("splits_total_zero"))
+    # Spark cannot tell beforehand how few these are, and would shuffle all lines to join them.
+    cancelled = PackedIds(line_totals(books).where("document_amount = 0"), "line_id")
+    return cancelled.rows_inside(books.lines).withColumn("reason", F.lit("splits_total_zero"))
 
 
 def allocated(books: Books, rules: PostingRules = STANDARD_RULES, in_ranges: bool = False) -> DataFrame:

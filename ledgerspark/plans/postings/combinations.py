@@ -42,8 +42,8 @@ _LINE_NAMES = {"description": "bank_description", "amount": "bank_amount", "orig
 _NOTE_NAMES = {"document_number": "noted_document", "vat_date": "noted_vat_date", "original_currency": "noted_currency"}
 # Columns that no posting shows.
 _NOT_POSTED = ("external_id", "currency", "status", "cost_type_id", "project_id", "dimension_accountant_id")
-# The postings of a range of this many lines and splits can be sorted in a task's memory.
-_ROWS_PER_RANGE = 300_000
+# A task holds two sorts at once, of its gathered lines and of their postings. With this many lines and splits both fit.
+_ROWS_PER_RANGE = 100_000
 
 
 def annotated_lines(books: Books, line_figures: DataFrame | None = None) -> DataFrame:
@@ -101,13 +101,12 @@ def gathered_combinations(books: Books) -> DataFrame:
     for details in (
         nested(resolved(books.accountant_notes.withColumnsRenamed(_NOTE_NAMES)), "note"),
         nested(resolved(books.splits, keep_ids=True), "split"),
-        line_totals(books).drop("split_count"),
     ):
         rows = rows.unionByName(details.where("line_id IS NOT NULL"), allowMissingColumns=True)
 
     lines = _in_line_ranges(rows, books).groupBy("line_id").agg(
         *[F.collect_list(name).alias(f"{name}s") for name in ("line", "note", "split")],
-        F.when(F.count("line") > 0, F.max("document_amount")).alias("document_amount"),
+        F.when(F.count("line") > 0, F.sum("split.position_amount")).alias("document_amount"),
     )
     return (
         lines.select("*", F.inline("lines"))

@@ -73,6 +73,17 @@ def test_gathered_lines_give_the_same_postings_without_a_later_shuffle_or_join(b
     assert rows(gathered) == rows(export.postings(books))
 
 
+def test_gathered_lines_add_up_their_own_splits(books):
+    assert "ExistingRDD" not in plan_of(export.postings(books, ordered=True))
+
+
+def test_lines_are_quarantined_without_shuffling_them(books):
+    quarantined = allocation.zero_total_lines(books)
+    cancelled = allocation.split_totals(books.splits).where("document_amount = 0")
+    assert "hashpartitioning" not in final_plan(quarantined)
+    assert rows(quarantined.drop("reason")) == rows(books.lines.join(cancelled, "line_id", "left_semi")) != []
+
+
 def test_crowded_lines_are_not_gathered(books, configure):
     configure({HOT_GROUP_ROWS: 1})
     assert has_crowded_lines(books) and "collect_list" not in plan_of(export.postings(books, ordered=True))
