@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.dates import moment, period_of
 from ledgerspark.operators.documents import good, refuse_any, rejected
 from ledgerspark.plans.settlements.items import item_elements, snapshot_reports, source_reports
-from ledgerspark.plans.settlements.report import json_reports
+from ledgerspark.plans.settlements.report import has_crowded_runs, json_reports
 from ledgerspark.session import side_by_side
 from ledgerspark.sources.books import Books
 from ledgerspark.sources.scratch import stage
@@ -60,10 +60,11 @@ def run_settlement_report(
         refuse_any(rejects)
 
     scope = None if create_date is None else runs
+    items, keys = good(elements), ["create_date"]
     reports = Table(spark, f"{output}/reports", period_of("create_date"), PARQUET_LONG_ROWS)
     side_by_side(
         spark,
-        lambda: reports.refresh(json_reports(runs, good(elements), ["create_date"]), scope),
+        lambda: reports.refresh(json_reports(runs, items, keys, by_run=not has_crowded_runs(items, keys)), scope),
         lambda: Table(spark, f"{output}/quarantine", period_of("create_date")).refresh(rejects, scope),
     )
     return reports.read().where(wanted)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerspark.functions.text import fold
 from ledgerspark.operators.documents import good
 from ledgerspark.operators.envelopes import json_arrays
+from ledgerspark.operators.layout import fair_share
 from ledgerspark.operators.ordered import with_rank
 from ledgerspark.plans.settlements.items import (
     FIELDS,
@@ -33,10 +34,25 @@ def report_rows(reports: DataFrame) -> DataFrame:
     return ranked.selectExpr(*SNAPSHOT, "sort_rank", "copies", *FIELDS)
 
 
-def json_reports(runs: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One JSON report for each distinct `keys` of the runs. A run without items has null `data`."""
+def has_crowded_runs(items: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any run has so many items that several tasks should merge their copies."""
+    return not items.groupBy(*keys).count().where(F.col("count") > fair_share(items, items.count())).isEmpty()
+
+
+def json_reports(runs: DataFrame, items: DataFrame, keys: Sequence[str], by_run: bool = False) -> DataFrame:
+    """One JSON report for each distinct `keys` of the runs. A run without items has null `data`.
+
+    `by_run` merges a run's copies in the task that builds its report. That saves the larger of two shuffles, and
+    suits items without crowded runs.
+    """
     element = F.expr(f"struct({', '.join(f'{column_name(key)} AS {key}' for key in ITEM_DOCUMENTS.fields)})")
-    arrays = json_arrays(distinct_items(items, keys), keys, report_order(), element, groups=runs)
+    if by_run:
+        marked = items.select(*keys, *FIELDS, F.lit(True).alias("is_item"))
+        gathered = marked.unionByName(runs.select(*keys), allowMissingColumns=True).repartition(*keys)
+        merged = distinct_items(gathered, [*keys, "is_item"])
+        arrays = json_arrays(merged, keys, report_order(), F.when(F.col("is_item"), element))
+    else:
+        arrays = json_arrays(distinct_items(items, keys), keys, report_order(), element, groups=runs)
     return arrays.selectExpr(*keys, f"{SETTLEMENT_REPORT} AS report_id", "data", "element_count AS item_count")
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerspark import Books, Table
 from ledgerspark.functions.text import fold
 from ledgerspark.operators.documents import UnreadableInput
+from ledgerspark.operators.layout import HOT_GROUP_ROWS
 from ledgerspark.plans.settlements import jobs, matching, report
 from tests.support import data_folder, rows
 
@@ -43,6 +44,14 @@ def test_reports_of_one_stamp_are_merged_whatever_the_tenant(books, output):
     ]
 
 
+def test_items_are_shuffled_once_unless_a_stamp_is_crowded(books, output, configure, written_plans):
+    gathered = rows(jobs.run_settlement_report(books, output))
+    assert written_plans["reports"].count("Exchange") == 1
+    configure({HOT_GROUP_ROWS: 1})
+    assert rows(jobs.run_settlement_report(books, output)) == gathered
+    assert written_plans["reports"].count("Exchange") == 2
+
+
 def test_tenant_reports_keep_tenants_apart(books):
     assert rows(report.tenant_reports(books.reports), "tenant_id", "item_count") == [(1, 1), (1, 2), (2, 2), (3, 0)]
 
