@@ -3,7 +3,12 @@
 import random
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from ledgerspark.llm import line_dedup
 from ledgerspark.llm.line_dedup import remove_repeated_lines
+from ledgerspark.llm.staging import stage_table
 from tests.llm.support import documents, edited, jaccard_components, prose
 from tests.support import final_plan, lose_executor, rows
 
@@ -31,6 +36,42 @@ def test_the_first_line_of_each_component_stays_without_any_python_in_the_plans(
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", " ".join([*staged_plans, final_plan(result)]))
 
 
+def test_lines_are_unrolled_once_and_a_shingle_finds_its_aggregate_by_plain_keys(spark, staged_plans):
+    line = prose(random.Random(2), 60)
+    texts = [f"menu\n{line}", f"{line} too\nmenu\nown line"]
+    assert rows(remove_repeated_lines(documents(spark, texts)), "doc_id", "text") == [(0, texts[0]), (1, "own line")]
+    plans = " ".join(staged_plans)
+    assert plans.count("Generate posexplode") == 1
+    keys = {re.sub(r"#\w+", "", found) for found in re.findall(r"HashAggregate\(keys=\[((?:high|node)#.*?)\]", plans)}
+    assert "high, low" in keys
+    assert keys <= {"high", "high, low", "node"}
+
+
+@pytest.mark.parametrize("crowd, hashed_rows", [(0, 1000), (600, 1000), (0, 10)])
+def test_buckets_are_shuffled_once_and_only_crowded_ones_are_counted(spark, monkeypatch, crowd, hashed_rows):
+    monkeypatch.setattr(line_dedup, "_HASHED_ROWS", hashed_rows)
+    pairs, crowded = "IF(id < 100, id div 2, id)", f"IF(id < {crowd}, -1, 5000 + id)"
+    banded = spark.range(1000).selectExpr("id AS node", f"array({pairs}, {crowded}) AS bands")
+    members = line_dedup._in_shared_buckets(stage_table(banded, "bands"), bands=2)
+    expected = [(node, node // 2) for node in range(100)] + [(node, -1) for node in range(crowd)]
+    assert sorted(map(tuple, members.collect())) == sorted(expected)
+    assert "ReusedExchange" in final_plan(members)
+    assert ("HashAggregate" in final_plan(members)) == bool(crowd)
+    assert ("ShuffledHashJoin" in final_plan(members)) == (hashed_rows == 1000)
+
+
+@pytest.mark.parametrize("bins", [40, 100])
+def test_each_bin_keeps_the_least_of_its_own_hashes(spark, bins):
+    draws = random.Random(bins)
+    hashes = [draws.randrange(-(2**63), 2**63) for _ in range(78)] + [-(2**63), 2**63 - 1]
+    table = spark.createDataFrame(list(zip(hashes[::2], hashes[1::2])), "one bigint, other bigint")
+    table = table.withColumns({name: line_dedup._bin_and_rank(F.col(name), bins) for name in table.columns})
+    hits = table.withColumn("bins_hit", F.expr("shiftleft(1L, int(one >> 48)) | shiftleft(1L, int(other >> 48))"))
+    least = hits.agg(*[line_dedup._least_rank(table.columns, number, bins) for number in range(bins)]).first()
+    ranks = [((hashed & 0xFFFF) * bins >> 16, (hashed >> 16) + 2**47) for hashed in hashes]
+    assert list(least) == [min((rank for own, rank in ranks if own == number), default=None) for number in range(bins)]
+
+
 def test_odd_rows(spark):
     giant = prose(random.Random(1), 60_000)
     table = [
